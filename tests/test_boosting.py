@@ -8,11 +8,11 @@ import pytest
 
 from tests.builders import frame, pairwise_auc, random_features, records
 from tickframe.ml.boosting import BoostingParams
-from tickframe.ml.scoring import add_predictions, score
+from tickframe.ml.scoring import add_predictions, drop_unscored
 from tickframe.ml.store import ModelStore
 from tickframe.ml.training import fit_model
 from tickframe.ml.trees import Ensemble, Node, ensemble_of
-from tickframe.schemas import FEATURES, KEY, LABEL, MODEL_INPUTS
+from tickframe.schemas import FEATURES, LABEL, MODEL_INPUTS
 
 QUICK = BoostingParams(n_trees=15, learning_rate=0.1)
 STUMP = Ensemble(("ret_1h", "price"), 0.25, [[Node(0, 0.0, 1, 5.0, 1, 2, 1.0), Node(1, -1.25), Node(1, -0.25)]])
@@ -111,7 +111,8 @@ def test_saved_versions_load_as_they_were(spark, tmp_path):
 def test_inputs_are_matched_by_name_and_a_row_on_the_threshold_goes_right(spark):
     prices = ["4.999", "5", "NaN", "not a number", None]
     rows = [{"asset": "a", "ts": i, "price": price, "ret_1h": 0} for i, price in enumerate(prices)]
-    scored = score(frame(spark, rows, "price string, unused double, asset string, ts int, ret_1h long"), STUMP, KEY)
+    schema = "price string, unused double, asset string, ts int, ret_1h long"
+    scored = drop_unscored(add_predictions(frame(spark, rows, schema), STUMP))
     assert scored.n_masked == 3
     assert [(row["y_proba_up"], row["y_pred"]) for row in records(scored.rows, "ts")] == [
         (pytest.approx(1 / (1 + math.e)), 0),

@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import at, frame, hours_of, ramp, records
 from tickframe.schemas import KEY, TICKS
+from tickframe.sources.folders import Folder
 from tickframe.sources.tables import DayTable, KeyedTable, set_aside
 
 
@@ -95,15 +96,16 @@ def test_a_stop_while_a_day_is_being_replaced_loses_no_row(spark, table, monkeyp
 
 
 def test_a_stop_halfway_through_an_append_leaves_no_hole_and_no_double(spark, table, monkeypatch):
-    write = table._write
+    move = Folder.move_to
 
-    def stop_after_the_later_day(rows, mode):
-        write(rows.where("seq >= 96"), mode)
+    def stop_after_one_day(staged, target):
+        move(staged, target)
         raise Stopped
 
-    monkeypatch.setattr(table, "_write", stop_after_the_later_day)
-    with pytest.raises(Stopped):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "move_to", stop_after_one_day)
         table.append(frame(spark, ramp(100)[72:], TICKS))
+    assert 72 < table.read().count() < 100
     assert hours_of(KeyedTable(spark, table.path, TICKS, KEY).read()) == list(range(100))
 
 

@@ -19,13 +19,13 @@ def finite(value: Column) -> Column:
 
 def finite_columns(names: Sequence[str]) -> dict[str, Column]:
     """``finite`` of each named column, ready for ``withColumns``."""
-    return {name: F.expr(f"if({_is_finite(name)}, {quoted(name)}, NULL)") for name in names}
+    return {name: F.expr(f"if(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)") for name in names}
 
 
 def all_finite(names: Sequence[str]) -> Column:
-    """Whether every named column holds a finite number. Never null."""
-    return F.expr(f"({' AND '.join(map(_is_finite, names))}) IS TRUE")
+    """Whether every named column holds a finite number. Never null.
 
-
-def _is_finite(name: str) -> str:
-    return f"abs(double({quoted(name)})) < double('inf')"
+    Zero stays zero only when multiplied by finite numbers. Testing that product generates half the
+    code of testing each column, which keeps wide stages small enough for the JIT compiler.
+    """
+    return F.expr(f"({' * '.join(['0D', *map(quoted, names)])}) <=> 0D")

@@ -59,12 +59,13 @@ def prediction_columns(margins: Column) -> dict[str, Column]:
 def add_predictions(rows: DataFrame, model: Ensemble) -> DataFrame:
     """Add ``y_proba_up`` and ``y_pred``, which are null for a row that lacks an input."""
     require_inputs(model, rows.columns)
-    return rows.withColumn("_margin", margin(model)).withColumns(prediction_columns(F.col("_margin"))).drop("_margin")
+    with_margin = rows.withColumn("_margin", margin(model))
+    return with_margin.withColumns(prediction_columns(F.col("_margin"))).drop("_margin")
 
 
-def score(rows: DataFrame, model: Ensemble, keep: Sequence[str]) -> Scored:
-    """Score rows once, keeping the columns ``keep``, and drop and count those that lack an input."""
-    predictions = materialize(add_predictions(rows, model).select(*keep, "y_proba_up", "y_pred"))
+def drop_unscored(predictions: DataFrame) -> Scored:
+    """Compute the result of ``add_predictions`` once, and drop and count the rows that lack an input."""
+    predictions = materialize(predictions)
     n_masked = predictions.where("y_proba_up IS NULL").count()
     log.info("Dropped %d rows for missing model inputs", n_masked)
     return Scored(predictions.where("y_proba_up IS NOT NULL"), n_masked)

@@ -1,8 +1,9 @@
 """Whole-row cleaning: types, column order and missing values."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickframe.functions.numbers import all_finite, finite_columns, quoted
@@ -26,6 +27,15 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(all_finite(columns))
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new, costly columns such as parsed text.
+
+    They come out of a one-row generator. As a plain projection, Catalyst would copy their expressions
+    into every later filter on them.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def stack_inputs(rows: DataFrame, keep: Sequence[str], inputs: Sequence[str]) -> DataFrame:
     """One ``(input_name, value)`` row per input column, so that one aggregate serves them all."""
     return rows.unpivot(list(keep), list(inputs), "input_name", "value")

@@ -11,6 +11,7 @@ from tickframe.operators.columns import drop_incomplete
 from tickframe.operators.dedup import keep_last
 from tickframe.operators.indicators import HORIZON, WARM_UP, add_features
 from tickframe.operators.joins import attach
+from tickframe.operators.marks import is_after
 from tickframe.operators.quotes import clean_ticks, hourly_activity
 from tickframe.operators.series import BY_ASSET, Fold, Series, map_series
 from tickframe.runtime import materialize
@@ -39,9 +40,15 @@ def is_matured(latest_ts: Column | str) -> Column:
     return F.col("ts") <= add_hours(latest_ts, -MATURITY_HOURS)
 
 
-def storable_rows(quotes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``feature_rows`` that have matured and have a known label, plus the columns ``keep``."""
-    return add_stages(add_features(quotes)).where("labelled").select(*FEATURE_COLUMNS, *keep)
+def storable_rows(quotes: DataFrame) -> DataFrame:
+    """The ``feature_rows`` that have matured and have a known label."""
+    return add_stages(add_features(quotes)).where("labelled").select(*FEATURE_COLUMNS)
+
+
+def storable_rows_after_mark(quotes: DataFrame) -> DataFrame:
+    """The ``storable_rows`` after each asset's ``mark_ts``, which is a column of the quotes."""
+    staged = add_stages(add_features(quotes))
+    return staged.where(F.col("labelled") & is_after("mark_ts")).select(*FEATURE_COLUMNS)
 
 
 def storable_rows_of_any_length(quotes: DataFrame) -> DataFrame:
@@ -63,9 +70,28 @@ def add_stages(rows: DataFrame, keys: Sequence[str] = ("asset",)) -> DataFrame:
     )
 
 
+def recent_history(hourly: DataFrame, is_settled: Column) -> DataFrame:
+    """Drop the old quotes that no feature row after an asset's settled rows can depend on.
+
+    After 27 quotes in a row with ordinary values a feature row is sure to be complete, and nothing
+    earlier reaches past it. History is kept from the last such run that ends in a settled row, or whole.
+    """
+    is_ordinary = " AND ".join(f"abs({name}) BETWEEN 1e-50D AND 1e50D" for name in QUOTE_VALUES)
+    run_end = F.when(is_settled & (F.col("_place") - F.col("_last_odd") > WARM_UP), F.col("_place")).otherwise(0)
+    return (
+        hourly.withColumn("_place", BY_ASSET.place())
+        .withColumn("_last_odd", F.expr(f"if({is_ordinary}, 0, _place)"))
+        .withColumn("_last_odd", BY_ASSET.so_far(Fold.MAX, "_last_odd"))
+        .withColumn("_start", F.max(run_end).over(Window.partitionBy("asset")) - WARM_UP)
+        .where("_place >= _start")
+        .drop("_place", "_last_odd", "_start")
+    )
+
+
 def newest_feature_rows(hourly: DataFrame) -> DataFrame:
     """Each asset's latest complete row; ``is_current`` is false if a newer quote lacked an input."""
-    rows = add_features(hourly.withColumn("is_current", F.isnull(BY_ASSET.ahead("ts"))))
+    recent = recent_history(hourly, is_settled=F.lit(True))
+    rows = add_features(recent.withColumn("is_current", F.isnull(BY_ASSET.ahead("ts"))))
     complete = drop_incomplete(rows, MODEL_INPUTS).select(*FEATURE_COLUMNS, "is_current")
     return keep_last(complete, ["asset"], ["ts"])
 

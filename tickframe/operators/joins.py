@@ -28,6 +28,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     if small is not None:
         return rows.join(small, on, how)
 
+    lookup = materialize(lookup)
     by_frequency = rows.groupBy(*on).count().orderBy(F.desc("count"))
     frequent = F.broadcast(materialize(by_frequency.limit(BROADCAST_ROWS.of(rows.sparkSession)).select(*on)))
     heavy = rows.join(frequent, on, "left_semi").join(

@@ -45,6 +45,10 @@ class Series:
     keys: tuple[str, ...] = ("asset",)
     order: tuple[str, ...] = ("ts",)
 
+    def place(self) -> Column:
+        """The row's number in its window, from 1."""
+        return F.expr(f"row_number() {self._over()}")
+
     def back(self, column: str, steps: int = 1) -> Column:
         """The value ``steps`` rows earlier."""
         return F.expr(f"lag({quoted(column)}, {steps}) {self._over()}")

@@ -20,7 +20,7 @@ from tickframe.operators.dedup import keep_last
 from tickframe.operators.indicators import HORIZON
 from tickframe.operators.joins import attach
 from tickframe.operators.series import Fold, Series, map_series, number_rows
-from tickframe.runtime import SERIES_ROWS
+from tickframe.runtime import SERIES_ROWS, materialize
 from tickframe.schemas import FEATURE_COLUMNS, KEY, LABEL, MODEL_INPUTS
 
 TIME_ORDER = ("ts", "asset")
@@ -134,12 +134,13 @@ def span_summary(rows: DataFrame, *by: str) -> DataFrame:
 def splits_by_asset(rows: DataFrame, share: Fraction = TRAIN_SHARE) -> DataFrame:
     """Split each asset on its own: its ``n_train``, ``n_test`` and ``test_first_ts``."""
 
-    def add_place(keys: DataFrame, series: Series) -> DataFrame:
-        return keys.withColumn("place", series.so_far(Fold.SUM, "one") - 1)
+    def add_place(ordered: DataFrame, series: Series) -> DataFrame:
+        return ordered.withColumn("place", series.so_far(Fold.SUM, "one") - 1)
 
-    placed = map_series(rows.select(*KEY, F.lit(1).alias("one")), add_place, carry={"one": Fold.SUM})
+    keys = materialize(rows.select(*KEY))
+    placed = map_series(keys.withColumn("one", F.lit(1)), add_place, carry={"one": Fold.SUM})
     n_train = F.expr(f"count(*) * {share.numerator} DIV {share.denominator}")
-    sizes = rows.groupBy("asset").agg(n_train.alias("n_train"), (F.count("*") - n_train).alias("n_test"))
+    sizes = keys.groupBy("asset").agg(n_train.alias("n_train"), (F.count("*") - n_train).alias("n_test"))
     first_tests = attach(placed, sizes, ["asset"]).where("place = n_train")
     return first_tests.selectExpr("asset", "n_train", "n_test", "ts AS test_first_ts")
 

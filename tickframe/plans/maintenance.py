@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickframe.operators.columns import conform, null_non_finite
 from tickframe.operators.coverage import hole_fillers
 from tickframe.operators.dedup import keep_last
-from tickframe.operators.features import storable_rows, storable_rows_of_any_length
+from tickframe.operators.features import recent_history, storable_rows_after_mark, storable_rows_of_any_length
 from tickframe.operators.joins import attach
 from tickframe.operators.labels import contradicted_labels
 from tickframe.operators.marks import add_running_marks, high_water_marks, is_after, only_new_rows
@@ -53,8 +53,9 @@ def catch_up(spark: SparkSession, source: str, table_path: str) -> DataFrame:
     A refresh sees only a few days, so after a longer stop it would leave a hole for good.
     """
     table = feature_table(spark, table_path)
-    rows = storable_rows(hourly_quotes(spark.read.parquet(source)))
-    return table.append(only_new_rows(rows, high_water_marks(table.read())))
+    marks = high_water_marks(table.read()).select("asset", "mark_ts")
+    hourly = hourly_quotes(spark.read.parquet(source)).join(marks, "asset", "left")
+    return table.append(storable_rows_after_mark(recent_history(hourly, is_settled=~is_after("mark_ts"))))
 
 
 def fill_holes(spark: SparkSession, source: str, table_path: str) -> DataFrame:

@@ -7,6 +7,7 @@ The training set is the ``feature_rows`` with finite inputs and a label. In time
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import splits, statistics
+from tickframe.runtime import materialize
 from tickframe.schemas import KEY, LABEL, MODEL_INPUTS
 from tickframe.sources.tables import read_table
 
@@ -18,18 +19,18 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable row's exact place in time order, and the side of the split that puts it on."""
-    return splits.add_numbered_split(training_set(spark, data_dir).select(*KEY))
+    return splits.add_numbered_split(_usable(spark, data_dir, *KEY))
 
 
 def purged_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, rises and span per asset and split, apart from train rows whose labels see the test period."""
-    split = splits.purge(splits.add_split(training_set(spark, data_dir)))
+    split = splits.purge(splits.add_split(_usable(spark, data_dir, *KEY, LABEL)))
     return splits.span_summary(split, "asset", "split_name")
 
 
 def approx_split_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """A time that splits the training set about 80 to 20 and keeps equal times on one side."""
-    return splits.approximate_cutoff(training_set(spark, data_dir))
+    return splits.approximate_cutoff(_usable(spark, data_dir, "ts"))
 
 
 def label_correlation_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +58,10 @@ def approx_feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.approximate_bin_edges(read_table(spark, data_dir, "feature_rows"))
 
 
+def _usable(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """A few columns of the training set, kept so that several passes don't each read all 33 inputs."""
+    return materialize(training_set(spark, data_dir).select(*columns))
+
+
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.train_test(training_set(spark, data_dir))[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.hours import comma_list
 from tickframe.functions.utc import utc_date
 from tickframe.ml import inspection
-from tickframe.ml.scoring import loss_curve, score
+from tickframe.ml.scoring import add_predictions, drop_unscored, loss_curve
 from tickframe.ml.store import ModelStore
 from tickframe.operators.dedup import hourly_last
 from tickframe.operators.labels import add_next_day
@@ -25,8 +25,8 @@ from tickframe.sources.tables import read_table, table_path
 def score_feature_rows(spark: SparkSession, data_dir: str, model_version: int | None = None) -> DataFrame:
     """The probability of a rise for every feature row that has all the model's inputs."""
     model = ModelStore(spark, data_dir).load(model_version)
-    scored = score(read_table(spark, data_dir, "feature_rows"), model.ensemble, keep=KEY)
-    return scored.rows.select(*KEY, model.version_column(), "y_proba_up", "y_pred")
+    predictions = add_predictions(read_table(spark, data_dir, "feature_rows"), model.ensemble)
+    return drop_unscored(predictions.select(*KEY, model.version_column(), "y_proba_up", "y_pred")).rows
 
 
 def forecast_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

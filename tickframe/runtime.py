@@ -40,6 +40,10 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Listing a few months of day folders is quicker without a Spark job.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+        # One batch of the feature stream compiles more classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        # Otherwise a stream that keeps running would pile up the checkpoints of all its batches.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 

@@ -17,7 +17,9 @@ from tickframe.functions.parsing import (
     parse_timestamp,
 )
 from tickframe.functions.utc import utc_date, utc_hour
+from tickframe.operators.columns import computed_once
 from tickframe.operators.metrics import CELLS
+from tickframe.runtime import spread
 from tickframe.schemas import schema_of
 from tickframe.sources.json_text import with_json_object
 
@@ -51,25 +53,26 @@ def archived_predictions(files: DataFrame) -> DataFrame:
         return F.when(field(name) == "1", 1).when(field(name) == "0", 0)
 
     lines = (
-        files.where("file_name = 'predictions.csv'")
+        spread(files.where("file_name = 'predictions.csv'"), "file_path")
         .withColumn("header", F.split(F.get(F.split("file_text", r"\r?\n", 2), 0), ","))
         .select("*", F.posexplode(F.split("file_text", r"\r?\n")).alias("place", "line"))
         .withColumn("fields", F.split("line", ","))
         .where("place > 0 AND size(fields) = size(header)")
     )
-    ts = parse_timestamp(field("timestamp"), PLAIN_TIME)
-    typed = lines.withColumn("ts", ts).select(
+    values = {name: flag(name) for name in ("y_true", "y_pred")}
+    values |= {name: parse_number(field(name)) for name in ("y_proba_up", "price_d", "price_d1")}
+    typed = computed_once(lines, {"ts": parse_timestamp(field("timestamp"), PLAIN_TIME), **values})
+    sound = typed.dropna(subset=["ts", "y_true", "y_pred"]).where("y_proba_up BETWEEN 0 AND 1")
+    return sound.select(
         "file_path",
         (F.col("place") + 1).alias("line_no"),
         "asset",
         "folder_date",
         "ts",
         utc_hour("ts").alias("utc_hour"),
-        *(flag(name).alias(name) for name in ("y_true", "y_pred")),
-        *(parse_number(field(name)).alias(name) for name in ("y_proba_up", "price_d", "price_d1")),
+        *values,
         (utc_date("ts") != F.col("folder_date")).alias("is_misdated"),
     )
-    return typed.dropna(subset=["ts", "y_true", "y_pred"]).where("y_proba_up BETWEEN 0 AND 1")
 
 
 def archived_metrics(files: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few folder operations that tables need, on any file system that Spark can reach."""
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -8,12 +10,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._spark = spark
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._location = f"{self.path}/{name}", self._location.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -29,6 +32,13 @@ class Folder:
         """Create an empty marker file at this path."""
         self._files.createNewFile(self._location)
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder to ``target``, or move its files there if that exists already."""
+        moves = [(self / name, target / name) for name in self.names()] if target.exists() else [(self, target)]
+        for source, destination in moves:
+            if not self._files.rename(source._location, destination._location):
+                raise OSError(f"Could not move {source.path} to {destination.path}")
+
     def remove(self) -> None:
         """Delete this folder. Only for one that the caller has just made itself."""
         self._files.delete(self._location, True)

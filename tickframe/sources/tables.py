@@ -13,10 +13,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tickframe.functions.utc import as_utc, in_range, midnight, utc_date
+from tickframe.functions.utc import as_utc, in_range, utc_date
 from tickframe.operators.columns import conform
 from tickframe.runtime import materialize
-from tickframe.schemas import DATE, FEATURES, KEY
+from tickframe.schemas import DATE, DOUBLE, FEATURES, KEY
 from tickframe.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,8 @@ class DayTable:
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows with ``start <= time < end``; a missing bound is open."""
-        rows = self._load([self.path] if self.days() else [])
+        first, last = _day_range(start, end)
+        rows = self._load([self._day_path(day) for day in self.days() if first <= day <= last])
         return within(rows, self.time, start, end).select(*self.schema.names)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
@@ -77,7 +78,7 @@ class DayTable:
         self._empty(emptied)
 
     def _day_path(self, day: date) -> str:
-        return f"{self.path}/{DAY}={day.isoformat()}"
+        return f"{self.path}/{_folder_name(day)}"
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -111,10 +112,10 @@ class KeyedTable(DayTable):
     is first saved under ``_staged``, and opening the table finishes any that was left unpublished.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], *, time: str = "ts"
-    ):
-        super().__init__(spark, path, schema, time=time)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], *, time: str = "ts"):
+        # Measurements hardly ever repeat, so trying a dictionary on them only slows the writer.
+        options = {f"parquet.enable.dictionary#{field.name}": "false" for field in schema if field.dataType == DOUBLE}
+        super().__init__(spark, path, schema, time=time, options=options)
         self.keys = list(keys)
         self._staging = self.folder / "_staged"
         self._finish_interrupted_writes()
@@ -124,9 +125,8 @@ class KeyedTable(DayTable):
         rows = materialize(rows)
         if rows.isEmpty():
             log.info("Nothing new for %s", self.path)
-            return rows
-        with self._staged(rows) as staged:
-            self._write(staged, "append")
+        else:
+            self._commit(rows, replaced=())
         return rows
 
     def insert_missing(self, rows: DataFrame) -> None:
@@ -138,10 +138,10 @@ class KeyedTable(DayTable):
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows, each replacing the stored row of its key. Creates the table if it is absent."""
-        if not self.days():
+        if self.days():
+            self.merge(rows, lambda stored, new: stored.join(new, self.keys, "left_anti").unionByName(new))
+        else:
             self._write(self._arranged(rows), "append")
-            return
-        self.merge(rows, lambda stored, new: stored.join(new, self.keys, "left_anti").unionByName(new))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[date]:
         """Rewrite the days that ``rows`` falls on as ``combine(stored, rows)``, and return those days.
@@ -151,39 +151,41 @@ class KeyedTable(DayTable):
         rows = materialize(conform(rows, self.schema))
         days = self.days_of(rows)
         if days & set(self.days()):
-            with self._staged(combine(self.read_days(days), rows)) as staged:
-                self._write(staged, "overwrite")
+            self.rewrite(days, lambda stored: combine(stored, rows))
         elif days:
             self._write(self._arranged(rows), "append")
         return days
 
     def rewrite(self, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some days by ``change`` of them, which must stay within those days."""
-        if not days:
-            return
-        with self._staged(change(self.read_days(days))) as staged:
-            emptied = set(days) & set(self.days()) - self.days_of(staged)
-            self._write(staged, "overwrite")
-            self._empty(emptied)
-
-    @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Save rows for the block to publish. The copy is kept if the block doesn't finish."""
-        stage = self._staging / uuid.uuid4().hex
-        self._arranged(rows).write.parquet(stage.path)
-        yield self._read_stage(stage)
-        stage.remove()
-
-    def _read_stage(self, stage: Folder) -> DataFrame:
-        return self.spark.read.schema(self._dated_schema).parquet(stage.path)
+        """Replace the rows of some days by ``change`` of them. Rows that it puts on other days are added."""
+        self._commit(change(self.read_days(days)), replaced=days)
+
+    def _commit(self, rows: DataFrame, replaced: Collection[date]) -> None:
+        """Stage rows, then publish them in place of the ``replaced`` days and beside all others."""
+        stage = self._stage(uuid.uuid4().hex)
+        stage._write(self._arranged(rows), "errorifexists")
+        staged, replaced = set(stage.days()), set(replaced) & set(self.days())
+        if replaced & staged:
+            self._write(self._dated(stage.read_days(replaced)), "overwrite")
+        self._empty(replaced - staged)
+        for day in staged - replaced:
+            (stage.folder / _folder_name(day)).move_to(self.folder / _folder_name(day))
+        stage.folder.remove()
+        log.info("Rewrote %d and added to %d days of %s", len(replaced), len(staged - replaced), self.path)
+
+    def _stage(self, name: str) -> DayTable:
+        return DayTable(self.spark, (self._staging / name).path, self.schema, time=self.time, options=self._options)
 
     def _finish_interrupted_writes(self) -> None:
-        for name in self._staging.names():
-            stage = self._staging / name
-            if (stage / "_SUCCESS").exists() and not (stage / "_PUBLISHED").exists():
+        for stage in map(self._stage, self._staging.names()):
+            if (stage.folder / "_SUCCESS").exists() and not (stage.folder / "_PUBLISHED").exists():
                 log.warning("Finishing the interrupted write %s; that folder can then be deleted", stage.path)
-                self.upsert(self._read_stage(stage))
-                (stage / "_PUBLISHED").touch()
+                self.upsert(stage.read())
+                (stage.folder / "_PUBLISHED").touch()
+
+
+def _folder_name(day: date) -> str:
+    return f"{DAY}={day.isoformat()}"
 
 
 def feature_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -209,12 +211,20 @@ def read_features(
 
 def within(rows: DataFrame, time: str, start: datetime | None, end: datetime | None) -> DataFrame:
     """Filter to a half-open time range, on the day column too if there is one, to prune folders."""
+    if not (start or end):
+        return rows
+    first, last = _day_range(start, end)
     if start and DAY in rows.columns:
-        rows = rows.where(rows[DAY] >= as_utc(start).date())
+        rows = rows.where(rows[DAY] >= first)
     if end and DAY in rows.columns:
-        last_day = as_utc(end).date()
-        rows = rows.where(rows[DAY] < last_day if as_utc(end) == midnight(last_day) else rows[DAY] <= last_day)
-    return rows.where(in_range(time, start, end)) if start or end else rows
+        rows = rows.where(rows[DAY] <= last)
+    return rows.where(in_range(time, start, end))
+
+
+def _day_range(start: datetime | None, end: datetime | None) -> tuple[date, date]:
+    """The first and last UTC date of a half-open time range."""
+    first = as_utc(start).date() if start else date.min
+    return first, (as_utc(end) - datetime.resolution).date() if end else date.max
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
