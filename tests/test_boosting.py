@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.builders import frame, pairwise_auc, random_features, records
+from tickframe.ml.binning import bin_edges, binned, origins, value_cells
 from tickframe.ml.boosting import BoostingParams
 from tickframe.ml.scoring import add_predictions, drop_unscored
 from tickframe.ml.store import ModelStore
@@ -85,6 +86,15 @@ def test_a_model_does_not_depend_on_row_order_or_partitioning(spark, configure,
     assert fit_model(frame(spark, rows[::-1], FEATURES), QUICK) == whole
 
 
+@pytest.mark.parametrize("transform", [lambda x: x, lambda x: np.exp(8 * x), lambda x: 1e9 + x, lambda x: -1 + 1e-6 * x])
+def test_bins_are_equally_filled_at_any_scale(transform):
+    values = transform(np.random.default_rng(1).normal(size=64_000))
+    (origin,) = origins([values.min()], [values.max()])
+    edges = bin_edges(*value_cells(values, origin)[1:], n_bins=64)
+    sizes = np.bincount(binned(values[None], [edges])[0])
+    assert len(sizes) == 64 and 500 < sizes.min() and sizes.max() < 1500
+
+
 def test_a_shorter_fit_is_the_start_of_a_longer_one(spark):
     train = frame(spark, random_features({"a": 300}), FEATURES)
     assert fit_model(train, replace(QUICK, n_trees=7)) == fit_model(train, QUICK).first(7)

@@ -118,7 +118,7 @@ def test_metrics_files_of_both_layouts(spark):
         "missing_hours_day_D_plus_1": [1, None],
     }
     texts = [*map(json.dumps, (newer, older, mistyped)), json.dumps(newer)[:-1], "[]", "", None]
-    rows = records(archived_metrics(archive(spark, "metrics.json", *texts)).drop("asset"), "file_path")
+    rows = records(archived_metrics(archive(spark, "metrics.json", *texts)).drop("asset", "folder_date"), "file_path")
     known = [{name: value for name, value in row.items() if value is not None and name != "file_path"} for row in rows]
     assert known[0] == {
         "is_readable": True,

@@ -2,9 +2,9 @@
 
 from pyspark import cloudpickle
 
-from tickframe.ml import boosting, trees
+from tickframe.ml import binning, boosting, trees
 
-# These two small NumPy modules are all of the library that runs in Python workers. They travel
-# with the tasks, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(boosting)
-cloudpickle.register_pickle_by_value(trees)
+# These small NumPy modules are all of the library that runs in Python workers. They travel with the
+# tasks, so executors don't need the package installed.
+for _module in (binning, boosting, trees):
+    cloudpickle.register_pickle_by_value(_module)

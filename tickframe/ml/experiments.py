@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.direction import log_loss
 from tickframe.ml.boosting import BoostingParams
 from tickframe.ml.scoring import add_predictions, loss_curve, margin, prediction_columns
-from tickframe.ml.training import class_counts, fit_model
+from tickframe.ml.training import fit_model
 from tickframe.operators.indicators import HORIZON
 from tickframe.operators.metrics import score_metrics
 from tickframe.operators.splits import TRAIN_SHARE, Timeline, add_split, span_summary
@@ -24,13 +24,11 @@ def fitted_loss_curve(rows: DataFrame, params: BoostingParams = BoostingParams()
     """Fit on the train rows, and give both splits' log loss side by side after every tree."""
     split = add_split(rows)
     curve = loss_curve(split, fit_model(split.where("split_name = 'train'"), params))
-    return curve.groupBy("n_trees").agg(
-        *(F.expr(f"sum(if(split_name = '{name}', n_rows, 0)) AS n_{name}") for name in ("train", "test")),
-        *(
-            F.expr(f"max(if(split_name = '{name}', log_loss, NULL)) AS {name}_log_loss")
-            for name in ("train", "test")
-        ),
-    )
+    lengths = rows.sparkSession.range(params.n_trees).selectExpr("int(id + 1) AS n_trees")
+    names = ("train", "test")
+    sizes = (F.expr(f"sum(if(split_name = '{name}', n_rows, 0)) AS n_{name}") for name in names)
+    losses = (F.expr(f"max(if(split_name = '{name}', log_loss, NULL)) AS {name}_log_loss") for name in names)
+    return lengths.unionByName(curve, allowMissingColumns=True).groupBy("n_trees").agg(*sizes, *losses)
 
 
 def walk_forward(rows: DataFrame, params: BoostingParams = BoostingParams(), n_folds: int = 4) -> DataFrame:
@@ -47,7 +45,7 @@ def walk_forward(rows: DataFrame, params: BoostingParams = BoostingParams(), n_f
         test, train = rows.where(timeline.between(start, stop)), rows.limit(0)
         if start < stop:
             train = rows.where(F.col("ts") <= timeline.key_at(start)[0] - timedelta(hours=HORIZON))
-        n_train, n_up = class_counts(train)
+        n_train, n_up = span_summary(train).select("n_rows", "n_up").first()
         described = span_summary(test).selectExpr(
             f"{fold} AS fold",
             f"{n_train}L AS n_train",

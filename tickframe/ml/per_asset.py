@@ -2,12 +2,12 @@
 
 Most assets have a few thousand rows, so Spark groups them and fits thousands of models at once,
 one per task call. An asset with more training rows than a task should hold is fitted across the
-cluster instead, and is scored in shards.
+cluster instead, which gives the very same model, and is scored in shards.
 """
 
-from dataclasses import replace
+from functools import partial
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from tickframe.functions.direction import log_loss
+from tickframe.ml.binning import bin_edges, binned, origins, value_cells
 from tickframe.ml.boosting import BoostingParams, add_trees, block_sums, grow_trees, make_block, prior_margin
 from tickframe.ml.scoring import input_array, prediction_columns
 from tickframe.ml.training import fit_model, training_examples
@@ -22,7 +23,7 @@ from tickframe.ml.trees import Ensemble, ensemble_of, input_columns
 from tickframe.operators.joins import attach
 from tickframe.operators.metrics import score_metrics
 from tickframe.operators.splits import splits_by_asset
-from tickframe.runtime import TASK_TRAINING_ROWS, materialize
+from tickframe.runtime import TASK_TRAINING_ROWS, materialize, run_together
 from tickframe.schemas import DOUBLE, LABEL, MODEL_INPUTS, TEXT, TREE_NODES, schema_of
 
 ASSET_MODELS = schema_of(
@@ -33,6 +34,7 @@ _ARROW_MODELS = to_arrow_schema(ASSET_MODELS)
 # Fitting costs far more per byte than adaptive execution assumes, so its tasks are sized by hand.
 _ASSETS_PER_TASK = 100
 _TASKS_PER_CORE = 3
+_LARGE_FITS_AT_ONCE = 4
 
 
 def train_per_asset(rows: DataFrame, model_path: str, params: BoostingParams = BoostingParams()) -> DataFrame:
@@ -77,17 +79,17 @@ def _fit_and_save(train: DataFrame, assets: DataFrame, model_path: str, params:
     def fit_in_task(group: pa.Table) -> pa.Table:
         columns = input_columns(group["inputs"].combine_chunks(), len(MODEL_INPUTS))
         labels = group["label"].to_numpy()
-        edges = [np.unique(values) for values in np.quantile(columns, params.edge_shares, axis=1).T]
+        cells = map(value_cells, columns, origins(columns.min(axis=1), columns.max(axis=1)))
+        edges = [bin_edges(lowest, counts, params.n_bins) for _, lowest, counts in cells]
         base_margin = prior_margin(len(labels), int(labels.sum()))
-        block, n_applied = make_block(columns, labels, group["row_hash"].to_numpy(), edges, base_margin), 0
+        block, n_applied = make_block(binned(columns, edges), labels, group["row_hash"].to_numpy(), base_margin), 0
 
         def total_sums(finished, saplings):
             nonlocal block, n_applied
             block, n_applied = add_trees(block, finished[n_applied:]), len(finished)
             return block_sums(block, saplings, params)
 
-        # A pass costs no job here, so there is no reason for trees to share one.
-        trees = grow_trees(total_sums, edges, replace(params, trees_per_pass=0))
+        trees = grow_trees(total_sums, edges, params)
         return model_row(group["asset"][0].as_py(), Ensemble(MODEL_INPUTS, base_margin, trees))
 
     fits_task = F.col("n_train") <= TASK_TRAINING_ROWS.of(spark)
@@ -97,9 +99,12 @@ def _fit_and_save(train: DataFrame, assets: DataFrame, model_path: str, params:
     groups = training_examples(train.where(fits_task), MODEL_INPUTS).repartition(n_tasks, "asset")
     groups.groupBy("asset").applyInArrow(fit_in_task, ASSET_MODELS).write.parquet(model_path)
 
-    for (asset,) in assets.where(~fits_task).select("asset").toLocalIterator():
-        model = fit_model(train.where(F.col("asset") == asset), params)
-        spark.createDataFrame(model_row(asset, model), ASSET_MODELS).write.mode("append").parquet(model_path)
+    def fit_across_cluster(asset: str) -> pa.Table:
+        return model_row(asset, fit_model(train.where(F.col("asset") == asset), params))
+
+    for large in batched(assets.where(~fits_task).select("asset").toLocalIterator(), _LARGE_FITS_AT_ONCE):
+        models = run_together(spark, [partial(fit_across_cluster, asset) for (asset,) in large])
+        spark.createDataFrame(pa.concat_tables(models), ASSET_MODELS).write.mode("append").parquet(model_path)
 
 
 def _margins(split: DataFrame, models: DataFrame) -> DataFrame:

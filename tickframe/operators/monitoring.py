@@ -43,7 +43,10 @@ def current_predictions(log: DataFrame) -> DataFrame:
 
 
 def latest_run_predictions(log: DataFrame) -> DataFrame:
-    """The judged predictions of each day's latest run; hours that only earlier runs had are gone."""
+    """The judged predictions of each day's latest run; hours that only earlier runs had are gone.
+
+    Reruns are collapsed per scored hour first, so a day's window stays small however many there were.
+    """
     per_hour = keep_last(log, PREDICTION_KEY, ["scored_at", "prediction_id"])
     latest_run = F.max("scored_at").over(Window.partitionBy("model_version", "asset", utc_date("ts")))
     runs = per_hour.withColumn("latest_run", latest_run)
@@ -128,4 +131,4 @@ def add_sample_index(predictions: DataFrame) -> DataFrame:
 def latest_day(predictions: DataFrame) -> DataFrame:
     """Each asset's predictions of its latest day and that day's newest version, with their matrix."""
     days = keep_last(confusion_counts(predictions, DAY_KEY), ["asset"], ["utc_date", "model_version"])
-    return predictions.join(days.select(*DAY_KEY, *CELLS), list(DAY_KEY))
+    return attach(predictions, days.select(*DAY_KEY, *CELLS), DAY_KEY)

@@ -40,7 +40,8 @@ def upsert_batches(spark: SparkSession, source: str, table_path: str, rejects_pa
 def append_batches(spark: SparkSession, source: str, table_path: str) -> DataFrame:
     """Apply feature batches in order, each adding only rows after the marks; return the added rows."""
     table = feature_table(spark, table_path)
-    rows = only_new_rows(_conformed(spark.read.parquet(source)), high_water_marks(table.read()))
+    sent = _conformed(spark.read.parquet(source))
+    rows = only_new_rows(sent, high_water_marks(table.read_from_first(sent)))
     offers = rows.groupBy("asset", "batch_id").agg(F.max("ts").alias("offered_ts"))
     marks = add_running_marks(offers, ["batch_id"]).select("asset", "batch_id", "mark_before")
     in_time = attach(rows, marks, ["asset", "batch_id"]).where(is_after("mark_before"))

@@ -53,8 +53,11 @@ SELECT * FROM (
 """
 
 FEATURE_CORRELATION_MATRIX_SQL = f"""
-WITH train AS (SELECT * FROM ({_values((*MODEL_INPUTS, LABEL))}) WHERE split_name = 'train')
-SELECT a.input_name AS name_a, b.input_name AS name_b, count(*) AS n_rows,
+WITH train AS (
+    SELECT row_index, input_name, x FROM ({_values((*MODEL_INPUTS, LABEL))}) WHERE split_name = 'train'
+    UNION ALL SELECT -1, unnest({[*MODEL_INPUTS, LABEL]}), NULL
+)
+SELECT a.input_name AS name_a, b.input_name AS name_b, count(a.x) AS n_rows,
        {_pearson("a.x", "b.x")} AS correlation
 FROM train a JOIN train b ON a.row_index = b.row_index AND a.input_name < b.input_name
 GROUP BY ALL

@@ -13,7 +13,7 @@ from tickframe.operators.monitoring import DAY_KEY
 from tickframe.plans.publishing import publish_metrics, publish_predictions
 from tickframe.runtime import scratch_path
 from tickframe.schemas import KEY
-from tickframe.sources.archive import archived_metrics, archived_predictions
+from tickframe.sources.archive import archived_history, archived_metrics, archived_predictions
 from tickframe.sources.tables import read_table, table_path
 
 _VERSION = ["model_version"]
@@ -105,7 +105,12 @@ def load_prediction_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_metrics_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived metrics files of both layouts as one history table."""
-    return archived_metrics(read_table(spark, data_dir, "report_files"))
+    return archived_metrics(read_table(spark, data_dir, "report_files")).drop("folder_date")
+
+
+def archived_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history of daily metrics from the archive, recomputed where only the predictions survive."""
+    return archived_history(read_table(spark, data_dir, "report_files"))
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,25 @@ FROM ({scored}) WINDOW w AS (PARTITION BY {by} ORDER BY y_proba_up)
 """
 
 
+def class_report_sql(scored: str, by: str) -> str:
+    """Per group of scored rows, the lines of its per-class report."""
+    return f"""
+WITH scored AS MATERIALIZED ({scored}), classes AS (
+    SELECT {by}, class_no::VARCHAR AS report_label,
+           coalesce(avg((y_true = class_no)::INT) FILTER (y_pred = class_no), 0) AS p,
+           coalesce(avg((y_pred = class_no)::INT) FILTER (y_true = class_no), 0) AS r,
+           coalesce(2 * p * r / nullif(p + r, 0), 0) AS f, count(*) FILTER (y_true = class_no) AS n
+    FROM (SELECT *, unnest([0, 1]) AS class_no FROM scored)
+    WHERE class_no IN (y_true, y_pred) GROUP BY {by}, class_no
+)
+SELECT {by}, report_label, p AS precision_score, r AS recall_score, f AS f1_score, n AS support FROM classes
+UNION ALL SELECT {by}, 'accuracy', NULL, NULL, {ACCURACY}, count(*) FROM scored GROUP BY {by}
+UNION ALL SELECT {by}, 'macro avg', avg(p), avg(r), avg(f), sum(n) FROM classes GROUP BY {by}
+UNION ALL SELECT {by}, 'weighted avg', sum(p * n) / sum(n), sum(r * n) / sum(n), sum(f * n) / sum(n), sum(n)
+FROM classes GROUP BY {by}
+"""
+
+
 def _judged(log: str) -> str:
     return f"""
 SELECT *, ts::DATE AS utc_date, hour(ts) AS utc_hour,
@@ -60,21 +79,7 @@ FROM (
 )
 """
 
-CLASSIFICATION_REPORT_SQL = f"""
-WITH classes AS (
-    SELECT {_DAY}, class_no::VARCHAR AS report_label,
-           coalesce(avg((y_true = class_no)::INT) FILTER (y_pred = class_no), 0) AS p,
-           coalesce(avg((y_pred = class_no)::INT) FILTER (y_true = class_no), 0) AS r,
-           coalesce(2 * p * r / nullif(p + r, 0), 0) AS f, count(*) FILTER (y_true = class_no) AS n
-    FROM (SELECT *, unnest([0, 1]) AS class_no FROM ({PREDICTIONS}))
-    WHERE class_no IN (y_true, y_pred) GROUP BY {_DAY}, class_no
-)
-SELECT {_DAY}, report_label, p AS precision_score, r AS recall_score, f AS f1_score, n AS support FROM classes
-UNION ALL SELECT {_DAY}, 'accuracy', NULL, NULL, {ACCURACY}, count(*) FROM ({PREDICTIONS}) GROUP BY {_DAY}
-UNION ALL SELECT {_DAY}, 'macro avg', avg(p), avg(r), avg(f), sum(n) FROM classes GROUP BY {_DAY}
-UNION ALL SELECT {_DAY}, 'weighted avg', sum(p * n) / sum(n), sum(r * n) / sum(n), sum(f * n) / sum(n), sum(n)
-FROM classes GROUP BY {_DAY}
-"""
+CLASSIFICATION_REPORT_SQL = class_report_sql(PREDICTIONS, _DAY)
 
 CONFUSION_BY_HOUR_SQL = f"""
 SELECT model_version, utc_hour, cell // 2 AS y_true, cell % 2 AS y_pred,
@@ -203,3 +208,14 @@ FROM (
     FROM report_files WHERE file_name = 'metrics.json'
 )
 """
+
+ARCHIVED_DAILY_HISTORY_SQL = f"""
+SELECT * EXCLUDE (file_path) FROM (
+    SELECT file_path, asset, folder_date, true AS is_recorded, n_rows, tn, fp, fn, tp, accuracy, roc_auc
+    FROM ({LOAD_METRICS_ARCHIVE_SQL}) JOIN report_files USING (file_path, asset) WHERE accuracy IS NOT NULL
+    UNION ALL
+    SELECT file_path, asset, folder_date, false, count(*), {CONFUSION}, {ACCURACY}, {ROC_AUC}
+    FROM ({ranked_sql(LOAD_PREDICTION_ARCHIVE_SQL, "file_path")}) GROUP BY file_path, asset, folder_date
+)
+QUALIFY row_number() OVER (PARTITION BY asset, folder_date ORDER BY is_recorded DESC, file_path DESC) = 1
+"""

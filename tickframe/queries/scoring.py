@@ -13,12 +13,12 @@ from tickframe.ml.scoring import add_predictions, drop_unscored, loss_curve
 from tickframe.ml.store import ModelStore
 from tickframe.operators.dedup import hourly_last
 from tickframe.operators.labels import add_next_day
-from tickframe.operators.metrics import CELLS
+from tickframe.operators.metrics import CELLS, class_report, confusion_counts
 from tickframe.operators.splits import add_split, train_test
 from tickframe.plans import inference
 from tickframe.queries.datasets import training_set
 from tickframe.runtime import scratch_path
-from tickframe.schemas import KEY
+from tickframe.schemas import KEY, LABEL
 from tickframe.sources.tables import read_table, table_path
 
 
@@ -86,6 +86,14 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select("model_version", "n_rows", "accuracy", "roc_auc", "log_loss", "agreement")
 
 
+def holdout_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the model in use on all test rows, which shows a bias toward one class."""
+    model = ModelStore(spark, data_dir).load()
+    _, test = train_test(training_set(spark, data_dir))
+    scored = add_predictions(test, model.ensemble).select(model.version_column(), test[LABEL].alias("y_true"), "y_pred")
+    return class_report(confusion_counts(scored, ["model_version"]), ["model_version"])
+
+
 def saved_model_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log loss of the model in use on the train and on the test rows after each of its trees."""
     return loss_curve(add_split(training_set(spark, data_dir)), ModelStore(spark, data_dir).load().ensemble)

@@ -3,7 +3,7 @@
 from tickframe.queries.datasets_sql import SPLIT
 from tickframe.queries.feature_table_sql import missing_hours_sql
 from tickframe.queries.features_sql import BUILD_FEATURES_SQL
-from tickframe.queries.monitoring_sql import ACCURACY, CONFUSION, ROC_AUC, ranked_sql
+from tickframe.queries.monitoring_sql import ACCURACY, CONFUSION, ROC_AUC, class_report_sql, ranked_sql
 from tickframe.queries.quotes_sql import finite_sql
 from tickframe.schemas import MODEL_INPUTS
 
@@ -133,6 +133,8 @@ FROM (
 GROUP BY ALL
 """
 
+HOLDOUT_CLASS_REPORT_SQL = class_report_sql(scored_sql(_TEST_ROWS), "model_version")
+
 SAVED_MODEL_LOSS_CURVE_SQL = f"""
 {_leaves(SPLIT, _IN_USE)}
 SELECT split_name, tree_index + 1 AS n_trees, count(*) AS n_rows,

@@ -18,7 +18,8 @@ from tickframe.functions.parsing import (
 )
 from tickframe.functions.utc import utc_date, utc_hour
 from tickframe.operators.columns import computed_once
-from tickframe.operators.metrics import CELLS
+from tickframe.operators.dedup import keep_last
+from tickframe.operators.metrics import CELLS, score_metrics
 from tickframe.runtime import spread
 from tickframe.schemas import schema_of
 from tickframe.sources.json_text import with_json_object
@@ -84,6 +85,7 @@ def archived_metrics(files: DataFrame) -> DataFrame:
     return parsed.select(
         "file_path",
         "asset",
+        "folder_date",
         F.isnotnull("body").alias("is_readable"),
         _text("model_name").alias("model_name"),
         _integer("model_version").alias("model_version"),
@@ -100,6 +102,18 @@ def archived_metrics(files: DataFrame) -> DataFrame:
     )
 
 
+def archived_history(files: DataFrame) -> DataFrame:
+    """The metrics of every archived asset and day, as recorded or else recomputed from its predictions.
+
+    A day is its folder's date, so a misdated row counts where its report counted it.
+    """
+    day, figures = ["asset", "folder_date"], ["n_rows", *CELLS, "accuracy", "roc_auc"]
+    recorded = archived_metrics(files).where("accuracy IS NOT NULL").select("file_path", *day, *figures)
+    recomputed = score_metrics(archived_predictions(files), ["file_path", *day], small_groups=True)
+    both = recorded.selectExpr("*", "true AS is_recorded").unionByName(recomputed.selectExpr("*", "false AS is_recorded"))
+    return keep_last(both, day, ["is_recorded", "file_path"]).select(*day, "is_recorded", *figures)
+
+
 def _typed(key: str, json_type: str, sql_type: str) -> Column:
     """The value of a key, if its type matches the pattern ``json_type``."""
     value = F.col(f"body.{key}")

@@ -11,6 +11,7 @@ from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickframe.functions.utc import as_utc, in_range, utc_date
@@ -66,6 +67,11 @@ class DayTable:
         stored = sorted(set(days) & set(self.days()))
         return self._load([self._day_path(day) for day in stored]).select(*self.schema.names)
 
+    def read_from_first(self, rows: DataFrame) -> DataFrame:
+        """The stored rows from the earliest date of ``rows`` on; none if there are no rows."""
+        (first,) = self._dated(rows).select(F.min(DAY)).first()
+        return self.read_days([day for day in self.days() if first and day >= first])
+
     def days_of(self, rows: DataFrame) -> set[date]:
         """The dates under which ``rows`` would be filed."""
         return {day for (day,) in self._dated(rows).select(DAY).distinct().collect()}
