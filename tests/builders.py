@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -94,12 +95,19 @@ def random_features(n_rows: Mapping[str, int], seed: int = 1, signal: float = 2.
     chance, rows = random.Random(seed), []
     for asset, count in n_rows.items():
         for i in range(count):
-            row = {name: chance.randrange(2) if name in CALENDAR_INPUTS else chance.gauss(0, 1) for name in MODEL_INPUTS}
+            row = {
+                name: chance.randrange(2) if name in CALENDAR_INPUTS else chance.gauss(0, 1) for name in MODEL_INPUTS
+            }
             label = int(chance.random() < 1 / (1 + math.exp(-signal * row["ret_6h"])))
             rows.append({"asset": asset, "ts": at(i), **row, LABEL: label})
     return rows
 
 
+def columns_of(rows: Sequence[Mapping], names: Sequence[str] = MODEL_INPUTS) -> np.ndarray:
+    """Rows as the matrix that a model scores."""
+    return np.array([[row[name] for row in rows] for name in names], float)
+
+
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None:
     """The ROC area by its definition."""
     rises = [score for label, score in zip(labels, scores) if label == 1]

@@ -4,9 +4,17 @@ import math
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, frame, hours_of, ramp, records, rough_ticks
-from tickframe.operators.features import feature_rows, newest_feature_rows, storable_rows
+from tests.comparing import assert_same_rows
+from tickframe.operators.features import (
+    feature_rows,
+    newest_feature_rows,
+    recent_history,
+    storable_rows,
+    storable_rows_after_mark,
+)
 from tickframe.operators.indicators import add_label
 from tickframe.operators.labels import add_next_day
 from tickframe.operators.quotes import hourly_quotes
@@ -99,6 +107,14 @@ def test_the_newest_row_is_not_current_if_a_later_quote_lacks_an_input(spark):
     assert [(row["ts"], row["is_current"]) for row in rows] == [(at(38), False), (at(39), True)]
 
 
+@pytest.mark.parametrize("mark", [0, 150, 400, 2000])
+def test_trimmed_history_gives_the_same_rows_after_the_mark(spark, mark):
+    quotes = hourly(spark, rough_ticks({"a": 500, "b": 300}, odd_share=0.02)).withColumn("mark_ts", F.lit(at(mark)))
+    trimmed = recent_history(quotes, is_settled=F.col("ts") <= F.col("mark_ts"))
+    assert_same_rows(storable_rows_after_mark(trimmed), storable_rows_after_mark(quotes))
+    assert mark < 400 or trimmed.count() < quotes.count()
+
+
 def test_features_equal_their_definitions_on_rough_ticks(spark):
     quotes = hourly(spark, rough_ticks({"rough": 700}))
     expected = features_by_definition(records(quotes, "ts"))

@@ -49,7 +49,7 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, table):
     before = files_by_day(table)
     table.upsert(revised(spark, 30, 80))
     after = files_by_day(table)
-    assert sorted(day for day in after if after[day] != before.get(day)) == ["utc_date=2024-03-09", "utc_date=2024-03-11"]
+    assert {day for day in after if after[day] != before.get(day)} == {"utc_date=2024-03-09", "utc_date=2024-03-11"}
     assert hours_of(table.read()) == [*range(72), 80]
     assert hours_of(table.read().where("price < 0")) == [30, 80]
     assert list(Path(table.path).glob("_staged/*")) == []

@@ -7,7 +7,9 @@ from tests.builders import frame, records
 from tickframe.sources.archive import archived_metrics, archived_predictions
 from tickframe.sources.exports import typed_quotes
 
-EXPORTS = "line_id long, asset string, ts_text string, price_text string, market_cap_text string, total_volume_text string"
+EXPORTS = (
+    "line_id long, asset string, ts_text string, price_text string, market_cap_text string, total_volume_text string"
+)
 FILES = "file_path string, asset string, folder_date date, file_name string, file_text string"
 
 # This wall-clock time doesn't exist in the session's time zone.
@@ -21,11 +23,8 @@ def parsed(spark, column, texts):
 
 
 def archive(spark, file_name, *texts):
-    rows = [
-        {"file_path": f"{i:02d}", "asset": "a", "folder_date": date(2024, 3, 10), "file_name": file_name, "file_text": t}
-        for i, t in enumerate(texts)
-    ]
-    return frame(spark, rows, FILES)
+    filed = {"asset": "a", "folder_date": date(2024, 3, 10), "file_name": file_name}
+    return frame(spark, [{**filed, "file_path": f"{i:02d}", "file_text": text} for i, text in enumerate(texts)], FILES)
 
 
 def test_times_in_every_notation(spark):

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tickframe.ml.trees import Ensemble, ensemble_of, is_whole
 from tickframe.schemas import MODEL_NODES, MODEL_VERSIONS, TREE_NODES
 from tickframe.sources.folders import Folder
-from tickframe.sources.tables import no_rows, table_path
+from tickframe.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ class ModelStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = path
 
     def versions(self) -> DataFrame:
         """One row per saved version, with its ordered input names."""
@@ -68,14 +68,13 @@ class ModelStore:
     def load(self, version: int | None = None) -> SavedModel:
         """The given version with its trees, or the highest."""
         chosen = self.describe(version)
-        nodes = self.nodes().where(F.col("model_version") == chosen.model_version)
-        nodes = nodes.limit(_MAX_NODES + 1).toArrow().to_pylist()
+        version = chosen.model_version
+        nodes = self.nodes().where(F.col("model_version") == version).limit(_MAX_NODES + 1).toArrow().to_pylist()
         if len(nodes) > _MAX_NODES:
-            raise ValueError(f"Model version {chosen.model_version} has more than {_MAX_NODES} nodes")
+            raise ValueError(f"Model version {version} has more than {_MAX_NODES} nodes")
         if n_damaged := sum(not is_whole(node) for node in nodes):
-            log.warning("Model version %d has %d damaged nodes; its scores are unreliable", chosen.model_version, n_damaged)
-        ensemble = ensemble_of(chosen.feature_names, chosen.base_margin, nodes)
-        return SavedModel(chosen.model_name, chosen.model_version, ensemble)
+            log.warning("Model version %d has %d damaged nodes; its scores are unreliable", version, n_damaged)
+        return SavedModel(chosen.model_name, version, ensemble_of(chosen.feature_names, chosen.base_margin, nodes))
 
     def save(self, model: Ensemble, name: str = DEFAULT_MODEL_NAME) -> int:
         """Add the model as a new version, and return its number.
@@ -98,8 +97,11 @@ class ModelStore:
         self._append("model_versions", self._frame([row], MODEL_VERSIONS))
         return version
 
+    def _table_path(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        path = table_path(self.path, name)
+        path = self._table_path(name)
         if not Folder(self.spark, path).exists():
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(path)
@@ -108,4 +110,4 @@ class ModelStore:
         return self.spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
     def _append(self, name: str, rows: DataFrame) -> None:
-        rows.hint("rebalance").write.mode("append").parquet(table_path(self.path, name))
+        rows.hint("rebalance").write.mode("append").parquet(self._table_path(name))

@@ -20,8 +20,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     """Join ``lookup``, one narrow row per key, onto ``rows`` without gathering a key in one task.
 
     A small lookup is broadcast. Of a large one only the entries of the most frequent keys are,
-    and the remaining keys, none of which can be heavy, go through a shuffle join. ``how`` is
-    ``inner`` or one of the left joins.
+    and the remaining keys, none of which can be heavy, go through a shuffle join; ``rows`` is then
+    read three times. ``how`` is ``inner`` or one of the left joins.
     """
     on = list(keys)
     small = broadcast_if_small(lookup)

@@ -1,7 +1,7 @@
 """Monitoring of deployed models from their prediction log.
 
 The log has a row for every score ever written, reruns included. ``current_predictions`` reduces it
-to one judged row per model version, asset and time, which the other functions take.
+to one row per model version, asset and time with its outcome, which the other functions take.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -19,7 +19,7 @@ PREDICTION_KEY = ("model_version", "asset", "ts")
 DAY_KEY = ("model_version", "asset", "utc_date")
 
 
-def judge(predictions: DataFrame) -> DataFrame:
+def with_outcomes(predictions: DataFrame) -> DataFrame:
     """Add ``y_true``, ``y_pred``, date and hour, skipping rows without two prices and a probability."""
     sound = all_finite(["price_d", "price_d1"]) & F.col("y_proba_up").between(0, 1)
     return predictions.where(sound).withColumns(
@@ -33,24 +33,24 @@ def judge(predictions: DataFrame) -> DataFrame:
 
 
 def last_written(log: DataFrame) -> DataFrame:
-    """The last written row per model version, asset and time, whether or not it can be judged."""
+    """The last written row per model version, asset and time, whether or not it is sound."""
     return keep_last(log, PREDICTION_KEY, ["prediction_id"])
 
 
 def current_predictions(log: DataFrame) -> DataFrame:
-    """The last written predictions, judged. An older one never stands in for an unsound successor."""
-    return judge(last_written(log))
+    """The last written predictions with their outcomes. An older one never stands in for an unsound successor."""
+    return with_outcomes(last_written(log))
 
 
 def latest_run_predictions(log: DataFrame) -> DataFrame:
-    """The judged predictions of each day's latest run; hours that only earlier runs had are gone.
+    """The predictions and outcomes of each day's latest run; hours that only earlier runs had are gone.
 
     Reruns are collapsed per scored hour first, so a day's window stays small however many there were.
     """
     per_hour = keep_last(log, PREDICTION_KEY, ["scored_at", "prediction_id"])
     latest_run = F.max("scored_at").over(Window.partitionBy("model_version", "asset", utc_date("ts")))
     runs = per_hour.withColumn("latest_run", latest_run)
-    return judge(runs.where("scored_at = latest_run").drop("latest_run"))
+    return with_outcomes(runs.where("scored_at = latest_run").drop("latest_run"))
 
 
 def rolling_accuracy(predictions: DataFrame, days: int = 7) -> DataFrame:

@@ -7,14 +7,9 @@ The training set is the ``feature_rows`` with finite inputs and a label. In time
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import splits, statistics
+from tickframe.queries.inputs import read_table, training_set
 from tickframe.runtime import materialize
 from tickframe.schemas import KEY, LABEL, MODEL_INPUTS
-from tickframe.sources.tables import read_table
-
-
-def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable ``feature_rows`` of a data folder."""
-    return splits.usable_rows(read_table(spark, data_dir, "feature_rows"))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:

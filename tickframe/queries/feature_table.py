@@ -14,9 +14,10 @@ from tickframe.operators.marks import backlog
 from tickframe.operators.splits import define_training_view
 from tickframe.plans import ingest, maintenance
 from tickframe.plans.inference import latest_settled_day
+from tickframe.queries.inputs import read_table, table_path
 from tickframe.runtime import scratch_path
 from tickframe.schemas import KEY
-from tickframe.sources.tables import feature_table, read_table, table_path
+from tickframe.sources.tables import feature_table
 
 
 def backfill_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +73,8 @@ def repair_stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_feature_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """One UTC day, two before the latest, read from the table stored by day; other days stay unread."""
     day = latest_settled_day(read_table(spark, data_dir, "feature_rows"))
-    bounds = (midnight(day), midnight(day + timedelta(days=1))) if day else ()
-    return null_non_finite(feature_table(spark, _stored_copy(spark, data_dir)).read(*bounds))
+    table = feature_table(spark, _stored_copy(spark, data_dir))
+    return null_non_finite(table.read(start=midnight(day), end=midnight(day + timedelta(days=1))))
 
 
 def training_view(spark: SparkSession, data_dir: str) -> DataFrame:

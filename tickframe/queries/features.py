@@ -12,8 +12,8 @@ from tickframe.operators import indicators
 from tickframe.operators.features import feature_rows, on_every_quote, stage_counts
 from tickframe.operators.labels import balance_by_horizon, truth_agreement
 from tickframe.operators.quotes import clean_ticks, hourly_quotes
+from tickframe.queries.inputs import read_table
 from tickframe.schemas import CALENDAR_INPUTS, KEY, LABEL, MODEL_INPUTS, QUOTE_VALUES
-from tickframe.sources.tables import read_table
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:

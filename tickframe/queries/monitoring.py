@@ -11,10 +11,10 @@ from tickframe.operators import metrics, monitoring
 from tickframe.operators.metrics import CELLS
 from tickframe.operators.monitoring import DAY_KEY
 from tickframe.plans.publishing import publish_metrics, publish_predictions
+from tickframe.queries.inputs import read_table, table_path
 from tickframe.runtime import scratch_path
 from tickframe.schemas import KEY
 from tickframe.sources.archive import archived_history, archived_metrics, archived_predictions
-from tickframe.sources.tables import read_table, table_path
 
 _VERSION = ["model_version"]
 

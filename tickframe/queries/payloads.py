@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.plans.ingest import quarantine_payloads
+from tickframe.queries.inputs import table_path
 from tickframe.runtime import scratch_path
 from tickframe.sources.payloads import (
     distinct_payloads,
@@ -11,7 +12,6 @@ from tickframe.sources.payloads import (
     read_payloads,
     revised_values,
 )
-from tickframe.sources.tables import table_path
 
 
 def parse_payload_points(spark: SparkSession, data_dir: str) -> DataFrame:

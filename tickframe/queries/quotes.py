@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.quotes import daily_coverage, hourly_activity, lateness, latest_versions, outages
+from tickframe.queries.inputs import read_table
 from tickframe.schemas import QUOTE_VALUES
 from tickframe.sources.exports import typed_quotes
-from tickframe.sources.tables import read_table
 
 
 def normalize_quote_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,9 @@ from tickframe.operators.labels import add_next_day
 from tickframe.operators.metrics import CELLS, class_report, confusion_counts
 from tickframe.operators.splits import add_split, train_test
 from tickframe.plans import inference
-from tickframe.queries.datasets import training_set
+from tickframe.queries.inputs import read_table, table_path, training_set
 from tickframe.runtime import scratch_path
 from tickframe.schemas import KEY, LABEL
-from tickframe.sources.tables import read_table, table_path
 
 
 def score_feature_rows(spark: SparkSession, data_dir: str, model_version: int | None = None) -> DataFrame:
@@ -42,7 +41,7 @@ def next_day_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_inference_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly predictions of the day two before the latest, judged and written as its report."""
+    """The hourly predictions of the day two before the latest beside their outcomes, written as its report."""
     source = table_path(data_dir, "feature_rows")
     predictions = inference.evaluate_day(spark, source, data_dir, scratch_path(spark, "reports")).predictions
     return predictions.select(*KEY, "utc_hour", "y_true", "y_pred", "y_proba_up", "price_d", "price_d1")

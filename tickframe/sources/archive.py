@@ -110,7 +110,9 @@ def archived_history(files: DataFrame) -> DataFrame:
     day, figures = ["asset", "folder_date"], ["n_rows", *CELLS, "accuracy", "roc_auc"]
     recorded = archived_metrics(files).where("accuracy IS NOT NULL").select("file_path", *day, *figures)
     recomputed = score_metrics(archived_predictions(files), ["file_path", *day], small_groups=True)
-    both = recorded.selectExpr("*", "true AS is_recorded").unionByName(recomputed.selectExpr("*", "false AS is_recorded"))
+    both = recorded.withColumn("is_recorded", F.lit(True)).unionByName(
+        recomputed.withColumn("is_recorded", F.lit(False))
+    )
     return keep_last(both, day, ["is_recorded", "file_path"]).select(*day, "is_recorded", *figures)
 
 

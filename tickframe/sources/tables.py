@@ -5,8 +5,7 @@ They are plain Hive-style folders that any Spark reader can load. A table has on
 
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
@@ -24,6 +23,9 @@ log = logging.getLogger(__name__)
 
 DAY = "utc_date"
 
+# Marker files of a staged write: all its rows are there; a later run has finished publishing them.
+_COMPLETE, _PUBLISHED = "_COMPLETE", "_PUBLISHED"
+
 
 class DayTable:
     """Rows of a declared schema, filed by their ``utc_date`` column or else by the date of ``time``."""
@@ -114,8 +116,8 @@ class DayTable:
 class KeyedTable(DayTable):
     """A Parquet ``DayTable`` with a primary key. Rows handed to it must be unique in that key.
 
-    Spark commits a write one day after another. So a write that could lose rows if stopped halfway
-    is first saved under ``_staged``, and opening the table finishes any that was left unpublished.
+    A write reaches the days one after another, so it could be stopped halfway. It is therefore saved
+    whole under ``_staged`` first, and opening the table finishes any that was left unpublished.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], *, time: str = "ts"):
@@ -132,7 +134,7 @@ class KeyedTable(DayTable):
         if rows.isEmpty():
             log.info("Nothing new for %s", self.path)
         else:
-            self._commit(rows, replaced=())
+            self._commit(rows)
         return rows
 
     def insert_missing(self, rows: DataFrame) -> None:
@@ -140,14 +142,14 @@ class KeyedTable(DayTable):
         if self.days():
             rows = materialize(rows)
             rows = rows.join(self.read_days(self.days_of(rows)), self.keys, "left_anti")
-        self._write(self._arranged(rows), "append")
+        self._commit(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows, each replacing the stored row of its key. Creates the table if it is absent."""
         if self.days():
             self.merge(rows, lambda stored, new: stored.join(new, self.keys, "left_anti").unionByName(new))
         else:
-            self._write(self._arranged(rows), "append")
+            self._commit(rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[date]:
         """Rewrite the days that ``rows`` falls on as ``combine(stored, rows)``, and return those days.
@@ -159,17 +161,18 @@ class KeyedTable(DayTable):
         if days & set(self.days()):
             self.rewrite(days, lambda stored: combine(stored, rows))
         elif days:
-            self._write(self._arranged(rows), "append")
+            self._commit(rows)
         return days
 
     def rewrite(self, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some days by ``change`` of them. Rows that it puts on other days are added."""
         self._commit(change(self.read_days(days)), replaced=days)
 
-    def _commit(self, rows: DataFrame, replaced: Collection[date]) -> None:
+    def _commit(self, rows: DataFrame, replaced: Collection[date] = ()) -> None:
         """Stage rows, then publish them in place of the ``replaced`` days and beside all others."""
         stage = self._stage(uuid.uuid4().hex)
         stage._write(self._arranged(rows), "errorifexists")
+        (stage.folder / _COMPLETE).touch()
         staged, replaced = set(stage.days()), set(replaced) & set(self.days())
         if replaced & staged:
             self._write(self._dated(stage.read_days(replaced)), "overwrite")
@@ -184,10 +187,10 @@ class KeyedTable(DayTable):
 
     def _finish_interrupted_writes(self) -> None:
         for stage in map(self._stage, self._staging.names()):
-            if (stage.folder / "_SUCCESS").exists() and not (stage.folder / "_PUBLISHED").exists():
+            if (stage.folder / _COMPLETE).exists() and not (stage.folder / _PUBLISHED).exists():
                 log.warning("Finishing the interrupted write %s; that folder can then be deleted", stage.path)
                 self.upsert(stage.read())
-                (stage.folder / "_PUBLISHED").touch()
+                (stage.folder / _PUBLISHED).touch()
 
 
 def _folder_name(day: date) -> str:
@@ -233,16 +236,6 @@ def _day_range(start: datetime | None, end: datetime | None) -> tuple[date, date
     return first, (as_utc(end) - datetime.resolution).date() if end else date.max
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``name`` of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the table ``name``."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
 def set_aside(rows: DataFrame, path: str, key: str) -> None:
     """Add rejected rows to a plain Parquet folder, except those that an earlier run has put there."""
     spark = rows.sparkSession

@@ -6,7 +6,7 @@ from tickframe.ml.scoring import add_predictions, require_inputs
 from tickframe.ml.store import ModelStore
 from tickframe.operators.dedup import keep_last
 from tickframe.operators.metrics import CELLS, confusion_counts
-from tickframe.operators.monitoring import PREDICTION_KEY, judge, last_written
+from tickframe.operators.monitoring import PREDICTION_KEY, last_written, with_outcomes
 from tickframe.runtime import materialize
 from tickframe.schemas import (
     DATE,
@@ -82,7 +82,7 @@ def stream_metrics(
 
     def apply_batch(log: DataFrame) -> None:
         days = current.merge(last_written(log), lambda stored, new: last_written(stored.unionByName(new)))
-        counts = confusion_counts(judge(current.read_days(days)), ["model_version", "utc_date"])
+        counts = confusion_counts(with_outcomes(current.read_days(days)), ["model_version", "utc_date"])
         table.replace_days(materialize(counts), covered=days)
 
     run_stream(spark, source, PREDICTION_LOG, checkpoint, apply_batch, pace)
