@@ -83,6 +83,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task of a huge scan read many files, for aggregates that send a large summary per task."""
+    spark = rows.sparkSession
+    n_reducers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(n_reducers, spark.sparkContext.defaultParallelism))
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
