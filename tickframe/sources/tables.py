@@ -131,9 +131,9 @@ class KeyedTable(DayTable):
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new, and return them. No rows, no write."""
         rows = materialize(rows)
-        if rows.isEmpty():
-            log.info("Nothing new for %s", self.path)
-        else:
+        n_rows = rows.count()
+        log.info("%d new rows for %s", n_rows, self.path)
+        if n_rows:
             self._commit(rows)
         return rows
 
