@@ -38,3 +38,11 @@ def test_from_payloads_to_a_report_and_a_forecast(spark, tmp_path):
     assert [folder.name for folder in tmp_path.glob("reports/metrics/utc_date=*")] == ["utc_date=2024-03-10"]
     assert spark.read.parquet(str(tmp_path / "forecasts")).count() == 1
     assert not spark.read.parquet(str(tmp_path / "gaps")).isEmpty()
+
+
+def test_a_ready_made_query_is_shown_or_saved(spark, small_data_dir, tmp_path, capsys):
+    line = ["query", "high_water_marks", "--data-dir", small_data_dir]
+    main(line, spark)
+    assert "n_pending" in capsys.readouterr().out
+    main([*line, "--result-path", str(tmp_path / "marks")], spark)
+    assert not spark.read.parquet(str(tmp_path / "marks")).isEmpty()

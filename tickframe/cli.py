@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tickframe.ml.boosting import BoostingParams
 from tickframe.plans import end_to_end, inference, ingest, maintenance, publishing, training
+from tickframe.queries.catalog import QUERIES, run_query
 from tickframe.runtime import build_session
 from tickframe.streaming import features, predictions, quotes
 from tickframe.streaming.files import Pace
@@ -41,6 +42,7 @@ JOBS: dict[str, Callable] = {
     "stream-new-features": features.stream_new_features,
     "stream-scores": predictions.stream_scores,
     "stream-metrics": predictions.stream_metrics,
+    "query": run_query,
 }
 
 # How to read and describe each job argument.
@@ -53,6 +55,8 @@ _ARGUMENTS = {
     "quarantine_path": (str, "folder for failed payloads"),
     "rejects_path": (str, "folder for rows that don't fit the table"),
     "checkpoint": (str, "folder in which the stream keeps its progress and state"),
+    "data_dir": (str, "folder that holds the input tables"),
+    "result_path": (str, "new folder for the result as Parquet"),
     "days_window": (int, "read the payloads that asked for this many days (default: %(default)s)"),
     "model_version": (int, "default: the highest"),
     "day": (date.fromisoformat, "UTC date (default: two days before the table's latest)"),
@@ -80,13 +84,19 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tickframe", description="Market features and direction models on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=_summary(job), description=inspect.getdoc(job), formatter_class=argparse.RawTextHelpFormatter
+        )
         for argument in list(inspect.signature(job).parameters.values())[1:]:
             _add_options(command, argument)
     return parser
 
 
+def _summary(function: Callable) -> str:
+    """The first line of a docstring, as an argparse help text."""
+    return inspect.getdoc(function).splitlines()[0].replace("%", "%%")
+
+
 def _add_options(command: argparse.ArgumentParser, argument: inspect.Parameter) -> None:
     if argument.name == "params":
         for field in fields(BoostingParams):
@@ -94,6 +104,9 @@ def _add_options(command: argparse.ArgumentParser, argument: inspect.Parameter)
     elif argument.name == "pace":
         command.add_argument("--max-files", type=int, help="most files per batch (default: all that have landed)")
         command.add_argument("--every", help="keep running at an interval such as '5 minutes' (default: run once)")
+    elif argument.name == "name":
+        listing = "\n".join(f"{name}: {_summary(query)}" for name, query in QUERIES.items())
+        command.add_argument("name", choices=QUERIES, metavar="NAME", help=listing)
     else:
         kind, text = _ARGUMENTS[argument.name]
         is_required = argument.default is argument.empty

@@ -5,6 +5,7 @@ one per task call. An asset with more training rows than a task should hold is f
 cluster instead, which gives the very same model, and is scored in shards.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import batched
 
@@ -15,20 +16,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from tickframe.functions.direction import log_loss
-from tickframe.ml.binning import bin_edges, binned, origins, value_cells
-from tickframe.ml.boosting import BoostingParams, add_trees, block_sums, grow_trees, make_block, prior_margin
+from tickframe.ml.boosting import BoostingParams, fit_block
 from tickframe.ml.scoring import input_array, prediction_columns
 from tickframe.ml.training import fit_model, training_examples
-from tickframe.ml.trees import Ensemble, ensemble_of, input_columns
+from tickframe.ml.trees import ensemble_of, input_columns
 from tickframe.operators.joins import attach
 from tickframe.operators.metrics import score_metrics
 from tickframe.operators.splits import splits_by_asset
-from tickframe.runtime import TASK_TRAINING_ROWS, materialize, run_together
+from tickframe.runtime import TASK_TRAINING_ROWS, materialize, run_together, scratch_path
 from tickframe.schemas import DOUBLE, LABEL, MODEL_INPUTS, TEXT, TREE_NODES, schema_of
 
-ASSET_MODELS = schema_of(
-    asset=TEXT, feature_names=ArrayType(TEXT), base_margin=DOUBLE, nodes=ArrayType(TREE_NODES)
-)
+ASSET_MODELS = schema_of(asset=TEXT, feature_names=ArrayType(TEXT), base_margin=DOUBLE, nodes=ArrayType(TREE_NODES))
 _ARROW_MODELS = to_arrow_schema(ASSET_MODELS)
 
 # Fitting costs far more per byte than adaptive execution assumes, so its tasks are sized by hand.
@@ -52,7 +50,11 @@ def train_per_asset(rows: DataFrame, model_path: str, params: BoostingParams = B
     )
     fitted = assets.where("is_fitted")
     split = attach(split, fitted.select("asset"), ["asset"], "left_semi")
-    _fit_and_save(split.where("is_train"), fitted, model_path, params)
+    train, is_small = split.where("is_train"), F.col("n_train") <= TASK_TRAINING_ROWS.of(rows.sparkSession)
+    _fit_in_tasks(train.where(is_small), fitted.count(), params).write.parquet(model_path)
+    if not fitted.where(~is_small).isEmpty():
+        for models in _fit_across_cluster(train.where(~is_small), params):
+            models.write.mode("append").parquet(model_path)
 
     models = rows.sparkSession.read.schema(ASSET_MODELS).parquet(model_path)
     scored = _margins(split, models.join(fitted, "asset")).withColumns(prediction_columns(F.col("margin")))
@@ -69,42 +71,34 @@ def train_per_asset(rows: DataFrame, model_path: str, params: BoostingParams = B
     return assets.join(metrics, "asset", "left")
 
 
-def _fit_and_save(train: DataFrame, assets: DataFrame, model_path: str, params: BoostingParams) -> None:
-    spark = train.sparkSession
+def _fit_in_tasks(train: DataFrame, n_assets: int, params: BoostingParams) -> DataFrame:
+    """The models of assets whose train rows fit into a task."""
 
-    def model_row(asset: str, model: Ensemble) -> pa.Table:
-        values = (asset, model.input_names, model.base_margin, model.node_rows())
-        return pa.table([[value] for value in values], schema=_ARROW_MODELS)
-
-    def fit_in_task(group: pa.Table) -> pa.Table:
+    def fit(group: pa.Table) -> pa.Table:
         columns = input_columns(group["inputs"].combine_chunks(), len(MODEL_INPUTS))
-        labels = group["label"].to_numpy()
-        cells = map(value_cells, columns, origins(columns.min(axis=1), columns.max(axis=1)))
-        edges = [bin_edges(lowest, counts, params.n_bins) for _, lowest, counts in cells]
-        base_margin = prior_margin(len(labels), int(labels.sum()))
-        block, n_applied = make_block(binned(columns, edges), labels, group["row_hash"].to_numpy(), base_margin), 0
-
-        def total_sums(finished, saplings):
-            nonlocal block, n_applied
-            block, n_applied = add_trees(block, finished[n_applied:]), len(finished)
-            return block_sums(block, saplings, params)
-
-        trees = grow_trees(total_sums, edges, params)
-        return model_row(group["asset"][0].as_py(), Ensemble(MODEL_INPUTS, base_margin, trees))
-
-    fits_task = F.col("n_train") <= TASK_TRAINING_ROWS.of(spark)
-    n_assets = assets.count()
-    n_tasks = min(n_assets, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    n_tasks = max(n_tasks, n_assets // _ASSETS_PER_TASK, 1)
-    groups = training_examples(train.where(fits_task), MODEL_INPUTS).repartition(n_tasks, "asset")
-    groups.groupBy("asset").applyInArrow(fit_in_task, ASSET_MODELS).write.parquet(model_path)
-
-    def fit_across_cluster(asset: str) -> pa.Table:
-        return model_row(asset, fit_model(train.where(F.col("asset") == asset), params))
-
-    for large in batched(assets.where(~fits_task).select("asset").toLocalIterator(), _LARGE_FITS_AT_ONCE):
-        models = run_together(spark, [partial(fit_across_cluster, asset) for (asset,) in large])
-        spark.createDataFrame(pa.concat_tables(models), ASSET_MODELS).write.mode("append").parquet(model_path)
+        model = fit_block(MODEL_INPUTS, columns, group["label"].to_numpy(), group["row_hash"].to_numpy(), params)
+        return pa.Table.from_pylist([{"asset": group["asset"][0].as_py(), **model.as_row()}], _ARROW_MODELS)
+
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(n_assets, _TASKS_PER_CORE * cores), n_assets // _ASSETS_PER_TASK, 1)
+    groups = training_examples(train, MODEL_INPUTS).repartition(n_tasks, "asset").groupBy("asset")
+    return groups.applyInArrow(fit, ASSET_MODELS)
+
+
+def _fit_across_cluster(train: DataFrame, params: BoostingParams) -> Iterator[DataFrame]:
+    """The models of larger assets, a few at a time. Each fit reads a folder of its own, not the whole table."""
+    spark, path = train.sparkSession, scratch_path(train.sparkSession, "large-assets")
+    filed = train.withColumn("folder", F.xxhash64("asset"))
+    filed.hint("rebalance", "folder").write.partitionBy("folder").parquet(path)
+    filed = spark.read.schema(filed.schema).parquet(path)
+
+    def fit(asset: str, folder: int) -> dict:
+        own_rows = filed.where((F.col("folder") == folder) & (F.col("asset") == asset))
+        return {"asset": asset, **fit_model(own_rows, params).as_row()}
+
+    for assets in batched(filed.select("asset", "folder").distinct().toLocalIterator(), _LARGE_FITS_AT_ONCE):
+        models = run_together(spark, [partial(fit, *asset) for asset in assets])
+        yield spark.createDataFrame(pa.Table.from_pylist(models, _ARROW_MODELS), ASSET_MODELS)
 
 
 def _margins(split: DataFrame, models: DataFrame) -> DataFrame:

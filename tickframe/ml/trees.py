@@ -76,6 +76,10 @@ class Ensemble(NamedTuple):
         outputs = (tree_output(tree, columns) for tree in self.trees)
         return sum(outputs, np.full(columns.shape[1], self.base_margin))
 
+    def as_row(self) -> dict:
+        """The whole model as one row, for a table of many models."""
+        return {"feature_names": self.input_names, "base_margin": self.base_margin, "nodes": self.node_rows()}
+
     def node_rows(self) -> list[dict]:
         """The trees as rows of the node table."""
         rows = []

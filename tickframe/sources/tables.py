@@ -80,8 +80,10 @@ class DayTable:
 
     def replace_days(self, rows: DataFrame, covered: Collection[date] = ()) -> None:
         """Replace the days that ``rows`` has, and empty the ``covered`` days that it hasn't."""
-        at_stake = set(covered) & set(self.days())
-        emptied = at_stake - self.days_of(rows) if at_stake else set()
+        emptied = set(covered) & set(self.days())
+        if emptied:
+            rows = materialize(conform(rows, self.schema))
+            emptied -= self.days_of(rows)
         self._write(self._arranged(rows), "overwrite")
         self._empty(emptied)
 

@@ -7,7 +7,6 @@ from tickframe.ml.store import ModelStore
 from tickframe.operators.dedup import keep_last
 from tickframe.operators.metrics import CELLS, confusion_counts
 from tickframe.operators.monitoring import PREDICTION_KEY, last_written, with_outcomes
-from tickframe.runtime import materialize
 from tickframe.schemas import (
     DATE,
     DOUBLE,
@@ -61,10 +60,13 @@ def stream_scores(
     require_inputs(model.ensemble, FEATURE_BATCHES.names)
     table = score_table(spark, table_path)
 
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return keep_last(stored.unionByName(new), KEY, (*_WRITE_ORDER, "model_version"))
+
     def apply_batch(rows: DataFrame) -> None:
         latest = keep_last(rows.where("ts IS NOT NULL"), KEY, _WRITE_ORDER)
         scored = add_predictions(latest, model.ensemble).select("*", model.version_column())
-        table.merge(scored, lambda stored, new: keep_last(stored.unionByName(new), KEY, _WRITE_ORDER))
+        table.merge(scored, combine)
 
     run_stream(spark, source, FEATURE_BATCHES, checkpoint, apply_batch, pace)
 
@@ -83,6 +85,6 @@ def stream_metrics(
     def apply_batch(log: DataFrame) -> None:
         days = current.merge(last_written(log), lambda stored, new: last_written(stored.unionByName(new)))
         counts = confusion_counts(with_outcomes(current.read_days(days)), ["model_version", "utc_date"])
-        table.replace_days(materialize(counts), covered=days)
+        table.replace_days(counts, covered=days)
 
     run_stream(spark, source, PREDICTION_LOG, checkpoint, apply_batch, pace)
