@@ -43,14 +43,11 @@ def current_predictions(log: DataFrame) -> DataFrame:
 
 
 def latest_run_predictions(log: DataFrame) -> DataFrame:
-    """The predictions and outcomes of each day's latest run; hours that only earlier runs had are gone.
-
-    Reruns are collapsed per scored hour first, so a day's window stays small however many there were.
-    """
-    per_hour = keep_last(log, PREDICTION_KEY, ["scored_at", "prediction_id"])
-    latest_run = F.max("scored_at").over(Window.partitionBy("model_version", "asset", utc_date("ts")))
-    runs = per_hour.withColumn("latest_run", latest_run)
-    return with_outcomes(runs.where("scored_at = latest_run").drop("latest_run"))
+    """``current_predictions`` of each day's latest run alone; hours that only earlier runs had are gone."""
+    dated = log.withColumn("utc_date", utc_date("ts"))
+    latest_runs = dated.groupBy(*DAY_KEY).agg(F.max("scored_at").alias("latest_run"))
+    runs = attach(dated, latest_runs, DAY_KEY)
+    return current_predictions(runs.where("scored_at = latest_run").drop("latest_run"))
 
 
 def rolling_accuracy(predictions: DataFrame, days: int = 7) -> DataFrame:

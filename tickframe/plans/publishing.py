@@ -21,7 +21,7 @@ def publish_metrics(
 ) -> DataFrame:
     """Write a JSON record per logged version, asset and day, replacing that day; return all records."""
     log = spark.read.parquet(source)
-    metrics = score_metrics(current_predictions(log), DAY_KEY, small_groups=True)
+    metrics = score_metrics(current_predictions(log), DAY_KEY)
     table = DailyReports(spark, report_path).metrics
     return flat_metrics(_publish(table, metrics_records(metrics, generated_at), log))
 
