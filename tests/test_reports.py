@@ -83,6 +83,13 @@ def test_a_rerun_replaces_only_the_days_it_covers(spark, tmp_path, models):
         assert set(map(tuple, kind.read().select("utc_date", "model_version").collect())) == {(FIRST, 2), (SECOND, 1)}
 
 
+def test_an_open_range_leaves_reports_from_before_the_table_alone(spark, tmp_path, models):
+    reports = str(tmp_path / "reports")
+    for name, rows in (("whole", rising_features(96)), ("trimmed", rising_features(96)[48:]), ("empty", [])):
+        evaluate_days(spark, land(tmp_path / name, rows, FEATURES), models, reports, model_version=1)
+    assert hours_of(DailyReports(spark, reports).predictions.read()) == list(range(72))
+
+
 def test_nothing_is_written_for_a_model_that_the_table_cannot_feed(spark, tmp_path, models):
     with pytest.raises(ValueError, match="ret_next_24h"):
         evaluate_day(spark, land(tmp_path / "features", rising_features(72), FEATURES), models, str(tmp_path / "out"))
