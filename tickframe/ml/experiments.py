@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
+from fractions import Fraction
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -38,7 +39,7 @@ def walk_forward(rows: DataFrame, params: BoostingParams = BoostingParams(), n_f
     whose training rows lack a class gets no model and null metrics.
     """
     timeline = Timeline(rows)
-    starts = [-(-block * timeline.n_rows // (n_folds + 1)) for block in range(n_folds + 2)]
+    starts = [math.ceil(timeline.n_rows * Fraction(block, n_folds + 1)) for block in range(n_folds + 2)]
 
     def run_fold(fold: int) -> DataFrame:
         start, stop = starts[fold], starts[fold + 1]

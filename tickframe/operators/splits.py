@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tickframe.functions.utc import HOUR_SECONDS, hour_start
+from tickframe.functions.utc import HOUR_SECONDS, as_utc, hour_start
 from tickframe.operators.columns import drop_incomplete
 from tickframe.operators.dedup import keep_last
 from tickframe.operators.indicators import HORIZON
@@ -88,7 +88,7 @@ class Timeline:
         else:
             found = number_rows(hour, TIME_ORDER, "place")[0].where(F.col("place") == skip)
         (key,) = found.toArrow().to_pylist()
-        return key["ts"], key["asset"]
+        return as_utc(key["ts"]), key["asset"]
 
 
 def train_test(rows: DataFrame, share: Fraction = TRAIN_SHARE) -> tuple[DataFrame, DataFrame]:
