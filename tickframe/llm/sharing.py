@@ -1,0 +1,23 @@
+"""Broadcasts of this package's own objects."""
+
+from typing import TypeVar
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+
+class _WithCode:
+    """Unpickles as the value itself. Broadcasts use plain pickle, which would only name the value's class."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Send a value of bounded size to each Python worker once, where it lasts from task to task."""
+    return spark.sparkContext.broadcast(_WithCode(value))
