@@ -46,6 +46,10 @@ class Lists(NamedTuple):
     def row(self, number: int) -> np.ndarray:
         return self.values[self.offsets[number] : self.offsets[number + 1]]
 
+    def sums(self, numbers: np.ndarray) -> np.ndarray:
+        """Add up, by row, one number or truth value for each of ``values``."""
+        return np.add.reduceat(np.append(numbers, numbers.dtype.type(0)), self.offsets[:-1]) * (self.sizes > 0)
+
     def where(self, wanted: np.ndarray) -> "Lists":
         """The same rows with only the wanted values."""
         places = np.flatnonzero(wanted)

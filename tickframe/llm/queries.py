@@ -2,14 +2,25 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import line_dedup, packing, token_files, url_filter
-from tickframe.queries.inputs import read_table
+from tickframe.llm import (
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    packing,
+    quality_rules,
+    resharding,
+    site_quality,
+    token_files,
+    url_filter,
+)
+from tickframe.queries.inputs import read_table, table_path
 from tickframe.runtime import scratch_path
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
+N_SHARDS = 16
 URL_RULES = (
     ("allow", "org/"),
     ("block", "example.org/es/"),
@@ -27,6 +38,23 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder, TOKENIZER_FILE)
 
 
+def site_of_document() -> tuple[Column, Column]:
+    """The host and the path of a row of ``documents``, which has no URL: its source, and its language edition."""
+    return F.col("source"), F.col("lang")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds half of a benchmark item or more, in any order, and where."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination_report(docs, benchmark)
+
+
+def quality_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, from its text and its site, and whether it is kept."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return site_quality.score_quality(docs, labels, *site_of_document()).select("document.doc_id", "*").drop("document")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line windows that came earlier in the corpus, and what was removed."""
     return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
@@ -38,6 +66,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reshard the files of ``documents`` into 16 shards of nearly equal bytes, and give each row's place as read back."""
+    old = resharding.table_layout(spark, table_path(data_dir, "documents"))
+    new = resharding.reshard(spark, old, old.even_capacities(N_SHARDS), scratch_path(spark, "shards"))
+    return resharding.read_shards(spark, new).select(
+        "row.doc_id",
+        resharding.document_size(F.col("row.text")).alias("size"),
+        F.crc32(F.coalesce("row.text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum of its ids."""
     sequences = packing.pack_sequences(read_table(spark, data_dir, "documents"), tokenizer_path(), END_ID)
@@ -52,3 +95,14 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_store(read_table(spark, data_dir, "documents"), path, tokenizer_path(), END_ID)
     decoded = token_files.read_token_store(spark, path)
     return decoded.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def divergence_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, its distances from the corpus's texts in its language, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality_rules.apply_rules(docs, quality_rules.fit_references(docs))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where links join sets of five-word shingles with a Jaccard similarity of 0.8 or more."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
