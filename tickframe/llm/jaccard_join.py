@@ -48,8 +48,8 @@ def near_duplicate_groups(docs: DataFrame, params: JaccardParams = JaccardParams
         components = _components(scratch.keep(_bucket_members(sets, params, scratch)), sets, params, scratch)
 
         by_digest = leaders.join(components, "doc_id", "left").select("digest", _component().alias("component_id"))
-        groups = profiles.join(by_digest, "digest", "left").select("doc_id", "n_shingles", _component().alias("component_id"))
-        return stored(groups, "near-duplicates")
+        component = F.when(F.col("doc_id").isNotNull(), _component()).alias("component_id")
+        return stored(profiles.join(by_digest, "digest", "left").select("doc_id", "n_shingles", component), "groups")
 
 
 def drop_near_duplicates(docs: DataFrame, params: JaccardParams = JaccardParams()) -> DataFrame:
