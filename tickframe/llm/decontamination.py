@@ -216,4 +216,4 @@ def _tiled(texts: DataFrame, candidates: DataFrame, params: TilingParams) -> Dat
     )
     tiles_type = "array<struct<item_start: bigint, doc_start: bigint, length: bigint>>"
     schema = f"document {documents.KEY_TYPE}, item string, coverage double, tiles {tiles_type}"
-    return texts.join(by_document, "document").mapInArrow(tile, schema)
+    return texts.join(documents.shuffled(by_document), "document").mapInArrow(tile, schema)

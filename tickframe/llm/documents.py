@@ -26,6 +26,11 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def shuffled(per_document: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus for a sort-merge join, so that its plan is the same at every size."""
+    return per_document.hint("merge")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key isn't a ``document`` of ``rejected``."""
-    return keyed(docs).join(rejected.select("document"), "document", "left_anti").select("row.*")
+    return keyed(docs).join(shuffled(rejected.select("document")), "document", "left_anti").select("row.*")
