@@ -15,7 +15,7 @@ T = TypeVar("T")
 
 @dataclass(frozen=True)
 class Limit:
-    """A row count at which an operator changes strategy. Limits never change a result."""
+    """A size at which an operator changes strategy. Limits never change a result."""
 
     setting: str
     default: int
@@ -30,6 +30,8 @@ SERIES_ROWS = Limit("spark.tickframe.maxSeriesRows", 50_000)
 BROADCAST_ROWS = Limit("spark.tickframe.maxBroadcastRows", 200_000)
 # An asset with more training rows has its own model fitted across the cluster instead of in one task.
 TASK_TRAINING_ROWS = Limit("spark.tickframe.maxTaskTrainingRows", 100_000)
+# A new keyed table with larger days divides each of them into parts by asset.
+DAY_PART_BYTES = Limit("spark.tickframe.maxDayPartBytes", 64 << 20)
 
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:

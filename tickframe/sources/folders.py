@@ -21,12 +21,21 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
-    def names(self) -> list[str]:
-        """The entries that Spark would read: all but those starting with ``_`` or ``.``."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The entries that Spark would read, and with ``hidden`` also those starting with ``_`` or ``.``."""
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
+
+    def size(self) -> int:
+        """The bytes of all files below this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def full_names(self) -> tuple[str, str]:
+        """The absolute path, with and without the scheme and authority of its file system."""
+        qualified = self._files.makeQualified(self._location)
+        return qualified.toString(), qualified.toUri().getPath()
 
     def touch(self) -> None:
         """Create an empty marker file at this path."""
@@ -35,6 +44,7 @@ class Folder:
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to ``target``, or move its files there if that exists already."""
         moves = [(self / name, target / name) for name in self.names()] if target.exists() else [(self, target)]
+        self._files.mkdirs(target._location.getParent())
         for source, destination in moves:
             if not self._files.rename(source._location, destination._location):
                 raise OSError(f"Could not move {source.path} to {destination.path}")

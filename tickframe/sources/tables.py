@@ -4,6 +4,7 @@ They are plain Hive-style folders that any Spark reader can load. A table has on
 """
 
 import logging
+import math
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, datetime
@@ -13,22 +14,31 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tickframe.functions.utc import as_utc, in_range, utc_date
+from tickframe.functions.utc import as_utc, in_range, midnight, utc_date
 from tickframe.operators.columns import conform
-from tickframe.runtime import materialize
+from tickframe.runtime import DAY_PART_BYTES, materialize
 from tickframe.schemas import DATE, DOUBLE, FEATURES, KEY
 from tickframe.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-DAY = "utc_date"
+DAY, PART = "utc_date", "asset_part"
 
-# Marker files of a staged write: all its rows are there; a later run has finished publishing them.
-_COMPLETE, _PUBLISHED = "_COMPLETE", "_PUBLISHED"
+# The folder of staged writes, and their marker files: all rows are there; a later run has published them.
+_STAGED, _COMPLETE, _PUBLISHED = "_staged", "_COMPLETE", "_PUBLISHED"
+# In a table whose days have parts, this folder holds one empty file that is named for their number.
+_N_PARTS = "_parts"
+
+
+class UnfinishedWrite(RuntimeError):
+    """A write to the table is being published or was stopped while it was, so rows may be missing."""
 
 
 class DayTable:
-    """Rows of a declared schema, filed by their ``utc_date`` column or else by the date of ``time``."""
+    """Rows of a declared schema, filed by their ``utc_date`` column or else by the date of ``time``.
+
+    With ``n_parts`` above one, a day is divided into that many folders by a hash of the asset.
+    """
 
     def __init__(
         self,
@@ -39,16 +49,17 @@ class DayTable:
         time: str = "ts",
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        n_parts: int = 1,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.path = self.folder.path
         self.schema = schema
         self.time = time
+        self.n_parts = n_parts
         self._format = file_format
         self._options = dict(options or {})
         self._dated_schema = schema if DAY in schema.names else StructType([*schema, StructField(DAY, DATE)])
-        self._file_order = [DAY, *(name for name in ("asset", time) if name in schema.names)]
 
     def days(self) -> list[date]:
         """The dates that have a folder. An absent table has none; a foreign folder is an error."""
@@ -56,70 +67,90 @@ class DayTable:
         foreign = [name for name in names if not name.startswith(f"{DAY}=")]
         if foreign:
             raise ValueError(f"{self.path} is not a table of day folders: it holds {foreign[0]}")
-        return [date.fromisoformat(name.partition("=")[2]) for name in names]
+        return list(map(_day_of, names))
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows with ``start <= time < end``; a missing bound is open."""
         first, last = _day_range(start, end)
-        rows = self._load([self._day_path(day) for day in self.days() if first <= day <= last])
+        rows = self._load([_folder_name(day) for day in self.days() if first <= day <= last])
         return within(rows, self.time, start, end).select(*self.schema.names)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some dates, without listing the files of any other."""
-        stored = sorted(set(days) & set(self.days()))
-        return self._load([self._day_path(day) for day in stored]).select(*self.schema.names)
+        return self._load([_folder_name(day) for day in set(days) & set(self.days())]).select(*self.schema.names)
 
     def read_from_first(self, rows: DataFrame) -> DataFrame:
         """The stored rows from the earliest date of ``rows`` on; none if there are no rows."""
-        (first,) = self._dated(rows).select(F.min(DAY)).first()
+        (first,) = self._filed(rows).select(F.min(DAY)).first()
         return self.read_days([day for day in self.days() if first and day >= first])
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The dates under which ``rows`` would be filed."""
-        return {day for (day,) in self._dated(rows).select(DAY).distinct().collect()}
+        return set(map(_day_of, self._leaves_of(rows)))
 
     def replace_days(self, rows: DataFrame, covered: Collection[date] = ()) -> None:
         """Replace the days that ``rows`` has, and empty the ``covered`` days that it hasn't."""
-        emptied = set(covered) & set(self.days())
-        if emptied:
+        emptied = set()
+        if self.n_parts > 1 or set(covered) & set(self.days()):
             rows = materialize(conform(rows, self.schema))
-            emptied -= self.days_of(rows)
+            filled = self._leaves_of(rows)
+            emptied = self._leaves({*covered, *map(_day_of, filled)}) - filled
         self._write(self._arranged(rows), "overwrite")
         self._empty(emptied)
 
-    def _day_path(self, day: date) -> str:
-        return f"{self.path}/{_folder_name(day)}"
+    @property
+    def _levels(self) -> list[str]:
+        return [DAY, PART] if self.n_parts > 1 else [DAY]
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _leaves(self, days: Collection[date]) -> set[str]:
+        """The innermost folders that some dates have, relative to the table."""
+        names = {_folder_name(day) for day in set(days) & set(self.days())}
+        if self.n_parts == 1:
+            return names
+        return {f"{name}/{part}" for name in names for part in (self.folder / name).names()}
+
+    def _leaves_of(self, rows: DataFrame) -> set[str]:
+        """The innermost folders in which ``rows`` would be filed."""
+        places = self._filed(rows).select(*self._levels).distinct().collect()
+        return {"/".join(f"{level}={value}" for level, value in zip(self._levels, place)) for place in places}
+
+    def _load(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, self._dated_schema)
         reader = self.spark.read.format(self._format).schema(self._dated_schema)
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
         return reader.options(basePath=self.path, **self._options).load(paths)
 
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows if DAY in rows.columns else rows.withColumn(DAY, utc_date(self.time))
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        rows = rows if DAY in rows.columns else rows.withColumn(DAY, utc_date(self.time))
+        return rows.withColumn(PART, F.pmod(F.xxhash64("asset"), self.n_parts)) if self.n_parts > 1 else rows
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each day into few files; adaptive execution splits a day that is too large for one."""
-        return self._dated(conform(rows, self.schema)).hint("rebalance", DAY)
+        """Gather each folder into few files; adaptive execution splits one that is too large for a file."""
+        return self._filed(conform(rows, self.schema)).hint("rebalance", *self._levels)
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         return rows.write.format(self._format).mode(mode).options(**self._options)
 
     def _write(self, arranged: DataFrame, mode: str) -> None:
-        writer = self._writer(arranged.sortWithinPartitions(*self._file_order), mode)
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(DAY).save(self.path)
+        order = [*self._levels, *(name for name in ("asset", self.time) if name in self.schema.names)]
+        writer = self._writer(arranged.sortWithinPartitions(*order), mode)
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self._levels).save(self.path)
 
-    def _empty(self, days: Collection[date]) -> None:
-        for day in days:
-            self._writer(self._load([]).drop(DAY), "overwrite").save(self._day_path(day))
+    def _empty(self, leaves: Collection[str]) -> None:
+        for leaf in leaves:
+            self._writer(self._load([]).drop(DAY), "overwrite").save(f"{self.path}/{leaf}")
 
 
 class KeyedTable(DayTable):
-    """A Parquet ``DayTable`` with a primary key. Rows handed to it must be unique in that key.
+    """A Parquet ``DayTable`` with a primary key that includes the asset. Rows handed to it must be unique in it.
 
     A write reaches the days one after another, so it could be stopped halfway. It is therefore saved
-    whole under ``_staged`` first, and opening the table finishes any that was left unpublished.
+    whole under ``_staged`` first. Until it is published, reading raises ``UnfinishedWrite``; the next
+    write finishes it.
+
+    If the days of the first write are larger than ``DAY_PART_BYTES``, all days are divided into parts of
+    about that size for good, and changing a row rewrites only its part.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], *, time: str = "ts"):
@@ -127,8 +158,26 @@ class KeyedTable(DayTable):
         options = {f"parquet.enable.dictionary#{field.name}": "false" for field in schema if field.dataType == DOUBLE}
         super().__init__(spark, path, schema, time=time, options=options)
         self.keys = list(keys)
-        self._staging = self.folder / "_staged"
-        self._finish_interrupted_writes()
+        self._is_recovering = False
+
+    def days(self) -> list[date]:
+        if not self._is_recovering:
+            require_published(self.folder)
+        return super().days()
+
+    def for_writing(self) -> "KeyedTable":
+        """Become the table's one writer, and finish any write that was stopped. Every write method does this."""
+        self.n_parts = max(map(int, (self.folder / _N_PARTS).names()), default=1)
+        for name in [] if self._is_recovering else _unpublished(self.folder):
+            stage = self._stage(name)
+            log.warning("Finishing the interrupted write %s; that folder can then be deleted", stage.path)
+            self._is_recovering = True
+            try:
+                self.upsert(stage.read())
+            finally:
+                self._is_recovering = False
+            (stage.folder / _PUBLISHED).touch()
+        return self
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new, and return them. No rows, no write."""
@@ -136,71 +185,112 @@ class KeyedTable(DayTable):
         n_rows = rows.count()
         log.info("%d new rows for %s", n_rows, self.path)
         if n_rows:
-            self._commit(rows)
+            self.for_writing()._commit(rows)
         return rows
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose keys aren't stored yet, leaving all stored rows as they are."""
-        if self.days():
+        if self.for_writing().days():
             rows = materialize(rows)
-            rows = rows.join(self.read_days(self.days_of(rows)), self.keys, "left_anti")
+            rows = rows.join(self._load(self._stored(self._leaves_of(rows))), self.keys, "left_anti")
         self._commit(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows, each replacing the stored row of its key. Creates the table if it is absent."""
-        if self.days():
+        if self.for_writing().days():
             self.merge(rows, lambda stored, new: stored.join(new, self.keys, "left_anti").unionByName(new))
         else:
             self._commit(rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[date]:
-        """Rewrite the days that ``rows`` falls on as ``combine(stored, rows)``, and return those days.
+        """Rewrite the folders that ``rows`` falls in as ``combine(stored, rows)``, and return their days.
 
-        Where nothing is stored for any of them, the rows are written as they are.
+        Where nothing is stored in any of them, the rows are written as they are.
         """
         rows = materialize(conform(rows, self.schema))
-        days = self.days_of(rows)
-        if days & set(self.days()):
-            self.rewrite(days, lambda stored: combine(stored, rows))
-        elif days:
+        leaves = self.for_writing()._leaves_of(rows)
+        if stored := self._stored(leaves):
+            self._commit(combine(self._load(stored).select(*self.schema.names), rows), stored)
+        elif leaves:
             self._commit(rows)
-        return days
+        return set(map(_day_of, leaves))
 
-    def rewrite(self, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some days by ``change`` of them. Rows that it puts on other days are added."""
-        self._commit(change(self.read_days(days)), replaced=days)
+    def rewrite(self, where: Collection[date] | DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some days, or the folders that some rows fall in, by ``change`` of what they hold.
 
-    def _commit(self, rows: DataFrame, replaced: Collection[date] = ()) -> None:
-        """Stage rows, then publish them in place of the ``replaced`` days and beside all others."""
-        stage = self._stage(uuid.uuid4().hex)
-        stage._write(self._arranged(rows), "errorifexists")
+        Rows that it puts elsewhere are added.
+        """
+        self.for_writing()
+        leaves = self._stored(self._leaves_of(where)) if isinstance(where, DataFrame) else self._leaves(where)
+        self._commit(change(self._load(leaves).select(*self.schema.names)), leaves)
+
+    def _stored(self, leaves: set[str]) -> set[str]:
+        return leaves & self._leaves(set(map(_day_of, leaves)))
+
+    def _commit(self, rows: DataFrame, replaced: Collection[str] = ()) -> None:
+        """Stage rows, then publish them in place of the ``replaced`` folders and beside all others."""
+        stage = self._staged(rows)
+        if self.n_parts == 1 and not self._is_recovering and not self.days():
+            stage = self._divided_if_large(stage)
         (stage.folder / _COMPLETE).touch()
-        staged, replaced = set(stage.days()), set(replaced) & set(self.days())
+        staged, replaced = stage._leaves(stage.days()), set(replaced)
         if replaced & staged:
-            self._write(self._dated(stage.read_days(replaced)), "overwrite")
+            self._write(stage._load(replaced & staged), "overwrite")
         self._empty(replaced - staged)
-        for day in staged - replaced:
-            (stage.folder / _folder_name(day)).move_to(self.folder / _folder_name(day))
+        for leaf in staged - replaced:
+            (stage.folder / leaf).move_to(self.folder / leaf)
         stage.folder.remove()
-        log.info("Rewrote %d and added to %d days of %s", len(replaced), len(staged - replaced), self.path)
+        log.info("Rewrote %d and added to %d folders of %s", len(replaced), len(staged - replaced), self.path)
+
+    def _divided_if_large(self, first: DayTable) -> DayTable:
+        """Settle the number of parts by the table's first write, and stage that again if it needs any."""
+        n_parts = math.ceil(first.folder.size() / max(len(first.days()), 1) / DAY_PART_BYTES.of(self.spark))
+        if n_parts <= 1:
+            return first
+        self.n_parts = n_parts
+        (self.folder / _N_PARTS / str(n_parts)).touch()
+        divided = self._staged(first.read())
+        first.folder.remove()
+        return divided
+
+    def _staged(self, rows: DataFrame) -> DayTable:
+        stage = self._stage(uuid.uuid4().hex)
+        stage._write(self._arranged(rows), "errorifexists")
+        return stage
 
     def _stage(self, name: str) -> DayTable:
-        return DayTable(self.spark, (self._staging / name).path, self.schema, time=self.time, options=self._options)
+        path = (self.folder / _STAGED / name).path
+        return DayTable(self.spark, path, self.schema, time=self.time, options=self._options, n_parts=self.n_parts)
 
-    def _finish_interrupted_writes(self) -> None:
-        for stage in map(self._stage, self._staging.names()):
-            if (stage.folder / _COMPLETE).exists() and not (stage.folder / _PUBLISHED).exists():
-                log.warning("Finishing the interrupted write %s; that folder can then be deleted", stage.path)
-                self.upsert(stage.read())
-                (stage.folder / _PUBLISHED).touch()
+
+def require_published(table: Folder) -> None:
+    """Raise if a write to the table is complete but hasn't reached all its folders. This changes nothing."""
+    if names := _unpublished(table):
+        raise UnfinishedWrite(f"The write {names[0]} to {table.path} is unfinished; wait for it, or rerun its job")
+
+
+def _unpublished(table: Folder) -> list[str]:
+    staging = table / _STAGED
+    complete = (name for name in staging.names() if (staging / name / _COMPLETE).exists())
+    return [name for name in complete if not (staging / name / _PUBLISHED).exists()]
 
 
 def _folder_name(day: date) -> str:
     return f"{DAY}={day.isoformat()}"
 
 
+def _day_of(folder: str) -> date:
+    return date.fromisoformat(folder.partition("/")[0].removeprefix(f"{DAY}="))
+
+
+def _day_folders(folder: Folder) -> list[str]:
+    """The day folders of any Parquet data, ascending; none unless it consists of them."""
+    names = folder.names()
+    return names if all(name.startswith(f"{DAY}=") for name in names) else []
+
+
 def feature_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Open the feature table at ``path`` for writing; it needn't exist yet."""
+    """The feature table at ``path``; it needn't exist yet."""
     return KeyedTable(spark, path, FEATURES, KEY)
 
 
@@ -210,14 +300,27 @@ def read_features(
     """Feature rows with ``start <= ts < end``, from a feature table or any other Parquet data.
 
     The columns are those of the files, so that a missing input shows as missing and not as nulls.
+    A half-published table raises ``UnfinishedWrite``.
     """
+    folder, (first, last) = Folder(spark, path), _day_range(start, end)
+    require_published(folder)
+    names = _day_folders(folder) if start or end else []
+    days = [f"{folder.path}/{name}" for name in names if first <= _day_of(name) <= last]
     try:
-        rows = spark.read.parquet(path)
+        rows = spark.read.option("basePath", path).parquet(*days) if days else spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return no_rows(spark, FEATURES)
-    return within(rows, "ts", start, end).drop(DAY)
+    return within(rows, "ts", start, end).drop(DAY, PART)
+
+
+def latest_feature_date(spark: SparkSession, path: str) -> date | None:
+    """The last UTC date with a feature row. Of a feature table, only the newest folders are read."""
+    for start in [midnight(_day_of(name)) for name in reversed(_day_folders(Folder(spark, path)))] or [None]:
+        if latest := read_features(spark, path, start).select(utc_date(F.max("ts"))).first()[0]:
+            return latest
+    return None
 
 
 def within(rows: DataFrame, time: str, start: datetime | None, end: datetime | None) -> DataFrame:
@@ -239,7 +342,7 @@ def _day_range(start: datetime | None, end: datetime | None) -> tuple[date, date
 
 
 def set_aside(rows: DataFrame, path: str, key: str) -> None:
-    """Add rejected rows to a plain Parquet folder, except those that an earlier run has put there."""
+    """Add rows to a plain Parquet folder, except those whose ``key`` an earlier run has put there."""
     spark = rows.sparkSession
     if Folder(spark, path).names():
         rows = rows.join(spark.read.parquet(path), key, "left_anti")
