@@ -5,14 +5,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 
 from tests.builders import columns_of, frame, pairwise_auc, random_features, records
 from tickframe.ml import training
 from tickframe.ml.binning import bin_edges, binned, origins, value_cells
-from tickframe.ml.boosting import BoostingParams
-from tickframe.ml.scoring import add_predictions, drop_unscored
+from tickframe.ml.boosting import BoostingParams, draws
+from tickframe.ml.scoring import add_predictions, drop_unscored, without_unscored
 from tickframe.ml.store import ModelStore
-from tickframe.ml.training import fit_model
+from tickframe.ml.training import fit_model, fit_models
 from tickframe.ml.trees import Ensemble, Node, ensemble_of
 from tickframe.schemas import FEATURES, LABEL
 
@@ -20,50 +21,55 @@ QUICK = BoostingParams(n_trees=15, learning_rate=0.1)
 STUMP = Ensemble(("ret_1h", "price"), 0.25, [[Node(0, 0.0, 1, 5.0, 1, 2, 1.0), Node(1, -1.25), Node(1, -0.25)]])
 
 
-def margins_by_the_book(columns, labels, params):
-    """Greedy second-order boosting that tries every value of every input as a threshold."""
+def boosting_by_the_book(columns, labels, hashes, params):
+    """The margins and all split gains of greedy second-order boosting that tries every value as a threshold."""
+    gains = []
 
-    def outputs(rows, gradients, hessians, depth):
+    def outputs(rows, depth):
         def quality(part):
             return gradients[part].sum() ** 2 / (hessians[part].sum() + params.l2)
 
-        sides = [(rows & (column < cut), rows & (column >= cut)) for column in columns for cut in np.unique(column)]
+        sides = [(rows & (row < cut), rows & (row >= cut)) for row in columns[inputs] for cut in np.unique(row)]
         sides = [pair for pair in sides if min(hessians[side].sum() for side in pair) >= params.min_child_weight]
-        best = max(sides, key=lambda pair: sum(map(quality, pair)), default=None)
+        # Early trees have splits that tie exactly. Rounding lets the first win, and not floating-point noise.
+        best = max(sides, key=lambda pair: round(sum(map(quality, pair)), 9), default=None)
         if depth == params.depth or best is None or sum(map(quality, best)) - quality(rows) <= 1e-6:
             return rows * -params.learning_rate * gradients[rows].sum() / (hessians[rows].sum() + params.l2)
-        return sum(outputs(side, gradients, hessians, depth + 1) for side in best)
+        gains.append(sum(map(quality, best)) - quality(rows))
+        return sum(outputs(side, depth + 1) for side in best)
 
     margins = np.full(len(labels), math.log(labels.mean() / (1 - labels.mean())))
-    for _ in range(params.n_trees):
+    for inputs, salt in draws(len(columns), params):
+        is_drawn = np.array([value * salt % 2**64 <= params.row_share * 2**64 for value in hashes])
         up = 1 / (1 + np.exp(-margins))
-        margins = margins + outputs(np.ones(len(labels), bool), up - labels, up * (1 - up), 0)
-    return margins
+        gradients, hessians = (up - labels) * is_drawn, up * (1 - up) * is_drawn
+        margins = margins + outputs(np.ones(len(labels), bool), 0)
+    return margins, sorted(gains)
 
 
 def coarse_rows(names):
-    """Rows whose inputs have so few values that binning loses nothing."""
-    rows = random_features({"a": 400, "b": 200})
-    return [row | {name: float(np.clip(math.floor(row[name]), -2, 1)) for name in names} for row in rows]
+    """Rows whose inputs have a hundred equally frequent values, which 256 bins keep apart and 64 wouldn't."""
+    rows = random_features({"a": 700, "b": 300})
+    ranks = columns_of(rows, names).argsort(axis=1).argsort(axis=1)
+    return [row | dict(zip(names, own // 10 / 4)) for row, own in zip(rows, ranks.T)]
 
 
-def test_one_tree_at_a_time_is_boosting_by_the_book(spark):
-    names = ("ret_6h", "price", "ma_6h")
+@pytest.mark.parametrize(
+    "params",
+    [BoostingParams(n_trees=8), BoostingParams(n_trees=6, depth=3, learning_rate=0.3, row_share=1, input_share=1)],
+    ids=["defaults", "without_draws"],
+)
+def test_margins_and_gains_are_those_of_boosting_by_the_book(spark, params):
+    names = ("ret_6h", "price", "ma_6h", "ret_1h", "ma_24h")
     rows = coarse_rows(names)
-    params = BoostingParams(n_trees=6, depth=3, learning_rate=0.3, row_share=1, input_share=1, trees_per_pass=0)
-    model = fit_model(frame(spark, rows, FEATURES), params, names)
-    columns, labels = columns_of(rows, names), columns_of(rows, [LABEL])[0]
-    np.testing.assert_allclose(model.margins(columns), margins_by_the_book(columns, labels, params), atol=1e-5)
-
-
-def test_trees_that_share_passes_still_take_sequential_steps(spark):
-    rows = [{**row, "price": float(row["ret_6h"] > 0)} for row in random_features({"a": 600})]
-    params = BoostingParams(n_trees=60, depth=1, row_share=1, input_share=1)
-    model = fit_model(frame(spark, rows, FEATURES), params, ["price"])
-    columns, labels = columns_of(rows, ["price"]), columns_of(rows, [LABEL])[0]
-    for n_trees in (5, 60):
-        expected = margins_by_the_book(columns, labels, replace(params, n_trees=n_trees))
-        np.testing.assert_allclose(model.first(n_trees).margins(columns), expected, atol=3e-3)
+    train = frame(spark, rows, FEATURES)
+    model, columns = fit_model(train, params, names), columns_of(rows, names)
+    hashes = [value for (value,) in train.selectExpr("xxhash64(asset, ts)").collect()]
+    margins, gains = boosting_by_the_book(columns, columns_of(rows, [LABEL])[0], hashes, params)
+    np.testing.assert_allclose(model.margins(columns), margins, atol=1e-5)
+    np.testing.assert_allclose(
+        sorted(node.gain for tree in model.trees for node in tree if node.gain), gains, 1e-4, 1e-4
+    )
 
 
 def test_a_planted_signal_is_learnt_and_noise_is_not(spark):
@@ -73,14 +79,18 @@ def test_a_planted_signal_is_learnt_and_noise_is_not(spark):
         assert lowest < pairwise_auc([row[LABEL] for row in test], margins.tolist()) < highest
 
 
-def test_a_model_does_not_depend_on_row_order_or_partitioning(spark, configure, monkeypatch):
+def test_a_model_does_not_depend_on_row_order_partitioning_or_the_models_that_share_its_passes(
+    spark, configure, monkeypatch
+):
     rows = random_features({"a": 700, "b": 300})
     whole = fit_model(frame(spark, rows, FEATURES), QUICK)
+    others = frame(spark, random_features({"other": 150}, seed=2), FEATURES)
     monkeypatch.setattr(training, "_MAX_TASK_ROWS", 100)
     monkeypatch.setattr(training, "_FAN_IN", 4)
     monkeypatch.setattr(training, "_MAX_PENDING_TREES", 5)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 64)
-    assert fit_model(frame(spark, rows[::-1], FEATURES), QUICK) == whole
+    together = frame(spark, rows[::-1], FEATURES).union(others)
+    assert fit_models(together, (together.asset == "other").cast("string"), QUICK)["false"] == whole
 
 
 def test_losing_the_cached_blocks_changes_nothing_and_none_stay_cached(spark, monkeypatch):
@@ -90,14 +100,14 @@ def test_losing_the_cached_blocks_changes_nothing_and_none_stay_cached(spark, mo
     cached = spark.sparkContext._jsc.getPersistentRDDs
     assert not cached()
 
-    one_pass = training._CachedBlocks.total_sums
+    one_pass = training._CachedBlocks.deepen
 
     def pass_after_losing_all_blocks(*arguments):
         for blocks in cached().values():
             blocks.unpersist(True)
         return one_pass(*arguments)
 
-    monkeypatch.setattr(training._CachedBlocks, "total_sums", pass_after_losing_all_blocks)
+    monkeypatch.setattr(training._CachedBlocks, "deepen", pass_after_losing_all_blocks)
     assert fit_model(train, QUICK) == undisturbed
 
 
@@ -129,8 +139,14 @@ def test_saved_versions_load_as_they_were(spark, tmp_path):
     with pytest.raises(LookupError):
         store.load()
     fitted = fit_model(frame(spark, rows, FEATURES), QUICK)
-    assert [store.save(fitted), store.save(STUMP, "stump")] == [1, 2]
+    shifted = STUMP._replace(base_margin=1.0)
+    saved = [store.save(fitted), store.save(shifted, "stump"), store.save(STUMP, "stump"), store.save(STUMP, "Stump")]
+    assert saved == [1, 1, 2, 1]
     assert store.load() == ("stump", 2, STUMP)
+    assert (store.load(1, "stump"), store.load(name="Stump")) == (("stump", 1, shifted), ("Stump", 1, STUMP))
+    for version, name in ((2, "Stump"), (None, "unknown"), (3, None)):
+        with pytest.raises(LookupError):
+            store.load(version, name)
     assert (store.load(1).ensemble.margins(columns_of(rows)) == fitted.margins(columns_of(rows))).all()
     assert store.nodes().select("node_id").distinct().count() == store.nodes().count()
 
@@ -140,7 +156,9 @@ def test_inputs_are_matched_by_name_and_a_row_on_the_threshold_goes_right(spark)
     rows = [{"asset": "a", "ts": i, "price": price, "ret_1h": 0} for i, price in enumerate(prices)]
     schema = "price string, unused double, asset string, ts int, ret_1h long"
     scored = drop_unscored(add_predictions(frame(spark, rows, schema), STUMP))
-    assert scored.n_masked == 3
+    counter = Observation()
+    assert without_unscored(add_predictions(frame(spark, rows, schema), STUMP), counter).count() == 2
+    assert scored.n_masked == counter.get["n_masked"] == 3
     assert [(row["y_proba_up"], row["y_pred"]) for row in records(scored.rows, "ts")] == [
         (pytest.approx(1 / (1 + math.e)), 0),
         (0.5, 1),

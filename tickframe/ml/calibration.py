@@ -1,6 +1,5 @@
 """Logistic recalibration of predicted probabilities, for all groups at once."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,8 +9,6 @@ from tickframe.functions.direction import log_loss, sigmoid
 from tickframe.operators.joins import attach
 from tickframe.runtime import materialize
 
-log = logging.getLogger(__name__)
-
 # Probabilities of exactly 0 and 1 have no log-odds.
 _LOWEST, _HIGHEST = 0.000001, 0.999999
 _MAX_STEPS = 100
@@ -41,7 +38,7 @@ def fit_calibration(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         if fits.where("NOT is_done").isEmpty():
             break
     else:
-        log.warning("Some calibrations had not converged after %d steps", _MAX_STEPS)
+        raise ArithmeticError(f"A calibration has not converged in {_MAX_STEPS} steps")
 
     lines = fits.selectExpr(*by, "a AS slope", "b - a * centre AS intercept", "best_loss AS log_loss")
     return groups.select(*by, "n_rows").join(lines, list(by), "left")

@@ -1,13 +1,12 @@
 """A separate direction model for every asset.
 
 Most assets have a few thousand rows, so Spark groups them and fits thousands of models at once,
-one per task call. An asset with more training rows than a task should hold is fitted across the
-cluster instead, which gives the very same model, and is scored in shards.
+one per task call. Assets with more training rows than a task should hold are fitted across the
+cluster instead, in shared passes, which gives the very same models, and are scored in shards.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,12 +17,12 @@ from pyspark.sql.types import ArrayType
 from tickframe.functions.direction import log_loss
 from tickframe.ml.boosting import BoostingParams, fit_block
 from tickframe.ml.scoring import input_array, prediction_columns
-from tickframe.ml.training import fit_model, training_examples
+from tickframe.ml.training import fit_models, training_examples
 from tickframe.ml.trees import ensemble_of, input_columns
 from tickframe.operators.joins import attach
 from tickframe.operators.metrics import score_metrics
 from tickframe.operators.splits import splits_by_asset
-from tickframe.runtime import TASK_TRAINING_ROWS, materialize, run_together, scratch_path
+from tickframe.runtime import TASK_TRAINING_ROWS, materialize, scratch_path
 from tickframe.schemas import DOUBLE, LABEL, MODEL_INPUTS, TEXT, TREE_NODES, schema_of
 
 ASSET_MODELS = schema_of(asset=TEXT, feature_names=ArrayType(TEXT), base_margin=DOUBLE, nodes=ArrayType(TREE_NODES))
@@ -32,7 +31,8 @@ _ARROW_MODELS = to_arrow_schema(ASSET_MODELS)
 # Fitting costs far more per byte than adaptive execution assumes, so its tasks are sized by hand.
 _ASSETS_PER_TASK = 100
 _TASKS_PER_CORE = 3
-_LARGE_FITS_AT_ONCE = 4
+# The trees of models that are fitted together wait in one process, at about 2 MB a model.
+_MIN_FITS_AT_ONCE, _MAX_FITS_AT_ONCE = 32, 512
 
 
 def train_per_asset(rows: DataFrame, model_path: str, params: BoostingParams = BoostingParams()) -> DataFrame:
@@ -52,8 +52,8 @@ def train_per_asset(rows: DataFrame, model_path: str, params: BoostingParams = B
     split = attach(split, fitted.select("asset"), ["asset"], "left_semi")
     train, is_small = split.where("is_train"), F.col("n_train") <= TASK_TRAINING_ROWS.of(rows.sparkSession)
     _fit_in_tasks(train.where(is_small), fitted.count(), params).write.parquet(model_path)
-    if not fitted.where(~is_small).isEmpty():
-        for models in _fit_across_cluster(train.where(~is_small), params):
+    if n_large := fitted.where(~is_small).count():
+        for models in _fit_across_cluster(train.where(~is_small), n_large, params):
             models.write.mode("append").parquet(model_path)
 
     models = rows.sparkSession.read.schema(ASSET_MODELS).parquet(model_path)
@@ -77,28 +77,26 @@ def _fit_in_tasks(train: DataFrame, n_assets: int, params: BoostingParams) -> Da
     def fit(group: pa.Table) -> pa.Table:
         columns = input_columns(group["inputs"].combine_chunks(), len(MODEL_INPUTS))
         model = fit_block(MODEL_INPUTS, columns, group["label"].to_numpy(), group["row_hash"].to_numpy(), params)
-        return pa.Table.from_pylist([{"asset": group["asset"][0].as_py(), **model.as_row()}], _ARROW_MODELS)
+        return pa.Table.from_pylist([{"asset": group["model"][0].as_py(), **model.as_row()}], _ARROW_MODELS)
 
     cores = train.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(n_assets, _TASKS_PER_CORE * cores), n_assets // _ASSETS_PER_TASK, 1)
-    groups = training_examples(train, MODEL_INPUTS).repartition(n_tasks, "asset").groupBy("asset")
+    groups = training_examples(train, F.col("asset"), MODEL_INPUTS).repartition(n_tasks, "model").groupBy("model")
     return groups.applyInArrow(fit, ASSET_MODELS)
 
 
-def _fit_across_cluster(train: DataFrame, params: BoostingParams) -> Iterator[DataFrame]:
-    """The models of larger assets, a few at a time. Each fit reads a folder of its own, not the whole table."""
+def _fit_across_cluster(train: DataFrame, n_assets: int, params: BoostingParams) -> Iterator[DataFrame]:
+    """The models of larger assets. As many as there are cores share each pass, and read a folder of their own."""
     spark, path = train.sparkSession, scratch_path(train.sparkSession, "large-assets")
-    filed = train.withColumn("folder", F.xxhash64("asset"))
-    filed.hint("rebalance", "folder").write.partitionBy("folder").parquet(path)
+    at_once = min(max(spark.sparkContext.defaultParallelism, _MIN_FITS_AT_ONCE), _MAX_FITS_AT_ONCE)
+    n_waves = math.ceil(n_assets / at_once)
+    filed = train.withColumn("wave", F.pmod(F.xxhash64("asset"), n_waves))
+    filed.hint("rebalance", "wave").write.partitionBy("wave").parquet(path)
     filed = spark.read.schema(filed.schema).parquet(path)
-
-    def fit(asset: str, folder: int) -> dict:
-        own_rows = filed.where((F.col("folder") == folder) & (F.col("asset") == asset))
-        return {"asset": asset, **fit_model(own_rows, params).as_row()}
-
-    for assets in batched(filed.select("asset", "folder").distinct().toLocalIterator(), _LARGE_FITS_AT_ONCE):
-        models = run_together(spark, [partial(fit, *asset) for asset in assets])
-        yield spark.createDataFrame(pa.Table.from_pylist(models, _ARROW_MODELS), ASSET_MODELS)
+    for wave in range(n_waves):
+        models = fit_models(filed.where(F.col("wave") == wave), F.col("asset"), params)
+        rows = [{"asset": asset, **model.as_row()} for asset, model in models.items()]
+        yield spark.createDataFrame(pa.Table.from_pylist(rows, _ARROW_MODELS), ASSET_MODELS)
 
 
 def _margins(split: DataFrame, models: DataFrame) -> DataFrame:

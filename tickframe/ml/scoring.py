@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickframe.functions.direction import sigmoid, threshold_label
@@ -25,11 +25,11 @@ class Scored(NamedTuple):
     n_masked: int
 
 
-def require_inputs(model: Ensemble, columns: Collection[str]) -> None:
-    """Raise unless the model names its inputs and ``columns`` has them all."""
-    if not model.input_names:
+def require_inputs(input_names: Sequence[str], columns: Collection[str]) -> None:
+    """Raise unless a model names its inputs and ``columns`` has them all."""
+    if not input_names:
         raise ValueError("The model has no input names, so its inputs can't be matched to columns")
-    missing = [name for name in model.input_names if name not in columns]
+    missing = [name for name in input_names if name not in columns]
     if missing:
         raise ValueError(f"The data lacks these model inputs: {', '.join(missing)}")
 
@@ -58,13 +58,19 @@ def prediction_columns(margins: Column) -> dict[str, Column]:
 
 def add_predictions(rows: DataFrame, model: Ensemble) -> DataFrame:
     """Add ``y_proba_up`` and ``y_pred``, which are null for a row that lacks an input."""
-    require_inputs(model, rows.columns)
+    require_inputs(model.input_names, rows.columns)
     with_margin = rows.withColumn("_margin", margin(model))
     return with_margin.withColumns(prediction_columns(F.col("_margin"))).drop("_margin")
 
 
+def without_unscored(predictions: DataFrame, counter: Observation | str = "scoring") -> DataFrame:
+    """Drop the rows that lack an input. The job that reads the result reports them to ``counter`` as ``n_masked``."""
+    counted = predictions.observe(counter, F.count_if(F.isnull("y_proba_up")).alias("n_masked"))
+    return counted.where("y_proba_up IS NOT NULL")
+
+
 def drop_unscored(predictions: DataFrame) -> Scored:
-    """Compute the result of ``add_predictions`` once, and drop and count the rows that lack an input."""
+    """Like ``without_unscored``, but computed now, for predictions that several jobs will read."""
     predictions = materialize(predictions)
     n_masked = predictions.where("y_proba_up IS NULL").count()
     log.info("Dropped %d rows for missing model inputs", n_masked)
@@ -76,7 +82,7 @@ def loss_curve(split: DataFrame, model: Ensemble) -> DataFrame:
 
     One pass serves every length: each task sends one sum per split and tree.
     """
-    require_inputs(model, split.columns)
+    require_inputs(model.input_names, split.columns)
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

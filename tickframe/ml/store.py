@@ -1,28 +1,33 @@
-"""Saved models: a table of versions and a table of tree nodes, both plain Parquet."""
+"""Saved models: a table of versions and a table of tree nodes, both plain Parquet.
+
+A model is known by its name and its version, and each name counts its own versions.
+"""
 
 import logging
 from datetime import datetime, timezone
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tickframe.ml.trees import Ensemble, ensemble_of, is_whole
-from tickframe.schemas import MODEL_NODES, MODEL_VERSIONS, TREE_NODES
+from tickframe.operators.columns import conform
+from tickframe.schemas import MODEL_NODES, MODEL_VERSIONS, TEXT, TREE_NODES
 from tickframe.sources.folders import Folder
 from tickframe.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
 DEFAULT_MODEL_NAME = "next_day_direction_trees"
+# Loaded models are sent to every task, so their size is checked. 300 trees of depth 4 have 9,300 nodes.
+MAX_LOADED_NODES = 2_000_000
 
-# A loaded model is sent to every task, so its size is checked. 300 trees of depth 4 have 9,300 nodes.
-_MAX_NODES = 2_000_000
-# Node ids are kept unique across versions by giving each version a range of this size.
-_IDS_PER_VERSION = 10**10
+# Nodes that were saved without a name are from a time when no two models shared a version.
+_NAMED_NODES = StructType([*MODEL_NODES, StructField("model_name", TEXT)])
 
 
 class SavedModel(NamedTuple):
@@ -36,67 +41,75 @@ class SavedModel(NamedTuple):
 
 
 class ModelStore:
-    """The models under one folder. Versions are only ever added, by one writer at a time."""
+    """The models under one folder. Models are only ever added, by one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def versions(self) -> DataFrame:
-        """One row per saved version, with its ordered input names."""
-        return self._read("model_versions", MODEL_VERSIONS)
+    def versions(self, name: str | None = None) -> DataFrame:
+        """One row per saved model, or per version of one name, with its ordered input names."""
+        versions = self._read("model_versions", MODEL_VERSIONS)
+        return versions if name is None else versions.where(F.col("model_name") == name)
 
-    def nodes(self) -> DataFrame:
-        """One row per node of every version's trees."""
-        return self._read("model_nodes", MODEL_NODES)
+    def nodes(self, name: str | None = None) -> DataFrame:
+        """One row per node of all trees, or of those that were saved under one name."""
+        nodes = self._read("model_nodes", _NAMED_NODES)
+        return nodes if name is None else nodes.where(F.col("model_name") == name)
 
-    def report_path(self, version: int) -> str:
-        """The folder for what is known about a version: its metrics, schemas and leak checks."""
-        return f"{self.path}/reports/v{version}"
+    def report_path(self, version: int, name: str = DEFAULT_MODEL_NAME) -> str:
+        """The folder for what is known about a model: its metrics, schemas and leak checks."""
+        return f"{self.path}/reports/v{version}-{quote(name, safe='')}"
 
-    def describe(self, version: int | None = None) -> Row:
-        """The row of the given version, or of the highest."""
-        versions = self.versions()
+    def describe(self, version: int | None = None, name: str | None = None) -> Row:
+        """The row of the given version, or of the highest. Without a name, the first registered of that number."""
+        versions = self.versions(name)
         if version is not None:
             versions = versions.where(F.col("model_version") == version)
-        chosen = versions.orderBy(F.desc("model_version")).first()
+        chosen = versions.orderBy(F.desc("model_version"), "registered_at", "model_name").first()
         if chosen is None:
-            wanted = "model" if version is None else f"model version {version}"
-            raise LookupError(f"There is no {wanted} in {self.path}")
+            wanted = ["model", name is not None and f"named {name!r}", version is not None and f"of version {version}"]
+            raise LookupError(f"There is no {' '.join(filter(None, wanted))} in {self.path}")
         return chosen
 
-    def load(self, version: int | None = None) -> SavedModel:
-        """The given version with its trees, or the highest."""
-        chosen = self.describe(version)
-        version = chosen.model_version
-        nodes = self.nodes().where(F.col("model_version") == version).limit(_MAX_NODES + 1).toArrow().to_pylist()
-        if len(nodes) > _MAX_NODES:
-            raise ValueError(f"Model version {version} has more than {_MAX_NODES} nodes")
+    def load(self, version: int | None = None, name: str | None = None) -> SavedModel:
+        """The model that ``describe`` picks, with its trees."""
+        chosen = self.describe(version, name)
+        name, version = chosen.model_name, chosen.model_version
+        is_own = (F.col("model_version") == version) & (F.coalesce("model_name", F.lit(name)) == name)
+        nodes = self.nodes().where(is_own).limit(MAX_LOADED_NODES + 1).toArrow().to_pylist()
+        if len(nodes) > MAX_LOADED_NODES:
+            raise ValueError(f"Version {version} of {name} has more than {MAX_LOADED_NODES} nodes")
+        nodes = [node for node in nodes if node["model_name"] == name] or nodes
         if n_damaged := sum(not is_whole(node) for node in nodes):
-            log.warning("Model version %d has %d damaged nodes; its scores are unreliable", version, n_damaged)
-        return SavedModel(chosen.model_name, version, ensemble_of(chosen.feature_names, chosen.base_margin, nodes))
+            log.warning("Version %d of %s has %d damaged nodes; its scores are unreliable", version, name, n_damaged)
+        return SavedModel(name, version, ensemble_of(chosen.feature_names, chosen.base_margin, nodes))
 
     def save(self, model: Ensemble, name: str = DEFAULT_MODEL_NAME) -> int:
-        """Add the model as a new version, and return its number.
+        """Add the model as the next version of ``name``, and return its number.
 
         The version row is written last, so a save that stops halfway is never loaded, and its
         number isn't used again.
         """
-        numbers = self.versions().select("model_version").union(self.nodes().select("model_version"))
-        version = (numbers.agg(F.max("model_version")).first()[0] or 0) + 1
-        ids = {key: F.col(key) + version * _IDS_PER_VERSION for key in ("node_id", "left_id", "right_id")}
+        taken = self.versions().unionByName(self.nodes(), allowMissingColumns=True)
+        own_versions = F.when(F.col("model_name") == name, F.col("model_version"))
+        version, first_id = ((highest or 0) + 1 for highest in taken.agg(F.max(own_versions), F.max("node_id")).first())
+        ids = {key: F.col(key) + first_id for key in ("node_id", "left_id", "right_id")}
+        identity = {"model_version": version, "model_name": name}
         nodes = self._frame(model.node_rows(), TREE_NODES).withColumns(ids)
-        self._append("model_nodes", nodes.select(F.lit(version).cast("bigint").alias("model_version"), "*"))
-        row = {
-            "model_version": version,
-            "model_name": name,
-            "feature_names": model.input_names,
-            "base_margin": model.base_margin,
-            "registered_at": datetime.now(timezone.utc),
-        }
-        self._append("model_versions", self._frame([row], MODEL_VERSIONS))
+        self._append("model_nodes", nodes.withColumns({key: F.lit(value) for key, value in identity.items()}))
+        row = {"feature_names": model.input_names, "base_margin": model.base_margin}
+        row["registered_at"] = datetime.now(timezone.utc)
+        self._append("model_versions", self._frame([identity | row], MODEL_VERSIONS))
         return version
 
+    def copy_to(self, path: str) -> "ModelStore":
+        """Start a new store that holds all these models under their names and versions."""
+        copy = ModelStore(self.spark, path)
+        self.nodes().write.parquet(copy._table_path("model_nodes"))
+        self.versions().write.parquet(copy._table_path("model_versions"))
+        return copy
+
     def _table_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
@@ -110,4 +123,5 @@ class ModelStore:
         return self.spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
     def _append(self, name: str, rows: DataFrame) -> None:
-        rows.hint("rebalance").write.mode("append").parquet(self._table_path(name))
+        schema = _NAMED_NODES if name == "model_nodes" else MODEL_VERSIONS
+        conform(rows, schema).hint("rebalance").write.mode("append").parquet(self._table_path(name))

@@ -54,10 +54,11 @@ def stream_scores(
     model_path: str,
     model_version: int | None = None,
     pace: Pace = Pace(),
+    model_name: str | None = None,
 ) -> None:
     """Score feature batches as they land, keeping one current prediction per asset and time."""
-    model = ModelStore(spark, model_path).load(model_version)
-    require_inputs(model.ensemble, FEATURE_BATCHES.names)
+    model = ModelStore(spark, model_path).load(model_version, model_name)
+    require_inputs(model.ensemble.input_names, FEATURE_BATCHES.names)
     table = score_table(spark, table_path)
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
