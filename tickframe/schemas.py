@@ -72,6 +72,8 @@ PAYLOADS = schema_of(payload_id=LONG, asset=TEXT, fetched_at=TIME, days_window=I
 
 TICKS = schema_of(seq=LONG, asset=TEXT, ts=TIME, **_VALUE_TYPES)
 
+LANDED_TICKS = StructType([*TICKS, StructField("landed_at", TIME)])
+
 HOURLY_QUOTES = schema_of(asset=TEXT, hour_ts=TIME, ts=TIME, seq=LONG, **_VALUE_TYPES)
 
 FEATURES = schema_of(asset=TEXT, ts=TIME, **_INPUT_TYPES, label_up_24h=INT)
