@@ -1,13 +1,17 @@
 """The jobs that write the feature table: what they store, and that a second run changes nothing."""
 
+import math
+
 import pytest
 
 from tests.builders import at, frame, hours_of, land, payload, ramp, random_features, records
 from tests.comparing import assert_same_rows
+from tickframe.operators import features
 from tickframe.operators.features import storable_rows
 from tickframe.operators.splits import TRAINING_VIEW, input_names
 from tickframe.plans import ingest, maintenance
 from tickframe.schemas import FEATURE_BATCHES, FEATURES, LABEL, MODEL_INPUTS, PAYLOADS, TICKS
+from tickframe.sources import payloads
 from tickframe.sources.tables import feature_table
 
 
@@ -70,6 +74,93 @@ def test_catching_up_uses_values_filled_from_long_before_the_mark(spark, tmp_pat
     assert_same_rows(stored(spark, path), expected)
 
 
+def test_older_history_adds_nothing_to_what_catching_up_and_forecasting_shuffle(spark, monkeypatch):
+    counts, reduce_to_hours = [], features.hourly_quotes
+
+    def counting(ticks):
+        counts.append(dict(ticks.groupBy("asset").count().collect()))
+        return reduce_to_hours(ticks)
+
+    monkeypatch.setattr(features, "hourly_quotes", counting)
+    marks = frame(spark, [{"asset": asset, "mark_ts": at(1950)} for asset in "ab"], "asset string, mark_ts timestamp")
+    gappy = [{**tick, "total_volume": None} if tick["seq"] > 40 else tick for tick in ramp(2000, "b")]
+    for settled, n_recent in ((marks, 122), (None, 73)):
+        for first_hour in (1800, 0):
+            counts.clear()
+            hourly = features.recent_hourly_quotes(frame(spark, ramp(2000, "a")[first_hour:] + gappy, TICKS), settled)
+            assert [found.get("a") for found in counts] == [n_recent, None, None]
+            assert hours_of(hourly.where("asset = 'b'")) == list(range(14, 2000))
+
+
+def test_older_fetches_add_nothing_to_the_bodies_that_a_refresh_parses(spark, monkeypatch):
+    counts, parse = [], payloads._with_usability
+
+    def counting(bodies):
+        counts.append(bodies.count())
+        return parse(bodies)
+
+    monkeypatch.setattr(payloads, "_with_usability", counting)
+    for n_fetches in (10, 100):
+        fetches = [payload(2 * i + (asset == "b"), ramp(1, asset)) for i in range(-n_fetches, 0) for asset in "ab"]
+        fetches[-1]["payload"] = fetches[-3]["payload"] = None
+        counts.clear()
+        newest = payloads.newest_usable(frame(spark, fetches, PAYLOADS))
+        assert ([row["payload_id"] for row in records(newest, "asset")], counts) == ([-2, -5], [2, 8])
+
+
+def test_the_log_of_a_refresh_says_what_happened_to_each_asset(spark, tmp_path, path, caplog):
+    marks = {"holed": 10.5, "seamless": 30, "same_hour": 29.25, "current": 35, "unfetched": 3}
+    (template,) = random_features({"a": 1})
+    rows = ({**template, "asset": asset, "ts": at(hour)} for asset, hour in marks.items())
+    feature_table(spark, path).upsert(frame(spark, rows, FEATURES))
+    lengths = {"holed": 60, "seamless": 60, "current": 60, "new": 51, "short": 50, "tiny": 26}
+    fetches = [payload(number, ramp(n_hours, asset)) for number, (asset, n_hours) in enumerate(lengths.items())]
+    fetches += [fetches[0], {**payload(8, ramp(60, "failed")), "payload": None}, payload(9, ramp(60, "backfilled"), 90)]
+    fetches += [payload(7, [{**tick, "ts": at(tick["seq"] + 0.5)} for tick in ramp(54, "same_hour")])]
+
+    log = ingest.logged_refresh(spark, land(tmp_path / "in", fetches, PAYLOADS), path, str(tmp_path / "log"))
+    assert [tuple(row.values()) for row in records(log, "asset")] == [
+        ("current", 2, "nothing_new", 60, 34, 10, 0, at(26), at(35), at(35), at(35), None),
+        ("failed", None, "no_payload", 0, 0, 0, 0, None, None, None, None, None),
+        ("holed", 0, "inserted", 60, 34, 10, 10, at(26), at(35), at(10.5), at(35), 15),
+        ("new", 3, "inserted", 51, 25, 1, 1, at(26), at(26), None, at(26), None),
+        ("same_hour", 7, "inserted", 54, 28, 4, 1, at(26.5), at(29.5), at(29.25), at(29.5), 0),
+        ("seamless", 1, "inserted", 60, 34, 10, 5, at(26), at(35), at(30), at(35), 0),
+        ("short", 4, "nothing_matured", 50, 24, 0, 0, None, None, None, None, None),
+        ("tiny", 5, "nothing_engineered", 26, 0, 0, 0, None, None, None, None, None),
+        ("unfetched", None, "no_payload", 0, 0, 0, 0, None, None, at(3), at(3), None),
+    ]
+    assert stored(spark, path).count() == 5 + 17
+    assert_same_rows(spark.read.parquet(str(tmp_path / "log")).drop("logged_at"), log)
+    assert "too short for a matured row of 2 assets" in caplog.text and "new rows of 1 assets" in caplog.text
+
+
+def test_an_audit_finds_and_repairs_missing_orphaned_and_stale_rows(spark, tmp_path, path):
+    rows = {row["ts"]: row for row in records(ramp_features(spark, 100))}
+    rows[at(30)] |= {"price": 130 + 1e-9, "ret_1h": math.nan, LABEL: None}
+    rows[at(31)] |= {"ma_6h": rows[at(31)]["ma_6h"] + 2e-4, "ma_12h": rows[at(31)]["ma_12h"] + 1e-4}
+    rows[at(32)]["ret_6h"] += 5e-7
+    rows[at(200)] = rows.pop(at(60)) | {"ts": at(200)}
+    feature_table(spark, path).upsert(frame(spark, rows.values(), FEATURES))
+    source = land(tmp_path / "ticks", ramp(100) * 2, TICKS)
+
+    def findings(run, table_path, repair):
+        found = maintenance.audit_features(spark, source, table_path, str(tmp_path / run), repair)
+        assert_same_rows(spark.read.parquet(str(tmp_path / run)), found)
+        return [tuple(row.values())[1:] for row in records(found, "ts")]
+
+    expected = [
+        (at(30), "stale", f"price,ret_1h,{LABEL}", None, 1),
+        (at(31), "stale", "ma_6h", 1, 1),
+        (at(60), "missing", None, None, 1),
+        (at(200), "orphaned", None, 1, None),
+    ]
+    assert findings("looked", land(tmp_path / "plain", rows.values(), FEATURES), repair=False) == expected
+    assert findings("repaired", path, repair=True) == expected
+    assert findings("again", path, repair=False) == []
+    assert rows[at(32)] in records(stored(spark, path))
+
+
 def test_a_replay_equals_running_every_refresh_and_can_resume(spark, tmp_path, path):
     revised = [{**tick, "price": tick["price"] * 2} for tick in ramp(90)]
     failed = {**payload(3, ramp(80)), "payload": None}

@@ -2,7 +2,7 @@
 
 import json
 import math
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -96,9 +96,12 @@ def test_nothing_is_written_for_a_model_that_the_table_cannot_feed(spark, tmp_pa
     assert not (tmp_path / "out").exists()
 
 
-def test_an_empty_table_gives_no_report(spark, tmp_path, models):
-    table = land(tmp_path / "features", [], FEATURES)
-    assert evaluate_day(spark, table, models, str(tmp_path / "out"), model_version=1).metrics.isEmpty()
+def test_an_empty_table_gives_no_report_and_leaves_recent_ones_alone(spark, tmp_path, models):
+    table, reports = land(tmp_path / "features", [], FEATURES), str(tmp_path / "out")
+    recent = logged(*((0, 1, {"ts": datetime.now(timezone.utc) - timedelta(days=age)}) for age in range(4)))
+    publish_predictions(spark, land(tmp_path / "log", recent, PREDICTION_LOG), reports)
+    assert evaluate_day(spark, table, models, reports, model_version=1).metrics.isEmpty()
+    assert DailyReports(spark, reports).predictions.read().count() == 4
 
 
 def test_published_predictions_read_back_exactly(spark, tmp_path):

@@ -1,25 +1,28 @@
 """From quotes to feature rows, and which of those rows may be stored."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.numbers import all_finite
-from tickframe.functions.utc import add_hours
+from tickframe.functions.utc import add_hours, hour_start
 from tickframe.operators.columns import drop_incomplete
 from tickframe.operators.dedup import keep_last
 from tickframe.operators.indicators import HORIZON, WARM_UP, add_features
 from tickframe.operators.joins import attach
 from tickframe.operators.marks import is_after
-from tickframe.operators.quotes import clean_ticks, hourly_activity
-from tickframe.operators.series import BY_ASSET, Fold, Series, map_series
-from tickframe.runtime import materialize
+from tickframe.operators.quotes import clean_ticks, hourly_activity, hourly_quotes
+from tickframe.operators.series import BY_ASSET, Fold, Series, map_series, split_by_length
+from tickframe.runtime import SERIES_ROWS, materialize
 from tickframe.schemas import FEATURE_COLUMNS, LABEL, MODEL_INPUTS, QUOTE_VALUES
 
 MATURITY_HOURS = 24
 
 _FILLS = dict.fromkeys(QUOTE_VALUES, Fold.LAST_KNOWN)
+# How far back an asset's history is searched first, and next, before all of it is taken.
+_LOOKBACK_HOURS = (3 * 24, 30 * 24)
 
 
 def on_every_quote(ticks: DataFrame, indicator: Callable[[DataFrame, Series], DataFrame]) -> DataFrame:
@@ -52,8 +55,14 @@ def storable_rows_after_mark(quotes: DataFrame) -> DataFrame:
 
 
 def storable_rows_of_any_length(quotes: DataFrame) -> DataFrame:
-    """``storable_rows`` for quotes of unbounded density."""
-    computed = map_series(materialize(quotes), add_features, back=WARM_UP, ahead=HORIZON, carry=_FILLS)
+    """``storable_rows`` for quotes of unbounded density. Only series too long for a task take a second pass."""
+    short, long = split_by_length(materialize(quotes), ["asset"], SERIES_ROWS.of(quotes.sparkSession))
+    ways = ((storable_rows, short), (_storable_rows_in_blocks, long))
+    return reduce(DataFrame.unionByName, (compute(some) for compute, some in ways if some is not None))
+
+
+def _storable_rows_in_blocks(quotes: DataFrame) -> DataFrame:
+    computed = map_series(quotes, add_features, back=WARM_UP, ahead=HORIZON, carry=_FILLS)
     complete = materialize(drop_incomplete(computed, MODEL_INPUTS).select(*FEATURE_COLUMNS))
     latest = complete.groupBy("asset").agg(F.max("ts").alias("latest_ts"))
     dated = attach(complete, latest, ["asset"])
@@ -76,6 +85,40 @@ def recent_history(hourly: DataFrame, is_settled: Column) -> DataFrame:
     After 27 quotes in a row with ordinary values a feature row is sure to be complete, and nothing
     earlier reaches past it. History is kept from the last such run that ends in a settled row, or whole.
     """
+    return _with_history_start(hourly, is_settled).where("_place >= _start").drop("_place", "_start")
+
+
+def recent_hourly_quotes(ticks: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """The ``recent_history`` of ticks, with ``mark_ts``, at a cost that doesn't grow with older history.
+
+    Quotes up to an asset's ``mark_ts`` in ``marks`` are settled, or all if there is no such table. Ticks
+    are filtered to the last days before that time as they are scanned. Only the assets that have no
+    complete run there go further back, in the end to their first tick.
+    """
+    spans = clean_ticks(ticks).groupBy("asset").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("ts"))
+    if marks is None:
+        pending = materialize(spans.withColumnRenamed("ts", "mark_ts"))
+    else:
+        pending = materialize(spans.join(marks.select("asset", "mark_ts"), "asset", "left").where(is_after("mark_ts")))
+
+    found = []
+    for hours in (*_LOOKBACK_HOURS, None):
+        since = F.coalesce(hour_start(add_hours("mark_ts", -hours)), "first_ts") if hours else F.col("first_ts")
+        bounds = pending.select("asset", "mark_ts", "first_ts", since.alias("since"))
+        (earliest,) = bounds.select(F.unix_micros(F.min("since"))).first()
+        if earliest is None and found:
+            break
+        recent = ticks.where(F.col("ts") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+        recent = attach(recent, bounds.select("asset", "since"), ["asset"]).where("ts >= since")
+        placed = _with_history_start(hourly_quotes(recent).join(bounds, "asset"), ~is_after("mark_ts"))
+        enough = placed.where("_place >= _start AND (_start > 0 OR since <= first_ts)")
+        found.append(materialize(enough.drop("_place", "_start", "since", "first_ts")))
+        pending = pending.join(found[-1], "asset", "left_anti")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _with_history_start(hourly: DataFrame, is_settled: Column) -> DataFrame:
+    """Add each quote's ``_place``, from 1, and the ``_start`` of its asset's last complete run, negative if none."""
     is_ordinary = " AND ".join(f"abs({name}) BETWEEN 1e-50D AND 1e50D" for name in QUOTE_VALUES)
     run_end = F.when(is_settled & (F.col("_place") - F.col("_last_odd") > WARM_UP), F.col("_place")).otherwise(0)
     return (
@@ -83,8 +126,7 @@ def recent_history(hourly: DataFrame, is_settled: Column) -> DataFrame:
         .withColumn("_last_odd", F.expr(f"if({is_ordinary}, 0, _place)"))
         .withColumn("_last_odd", BY_ASSET.so_far(Fold.MAX, "_last_odd"))
         .withColumn("_start", F.max(run_end).over(Window.partitionBy("asset")) - WARM_UP)
-        .where("_place >= _start")
-        .drop("_place", "_last_odd", "_start")
+        .drop("_last_odd")
     )
 
 

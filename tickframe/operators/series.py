@@ -103,7 +103,7 @@ def map_series(
     The keys are scanned once up front to find the long series, so materialize costly input first.
     """
     limit = SERIES_ROWS.of(rows.sparkSession)
-    short, long = _split_by_length(rows, series.keys, limit)
+    short, long = split_by_length(rows, series.keys, limit)
     parts = []
     if short is not None:
         parts.append(add_columns(_last_in_order(short, series, version) if version else short, series))
@@ -133,7 +133,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataF
     return ranges.withColumn(name, place), sum(sizes.values())
 
 
-def _split_by_length(
+def split_by_length(
     rows: DataFrame, keys: Sequence[str], limit: int
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """The rows of short and of long series. If the long ones are too many to list, all count as long."""

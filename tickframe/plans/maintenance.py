@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.operators.audit import feature_findings
 from tickframe.operators.columns import conform, null_non_finite
 from tickframe.operators.coverage import hole_fillers
 from tickframe.operators.dedup import keep_last
-from tickframe.operators.features import recent_history, storable_rows_after_mark, storable_rows_of_any_length
+from tickframe.operators.features import (
+    recent_hourly_quotes,
+    storable_rows,
+    storable_rows_after_mark,
+    storable_rows_of_any_length,
+)
 from tickframe.operators.joins import attach
 from tickframe.operators.labels import contradicted_labels
 from tickframe.operators.marks import add_running_marks, high_water_marks, is_after, only_new_rows
@@ -39,7 +45,7 @@ def upsert_batches(spark: SparkSession, source: str, table_path: str, rejects_pa
 
 def append_batches(spark: SparkSession, source: str, table_path: str) -> DataFrame:
     """Apply feature batches in order, each adding only rows after the marks; return the added rows."""
-    table = feature_table(spark, table_path)
+    table = feature_table(spark, table_path).for_writing()
     sent = _conformed(spark.read.parquet(source))
     rows = only_new_rows(sent, high_water_marks(table.read_from_first(sent)))
     offers = rows.groupBy("asset", "batch_id").agg(F.max("ts").alias("offered_ts"))
@@ -53,32 +59,49 @@ def catch_up(spark: SparkSession, source: str, table_path: str) -> DataFrame:
 
     A refresh sees only a few days, so after a longer stop it would leave a hole for good.
     """
-    table = feature_table(spark, table_path)
-    marks = high_water_marks(table.read()).select("asset", "mark_ts")
-    hourly = hourly_quotes(spark.read.parquet(source)).join(marks, "asset", "left")
-    return table.append(storable_rows_after_mark(recent_history(hourly, is_settled=~is_after("mark_ts"))))
+    table = feature_table(spark, table_path).for_writing()
+    hourly = recent_hourly_quotes(spark.read.parquet(source), high_water_marks(table.read()))
+    return table.append(storable_rows_after_mark(hourly))
 
 
 def fill_holes(spark: SparkSession, source: str, table_path: str) -> DataFrame:
     """Fill the clock hours missing inside each asset's stored span from payloads; return the rows."""
-    table = feature_table(spark, table_path)
+    table = feature_table(spark, table_path).for_writing()
     candidates = storable_rows_of_any_length(payload_quotes(read_payloads(spark, source)))
     return table.append(hole_fillers(table.read(), candidates))
 
 
 def repair_labels(spark: SparkSession, table_path: str) -> DataFrame:
     """Correct the stored labels that later stored prices contradict; return the corrections."""
-    table = feature_table(spark, table_path)
+    table = feature_table(spark, table_path).for_writing()
     corrections = materialize(contradicted_labels(table.read()))
 
     def corrected(stored: DataFrame) -> DataFrame:
         joined = stored.join(corrections.select(*KEY, "new_label"), list(KEY), "left")
         return joined.withColumn(LABEL, F.coalesce("new_label", LABEL))
 
-    table.rewrite(table.days_of(corrections), corrected)
+    table.rewrite(corrections, corrected)
     return corrections
 
 
+def audit_features(
+    spark: SparkSession, source: str, table_path: str, findings_path: str, repair: bool = False
+) -> DataFrame:
+    """Compare stored feature rows with those that the raw ticks give; write and return the findings.
+
+    Any Parquet data can be audited. ``repair`` needs a feature table, in which it adds the missing,
+    replaces the stale and removes the orphaned rows.
+    """
+    table = feature_table(spark, table_path)
+    stored = table.for_writing().read() if repair else read_features(spark, table_path)
+    findings = materialize(feature_findings(stored, storable_rows(hourly_quotes(spark.read.parquet(source)))))
+    findings.drop("expected").write.parquet(findings_path)
+    if repair and not findings.isEmpty():
+        right = findings.where("finding != 'orphaned'").select(*KEY, "expected.*")
+        table.rewrite(findings, lambda rows: rows.join(findings, list(KEY), "left_anti").unionByName(right))
+    return findings.drop("expected")
+
+
 def _conformed(batches: DataFrame) -> DataFrame:
     """The batch rows that fit the table, in its column order and types."""
     return null_non_finite(conform(batches.where(_CAN_CONFORM), _BATCH_ROW))

@@ -30,6 +30,12 @@ def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.refresh(spark, table_path(data_dir, "market_payloads"), _stored_copy(spark, data_dir))
 
 
+def refresh_asset_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one scheduled refresh did for each asset: its counts, why it added nothing, and the hole it left."""
+    source = table_path(data_dir, "market_payloads")
+    return ingest.logged_refresh(spark, source, _stored_copy(spark, data_dir), scratch_path(spark, "refresh-log"))
+
+
 def replay_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a new feature table built by treating every landed fetch as a refresh of its own."""
     return ingest.replay_runs(spark, table_path(data_dir, "market_payloads"), scratch_path(spark, "features"))
@@ -72,9 +78,9 @@ def repair_stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feature_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """One UTC day, two before the latest, read from the table stored by day; other days stay unread."""
-    day = latest_settled_day(read_table(spark, data_dir, "feature_rows"))
+    day = latest_settled_day(spark, table_path(data_dir, "feature_rows"))
     table = feature_table(spark, _stored_copy(spark, data_dir))
-    return null_non_finite(table.read(start=midnight(day), end=midnight(day + timedelta(days=1))))
+    return null_non_finite(table.read(start=day and midnight(day), end=day and midnight(day + timedelta(days=1))))
 
 
 def training_view(spark: SparkSession, data_dir: str) -> DataFrame:

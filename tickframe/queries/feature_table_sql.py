@@ -30,6 +30,33 @@ BACKFILL_FEATURE_TABLE_SQL = storable_sql(aligned_sql(f"SELECT * FROM ({POINTS})
 
 REFRESH_FEATURE_TABLE_SQL = _after_marks(storable_sql(aligned_sql(_POINTS_OF_NEWEST_REFRESH)))
 
+REFRESH_ASSET_LOG_SQL = f"""
+WITH points AS MATERIALIZED ({_POINTS_OF_NEWEST_REFRESH}), quotes AS MATERIALIZED ({aligned_sql("FROM points")})
+SELECT asset, payload_id,
+       CASE WHEN payload_id IS NULL THEN 'no_payload' WHEN engineered IS NULL THEN 'nothing_engineered'
+            WHEN matured IS NULL THEN 'nothing_matured' WHEN inserted IS NULL THEN 'nothing_new'
+            ELSE 'inserted' END AS status,
+       coalesce(quoted, 0) AS n_quotes, coalesce(engineered, 0) AS n_engineered, coalesce(matured, 0) AS n_matured,
+       coalesce(inserted, 0) AS n_inserted, matured_first_ts, matured_last_ts, mark_ts AS mark_before,
+       coalesce(last_new, mark_ts) AS mark_after,
+       len(range(date_trunc('hour', mark_ts) + INTERVAL 1 HOUR, date_trunc('hour', first_new), INTERVAL 1 HOUR))
+       AS gap_hours
+FROM (SELECT asset FROM feature_rows UNION SELECT asset FROM market_payloads WHERE days_window = 5)
+LEFT JOIN ({_MARKS}) USING (asset)
+LEFT JOIN (SELECT asset, payload_id, count(DISTINCT ts) AS quoted FROM points GROUP BY ALL) USING (asset)
+LEFT JOIN (
+    SELECT asset, count(*) AS engineered FROM ({features_sql("FROM quotes")}) WHERE {HAS_ALL_INPUTS} GROUP BY ALL
+) USING (asset)
+LEFT JOIN (
+    SELECT asset, count(*) AS matured, min(ts) AS matured_first_ts, max(ts) AS matured_last_ts
+    FROM ({storable_sql("FROM quotes")}) GROUP BY ALL
+) USING (asset)
+LEFT JOIN (
+    SELECT asset, count(*) AS inserted, min(ts) AS first_new, max(ts) AS last_new
+    FROM ({_after_marks(storable_sql("FROM quotes"))}) GROUP BY ALL
+) USING (asset)
+"""
+
 REPLAY_SCHEDULED_RUNS_SQL = f"""
 WITH quotes AS ({aligned_sql(POINTS, "payload_id")}),
 engineered AS (SELECT * FROM ({features_sql("FROM quotes", "payload_id")}) WHERE {HAS_ALL_INPUTS}),
