@@ -42,4 +42,5 @@ def _slack(name: str) -> float:
     """The absolute error allowed where a value is a difference of nearly equal numbers."""
     if name.startswith("ma_diff"):
         return 1e-10
-    return 1e-12 if name.startswith(("volatility", "correlation", "mean_shift", "train_", "test_")) else 0.0
+    differences = ("volatility", "correlation", "mean_shift", "train_", "test_", "strategy_", "baseline_", "drawdown")
+    return 1e-12 if name.startswith(differences) else 0.0

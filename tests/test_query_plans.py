@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from tickframe.ml import inspection
+from tickframe.ml.store import ModelStore
+from tickframe.operators.features import storable_rows_of_any_length
 from tickframe.operators.splits import train_test
-from tickframe.queries import datasets, feature_table, features, monitoring, payloads, quotes
+from tickframe.queries import datasets, feature_table, features, monitoring, payloads, quotes, scoring
+from tickframe.queries.inputs import read_table
+from tickframe.sources.payloads import distinct_payloads, payload_quotes
 
 
 def plan_of(rows, capsys) -> str:
@@ -65,3 +70,31 @@ def test_a_split_is_a_filter_on_the_scan(spark, data_dir, capsys):
 def test_ordered_results_need_neither_a_single_partition_nor_a_cross_join(spark, small_data_dir, capsys, query):
     plan = plan_of(query(spark, small_data_dir), capsys)
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
+
+
+def test_backfilling_short_series_checkpoints_only_their_quotes(spark, data_dir, capsys):
+    rows = storable_rows_of_any_length(payload_quotes(read_table(spark, data_dir, "market_payloads")))
+    (checkpoint,) = re.findall(r"Scan ExistingRDD\[(.*)\]", plan_of(rows, capsys))
+    assert len(checkpoint.split(",")) == 5
+
+
+def test_only_the_bodies_of_repeated_payloads_are_shuffled(spark, capsys):
+    fetches = spark.range(1000).selectExpr("greatest(id, 1) AS payload_id", "string(id) AS payload")
+    distinct = distinct_payloads(fetches)
+    assert len(distinct.collect()) == 999
+    distinct.explain("formatted")
+    assert re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out) == ["1"]
+
+
+def test_scoring_is_one_scan_without_shuffle_or_checkpoint(spark, data_dir, capsys):
+    plan = plan_of(scoring.score_feature_rows(spark, data_dir), capsys)
+    assert [plan.count(name) for name in ("FileScan", "ArrowEvalPython", "Exchange", "ExistingRDD")] == [1, 1, 0, 0]
+
+
+def test_versions_that_are_too_large_together_are_not_loaded(spark, data_dir, monkeypatch):
+    store = ModelStore(spark, data_dir)
+    newest = store.describe().model_version
+    monkeypatch.setattr(inspection, "MAX_LOADED_NODES", store.nodes().where(f"model_version = {newest}").count())
+    with pytest.raises(ValueError, match="raise from_version"):
+        scoring.compare_model_versions(spark, data_dir)
+    assert [model.version for model in inspection.usable_models(store, from_version=newest)] == [newest]

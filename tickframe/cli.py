@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from tickframe.ml.boosting import BoostingParams
-from tickframe.plans import end_to_end, inference, ingest, maintenance, publishing, training
+from tickframe.plans import archive, end_to_end, inference, ingest, maintenance, publishing, training
 from tickframe.queries.catalog import QUERIES, run_query
 from tickframe.runtime import build_session
 from tickframe.streaming import features, predictions, quotes
@@ -20,6 +20,7 @@ JOBS: dict[str, Callable] = {
     "quarantine": ingest.quarantine_payloads,
     "backfill": ingest.backfill,
     "refresh": ingest.refresh,
+    "logged-refresh": ingest.logged_refresh,
     "replay": ingest.replay_runs,
     "import-features": maintenance.import_features,
     "upsert-batches": maintenance.upsert_batches,
@@ -27,12 +28,15 @@ JOBS: dict[str, Callable] = {
     "catch-up": maintenance.catch_up,
     "fill-holes": maintenance.fill_holes,
     "repair-labels": maintenance.repair_labels,
+    "audit": maintenance.audit_features,
     "train": training.train_model,
+    "retrain": training.retrain_model,
     "evaluate-day": inference.evaluate_day,
     "evaluate-days": inference.evaluate_days,
     "forecast": inference.publish_forecast,
     "publish-predictions": publishing.publish_predictions,
     "publish-metrics": publishing.publish_metrics,
+    "import-reports": archive.import_reports,
     "end-to-end": end_to_end.payloads_to_reports,
     "stream-quotes": quotes.stream_quotes,
     "stream-hourly": quotes.stream_hourly,
@@ -51,13 +55,19 @@ _ARGUMENTS = {
     "table_path": (str, "the table that the job keeps or reads"),
     "model_path": (str, "folder of the saved models"),
     "report_path": (str, "folder of the daily reports"),
-    "output_path": (str, "folder for the features, models and reports"),
+    "output_path": (str, "folder for the tables that the job writes"),
+    "archive_path": (str, "folder of old daily reports"),
+    "asset": (str, "the asset, if the folder holds only its dates"),
+    "log_path": (str, "folder to which the log of each run is added"),
+    "findings_path": (str, "new folder for the findings"),
     "quarantine_path": (str, "folder for failed payloads"),
     "rejects_path": (str, "folder for rows that don't fit the table"),
     "checkpoint": (str, "folder in which the stream keeps its progress and state"),
     "data_dir": (str, "folder that holds the input tables"),
     "result_path": (str, "new folder for the result as Parquet"),
     "days_window": (int, "read the payloads that asked for this many days (default: %(default)s)"),
+    "grace_hours": (float, "how long after its end an hour may still get a tick (default: %(default)s)"),
+    "model_name": (str, "the name under which the model is saved (default: %(default)s)"),
     "model_version": (int, "default: the highest"),
     "day": (date.fromisoformat, "UTC date (default: two days before the table's latest)"),
     "first_day": (date.fromisoformat, "first UTC date (default: the table's first)"),
@@ -104,6 +114,8 @@ def _add_options(command: argparse.ArgumentParser, argument: inspect.Parameter)
     elif argument.name == "pace":
         command.add_argument("--max-files", type=int, help="most files per batch (default: all that have landed)")
         command.add_argument("--every", help="keep running at an interval such as '5 minutes' (default: run once)")
+    elif argument.name == "repair":
+        command.add_argument("--repair", action="store_true", help="mend the table (default: only report)")
     elif argument.name == "name":
         listing = "\n".join(f"{name}: {_summary(query)}" for name, query in QUERIES.items())
         command.add_argument("name", choices=QUERIES, metavar="NAME", help=listing)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.ml.calibration import fit_calibration
 from tickframe.operators import metrics, monitoring
+from tickframe.operators.backtest import daily_backtest
 from tickframe.operators.metrics import CELLS
 from tickframe.operators.monitoring import DAY_KEY
 from tickframe.plans.publishing import publish_metrics, publish_predictions
@@ -55,6 +56,11 @@ def accuracy_against_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.against_always_down(_predictions(spark, data_dir))
 
 
+def backtest_logged_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buying on each version's predicted rises would have earned day by day, against always buying."""
+    return daily_backtest(_predictions(spark, data_dir))
+
+
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version's predicted probability against the observed share of rises, in ten bands."""
     return monitoring.calibration_bands(_predictions(spark, data_dir))

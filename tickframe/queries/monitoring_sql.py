@@ -149,6 +149,21 @@ SELECT model_version, asset, ts, utc_date, utc_hour, y_true, y_pred, y_proba_up,
 FROM ({_judged(_LATEST_RUNS)})
 """
 
+BACKTEST_LOGGED_SIGNALS_SQL = f"""
+WITH days AS (
+    SELECT model_version, utc_date, count(*) AS n_rows, count(*) FILTER (y_pred = 1) AS n_bought,
+           coalesce(sum(price_d1 / price_d - 1) FILTER (y_pred = 1), 0) / n_rows AS strategy_return,
+           avg(price_d1 / price_d - 1) AS baseline_return
+    FROM ({PREDICTIONS}) WHERE price_d > 0 AND price_d1 > 0 GROUP BY model_version, utc_date
+), grown AS (
+    SELECT *, product(1 + strategy_return) OVER w AS strategy_equity,
+           product(1 + baseline_return) OVER w AS baseline_equity
+    FROM days WINDOW w AS (PARTITION BY model_version ORDER BY utc_date)
+)
+SELECT *, 1 - strategy_equity / greatest(1, max(strategy_equity) OVER w) AS drawdown
+FROM grown WINDOW w AS (PARTITION BY model_version ORDER BY utc_date)
+"""
+
 WRITE_DAILY_METRICS_SQL = f"""
 SELECT {_DAY}, count(*) AS n_rows, {CONFUSION}, {ACCURACY}, {ROC_AUC}
 FROM ({ranked_sql(PREDICTIONS, _DAY)}) GROUP BY ALL
@@ -209,13 +224,17 @@ FROM (
 )
 """
 
+_LAST_LINES = f"""
+FROM ({LOAD_PREDICTION_ARCHIVE_SQL}) QUALIFY line_no = max(line_no) OVER (PARTITION BY file_path, ts)
+"""
+
 ARCHIVED_DAILY_HISTORY_SQL = f"""
 SELECT * EXCLUDE (file_path) FROM (
     SELECT file_path, asset, folder_date, true AS is_recorded, n_rows, tn, fp, fn, tp, accuracy, roc_auc
     FROM ({LOAD_METRICS_ARCHIVE_SQL}) JOIN report_files USING (file_path, asset) WHERE accuracy IS NOT NULL
     UNION ALL
     SELECT file_path, asset, folder_date, false, count(*), {CONFUSION}, {ACCURACY}, {ROC_AUC}
-    FROM ({ranked_sql(LOAD_PREDICTION_ARCHIVE_SQL, "file_path")}) GROUP BY file_path, asset, folder_date
+    FROM ({ranked_sql(_LAST_LINES, "file_path")}) GROUP BY file_path, asset, folder_date
 )
 QUALIFY row_number() OVER (PARTITION BY asset, folder_date ORDER BY is_recorded DESC, file_path DESC) = 1
 """

@@ -3,14 +3,15 @@
 The model in use is the highest version.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.hours import comma_list
 from tickframe.functions.utc import utc_date
 from tickframe.ml import inspection
-from tickframe.ml.scoring import add_predictions, drop_unscored, loss_curve
+from tickframe.ml.scoring import add_predictions, loss_curve, require_inputs, without_unscored
 from tickframe.ml.store import ModelStore
+from tickframe.operators import coverage
 from tickframe.operators.dedup import hourly_last
 from tickframe.operators.labels import add_next_day
 from tickframe.operators.metrics import CELLS, class_report, confusion_counts
@@ -19,13 +20,19 @@ from tickframe.plans import inference
 from tickframe.queries.inputs import read_table, table_path, training_set
 from tickframe.runtime import scratch_path
 from tickframe.schemas import KEY, LABEL
+from tickframe.sources.tables import latest_feature_date
 
 
-def score_feature_rows(spark: SparkSession, data_dir: str, model_version: int | None = None) -> DataFrame:
-    """The probability of a rise for every feature row that has all the model's inputs."""
+def score_feature_rows(
+    spark: SparkSession, data_dir: str, model_version: int | None = None, counter: Observation | str = "scoring"
+) -> DataFrame:
+    """The probability of a rise for every feature row that has all the model's inputs.
+
+    The other rows are counted in the same pass, as the observed metric ``n_masked`` of ``counter``.
+    """
     model = ModelStore(spark, data_dir).load(model_version)
     predictions = add_predictions(read_table(spark, data_dir, "feature_rows"), model.ensemble)
-    return drop_unscored(predictions.select(*KEY, model.version_column(), "y_proba_up", "y_pred")).rows
+    return without_unscored(predictions.select(*KEY, model.version_column(), "y_proba_up", "y_pred"), counter)
 
 
 def forecast_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +71,14 @@ def evaluate_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unreported_days(spark: SparkSession, data_dir: str, model_version: int | None = None) -> DataFrame:
+    """Every asset and day that the daily evaluation leaves without a report, and why."""
+    names = ModelStore(spark, data_dir).describe(model_version).feature_names
+    features = read_table(spark, data_dir, "feature_rows")
+    require_inputs(names, features.columns)
+    return coverage.unreported_days(features, names, latest_feature_date(spark, table_path(data_dir, "feature_rows")))
+
+
 def check_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved version, the inputs that the feature table lacks and the rows it can score."""
     features = read_table(spark, data_dir, "feature_rows")

@@ -88,6 +88,26 @@ SELECT asset, ts, utc_hour, y_true, y_pred, y_proba_up, price_d, price_d1
 FROM ({scored_sql(f"{_KNOWN_PAIRS} AND utc_date = (SELECT max(ts)::DATE - 2 FROM feature_rows)")})
 """
 
+UNREPORTED_DAYS_SQL = f"""
+WITH sizes AS (SELECT asset, ts::DATE AS utc_date, count(DISTINCT hour(ts)) AS n FROM feature_rows GROUP BY ALL)
+SELECT asset, utc_date AS target_utc_date,
+       CASE WHEN d.n IS NULL THEN 'no_data_d' WHEN d1.n IS NULL THEN 'no_data_d1'
+            WHEN pairs.n IS NULL THEN 'no_paired_hour' ELSE 'all_masked' END AS reason,
+       coalesce(d.n, 0) AS n_hours_d, coalesce(d1.n, 0) AS n_hours_d1, coalesce(pairs.n, 0) AS n_paired
+FROM (
+    SELECT asset,
+           unnest(generate_series(min(utc_date), (SELECT max(utc_date) FROM sizes), INTERVAL 1 DAY))::DATE AS utc_date
+    FROM sizes GROUP BY asset
+)
+LEFT JOIN sizes d USING (asset, utc_date)
+LEFT JOIN (SELECT asset, utc_date - 1 AS utc_date, n FROM sizes) d1 USING (asset, utc_date)
+LEFT JOIN (
+    SELECT asset, utc_date, count(*) AS n, bool_or(y_true IS NOT NULL AND len(bad_names) = 0) AS is_reported
+    FROM ({_fed(_PAIRS, _IN_USE)}) GROUP BY ALL
+) pairs USING (asset, utc_date)
+WHERE is_reported IS NOT TRUE
+"""
+
 EVALUATE_ALL_DAYS_SQL = f"""
 SELECT p.asset, p.utc_date AS target_utc_date, model_name, model_version, count(*) AS n_rows,
        {ACCURACY}, {ROC_AUC}, {CONFUSION}, d.missing AS missing_hours_d, d1.missing AS missing_hours_d1

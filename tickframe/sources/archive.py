@@ -3,7 +3,11 @@
 Both kinds of file come in an older and a newer layout, and some files are cut short.
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
@@ -22,6 +26,7 @@ from tickframe.operators.dedup import keep_last
 from tickframe.operators.metrics import CELLS, score_metrics
 from tickframe.runtime import spread
 from tickframe.schemas import schema_of
+from tickframe.sources.folders import Folder
 from tickframe.sources.json_text import with_json_object
 
 # The keys of a metrics file. They are read as variants, which keep each value's JSON type.
@@ -41,6 +46,36 @@ _METRICS_KEYS = (
 _METRICS = schema_of(**dict.fromkeys(_METRICS_KEYS, VariantType()))
 
 
+def read_report_files(spark: SparkSession, path: str, asset: str | None = None) -> DataFrame:
+    """The report files under ``reports/ASSET/DATE/`` in a folder, or under ``DATE/`` if it is one asset's.
+
+    Other files are ignored. Bytes that aren't UTF-8 become replacement characters.
+    """
+    root = Folder(spark, path)
+    (full_name, plain_name), prefix = root.full_names(), "" if asset is None else f"reports/{asset}/"
+    # Spark skips a folder whose name starts with "_" or ".", as an asset's may, unless a pattern matches it.
+    below = "/reports/*" if asset is None and (root / "reports").names(hidden=True) else ""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "{predictions.csv,metrics.json}"}
+    found = spark.read.load(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root.path) + below, "binaryFile", **options)
+    texts = found.select(
+        F.concat(F.lit(prefix), F.substr("path", F.lit(len(full_name) + 2))).alias("file_path"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+    )
+    # A scan passes over empty files, so the names come from the listing that Spark has made for it.
+    names = [prefix + unquote(urlsplit(uri).path)[len(plain_name) + 1 :] for uri in found.inputFiles()]
+    parts = F.split("file_path", "/")
+    return (
+        spark.createDataFrame(pa.table({"file_path": pa.array(names, pa.string())}))
+        .where((F.size(parts) == 4) & F.col("file_path").startswith("reports/"))
+        .withColumns(
+            {"asset": F.get(parts, 1), "folder_date": parse_date(F.get(parts, 2)), "file_name": F.get(parts, 3)}
+        )
+        .where("folder_date IS NOT NULL")
+        .join(texts, "file_path", "left")
+        .fillna({"file_text": ""})
+    )
+
+
 def archived_predictions(files: DataFrame) -> DataFrame:
     """One typed row per sound line of every ``predictions.csv``, its columns found by its header.
 
@@ -105,11 +140,13 @@ def archived_metrics(files: DataFrame) -> DataFrame:
 def archived_history(files: DataFrame) -> DataFrame:
     """The metrics of every archived asset and day, as recorded or else recomputed from its predictions.
 
-    A day is its folder's date, so a misdated row counts where its report counted it.
+    A day is its folder's date, so a misdated row counts where its report counted it. Of the
+    lines that a file has for one time, the last counts.
     """
     day, figures = ["asset", "folder_date"], ["n_rows", *CELLS, "accuracy", "roc_auc"]
     recorded = archived_metrics(files).where("accuracy IS NOT NULL").select("file_path", *day, *figures)
-    recomputed = score_metrics(archived_predictions(files), ["file_path", *day], small_groups=True)
+    predictions = keep_last(archived_predictions(files), ["file_path", "ts"], ["line_no"])
+    recomputed = score_metrics(predictions, ["file_path", *day], small_groups=True)
     both = recorded.withColumn("is_recorded", F.lit(True)).unionByName(
         recomputed.withColumn("is_recorded", F.lit(False))
     )
