@@ -88,7 +88,9 @@ def test_no_match_is_lost_to_stock_phrases_or_a_full_bitmap(spark, monkeypatch):
         n_covered = sum(length for _, _, length in tiles_by_brute_force(item, text, 4))
         if 2 * n_covered >= len(item) and n_covered >= 10:
             expected[doc_id, item_id] = n_covered / len(item)
-    matches = benchmark_matches(corpus(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items))))
+    matches = benchmark_matches(
+        corpus(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
+    )
     assert {(row["document"]["doc_id"], row["item_id"]): row["coverage"] for row in records(matches)} == expected
     assert 40 < len(expected) < 400
 

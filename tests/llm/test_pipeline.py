@@ -31,7 +31,9 @@ def folder(spark, tmp_path):
     """A data folder that lacks only its documents."""
     labels = ({"doc_id": doc_id, "quality": int(doc_id in CLEAN)} for doc_id in range(0, 60, 2))
     frame(spark, labels, "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
-    frame(spark, [{"item_id": 1, "text": ITEM}], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    frame(
+        spark, [{"item_id": 1, "text": ITEM}], "item_id bigint, text string"
+    ).write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -51,7 +53,9 @@ def test_every_stage_acts_on_its_cases_and_on_nothing_else(spark, folder, plain_
     assert sorted(row["n_chars"] for row in records(docs)) == sorted(map(len, texts.values()))
 
     pieces = records(corpus_pipeline.pack(spark, docs, folder), "sequence_id", "offset")
-    expected = [token for doc_id in sorted(texts, key=lambda i: -1 if i is None else i) for token in plain_ids(texts[doc_id])]
+    expected = [
+        token for doc_id in sorted(texts, key=lambda i: -1 if i is None else i) for token in plain_ids(texts[doc_id])
+    ]
     assert np.frombuffer(b"".join(piece["token_ids"] for piece in pieces), "<u4").tolist() == expected
 
 

@@ -52,7 +52,9 @@ def test_only_the_surplus_moves_and_only_its_files_are_rewritten(spark, tmp_path
     def placed(layout):
         rows = records(read_shards(spark, layout), "shard", "slot")
         assert sorted(row["row"]["doc_id"] for row in rows) == list(first_shards)
-        assert [row["slot"] for row in rows] == [s for n in Counter(row["shard"] for row in rows).values() for s in range(n)]
+        assert [row["slot"] for row in rows] == [
+            s for n in Counter(row["shard"] for row in rows).values() for s in range(n)
+        ]
         return {row["row"]["doc_id"]: (row["shard"], row["slot"], 2 * len(row["row"]["text"]) + 1) for row in rows}
 
     capacities = old.even_capacities(3)

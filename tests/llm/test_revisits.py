@@ -50,7 +50,9 @@ def test_a_revisit_gets_the_payload_and_only_the_permitted_headers(spark):
     stored = ["Content-Type: text/é", "Content-Length: 9", 'ETag: "1"', "Vary: A", "Vary: B", "X-Long: one", "\ttwo"]
     fresh = ["Content-Length: 0", 'etag: "1"', "VARY: C ", "Set-Cookie: made=up", "Expires: later"]
     url = "http://a.test/?x=1&y=2"
-    (row,) = resolved(spark, [response("old", url, 1, *stored, body=body), revisit("new", "https://A.test?y=2&x=1", 2, *fresh)])
+    (row,) = resolved(
+        spark, [response("old", url, 1, *stored, body=body), revisit("new", "https://A.test?y=2&x=1", 2, *fresh)]
+    )
     assert (row["outcome"], row["validator"], row["response_id"]) == ("resolved", "etag", "old")
     assert (row["fetched_at"], row["response_fetched_at"], row["payload"] == body) == (at(2), at(1), True)
     assert [": ".join(header.values()) for header in row["headers"]] == [
@@ -65,11 +67,15 @@ def test_a_revisit_gets_the_payload_and_only_the_permitted_headers(spark):
 def test_validators_and_odd_records(spark):
     a, weak, modified = "http://a.test/", "http://weak.test/", "Last-Modified: then"
     full = response("full", a, 10, 'ETag: "2"', modified, body=b"", fields=["WARC-Payload-Digest: sha1:AB"])
-    history = [response("first", a, 5, 'ETag: "1"'), full, full, response("also", a, 10), response("w", weak, 1, 'ETag: W/"1"')]
+    history = [
+        response("first", a, 5, 'ETag: "1"'), full, full, response("also", a, 10), response("w", weak, 1, 'ETag: W/"1"')
+    ]
     history += [response("error", a, 11, status=503), response("cut", a, 12, fields=["WARC-Truncated: time"])]
     history += [response("short", a, 13)[:-6], None, b"", b"\xfe\xff", record("request", "request", a, 14, 200)]
     cases = {
-        ("resolved", "etag"): [(a, 20, 'ETag: "2"', "Last-Modified: other"), (a, 20, 'ETag: W/"2"'), (weak, 2, 'ETag: W/"1"')],
+        ("resolved", "etag"): [
+            (a, 20, 'ETag: "2"', "Last-Modified: other"), (a, 20, 'ETag: W/"2"'), (weak, 2, 'ETag: W/"1"')
+        ],
         ("resolved", "last_modified"): [(a, 20, modified)],
         ("resolved", None): [(a, 20)],
         ("validator_mismatch", "etag"): [(a, 20, 'ETag: "1"'), (a, 10, 'ETag: "2"'), (weak, 2, 'ETag: "1"')],
@@ -99,7 +105,9 @@ def test_the_join_finds_the_latest_earlier_response_across_ranges(spark, configu
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     chance = random.Random(1)
     urls = ["http://hot.test/"] * 30 + [f"http://a.test/{number}" for number in range(15)]
-    responses, revisits = ([(f"{n}-{i}", chance.choice(urls), chance.randrange(50)) for i in range(n)] for n in (12, 400))
+    responses, revisits = (
+        [(f"{n}-{i}", chance.choice(urls), chance.randrange(50)) for i in range(n)] for n in (12, 400)
+    )
     rows = resolved(spark, [*(response(*one) for one in responses), *(revisit(*one) for one in revisits)])
     assert {row["record_id"]: row["response_id"] for row in rows} == {
         name: max(((h, found) for found, u, h in responses if u == url and h < hour), default=(0, None))[1]

@@ -38,7 +38,9 @@ def test_the_longest_fitting_rule_decides_and_odd_rows_have_their_results(spark,
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    judged = judge_urls(pages(spark, [(None, url) for url in expected] * 2), rule_table(spark, [*URL_RULES, ("block", None)]))
+    judged = judge_urls(
+        pages(spark, [(None, url) for url in expected] * 2), rule_table(spark, [*URL_RULES, ("block", None)])
+    )
     rows = records(judged)
     assert len(rows) == len(expected) and {row["url"]: tuple(row.values())[2:] for row in rows} == expected
     judged.explain()
@@ -55,8 +57,12 @@ def test_the_index_loses_no_rule_even_if_it_is_too_large_to_broadcast(spark, con
 
     urls = [made_up(names, chance.randint(1, 3)) for _ in range(600)]
     patterns = ["".join(made_up([*names, "A", "a*", "*b"], chance.choice([1, 2, 2, 3]))) for _ in range(150)]
-    rules = [(chance.choice(["allow", "block"]), rule + chance.choice(["", "", "$"])) for rule in [*patterns, "/*-*", "/b/a"]]
-    judged = records(judge_urls(pages(spark, enumerate(f"http://{h}{p}" for h, p in urls)), rule_table(spark, rules), "block"))
+    rules = [
+        (chance.choice(["allow", "block"]), rule + chance.choice(["", "", "$"])) for rule in [*patterns, "/*-*", "/b/a"]
+    ]
+    judged = records(
+        judge_urls(pages(spark, enumerate(f"http://{h}{p}" for h, p in urls)), rule_table(spark, rules), "block")
+    )
     for row in judged:
         fitting = [(len(rule), verdict, rule) for verdict, rule in rules if fits(rule, *urls[row["page_id"]])]
         assert (row["verdict"], row["rule"]) == max(fitting, default=(0, "block", None))[1:]
@@ -64,7 +70,9 @@ def test_the_index_loses_no_rule_even_if_it_is_too_large_to_broadcast(spark, con
 
 
 def test_a_rule_is_filed_under_its_rarest_literal_token(spark):
-    tokens = frame(spark, ({"token": token} for token in "* * * * .org .org .org .news .news /ads".split()), "token string")
+    tokens = frame(
+        spark, ({"token": token} for token in "* * * * .org .org .org .news .news /ads".split()), "token string"
+    )
     rules = rule_table(spark, [("block", rule) for rule in ("news.org/ads/", "news.org/ads", "n*.org/", "/a*")])
     filed = {row["rule"]: row["token"] for row in records(rule_index(rules, tokens))}
     assert filed == {"news.org/ads/": "/ads", "news.org/ads": ".news", "n*.org/": ".org", "/a*": "*"}

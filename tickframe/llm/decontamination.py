@@ -184,7 +184,8 @@ def _document_seeds(texts: DataFrame, bitmap: np.ndarray, params: TilingParams)
         for chunk in chunks(batches, "text"):
             windows = window_hashes(token_hashes(chunk["text"]), params.min_match)
             seeds = windows.values.view(np.int64)
-            found = Lists(seeds, windows.offsets).where(words[seeds >> 6 & len(words) - 1] >> (seeds & 63) & 1).distinct()
+            bits = (words[(seeds >> 6) & (len(words) - 1)] >> (seeds & 63)) & 1
+            found = Lists(seeds, windows.offsets).where(bits).distinct()
             yield pa.record_batch({"document": chunk["document"].take(found.rows), "seed": found.values})
 
     return texts.mapInArrow(seeds_of, f"document {documents.KEY_TYPE}, seed bigint")
@@ -197,7 +198,9 @@ def _tiled(texts: DataFrame, candidates: DataFrame, params: TilingParams) -> Dat
         for chunk in chunks(batches, "text"):
             items, rows = chunk["items"].flatten(), chunk["items"].value_parent_indices().to_numpy()
             in_docs, in_items = token_hashes(chunk["text"]), token_hashes(items.field("text"))
-            tiles = [greedy_tiles(in_items.row(pair), in_docs.row(row), params.min_match) for pair, row in enumerate(rows)]
+            tiles = [
+                greedy_tiles(in_items.row(pair), in_docs.row(row), params.min_match) for pair, row in enumerate(rows)
+            ]
             n_covered = np.array([sum(one.length for one in some) for some in tiles])
             yield pa.record_batch(
                 {

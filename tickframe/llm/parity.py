@@ -44,8 +44,8 @@ def shingle_sets(texts: pa.Array, params: JaccardParams) -> Lists:
     """Each text's distinct shingle hashes, ascending. A text with too few words for a shingle is one itself."""
     words = word_hashes(raw_values(pc.ascii_lower(texts)))
     n_missing = np.maximum(params.shingle_words - words.sizes, 0) * (words.sizes > 0)
-    padded = Lists(np.insert(words.values, np.repeat(words.offsets[1:], n_missing), 0), offsets_of(words.sizes + n_missing))
-    return window_hashes(padded, params.shingle_words).distinct()
+    padded = np.insert(words.values, np.repeat(words.offsets[1:], n_missing), 0)
+    return window_hashes(Lists(padded, offsets_of(words.sizes + n_missing)), params.shingle_words).distinct()
 
 
 def set_digests(sets: Lists) -> pa.Array:
@@ -82,8 +82,8 @@ def block_keys(sets: Lists, params: JaccardParams) -> Lists:
         sparse = np.flatnonzero(is_member & (names.sizes <= max_differences))
         keys += [names.values.view(np.int64) & ~BAND_MASK | np.repeat(bands, names.sizes), bands[sparse]]
         rows += [names.rows, sparse]
-    rows = np.concatenate(rows)
-    return Lists(np.concatenate(keys)[rows.argsort(kind="stable")], offsets_of(np.bincount(rows, minlength=len(sets.sizes))))
+    keys, rows = np.concatenate(keys), np.concatenate(rows)
+    return Lists(keys[rows.argsort(kind="stable")], offsets_of(np.bincount(rows, minlength=len(sets.sizes))))
 
 
 def folded_sketches(sets: Lists, params: JaccardParams) -> Lists:

@@ -65,7 +65,9 @@ def fit_references(docs: DataFrame, params: RuleParams = RuleParams()) -> dict[s
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passing = (chunk.filter(~base_measures(chunk["text"], params)["base_failed"]) for chunk in chunks(batches, "text"))
+        passing = (
+            chunk.filter(~base_measures(chunk["text"], params)["base_failed"]) for chunk in chunks(batches, "text")
+        )
         for chunk in chunks(passing, "text", _COUNTING_BYTES):
             for lang in chunk["lang"].unique():
                 for kind, names, counts in _counts(chunk.filter(pc.equal(chunk["lang"], lang))):
@@ -109,7 +111,8 @@ def apply_rules(docs: DataFrame, references: Mapping[str, Reference], params: Ru
         for chunk in chunks(batches, "text"):
             base = base_measures(chunk["text"], params)
             is_far, distances = _compare(chunk, shared.value, params)
-            yield pa.record_batch({"doc_id": chunk["doc_id"]} | base | {"kept": ~base["base_failed"] & ~is_far} | distances)
+            kept = ~base["base_failed"] & ~is_far
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **base, "kept": kept, **distances})
 
     return _texts(docs).mapInArrow(judge, _SCHEMA)
 
@@ -152,7 +155,8 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _counts(chunk: pa.RecordBatch) -> Iterator[tuple[str, pa.Array, pa.Array]]:
     """The counts of each character class, of each word and of all words."""
-    characters = sum(arrays.character_histograms(raw_values(part["text"])).sum(axis=0) for part in chunks([chunk], "text"))
+    parts = (raw_values(part["text"]) for part in chunks([chunk], "text"))
+    characters = sum(arrays.character_histograms(part).sum(axis=0) for part in parts)
     yield "class", pa.array(CHARACTER_CLASSES), pa.array(characters)
     words = pc.ascii_split_whitespace(pc.ascii_lower(chunk["text"])).flatten().value_counts()
     names, counts = words.filter(pc.not_equal(words.field("values"), "")).flatten()
@@ -193,10 +197,10 @@ def _compare(chunk: pa.RecordBatch, references: Mapping[str, Reference], params:
     is_tested = (lengths > 0) & (lengths >= [[params.min_characters_tested], [params.min_words_tested]])
     # A sample of n from a distribution over k bins is expected to diverge from it by (k - 1) / (8 n ln 2) bits.
     by_chance = [[len(CHARACTER_CLASSES) - 1], [params.n_common_words]] / (8 * np.log(2) * np.maximum(lengths, 1))
-    limits = np.square([[params.max_character_distance], [params.max_word_distance]]) + params.noise_allowance * by_chance
-    character_distance, word_distance = (pa.array(np.sqrt(some), mask=~mask) for some, mask in zip(divergences, is_tested))
-    return (is_tested & (divergences > limits)).any(axis=0), {
+    limits = np.square([[params.max_character_distance], [params.max_word_distance]])
+    is_far = is_tested & (divergences > limits + params.noise_allowance * by_chance)
+    return is_far.any(axis=0), {
         "reference_lang": pa.array(nearest, pa.string()),
-        "character_distance": character_distance,
-        "word_distance": word_distance,
+        "character_distance": pa.array(np.sqrt(divergences[0]), mask=~is_tested[0]),
+        "word_distance": pa.array(np.sqrt(divergences[1]), mask=~is_tested[1]),
     }

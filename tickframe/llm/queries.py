@@ -67,7 +67,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reshard the files of ``documents`` into 16 shards of nearly equal bytes, and give each row's place as read back."""
+    """Reshard the files of ``documents`` into 16 shards of nearly equal bytes; each row's place as read back."""
     old = resharding.table_layout(spark, table_path(data_dir, "documents"))
     new = resharding.reshard(spark, old, old.even_capacities(N_SHARDS), scratch_path(spark, "shards"))
     return resharding.read_shards(spark, new).select(

@@ -3,6 +3,7 @@
 from tickframe.llm.queries import URL_RULES
 
 _LOWERED = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_WORDS = rf"regexp_extract_all({_LOWERED.format('text')}, '[^\x20\x09-\x0D]+')"
 
 URL_VERDICTS_SQL = f"""
 WITH urls AS (
@@ -18,15 +19,15 @@ FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY len(rule) DESC) = 1
 """
 
-NEAR_DUPLICATES_SQL = rf"""
+NEAR_DUPLICATES_SQL = f"""
 WITH RECURSIVE shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, array_to_string(shingle, ' ') AS shingle
     FROM (
-        SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
-               AS shingle
+        SELECT doc_id, place,
+               list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
         FROM (
             SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
-            FROM (SELECT doc_id, regexp_extract_all({_LOWERED.format("text")}, '[^\x20\x09-\x0D]+') AS words FROM documents)
+            FROM (SELECT doc_id, {_WORDS} AS words FROM documents)
         )
     )
     WHERE len(shingle) = 5 OR place = 1

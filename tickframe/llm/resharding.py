@@ -10,6 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -130,14 +131,15 @@ def _blocks(spark: SparkSession, layout: Layout, flow: np.ndarray) -> list[Block
             "file", "number", "row_index", document_size(F.col("row.text")).alias("size")
         )
         sizes = with_preceding(scratch.keep(sizes), ["number", "row_index"], "size", F.sum, F.try_add, scratch)
-        firsts = _routed(sizes, cuts, F.expr("ifnull(preceding, 0) + size div 2")).groupBy("file", "shard").min("row_index")
+        middle_byte = F.expr("ifnull(preceding, 0) + size div 2")
+        firsts = _routed(sizes, cuts, middle_byte).groupBy("file", "shard").min("row_index")
         return sorted(Block(file, first_row, shard) for file, shard, first_row in firsts.collect())
 
 
 def _byte_cuts(layout: Layout, flow: np.ndarray) -> list[tuple[str, int, int]]:
     """``(file, first byte, shard)`` for the files that lose bytes, with bytes counted through these files in a row."""
-    cuts, position = [], 0
-    for shard, entries in itertools.groupby(sorted(layout.files, key=lambda entry: entry.shard), lambda entry: entry.shard):
+    cuts, position, shard_of = [], 0, attrgetter("shard")
+    for shard, entries in itertools.groupby(sorted(layout.files, key=shard_of), shard_of):
         takers = sorted(np.flatnonzero(flow[shard]).tolist(), key=lambda taker: taker != shard)
         bounds, start = [0, *itertools.accumulate(flow[shard, takers].tolist())], 0
         for entry in entries:
@@ -158,7 +160,8 @@ def _rewrite(spark: SparkSession, schema: StructType, blocks: list[Block], path:
     while folder in map(str.lower, schema.names):
         folder += "_"
     rows = _placed(_read(spark, schema, sorted({block.file for block in blocks})))
-    _routed(rows, blocks, F.col("row_index")).select("row.*", F.col("shard").alias(folder)).write.parquet(path, partitionBy=folder)
+    routed = _routed(rows, blocks, F.col("row_index"))
+    routed.select("row.*", F.col("shard").alias(folder)).write.parquet(path, partitionBy=folder)
     written = _file_sizes(spark.read.schema(schema).parquet(path))
     return [ShardFile(int(unquote(file).split("/")[-2].partition("=")[2]), file, *sizes) for file, *sizes in written]
 
@@ -180,7 +183,9 @@ def _file_sizes(table: DataFrame) -> list[tuple[str, int, int]]:
 
 def _placed(table: DataFrame) -> DataFrame:
     place = table.metadataColumn("_metadata")
-    return table.select(place["file_path"].alias("file"), place["row_index"].alias("row_index"), F.struct("*").alias("row"))
+    return table.select(
+        place["file_path"].alias("file"), place["row_index"].alias("row_index"), F.struct("*").alias("row")
+    )
 
 
 def _read(spark: SparkSession, schema: StructType, files: Sequence[str]) -> DataFrame:

@@ -53,14 +53,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("row").alias("response_row"),
         F.struct("record_id", "fetched_at", "payload_digest", "headers", "payload").alias("response"),
     )
-    checks = _validator_checks()
-    failed, passed = (F.coalesce(*(F.when(agrees == wanted, name) for name, agrees in checks.items())) for wanted in (False, True))
     is_resolved = F.col("outcome") == "resolved"
     return (
         numbered.where("NOT is_response")
         .join(_latest_earlier_responses(numbered), "row", "left")
         .join(responses, "response_row", "left")
-        .withColumns({"failed": failed, "passed": passed})
+        .withColumns({"failed": _strongest_validator(agreeing=False), "passed": _strongest_validator(agreeing=True)})
         .withColumn(
             "outcome",
             F.when(~_is_not_modified(), "other_profile")
@@ -106,8 +104,8 @@ def _latest_earlier_responses(numbered: DataFrame) -> DataFrame:
         return stored(pairs, "revisit-pairs")
 
 
-def _validator_checks() -> dict[str, Column]:
-    """By name, strongest first: whether revisit and response agree, or null where the validator doesn't apply."""
+def _strongest_validator(agreeing: bool) -> Column:
+    """The first validator in which revisit and response agree, or disagree. One that doesn't apply does neither."""
 
     def both(name: str) -> tuple[Column, Column]:
         return header_value(F.col("headers"), name), header_value(F.col("response.headers"), name)
@@ -118,16 +116,19 @@ def _validator_checks() -> dict[str, Column]:
     digest, stored_digest = F.lower("payload_digest"), F.lower("response.payload_digest")
     (tag, stored_tag), (modified, stored_modified) = both("ETag"), both("Last-Modified")
     tags_agree = tag.eqNullSafe(stored_tag) | tag.eqNullSafe(F.concat(F.lit("W/"), stored_tag))
-    return {
+    checks = {
         "payload_digest": F.when(algorithm(digest) == algorithm(stored_digest), digest == stored_digest),
         "refers_to": F.col("refers_to") == F.col("response.record_id"),
         "etag": F.when(tag.isNotNull(), tags_agree),
         "last_modified": F.when(tag.isNull() & modified.isNotNull(), modified.eqNullSafe(stored_modified)),
     }
+    return F.coalesce(*(F.when(agrees == agreeing, name) for name, agrees in checks.items()))
 
 
 def _merged_headers(old: Column, new: Column) -> Column:
     updates = F.filter(F.coalesce(new, F.array()), lambda header: F.lower(header["name"]).isin(*UPDATABLE_HEADERS))
     updated_names = F.transform(updates, lambda header: F.lower(header["name"]))
-    unchanged = F.filter(F.coalesce(old, F.array()), lambda header: ~F.array_contains(updated_names, F.lower(header["name"])))
+    unchanged = F.filter(
+        F.coalesce(old, F.array()), lambda header: ~F.array_contains(updated_names, F.lower(header["name"]))
+    )
     return F.concat(unchanged, updates)

@@ -145,7 +145,8 @@ def estimate_shrinkage(paths: DataFrame) -> Shrinkage:
         return min(max(within / between, 1.0), _MAX_STRENGTH) if between > 0 else _MAX_STRENGTH
 
     within = variance(sums.squares - sums.by_path, sums.n - sums.n_paths)
-    of_paths = variance(sums.by_path - sums.by_host - (sums.n_paths - sums.n_hosts) * within, sums.n - sums.nested_sizes)
+    explained = (sums.n_paths - sums.n_hosts) * within
+    of_paths = variance(sums.by_path - sums.by_host - explained, sums.n - sums.nested_sizes)
     explained = (sums.n_hosts - 1) * within + (sums.nested_sizes - sums.path_sizes / sums.n) * of_paths
     of_hosts = variance(sums.by_host - sums.total**2 / sums.n - explained, sums.n - sums.host_sizes / sums.n)
     return Shrinkage(sums.total / sums.n, strength(of_hosts), strength(of_paths))

@@ -70,4 +70,6 @@ def _headers(head: Column) -> Column:
     """The ``name`` and ``value`` of each line after the first, with continuation lines joined."""
     unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")
     names, values = (F.regexp_extract_all(unfolded, F.lit(_HEADER_LINE), group) for group in (1, 2))
-    return F.zip_with(names, values, lambda name, value: F.struct(name.alias("name"), F.rtrim(value, F.lit(" \t")).alias("value")))
+    return F.zip_with(
+        names, values, lambda name, value: F.struct(name.alias("name"), F.rtrim(value, F.lit(" \t")).alias("value"))
+    )
