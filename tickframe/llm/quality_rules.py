@@ -24,6 +24,7 @@ from tickframe.runtime import spread
 MAX_LANGUAGES = 2_000
 _IS_SYMBOL = bytes(byte in b"#*$%&|<>" for byte in range(256))
 _COUNTING_BYTES = 16 << 20
+_N_HEAVIEST = 1_000
 _SCHEMA = (
     "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, reference_lang string, character_distance double, word_distance double"
@@ -61,7 +62,7 @@ def fit_references(docs: DataFrame, params: RuleParams = RuleParams()) -> dict[s
     """Count references over all texts that pass the base rules, for each ``lang`` with enough words among them.
 
     Words are compared with A to Z lower-cased, and of equally frequent ones the first in byte order is more common.
-    Copies count as often as they occur, so prefer a deduplicated or trusted corpus where there is one.
+    The thousand texts whose copies weigh most count only once, so that no one text can make itself the norm.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,8 +78,7 @@ def fit_references(docs: DataFrame, params: RuleParams = RuleParams()) -> dict[s
     # Spark applies a limit on a rank within each task first, so no language's vocabulary meets in one.
     rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "name"))
     languages = (
-        _texts(docs)
-        .where("lang IS NOT NULL")
+        _without_heaviest_copies(_texts(docs).where("lang IS NOT NULL"))
         .mapInArrow(count, "lang string, kind string, name string, n bigint")
         .groupBy("lang", "kind", "name")
         .agg(F.sum("n").alias("n"))
@@ -153,6 +153,19 @@ def _texts(docs: DataFrame) -> DataFrame:
     return spread(docs.select(documents.doc_id(), F.col("lang").cast("string"), documents.text()))
 
 
+def _without_heaviest_copies(texts: DataFrame) -> DataFrame:
+    hashed = texts.withColumn("hash", F.xxhash64("lang", "text"))
+    heaviest = (
+        hashed.groupBy("hash")
+        .agg(F.min("doc_id").alias("first_id"), F.expr("sum(octet_length(text)) - max(octet_length(text)) AS surplus"))
+        .where("surplus > 0")
+        .orderBy(F.desc("surplus"), "hash")
+        .limit(_N_HEAVIEST)
+    )
+    marked = hashed.join(F.broadcast(heaviest), "hash", "left")
+    return marked.where("surplus IS NULL OR doc_id = first_id").select("lang", "text")
+
+
 def _counts(chunk: pa.RecordBatch) -> Iterator[tuple[str, pa.Array, pa.Array]]:
     """The counts of each character class, of each word and of all words."""
     parts = (raw_values(part["text"]) for part in chunks([chunk], "text"))
