@@ -4,14 +4,11 @@
 2. One aggregate counts each document's blocks that no other has. With more of them than a linked set may differ in,
    it has no partner. That settles most of a corpus, and only the rest has its shingles stored.
 3. Those sets enter the buckets of their rarest blocks, enough of them that every linked pair shares a bucket.
-4. A bucket's members are compared with a few pivots, and only while they are in different components. So a family
-   of near copies costs about one comparison per member, and still no link that would merge components is missed.
+4. ``tickframe.llm.linking`` verifies the buckets, without listing their pairs.
 
-Shingles are compared by 64-bit hashes. The work is quadratic only within a family whose members are nearly similar
-enough, but aren't, and lack the text of their own that would show it.
+Shingles are compared by 64-bit hashes.
 """
 
-import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,13 +18,11 @@ from pyspark.sql import functions as F
 
 from tickframe.llm import documents, parity
 from tickframe.llm.arrays import Lists, chunks
-from tickframe.llm.components import connected_components
+from tickframe.llm.linking import link_buckets
 from tickframe.llm.parity import JaccardParams
 from tickframe.llm.scratch import Scratch, stored
 from tickframe.runtime import spread
 
-# Each step takes this many times more pivots from a bucket that is still undecided.
-_PIVOT_GROWTH = 8
 _SIZES = "doc_id bigint, n_shingles bigint, max_difference map<bigint, bigint>"
 
 
@@ -45,7 +40,7 @@ def near_duplicate_groups(docs: DataFrame, params: JaccardParams = JaccardParams
         leaders = scratch.keep(profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
         suspects = scratch.keep(_suspects(texts, profiles.join(leaders, "doc_id", "left_semi"), params))
         sets = scratch.keep(_sets(texts.join(suspects, "doc_id", "left_semi").dropDuplicates(["doc_id"]), params))
-        components = _components(scratch.keep(_bucket_members(sets, params, scratch)), sets, params, scratch)
+        components = link_buckets(scratch.keep(_bucket_members(sets, scratch)), sets, params, scratch)
 
         by_digest = leaders.join(components, "doc_id", "left").select("digest", _component().alias("component_id"))
         component = F.when(F.col("doc_id").isNotNull(), _component()).alias("component_id")
@@ -97,7 +92,9 @@ def _sets(texts: DataFrame, params: JaccardParams) -> DataFrame:
             "keys": parity.block_keys(sets, params).to_list_array(),
         }
 
-    return _map_sets(texts, params, f"{_SIZES}, shingles array<bigint>, sketch array<bigint>, keys array<bigint>", columns)
+    return _map_sets(
+        texts, params, f"{_SIZES}, shingles array<bigint>, sketch array<bigint>, keys array<bigint>", columns
+    )
 
 
 def _sizes(doc_ids: pa.Array, sets: Lists, params: JaccardParams) -> dict:
@@ -107,11 +104,6 @@ def _sizes(doc_ids: pa.Array, sets: Lists, params: JaccardParams) -> dict:
     return {"doc_id": doc_ids, "n_shingles": sets.sizes, "max_difference": by_band}
 
 
-def _unshared(keys: DataFrame) -> DataFrame:
-    """The rows of ``key`` and ``doc_id`` whose key occurs once."""
-    return keys.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-
-
 def _suspects(texts: DataFrame, profiles: DataFrame, params: JaccardParams) -> DataFrame:
     """The ids in ``profiles`` whose sets share enough blocks with others, in some band, to have a partner."""
 
@@ -120,122 +112,28 @@ def _suspects(texts: DataFrame, profiles: DataFrame, params: JaccardParams) -> D
         return {"key": keys.values, "doc_id": doc_ids.take(keys.rows)}
 
     keys = _map_sets(texts, params, "key bigint, doc_id bigint", columns)
+    unshared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
     return (
         profiles.select("doc_id", F.explode("max_difference").alias("band", "max_difference"))
-        .join(_unshared(keys).groupBy("doc_id", _band().alias("band")).count(), ["doc_id", "band"], "left")
+        .join(unshared.groupBy("doc_id", _band().alias("band")).count(), ["doc_id", "band"], "left")
         .where(F.coalesce("count", F.lit(0)) <= F.col("max_difference"))
         .select("doc_id")
     )
 
 
-def _bucket_members(sets: DataFrame, params: JaccardParams, scratch: Scratch) -> DataFrame:
+def _bucket_members(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """The shared ones among each set's rarest keys. The rarest key that a linked pair has in common is among them.
 
-    Shingles that no other set has are part of every difference. ``slack`` is what they leave of a set's allowance,
-    and two sets can link only if their slacks add up to zero or more.
+    A set's ``centrality`` is the mean number of sets that have one of its keys, and highest for a family's original.
     """
-    size, n_own = F.col("n_shingles"), F.coalesce("count", F.lit(0))
-    own_counts = _unshared(sets.select("doc_id", F.explode("shingles").alias("key"))).groupBy("doc_id").count()
-    viable = scratch.keep(
-        sets.join(own_counts, "doc_id", "left")
-        .where(100 * (size - n_own) >= params.min_percent * size)
-        .select("doc_id", "n_shingles", _slack(size, n_own, params).alias("slack"), "max_difference", "keys")
-    )
-    keys = viable.withColumn("key", F.explode("keys")).withColumn("n_needed", F.col("max_difference")[_band()] + 1)
-    rarest_first = Window.partitionBy("doc_id", _band()).orderBy(F.asc_nulls_first("count"), "key")
+    keys = sets.select("doc_id", "max_difference", F.explode("keys").alias("key"))
+    keys = keys.select("doc_id", "key", (F.col("max_difference")[_band()] + 1).alias("n_needed"))
+    rarest_first = Window.partitionBy("doc_id", "band").orderBy("count", "key")
+    all_keys = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         keys.join(scratch.keep(keys.groupBy("key").count().where("count > 1")), "key", "left")
-        .withColumn("rank", F.row_number().over(rarest_first))
+        .withColumns({"count": F.coalesce("count", F.lit(1)), "band": _band()})
+        .withColumns({"rank": F.row_number().over(rarest_first), "centrality": F.avg("count").over(all_keys)})
         .where("rank <= n_needed AND count > 1")
-        .select("key", "doc_id", "n_shingles", "slack")
-    )
-
-
-def _slack(size: Column, difference: Column, params: JaccardParams) -> Column:
-    """Zero or more exactly if two sets with this total size and symmetric difference link."""
-    return (100 - params.min_percent) * size - (100 + params.min_percent) * difference
-
-
-def _components(members: DataFrame, sets: DataFrame, params: JaccardParams, scratch: Scratch) -> DataFrame:
-    """Compare pivots with their buckets and retire them, until no bucket holds two components."""
-    components = members.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
-    for step in itertools.count():
-        members = members.join(components, "doc_id", "left").withColumn("component_id", _component())
-        buckets, n_buckets = scratch.keep_and_count(_undecided_buckets(members))
-        if n_buckets == 0:
-            return components
-        members = scratch.keep(
-            members.join(buckets, "key")
-            .where("slack + centre.slack >= 0")
-            .select(*members.columns, _is_pivot(step).alias("is_pivot"))
-        )
-        links, n_links = scratch.keep_and_count(_verified(_candidates(members, params), sets, params))
-        if n_links:
-            components = connected_components(links.union(components), scratch)
-        members = members.where("NOT is_pivot").drop("is_pivot", "component_id")
-
-
-def _undecided_buckets(members: DataFrame) -> DataFrame:
-    """Of each bucket with several components: the largest, the members outside it, and the one with most slack."""
-    return (
-        members.groupBy("key", "component_id")
-        .agg(F.count("*").alias("n"), F.max(F.struct("slack", "doc_id")).alias("centre"))
-        .groupBy("key")
-        .agg(
-            F.max(F.struct("n", "component_id"))["component_id"].alias("largest"),
-            (F.sum("n") - F.max("n")).alias("n_outside"),
-            F.max("centre").alias("centre"),
-        )
-        .where("n_outside > 0 AND centre.slack >= 0")
-    )
-
-
-def _is_pivot(step: int) -> Column:
-    """First the member that is likeliest to link with all; then ever more of those outside the largest component."""
-    if step == 0:
-        return F.col("doc_id") == F.col("centre.doc_id")
-    lot = F.pmod(F.xxhash64("doc_id", F.lit(step)), F.lit(2**40)) / 2**40
-    return (F.col("component_id") != F.col("largest")) & (lot * F.col("n_outside") < _PIVOT_GROWTH**step)
-
-
-def _candidates(members: DataFrame, params: JaccardParams) -> DataFrame:
-    """Distinct pairs of a pivot and a member of another component, where sizes and slacks allow a link."""
-    sizes = F.col("pivot.n_shingles"), F.col("member.n_shingles")
-    return (
-        members.alias("member")
-        .join(members.where("is_pivot").alias("pivot"), "key")
-        .where(F.col("pivot.component_id") != F.col("member.component_id"))
-        .where(~F.col("member.is_pivot") | (F.col("pivot.doc_id") < F.col("member.doc_id")))
-        .where(F.col("pivot.slack") + F.col("member.slack") >= 0)
-        .where(100 * F.least(*sizes) >= params.min_percent * F.greatest(*sizes))
-        .select(F.col("member.doc_id").alias("member_id"), F.col("pivot.doc_id").alias("pivot_id"))
-        .distinct()
+        .select("key", "doc_id", "centrality")
     )
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, params: JaccardParams) -> DataFrame:
-    """The pairs that link. Shingles are fetched only for those whose folded sketches are close enough."""
-
-    def passing(pairs: DataFrame, column: str, difference: Column) -> DataFrame:
-        values = sets.select("doc_id", "n_shingles", column)
-        return (
-            pairs.join(values.toDF("member_id", "member_size", "of_member"), "member_id")
-            .join(values.toDF("pivot_id", "pivot_size", "of_pivot"), "pivot_id")
-            .where(_slack(total_size, difference, params) >= 0)
-            .select("member_id", "pivot_id")
-        )
-
-    total_size, one, other = F.col("member_size") + F.col("pivot_size"), F.col("of_member"), F.col("of_pivot")
-    close = passing(pairs, "sketch", _hamming_distance(one, other))
-    return passing(close, "shingles", total_size - 2 * F.size(F.array_intersect(one, other)))
-
-
-def _hamming_distance(one: Column, other: Column) -> Column:
-    """The distance of two folded sketches from the same or neighbouring bands."""
-
-    def fitted(sketch: Column, to: Column) -> Column:
-        halves = F.slice(sketch, 1, F.size(to)), F.slice(sketch, F.size(to) + 1, F.size(to))
-        return F.when(F.size(sketch) > F.size(to), F.zip_with(*halves, lambda a, b: a.bitwiseXOR(b))).otherwise(sketch)
-
-    by_word = F.zip_with(fitted(one, other), fitted(other, one), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    return F.aggregate(by_word, F.lit(0).cast("long"), lambda total, n_bits: total + n_bits)
