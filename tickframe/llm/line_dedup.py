@@ -98,7 +98,7 @@ def _rewritten(docs: DataFrame, window_lines: int) -> DataFrame:
     n_removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span["last_line"] - span["first_line"] + 1)
     return (
         documents.keyed(docs)
-        .join(repeated_spans(docs, window_lines), "document", "left")
+        .join(documents.shuffled(repeated_spans(docs, window_lines)), "document", "left")
         .withColumns({"removed_spans": F.coalesce(spans, F.expr(_NO_SPANS)), "lines": F.split("row.text", "\n")})
         .withColumns({"text": F.array_join(remaining, "\n"), "n_lines": n_lines, "n_removed_lines": n_removed})
     )
