@@ -39,7 +39,8 @@ def near_duplicate_groups(docs: DataFrame, params: JaccardParams = JaccardParams
         profiles = scratch.keep(_profiles(texts, params))
         leaders = scratch.keep(profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
         suspects = scratch.keep(_suspects(texts, profiles.join(leaders, "doc_id", "left_semi"), params))
-        sets = scratch.keep(_sets(texts.join(suspects, "doc_id", "left_semi").dropDuplicates(["doc_id"]), params))
+        suspect_texts = texts.join(documents.shuffled(suspects), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        sets = scratch.keep(_sets(suspect_texts, params))
         components = link_buckets(scratch.keep(_bucket_members(sets, scratch)), sets, params, scratch)
 
         by_digest = leaders.join(components, "doc_id", "left").select("digest", _component().alias("component_id"))
@@ -49,7 +50,7 @@ def near_duplicate_groups(docs: DataFrame, params: JaccardParams = JaccardParams
 
 def drop_near_duplicates(docs: DataFrame, params: JaccardParams = JaccardParams()) -> DataFrame:
     """``docs`` with one row of each group, that of the smallest id. Rows without an id all stay."""
-    followers = near_duplicate_groups(docs, params).where("component_id != doc_id")
+    followers = documents.shuffled(near_duplicate_groups(docs, params).where("component_id != doc_id"))
     rows = docs.select(documents.doc_id(), F.struct("*").alias("row"))
     named = rows.where("doc_id IS NOT NULL").join(followers, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return named.unionByName(rows.where("doc_id IS NULL")).select("row.*")

@@ -1,6 +1,6 @@
 """From buckets of possibly similar sets to exact connected components, without comparing all pairs of a bucket.
 
-1. Every member is compared with its bucket's most central one. That links most of a family of near copies.
+1. Every set is compared with the most central one that it meets. That links most of a family of near copies.
 2. Where a bucket still holds several components, its members are compared with one origin, the most central set of
    the largest. What a set has or lacks against the origin is its residual, and two sets differ exactly as their
    residuals do. A set that misses the origin can only link with one whose residual it largely shares. So the members
@@ -37,7 +37,7 @@ def link_buckets(members: DataFrame, sets: DataFrame, params: JaccardParams, scr
         return connected_components(links.union(components), scratch) if n_links else components
 
     members = scratch.keep(members.join(scratch.keep(_centres(members)), "key"))
-    stars = members.where("doc_id != centre").select("doc_id", "centre").distinct().toDF(*_PAIR)
+    stars = members.where("doc_id != centre.doc_id").groupBy("doc_id").agg(F.max("centre")["doc_id"]).toDF(*_PAIR)
     components = merged(stars.limit(0).toDF("doc_id", "component_id"), _verified(stars, sets, params))
 
     residuals, n_residuals = scratch.keep_and_count(_residuals(_labelled(members, components), sets, params, scratch))
@@ -65,7 +65,7 @@ def _slack(size: Column, difference: Column, params: JaccardParams) -> Column:
 
 
 def _most_central() -> Column:
-    return F.max(F.struct("centrality", "doc_id"))["doc_id"]
+    return F.max(F.struct("centrality", "doc_id"))
 
 
 def _centres(members: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def _undecided(members: DataFrame, column: str) -> DataFrame:
 def _residuals(members: DataFrame, sets: DataFrame, params: JaccardParams, scratch: Scratch) -> DataFrame:
     """The members of undecided buckets, each with its origin as ``pivot_id`` and its ``residual`` against that."""
     origins = scratch.keep(
-        members.groupBy(F.col("component_id").alias("largest")).agg(_most_central().alias("pivot_id"))
+        members.groupBy(F.col("component_id").alias("largest")).agg(_most_central()["doc_id"].alias("pivot_id"))
     )
     pairs = (
         members.join(scratch.keep(_undecided(members, "centrality")), "key")
