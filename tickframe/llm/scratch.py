@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tickframe.runtime import scratch_path
 from tickframe.sources.folders import Folder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """A new folder of tables. As a context manager it removes that folder at the end.
@@ -26,10 +28,18 @@ class Scratch:
         self._folder.remove()
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now, and read them from storage from here on."""
+        """Compute ``rows`` now, and read them from storage from here on.
+
+        Spark releases their shuffle files at once. Left to garbage collection, those of all steps could pile up.
+        """
         self._n_tables += 1
         path = (self._folder / str(self._n_tables)).path
-        rows.write.parquet(path, compression="zstd")
+        was_releasing = self._spark.conf.get(_RELEASE_SHUFFLES)
+        self._spark.conf.set(_RELEASE_SHUFFLES, True)
+        try:
+            rows.write.parquet(path, compression="zstd")
+        finally:
+            self._spark.conf.set(_RELEASE_SHUFFLES, was_releasing)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_and_count(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
