@@ -5,27 +5,11 @@ import random
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, records
+from tests.llm.warc_records import PROFILE, record, response, revisit
 from tickframe.llm.revisits import resolve_revisits
 from tickframe.llm.urls import canonical_url
 from tickframe.llm.warc import parse_records
 
-PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/"
-
-
-def record(name, kind, url, hour, status, headers=(), body=b"", fields=()):
-    block = "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""]).encode() + body
-    time = "yesterday" if hour is None else at(hour).strftime("%Y-%m-%dT%H:%M:%SZ")
-    head = [f"WARC-Type: {kind}", f"warc-record-id: <{name}>", f"WARC-Target-URI: {url}", f"WARC-Date: {time}", *fields]
-    return "\r\n".join(["WARC/1.1", *head, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
-
-
-def response(name, url, hour, *headers, status=200, body=b"body", fields=()):
-    return record(name, "response", url, hour, status, headers, body, fields)
-
-
-def revisit(name, url, hour, *headers, fields=(PROFILE + "server-not-modified",)):
-    return record(name, "revisit", url, hour, 304, headers, fields=fields)
-
 
 def resolved(spark, raw_records):
     parsed = parse_records(frame(spark, ({"record": raw, "head": 1} for raw in raw_records), "record binary, head int"))
