@@ -23,18 +23,30 @@ def least_cost(sizes, room, costs):
     return min(costs[0] @ way + least_cost(sizes[1:], np.subtract(room, way), costs[1:]) for way in ways)
 
 
-def test_the_flow_is_as_cheap_as_any():
+@pytest.mark.parametrize("is_priced", [True, False])
+def test_the_flow_is_as_cheap_as_any(is_priced):
     chance = np.random.default_rng(1)
     for _ in range(300):
         sizes = chance.integers(0, 5, chance.integers(1, 5)).tolist()
         n_new = chance.integers(1, 4)
         capacities = chance.multinomial(sum(sizes) + chance.integers(2), chance.dirichlet(np.ones(n_new)))
         costs = chance.integers(1, 20, (len(sizes), n_new)) * ~np.eye(len(sizes), n_new, dtype=bool)
-        flow = cheapest_flow(sizes, capacities, costs)
+        costs, flow = costs if is_priced else np.sign(costs), np.zeros_like(costs)
+        for old, new, n_bytes in cheapest_flow(sizes, capacities, costs if is_priced else None):
+            flow[old, new] += n_bytes
         assert flow.sum(axis=1).tolist() == sizes and (flow.sum(axis=0) <= capacities).all() and flow.min() >= 0
         assert (flow * costs).sum() == least_cost(sizes, capacities, costs)
 
 
+def test_a_hundred_terabytes_of_shards_take_about_one_transfer_each():
+    sizes = np.random.default_rng(1).integers(0, 2 * 10**9, 100_000)
+    capacities = np.full(120_000, sizes.sum() // 120_000 + 1)
+    olds, news, amounts = np.array(cheapest_flow(sizes, capacities)).T
+    assert np.array_equal(np.bincount(olds, amounts), sizes) and np.bincount(news, amounts).max() <= capacities[0]
+    assert amounts[olds != news].sum() == np.maximum(sizes - capacities[0], 0).sum()
+    assert (olds != news).sum() < len(sizes) + len(capacities)
+
+
 def test_too_little_capacity_is_refused():
     with pytest.raises(ValueError, match="can't hold"):
         cheapest_flow([5, 5], [4, 5])

@@ -1,37 +1,72 @@
 """The cheapest way to fit the bytes of old shards into new capacities, as a minimum-cost flow.
 
-The network has a node per shard, not per document, so it is small however large the corpus is.
+The network has a node per shard, not per document. Where all moves cost the same, its arcs are never listed, so time
+and memory grow with the number of shards and not with that of their pairs.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 
-def cheapest_flow(sizes: Sequence[int], capacities: Sequence[int], costs: np.ndarray | None = None) -> np.ndarray:
-    """The bytes that each old shard gives to each new one, by successive shortest paths.
+class Transfer(NamedTuple):
+    """Bytes that go from an old shard to a new one, or that stay if the numbers are equal."""
+
+    old: int
+    new: int
+    n_bytes: int
+
+
+def cheapest_flow(sizes: Sequence[int], capacities: Sequence[int], costs: np.ndarray | None = None) -> list[Transfer]:
+    """Where the bytes of each old shard go, in the order of the shards, by successive shortest paths.
 
     A byte that stays in the shard of the same number is free. Moving one from ``i`` to ``j`` costs ``costs[i, j]``, a
     positive integer and by default 1, so that the fewest bytes move.
     """
     left, room = np.array(sizes, np.int64), np.array(capacities, np.int64)
-    costs = np.ones((len(left), len(room))) if costs is None else np.array(costs, float)
-    stays = np.eye(len(left), len(room), dtype=bool)
     if left.sum() > room.sum() or (room < 0).any():
         raise ValueError(f"Capacities of {room.sum()} bytes can't hold {left.sum()}")
+
+    # The free paths are the shortest of all.
+    same = np.arange(min(len(left), len(room)))
+    kept = np.minimum(left[same], room[same])
+    left[same] -= kept
+    room[same] -= kept
+
+    if costs is None:
+        arcs = np.hstack([(same, same, kept), _equal_cost_moves(left, room)])
+    else:
+        flow = _priced_flow(kept, left, room, np.array(costs, float))
+        arcs = np.vstack([*flow.nonzero(), flow[flow.nonzero()]])
+    return sorted(Transfer(*arc) for arc in arcs.T.tolist() if arc[-1])
+
+
+def _equal_cost_moves(left: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Givers, takers and amounts. Any direct move is a shortest path here, so surpluses fill the free room in order."""
+    surplus_ends, room_ends = left.cumsum(), room.cumsum()
+    bounds = np.unique(np.concatenate([[0], surplus_ends, room_ends[room_ends < left.sum()]]))
+    starts = bounds[:-1]
+    return surplus_ends.searchsorted(starts, "right"), room_ends.searchsorted(starts, "right"), np.diff(bounds)
+
+
+def _priced_flow(kept: np.ndarray, left: np.ndarray, room: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The matrix of all bytes by old and new shard. A path may displace bytes that were ``kept`` or placed before."""
+    stays = np.eye(len(left), len(room), dtype=bool)
     if costs.shape != stays.shape or (costs[~stays] < 1).any() or (costs % 1).any():
         raise ValueError("costs needs a positive integer for every old and new shard")
     costs[stays] = 0
     flow = np.zeros(costs.shape, np.int64)
+    flow[stays] = kept
 
-    # Staying, and after that the cheapest moves, are shortest paths that need no search.
-    for is_direct in (stays, costs == costs[~stays].min(initial=np.inf)):
-        for old in np.flatnonzero(left):
-            free = room * is_direct[old]
-            amounts = np.clip(left[old] - (free.cumsum() - free), 0, free)
-            flow[old] += amounts
-            room -= amounts
-            left[old] -= amounts.sum()
+    # The cheapest moves are shortest paths that need no search.
+    is_cheapest = costs == costs[~stays].min(initial=np.inf)
+    for old in np.flatnonzero(left):
+        free = room * is_cheapest[old]
+        amounts = np.clip(left[old] - (free.cumsum() - free), 0, free)
+        flow[old] += amounts
+        room -= amounts
+        left[old] -= amounts.sum()
 
     while left.any():
         olds, news = _shortest_path(costs, flow, left, room)

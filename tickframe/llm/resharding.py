@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickframe.llm.flow import cheapest_flow
+from tickframe.llm.flow import Transfer, cheapest_flow
 from tickframe.llm.ordering import with_preceding
 from tickframe.llm.scratch import Scratch
 from tickframe.operators.joins import attach
@@ -119,7 +119,7 @@ def read_shards(spark: SparkSession, layout: Layout) -> DataFrame:
     return rows.select("shard", (F.col("first_slot") + F.col("row_index")).alias("slot"), "row")
 
 
-def _blocks(spark: SparkSession, layout: Layout, flow: np.ndarray) -> list[Block]:
+def _blocks(spark: SparkSession, layout: Layout, flow: Sequence[Transfer]) -> list[Block]:
     """Turn a flow of bytes into blocks of rows, reading only the files that reach beyond what their shard keeps."""
     cuts = _byte_cuts(layout, flow)
     if not cuts:
@@ -136,12 +136,13 @@ def _blocks(spark: SparkSession, layout: Layout, flow: np.ndarray) -> list[Block
         return sorted(Block(file, first_row, shard) for file, shard, first_row in firsts.collect())
 
 
-def _byte_cuts(layout: Layout, flow: np.ndarray) -> list[tuple[str, int, int]]:
+def _byte_cuts(layout: Layout, flow: Sequence[Transfer]) -> list[tuple[str, int, int]]:
     """``(file, first byte, shard)`` for the files that lose bytes, with bytes counted through these files in a row."""
     cuts, position, shard_of = [], 0, attrgetter("shard")
+    outflows = {shard: list(transfers) for shard, transfers in itertools.groupby(flow, attrgetter("old"))}
     for shard, entries in itertools.groupby(sorted(layout.files, key=shard_of), shard_of):
-        takers = sorted(np.flatnonzero(flow[shard]).tolist(), key=lambda taker: taker != shard)
-        bounds, start = [0, *itertools.accumulate(flow[shard, takers].tolist())], 0
+        _, takers, amounts = zip(*sorted(outflows[shard], key=lambda transfer: transfer.new != transfer.old))
+        bounds, start = [0, *itertools.accumulate(amounts)], 0
         for entry in entries:
             shares = [
                 (entry.file, position + max(first - start, 0), taker)
