@@ -7,7 +7,7 @@ from tickframe.llm.scratch import Scratch
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """``doc_id`` and ``component_id``, the smallest id it can reach, for every linked id but those smallest ones.
+    """``set_id`` and ``component_id``, the smallest id it can reach, for every linked id but those smallest ones.
 
     ``links`` has two columns of ids. In each step a node's parent is its smallest lower neighbour. The edge to the
     parent moves on to the grandparent, and any other edge to the parents of its ends, until only stars are left.
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         merged = _ordered(moved).groupBy("high", "low").agg(F.max("moved").alias("moved"))
         edges, n_moved = scratch.keep_and_count(merged, F.col("moved"))
         if n_moved == 0:
-            return edges.select(F.col("high").alias("doc_id"), F.col("low").alias("component_id"))
+            return edges.select(F.col("high").alias("set_id"), F.col("low").alias("component_id"))
 
 
 def _ordered(links: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Group near copies by an exact Jaccard self-join on word shingles, through the sketches of ``tickframe.llm.parity``.
 
-1. Documents with equal sets are represented by the one with the smallest id.
+1. Every distinct set gets a number, and is represented by its document with the smallest id.
 2. One aggregate counts each document's blocks that no other has. With more of them than a linked set may differ in,
    it has no partner. That settles most of a corpus, and only the rest has its shingles stored.
 3. Those sets enter the buckets of their rarest blocks, enough of them that every linked pair shares a bucket.
@@ -23,7 +23,7 @@ from tickframe.llm.parity import JaccardParams
 from tickframe.llm.scratch import Scratch, stored
 from tickframe.runtime import spread
 
-_SIZES = "doc_id bigint, n_shingles bigint, max_difference map<bigint, bigint>"
+_SIZES = "n_shingles bigint, max_difference map<bigint, bigint>"
 
 
 def near_duplicate_groups(docs: DataFrame, params: JaccardParams = JaccardParams()) -> DataFrame:
@@ -31,33 +31,41 @@ def near_duplicate_groups(docs: DataFrame, params: JaccardParams = JaccardParams
 
     Words lie between ASCII white space, with A to Z lower-cased. A text with too few words for a shingle has all of
     them as its only one. A null or blank text has none and links with nothing; a long one is taken whole. A row
-    without an id links with nothing and has no component. Rows that share an id must be repeats of each other, and
-    get equal results. No documents give no rows.
+    without an id links with nothing and has no component. Repeated rows get equal results. Different texts under one
+    id are different documents, each with its own links. No documents give no rows.
     """
-    texts = spread(docs.select(documents.doc_id(), documents.text()))
+    return _groups(docs, params).select("document.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, params: JaccardParams = JaccardParams()) -> DataFrame:
+    """``docs`` with one row of each group: that of the smallest id, and among its texts the one with the smallest hash.
+
+    Rows without an id all stay.
+    """
+    followers = documents.shuffled(_groups(docs, params).where("first != document").select("document"))
+    rows = documents.keyed(docs)
+    named = rows.where(_has_id()).join(followers, "document", "left_anti").dropDuplicates(["document"])
+    return named.unionByName(rows.where(~_has_id())).select("row.*")
+
+
+def _groups(docs: DataFrame, params: JaccardParams) -> DataFrame:
+    """Per input row: its ``document`` key, ``n_shingles`` and ``first``, the smallest key of its group."""
+    texts = spread(docs.select(documents.document_key(), documents.text()))
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         profiles = scratch.keep(_profiles(texts, params))
-        leaders = scratch.keep(profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        suspects = scratch.keep(_suspects(texts, profiles.join(leaders, "doc_id", "left_semi"), params))
-        suspect_texts = texts.join(documents.shuffled(suspects), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        leaders = scratch.keep(_leaders(profiles))
+        suspects = scratch.keep(_suspects(texts, leaders, params))
+        suspect_texts = texts.join(documents.shuffled(suspects), "document").dropDuplicates(["document"])
         sets = scratch.keep(_sets(suspect_texts, params))
         components = link_buckets(scratch.keep(_bucket_members(sets, scratch)), sets, params, scratch)
 
-        by_digest = leaders.join(components, "doc_id", "left").select("digest", _component().alias("component_id"))
-        component = F.when(F.col("doc_id").isNotNull(), _component()).alias("component_id")
-        return stored(profiles.join(by_digest, "digest", "left").select("doc_id", "n_shingles", component), "groups")
-
-
-def drop_near_duplicates(docs: DataFrame, params: JaccardParams = JaccardParams()) -> DataFrame:
-    """``docs`` with one row of each group, that of the smallest id. Rows without an id all stay."""
-    followers = documents.shuffled(near_duplicate_groups(docs, params).where("component_id != doc_id"))
-    rows = docs.select(documents.doc_id(), F.struct("*").alias("row"))
-    named = rows.where("doc_id IS NOT NULL").join(followers, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.unionByName(rows.where("doc_id IS NULL")).select("row.*")
+        grouped = profiles.join(_first_documents(leaders, components, scratch), "digest", "left")
+        first = F.when(_has_id(), F.coalesce("first", "document")).alias("first")
+        return stored(grouped.select("document", "n_shingles", first), "groups")
 
 
-def _component() -> Column:
-    return F.coalesce("component_id", "doc_id")
+def _has_id() -> Column:
+    return F.col("document.doc_id").isNotNull()
 
 
 def _band() -> Column:
@@ -65,11 +73,11 @@ def _band() -> Column:
 
 
 def _map_sets(
-    texts: DataFrame, params: JaccardParams, schema: str, columns: Callable[[pa.Array, Lists], dict]
+    texts: DataFrame, params: JaccardParams, schema: str, columns: Callable[[pa.RecordBatch, Lists], dict]
 ) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
-            yield pa.record_batch(columns(chunk["doc_id"], parity.shingle_sets(chunk["text"], params)))
+            yield pa.record_batch(columns(chunk, parity.shingle_sets(chunk["text"], params)))
 
     return texts.mapInArrow(describe, schema)
 
@@ -77,48 +85,74 @@ def _map_sets(
 def _profiles(texts: DataFrame, params: JaccardParams) -> DataFrame:
     """Every set's size and digest, and by band the most that a linked set can differ from it."""
 
-    def columns(doc_ids: pa.Array, sets: Lists) -> dict:
-        return _sizes(doc_ids, sets, params) | {"digest": parity.set_digests(sets)}
+    def columns(chunk: pa.RecordBatch, sets: Lists) -> dict:
+        return {"document": chunk["document"], **_sizes(sets, params), "digest": parity.set_digests(sets)}
 
-    return _map_sets(texts, params, f"{_SIZES}, digest binary", columns)
+    return _map_sets(texts, params, f"document {documents.KEY_TYPE}, {_SIZES}, digest binary", columns)
+
+
+def _leaders(profiles: DataFrame) -> DataFrame:
+    """Each distinct set's smallest ``document``, and a ``set_id`` that holds once this table is stored."""
+    return (
+        profiles.where(_has_id() & (F.col("n_shingles") > 0))
+        .groupBy("digest")
+        .agg(F.min("document").alias("document"), F.any_value("max_difference").alias("max_difference"))
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
+
+
+def _first_documents(leaders: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each set's ``digest``, the ``first`` document of its component."""
+    component = F.coalesce("component_id", "set_id").alias("component_id")
+    labelled = leaders.join(components, "set_id", "left").select("digest", "document", component)
+    firsts = scratch.keep(labelled.groupBy("component_id").agg(F.min("document").alias("first")))
+    return labelled.join(firsts, "component_id").select("digest", "first")
 
 
 def _sets(texts: DataFrame, params: JaccardParams) -> DataFrame:
     """Every set in full, as a folded sketch and as block keys."""
 
-    def columns(doc_ids: pa.Array, sets: Lists) -> dict:
-        return _sizes(doc_ids, sets, params) | {
+    def columns(chunk: pa.RecordBatch, sets: Lists) -> dict:
+        return {
+            "set_id": chunk["set_id"],
+            **_sizes(sets, params),
             "shingles": sets.to_list_array(),
             "sketch": parity.folded_sketches(sets, params).to_list_array(),
             "keys": parity.block_keys(sets, params).to_list_array(),
         }
 
-    return _map_sets(
-        texts, params, f"{_SIZES}, shingles array<bigint>, sketch array<bigint>, keys array<bigint>", columns
-    )
+    forms = "shingles array<bigint>, sketch array<bigint>, keys array<bigint>"
+    return _map_sets(texts, params, f"set_id bigint, {_SIZES}, {forms}", columns)
 
 
-def _sizes(doc_ids: pa.Array, sets: Lists, params: JaccardParams) -> dict:
+def _sizes(sets: Lists, params: JaccardParams) -> dict:
     is_member, bands, max_differences = map(np.column_stack, zip(*parity.size_bands(sets.sizes, params)))
     offsets = np.append(0, is_member.sum(axis=1).cumsum()).astype(np.int32)
     by_band = pa.MapArray.from_arrays(offsets, bands[is_member], max_differences[is_member])
-    return {"doc_id": doc_ids, "n_shingles": sets.sizes, "max_difference": by_band}
+    return {"n_shingles": sets.sizes, "max_difference": by_band}
 
 
-def _suspects(texts: DataFrame, profiles: DataFrame, params: JaccardParams) -> DataFrame:
-    """The ids in ``profiles`` whose sets share enough blocks with others, in some band, to have a partner."""
+def _suspects(texts: DataFrame, leaders: DataFrame, params: JaccardParams) -> DataFrame:
+    """The ``leaders`` whose sets share enough blocks with others, in some band, to have a partner.
+
+    Blocks are counted by id, which is cheaper to shuffle than a whole key. Where an id has several sets that count
+    says nothing, and they all remain suspects.
+    """
 
-    def columns(doc_ids: pa.Array, sets: Lists) -> dict:
+    def columns(chunk: pa.RecordBatch, sets: Lists) -> dict:
         keys = parity.block_keys(sets, params)
-        return {"key": keys.values, "doc_id": doc_ids.take(keys.rows)}
+        return {"key": keys.values, "doc_id": chunk["doc_id"].take(keys.rows)}
 
-    keys = _map_sets(texts, params, "key bigint, doc_id bigint", columns)
+    keys = _map_sets(texts.select("document.doc_id", "text"), params, "key bigint, doc_id bigint", columns)
     unshared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    leaders = leaders.select("document.doc_id", "*")
+    reused_ids = leaders.groupBy("doc_id").count().where("count > 1")
+    counts = unshared.groupBy("doc_id", _band().alias("band")).count().join(reused_ids, "doc_id", "left_anti")
     return (
-        profiles.select("doc_id", F.explode("max_difference").alias("band", "max_difference"))
-        .join(unshared.groupBy("doc_id", _band().alias("band")).count(), ["doc_id", "band"], "left")
+        leaders.select("doc_id", "document", "set_id", F.explode("max_difference").alias("band", "max_difference"))
+        .join(counts, ["doc_id", "band"], "left")
         .where(F.coalesce("count", F.lit(0)) <= F.col("max_difference"))
-        .select("doc_id")
+        .select("document", "set_id")
     )
 
 
@@ -127,14 +161,14 @@ def _bucket_members(sets: DataFrame, scratch: Scratch) -> DataFrame:
 
     A set's ``centrality`` is the mean number of sets that have one of its keys, and highest for a family's original.
     """
-    keys = sets.select("doc_id", "max_difference", F.explode("keys").alias("key"))
-    keys = keys.select("doc_id", "key", (F.col("max_difference")[_band()] + 1).alias("n_needed"))
-    rarest_first = Window.partitionBy("doc_id", "band").orderBy("count", "key")
+    keys = sets.select("set_id", "max_difference", F.explode("keys").alias("key"))
+    keys = keys.select("set_id", "key", (F.col("max_difference")[_band()] + 1).alias("n_needed"))
+    rarest_first = Window.partitionBy("set_id", "band").orderBy("count", "key")
     all_keys = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         keys.join(scratch.keep(keys.groupBy("key").count().where("count > 1")), "key", "left")
         .withColumns({"count": F.coalesce("count", F.lit(1)), "band": _band()})
         .withColumns({"rank": F.row_number().over(rarest_first), "centrality": F.avg("count").over(all_keys)})
         .where("rank <= n_needed AND count > 1")
-        .select("key", "doc_id", "centrality")
+        .select("key", "set_id", "centrality")
     )

@@ -28,7 +28,7 @@ _PAIR = ("member_id", "pivot_id")
 def link_buckets(members: DataFrame, sets: DataFrame, params: JaccardParams, scratch: Scratch) -> DataFrame:
     """The ``connected_components`` of all links between sets that share a bucket.
 
-    ``members`` has ``key``, ``doc_id`` and ``centrality``; ``sets`` has ``doc_id``, ``n_shingles``, ``shingles`` and
+    ``members`` has ``key``, ``set_id`` and ``centrality``; ``sets`` has ``set_id``, ``n_shingles``, ``shingles`` and
     the folded ``sketch``.
     """
 
@@ -37,8 +37,8 @@ def link_buckets(members: DataFrame, sets: DataFrame, params: JaccardParams, scr
         return connected_components(links.union(components), scratch) if n_links else components
 
     members = scratch.keep(members.join(scratch.keep(_centres(members)), "key"))
-    stars = members.where("doc_id != centre.doc_id").groupBy("doc_id").agg(F.max("centre")["doc_id"]).toDF(*_PAIR)
-    components = merged(stars.limit(0).toDF("doc_id", "component_id"), _verified(stars, sets, params))
+    stars = members.where("set_id != centre.set_id").groupBy("set_id").agg(F.max("centre")["set_id"]).toDF(*_PAIR)
+    components = merged(stars.limit(0).toDF("set_id", "component_id"), _verified(stars, sets, params))
 
     residuals, n_residuals = scratch.keep_and_count(_residuals(_labelled(members, components), sets, params, scratch))
     if n_residuals == 0:
@@ -51,7 +51,7 @@ def link_buckets(members: DataFrame, sets: DataFrame, params: JaccardParams, scr
         buckets, n_buckets = scratch.keep_and_count(_undecided(members, "slack").where("highest >= 0"))
         if n_buckets == 0:
             return components
-        lot = F.pmod(F.xxhash64("doc_id", F.lit(step)), F.lit(2**40)) / 2**40
+        lot = F.pmod(F.xxhash64("set_id", F.lit(step)), F.lit(2**40)) / 2**40
         is_pivot = (F.col("component_id") != F.col("largest")) & (lot * F.col("n_outside") < _PIVOT_GROWTH**step)
         hopeful = members.join(buckets, "key").where("slack + highest >= 0")
         members = scratch.keep(hopeful.select(*members.columns, is_pivot.alias("is_pivot")))
@@ -65,14 +65,14 @@ def _slack(size: Column, difference: Column, params: JaccardParams) -> Column:
 
 
 def _most_central() -> Column:
-    return F.max(F.struct("centrality", "doc_id"))
+    return F.max(F.struct("centrality", "set_id"))
 
 
 def _centres(members: DataFrame) -> DataFrame:
     """Each bucket's ``centre``. Of buckets with the very same members, one is enough."""
     return (
         members.groupBy("key")
-        .agg(_most_central().alias("centre"), F.bit_xor(F.xxhash64("doc_id")).alias("membership"))
+        .agg(_most_central().alias("centre"), F.bit_xor(F.xxhash64("set_id")).alias("membership"))
         .groupBy("centre", "membership")
         .agg(F.min("key").alias("key"))
         .drop("membership")
@@ -80,7 +80,7 @@ def _centres(members: DataFrame) -> DataFrame:
 
 
 def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
-    return members.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return members.join(components, "set_id", "left").withColumn("component_id", F.coalesce("component_id", "set_id"))
 
 
 def _undecided(members: DataFrame, column: str) -> DataFrame:
@@ -101,11 +101,11 @@ def _undecided(members: DataFrame, column: str) -> DataFrame:
 def _residuals(members: DataFrame, sets: DataFrame, params: JaccardParams, scratch: Scratch) -> DataFrame:
     """The members of undecided buckets, each with its origin as ``pivot_id`` and its ``residual`` against that."""
     origins = scratch.keep(
-        members.groupBy(F.col("component_id").alias("largest")).agg(_most_central()["doc_id"].alias("pivot_id"))
+        members.groupBy(F.col("component_id").alias("largest")).agg(_most_central()["set_id"].alias("pivot_id"))
     )
     pairs = (
         members.join(scratch.keep(_undecided(members, "centrality")), "key")
-        .selectExpr("doc_id AS member_id", "largest", "component_id != largest AS is_outside")
+        .selectExpr("set_id AS member_id", "largest", "component_id != largest AS is_outside")
         .distinct()
         .join(origins, "largest")
     )
@@ -137,7 +137,7 @@ def _residual_buckets(residuals: DataFrame, params: JaccardParams, scratch: Scra
         .withColumn("n_rarer", n_rarer)
         .where((F.col("count") > 1) & is_enough)
         .select("key", "member_id", "member_size", _slack(F.col("member_size"), F.col("n_rarer"), params))
-        .toDF("key", "doc_id", "n_shingles", "slack")
+        .toDF("key", "set_id", "n_shingles", "slack")
     )
 
 
@@ -148,10 +148,10 @@ def _pivot_pairs(members: DataFrame, params: JaccardParams) -> DataFrame:
         members.alias("member")
         .join(members.where("is_pivot").alias("pivot"), "key")
         .where(F.col("pivot.component_id") != F.col("member.component_id"))
-        .where(~F.col("member.is_pivot") | (F.col("pivot.doc_id") < F.col("member.doc_id")))
+        .where(~F.col("member.is_pivot") | (F.col("pivot.set_id") < F.col("member.set_id")))
         .where(F.col("pivot.slack") + F.col("member.slack") >= 0)
         .where(100 * F.least(*sizes) >= params.min_percent * F.greatest(*sizes))
-        .select("member.doc_id", "pivot.doc_id")
+        .select("member.set_id", "pivot.set_id")
         .toDF(*_PAIR)
         .distinct()
     )
@@ -159,7 +159,7 @@ def _pivot_pairs(members: DataFrame, params: JaccardParams) -> DataFrame:
 
 def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     """Add both sets' sizes and values. The pivot joins last, where Spark sees how heavy a hot one is and splits it."""
-    values = sets.select("doc_id", "n_shingles", column)
+    values = sets.select("set_id", "n_shingles", column)
     with_member = pairs.join(values.toDF("member_id", "member_size", "of_member"), "member_id")
     return with_member.join(values.toDF("pivot_id", "pivot_size", "of_pivot"), "pivot_id")
 
