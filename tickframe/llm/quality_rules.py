@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm import arrays, documents
 from tickframe.llm.arrays import CHARACTER_CLASSES, Lists, chunks, raw_values
+from tickframe.llm.scratch import Scratch
 from tickframe.llm.sharing import share
 from tickframe.runtime import spread
 
@@ -24,7 +25,8 @@ from tickframe.runtime import spread
 MAX_LANGUAGES = 2_000
 _IS_SYMBOL = bytes(byte in b"#*$%&|<>" for byte in range(256))
 _COUNTING_BYTES = 16 << 20
-_N_HEAVIEST = 1_000
+# The 64-bit words of the bitmap that marks copied texts, and so the most rows that are broadcast.
+_BITMAP_WORDS = 1 << 19
 _SCHEMA = (
     "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, reference_lang string, character_distance double, word_distance double"
@@ -62,7 +64,7 @@ def fit_references(docs: DataFrame, params: RuleParams = RuleParams()) -> dict[s
     """Count references over all texts that pass the base rules, for each ``lang`` with enough words among them.
 
     Words are compared with A to Z lower-cased, and of equally frequent ones the first in byte order is more common.
-    The thousand texts whose copies weigh most count only once, so that no one text can make itself the norm.
+    A text counts once however many copies it has, so that none can make itself the norm.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,21 +79,22 @@ def fit_references(docs: DataFrame, params: RuleParams = RuleParams()) -> dict[s
 
     # Spark applies a limit on a rank within each task first, so no language's vocabulary meets in one.
     rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "name"))
-    languages = (
-        _without_heaviest_copies(_texts(docs).where("lang IS NOT NULL"))
-        .mapInArrow(count, "lang string, kind string, name string, n bigint")
-        .groupBy("lang", "kind", "name")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= max(params.n_common_words, len(CHARACTER_CLASSES)))
-        .groupBy("lang")
-        .agg(
-            F.sum(F.when(F.col("kind") == "total", F.col("n"))).alias("n_words"),
-            F.sort_array(F.collect_list(F.struct("rank", "kind", "name", "n"))).alias("counts"),
+    with Scratch(docs.sparkSession, "references") as scratch:
+        languages = (
+            _distinct_texts(_texts(docs).where("lang IS NOT NULL"), scratch)
+            .mapInArrow(count, "lang string, kind string, name string, n bigint")
+            .groupBy("lang", "kind", "name")
+            .agg(F.sum("n").alias("n"))
+            .withColumn("rank", rank)
+            .where(F.col("rank") <= max(params.n_common_words, len(CHARACTER_CLASSES)))
+            .groupBy("lang")
+            .agg(
+                F.sum(F.when(F.col("kind") == "total", F.col("n"))).alias("n_words"),
+                F.sort_array(F.collect_list(F.struct("rank", "kind", "name", "n"))).alias("counts"),
+            )
+            .where(F.col("n_words") >= params.min_reference_words)
+            .take(MAX_LANGUAGES + 1)
         )
-        .where(F.col("n_words") >= params.min_reference_words)
-        .take(MAX_LANGUAGES + 1)
-    )
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values with enough text for a reference")
     return {language.lang: _reference(language.counts, language.n_words, params) for language in languages}
@@ -153,17 +156,17 @@ def _texts(docs: DataFrame) -> DataFrame:
     return spread(docs.select(documents.doc_id(), F.col("lang").cast("string"), documents.text()))
 
 
-def _without_heaviest_copies(texts: DataFrame) -> DataFrame:
-    hashed = texts.withColumn("hash", F.xxhash64("lang", "text"))
-    heaviest = (
-        hashed.groupBy("hash")
-        .agg(F.min("doc_id").alias("first_id"), F.expr("sum(octet_length(text)) - max(octet_length(text)) AS surplus"))
-        .where("surplus > 0")
-        .orderBy(F.desc("surplus"), "hash")
-        .limit(_N_HEAVIEST)
-    )
-    marked = hashed.join(F.broadcast(heaviest), "hash", "left")
-    return marked.where("surplus IS NULL OR doc_id = first_id").select("lang", "text")
+def _distinct_texts(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every ``lang`` and ``text`` once. Those that a bitmap of repeated hashes shows to be unique skip the shuffle."""
+    hashed = texts.select("lang", "text", F.xxhash64("lang", "text").alias("hash"))
+    word = F.shiftright("hash", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("word")
+    bit = F.expr("shiftleft(1L, CAST(hash & 63 AS int))")
+    repeated = hashed.groupBy("hash").count().where("count > 1")
+    bitmap = scratch.keep(repeated.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    marked = hashed.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    is_unique = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0
+    unique, others = (marked.where(which).select("lang", "text") for which in (is_unique, ~is_unique))
+    return unique.union(others.distinct())
 
 
 def _counts(chunk: pa.RecordBatch) -> Iterator[tuple[str, pa.Array, pa.Array]]:
