@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fnmatch import fnmatchcase
 
 import pytest
@@ -41,8 +42,7 @@ def test_the_longest_fitting_rule_decides_and_odd_rows_have_their_results(spark,
     judged = judge_urls(
         pages(spark, [(None, url) for url in expected] * 2), rule_table(spark, [*URL_RULES, ("block", None)])
     )
-    rows = records(judged)
-    assert len(rows) == len(expected) and {row["url"]: tuple(row.values())[2:] for row in rows} == expected
+    assert Counter(map(tuple, judged.collect())) == {(None, url, *result): 2 for url, result in expected.items()}
     judged.explain()
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
@@ -69,6 +69,16 @@ def test_the_index_loses_no_rule_even_if_it_is_too_large_to_broadcast(spark, con
     assert len(judged) == 600 and len({row["rule"] for row in judged}) > 30
 
 
+def test_a_url_that_most_rows_share_is_split_between_tasks(spark, configure, capsys):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    url = "if(id % 100 = 0, 'http://a.org/' || id, 'http://a.com/de/') AS url"
+    judged = judge_urls(spark.range(0, 20_000, 1, 4).selectExpr("id AS page_id", url), rule_table(spark, URL_RULES))
+    assert Counter(row.verdict for row in judged.collect()) == {"allow": 200, "block": 19_800}
+    judged.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_rule_is_filed_under_its_rarest_literal_token(spark):
     tokens = frame(
         spark, ({"token": token} for token in "* * * * .org .org .org .news .news /ads".split()), "token string"

@@ -8,7 +8,7 @@ _WORDS = rf"regexp_extract_all({_LOWERED.format('text')}, '[^\x20\x09-\x0D]+')"
 URL_VERDICTS_SQL = f"""
 WITH urls AS (
     SELECT page_id, {_LOWERED.format("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
-           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path, row_number() OVER () AS page_row
     FROM pages
 ), rules AS (
     SELECT *, split_part(rule, '/', 1) AS rule_host, rule[len(rule_host) + 1:] AS rule_path
@@ -16,7 +16,7 @@ WITH urls AS (
 )
 SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
 FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY len(rule) DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY page_row ORDER BY len(rule) DESC) = 1
 """
 
 NEAR_DUPLICATES_SQL = f"""

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.documents import shuffled
 from tickframe.llm.scratch import stored
 from tickframe.llm.urls import ascii_lower, url_host, url_path
 
@@ -24,33 +25,31 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> DataFra
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Per ``page_id`` and ``url``: its ``host`` and ``path``, the ``rule`` that decides, if any, and the ``verdict``.
+    """Per input row: ``page_id``, ``url``, ``host``, ``path``, the deciding ``rule``, if any, and the ``verdict``.
 
     ``rules`` has any number of rows of ``verdict`` and ``rule``, such as ``block`` and ``example.org/ads/``. A rule
     fits its host and all subdomains (any host if it names none), where the path starts with its path. ``*`` stands
     for any text within the host or the path, and a final ``$`` for the end of the path. Only hosts ignore case. The
     longest fitting rule wins; among equally long ones ``block`` does, and then the last in byte order.
 
-    A null URL or one without ``://`` has an empty host and path. Repeated rows are judged once, and no pages give no
-    rows. Null rules are ignored, and a verdict other than those in ``VERDICTS`` fails the job.
+    A null URL or one without ``://`` has an empty host and path. Repeated rows get equal results, and no pages give
+    no rows. Null rules are ignored, and a verdict other than those in ``VERDICTS`` fails the job.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}")
-    page = ["page_id", "url", "host", "path"]
     url = F.col("url").cast("string")
     urls = pages.select("page_id", url.alias("url"), url_host(url).alias("host"), url_path(url).alias("path"))
     tokens = urls.withColumn("token", F.explode(_tokens(F.col("host"), F.col("path"))))
 
     # In storage the index has a true size, by which Spark broadcasts it or else shuffles and splits hot tokens.
     index = stored(rule_index(rules, tokens.select("token")), "url-rules")
-    rank = F.struct(F.length("rule").alias("length"), "verdict", "rule").alias("best")
-    fitting = tokens.join(index, "token").where(F.regexp_like(F.concat_ws("?", "host", "path"), "regex"))
-    return (
-        urls.unionByName(fitting.select(*page, rank), allowMissingColumns=True)
-        .groupBy(*page)
-        .agg(F.max("best").alias("best"))
-        .select(*page, "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
-    )
+    rank = F.struct(F.length("rule").alias("length"), "verdict", "rule")
+    target = F.concat_ws("?", "host", "path").alias("target")
+    fitting = tokens.join(index, "token").where(F.regexp_like(target, "regex"))
+    # Joined on a key other than the aggregate's, both sides come straight from a shuffle, and Spark splits a hot URL.
+    decided = fitting.groupBy("host", "path").agg(F.max(rank).alias("best")).select(target, "best")
+    judged = urls.select("*", target).join(shuffled(decided), "target", "left")
+    return judged.select(*urls.columns, "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
 
 
 def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
