@@ -24,7 +24,7 @@ from tickframe.runtime import spread
 # Every task gets all references. More than this many means that ``lang`` doesn't hold languages.
 MAX_LANGUAGES = 2_000
 _IS_SYMBOL = bytes(byte in b"#*$%&|<>" for byte in range(256))
-_COUNTING_BYTES = 16 << 20
+_COUNTING_BYTES = 4 << 20
 # The 64-bit words of the bitmap that marks copied texts, and so the most rows that are broadcast.
 _BITMAP_WORDS = 1 << 19
 _SCHEMA = (
@@ -76,6 +76,8 @@ def fit_references(docs: DataFrame, params: RuleParams = RuleParams()) -> dict[s
                 for kind, names, counts in _counts(chunk.filter(pc.equal(chunk["lang"], lang))):
                     labels = {"lang": pa.repeat(lang, len(names)), "kind": pa.repeat(kind, len(names))}
                     yield pa.record_batch(labels | {"name": names, "n": counts})
+        # The worker outlives this task, and would keep the memory of its word tables.
+        pa.default_memory_pool().release_unused()
 
     # Spark applies a limit on a rank within each task first, so no language's vocabulary meets in one.
     rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "name"))
