@@ -16,6 +16,11 @@ def text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def words_digest() -> Column:
+    """The SHA-256, in hex, of the text's words joined by single spaces. Texts that differ only in layout share it."""
+    return F.sha2(F.trim(F.regexp_replace(text(), r"[\x09-\x0D]\s*| \s+", " ")), 256)
+
+
 def document_key() -> Column:
     """Names a row even if its id is null or reused; only repeated rows share a key. Keys sort by id, nulls first."""
     return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash")).alias("document")
