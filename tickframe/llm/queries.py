@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from tickframe.llm import (
     decontamination,
+    documents,
     jaccard_join,
     line_dedup,
     packing,
+    periodic_runs,
     quality_rules,
     resharding,
     site_quality,
+    substring_dedup,
     token_files,
     url_filter,
+    whitening,
 )
 from tickframe.queries.inputs import read_table, table_path
 from tickframe.runtime import scratch_path
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 N_SHARDS = 16
+N_COMPONENTS = 32
 URL_RULES = (
     ("allow", "org/"),
     ("block", "example.org/es/"),
@@ -106,3 +111,19 @@ def divergence_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where links join sets of five-word shingles with a Jaccard similarity of 0.8 or more."""
     return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def removed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 13 words or more from earlier ones, and a digest of the rest."""
+    remaining = substring_dedup.dedup_substrings(read_table(spark, data_dir, "documents"))
+    return remaining.select("doc_id", "n_words", "n_removed", documents.words_digest().alias("kept_sha256"))
+
+
+def looping_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many periodic runs of 12 words or more each document has, and the longest of them."""
+    return periodic_runs.run_report(periodic_runs.collapse_runs(read_table(spark, data_dir, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector of ``embeddings`` on the table's 32 principal components, each with unit variance."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), N_COMPONENTS)[1]

@@ -1,4 +1,4 @@
-"""What the URL and near-duplicate queries return, in DuckDB SQL without any index or sketch."""
+"""What the URL, near-duplicate and passage queries return, in DuckDB SQL without any index or sketch."""
 
 from tickframe.llm.queries import URL_RULES
 
@@ -46,3 +46,23 @@ WITH RECURSIVE shingles AS MATERIALIZED (
 )
 SELECT doc_id, n AS n_shingles, min(found) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+REMOVED_PASSAGES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), windows AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS passage
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+), judged AS (
+    SELECT doc_id, place, word, len(passage) = 13 AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS is_repeat
+    FROM windows
+), kept AS (
+    SELECT * FROM judged
+    QUALIFY NOT bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 12 PRECEDING AND CURRENT ROW)
+)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(joined, '')) AS kept_sha256
+FROM texts LEFT JOIN (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS joined FROM kept GROUP BY ALL
+) USING (doc_id)
+"""
