@@ -47,6 +47,12 @@ def land(folder: Path, rows: Iterable[Mapping], schema: StructType) -> str:
     return str(folder)
 
 
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files in or below a table's day folders."""
+    files = Path(folder).rglob("*.parquet")
+    return {file for file in files if "utc_date=" in str(file) and "_staged" not in file.parts}
+
+
 def ramp(n_hours: int, asset: str = "ramp") -> list[dict]:
     """Hourly ticks whose price and volume rise by 1 an hour."""
     return [

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import at, frame, hours_of, ramp, random_features, records
+from tests.stopping import Stopped
 from tickframe.ml.store import ModelStore
 from tickframe.ml.trees import Ensemble, Node
 from tickframe.plans.inference import evaluate_day, evaluate_days
@@ -17,10 +18,6 @@ from tickframe.sources.folders import Folder
 from tickframe.sources.tables import DayTable, KeyedTable, UnfinishedWrite, feature_table, read_features, set_aside
 
 
-class Stopped(Exception):
-    """Stands for the application being killed."""
-
-
 @pytest.fixture(params=["whole days", "days in parts"])
 def table(spark, tmp_path, configure, request):
     """Three days of hourly rows."""
@@ -28,7 +25,7 @@ def table(spark, tmp_path, configure, request):
         configure(DAY_PART_BYTES, 500)
     table = KeyedTable(spark, str(tmp_path / "table"), TICKS, KEY)
     table.upsert(frame(spark, ramp(72), TICKS))
-    assert (table.n_parts > 1) == (request.param == "days in parts")
+    assert table.layout().has_parts == (request.param == "days in parts")
     return table
 
 
@@ -81,14 +78,14 @@ def test_a_rewrite_can_empty_a_day(table):
 
 
 def test_replacing_days_empties_the_covered_ones_without_rows(spark, table):
-    days = DayTable(spark, table.path, TICKS, n_parts=table.n_parts)
+    days = DayTable(spark, table.path, TICKS)
     days.replace_days(revised(spark, 3), covered={date(2024, 3, 8), date(2024, 3, 9)})
     assert hours_of(days.read()) == [3, *range(48, 72)]
 
 
 def test_a_stop_while_a_day_is_being_replaced_loses_no_row(spark, table, monkeypatch):
     def stop_after_clearing_the_day(rows, mode):
-        days = DayTable(spark, table.path, TICKS, n_parts=table.n_parts)
+        days = DayTable(spark, table.path, TICKS)
         days.replace_days(frame(spark, [], TICKS), covered={date(2024, 3, 9)})
         raise Stopped
 

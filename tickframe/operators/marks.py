@@ -1,12 +1,13 @@
 """High-water marks: an append-only table takes only rows later than what each asset already has."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.operators.joins import attach
 from tickframe.operators.series import Fold, Series, map_series
+from tickframe.runtime import materialize
 
 
 def high_water_marks(stored: DataFrame) -> DataFrame:
@@ -14,6 +15,37 @@ def high_water_marks(stored: DataFrame) -> DataFrame:
     return stored.groupBy("asset").agg(F.max("ts").alias("mark_ts"), F.count("*").alias("n_stored"))
 
 
+def raised_marks(marks: DataFrame, added: DataFrame) -> DataFrame:
+    """A table's marks after some rows were added to it."""
+    by_asset = marks.unionByName(high_water_marks(added)).groupBy("asset")
+    return by_asset.agg(F.max("mark_ts").alias("mark_ts"), F.sum("n_stored").alias("n_stored"))
+
+
+def revised_marks(
+    marks: DataFrame, removed: DataFrame, added: DataFrame, all_rows: Callable[[], DataFrame]
+) -> DataFrame:
+    """A table's marks after some of its rows were replaced by others.
+
+    ``all_rows`` of the changed table are asked for only if an asset lost its latest row and got none as late.
+    """
+    gone = high_water_marks(removed).toDF("asset", "gone_ts", "n_gone")
+    revised = materialize(
+        marks.join(gone, "asset", "left")
+        .join(high_water_marks(added).toDF("asset", "new_ts", "n_new"), "asset", "full")
+        .selectExpr(
+            "asset",
+            "if(gone_ts = mark_ts AND (new_ts >= mark_ts) IS NOT TRUE, NULL, greatest(mark_ts, new_ts)) AS mark_ts",
+            "zeroifnull(n_stored) - zeroifnull(n_gone) + zeroifnull(n_new) AS n_stored",
+        )
+        .where("n_stored > 0")
+    )
+    lost = revised.where("mark_ts IS NULL").select("asset")
+    if lost.isEmpty():
+        return revised
+    found = high_water_marks(all_rows()).join(lost, "asset", "left_semi")
+    return revised.where("mark_ts IS NOT NULL").unionByName(found)
+
+
 def is_after(mark: str) -> Column:
     """Whether a row lies strictly after the mark; without a mark, every row does."""
     return F.isnull(mark) | (F.col("ts") > F.col(mark))

@@ -30,8 +30,8 @@ SERIES_ROWS = Limit("spark.tickframe.maxSeriesRows", 50_000)
 BROADCAST_ROWS = Limit("spark.tickframe.maxBroadcastRows", 200_000)
 # An asset with more training rows has its own model fitted across the cluster instead of in one task.
 TASK_TRAINING_ROWS = Limit("spark.tickframe.maxTaskTrainingRows", 100_000)
-# A new keyed table with larger days divides each of them into parts by asset.
-DAY_PART_BYTES = Limit("spark.tickframe.maxDayPartBytes", 64 << 20)
+# A day of a keyed table is divided into more parts by asset when its parts grow larger than this.
+DAY_PART_BYTES = Limit("spark.tickframe.maxDayPartBytes", 128 << 20)
 
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 
 DATE = DateType()
 DOUBLE = DoubleType()
+FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 TEXT = StringType()
@@ -27,6 +29,7 @@ def schema_of(**fields: DataType) -> StructType:
 
 
 KEY = ("asset", "ts")
+MODEL_KEY = ("model_name", "model_version")
 LABEL = "label_up_24h"
 QUOTE_VALUES = ("price", "market_cap", "total_volume")
 CALENDAR_INPUTS = ("hour_of_day", "day_of_week", "is_weekend")
@@ -78,6 +81,8 @@ HOURLY_QUOTES = schema_of(asset=TEXT, hour_ts=TIME, ts=TIME, seq=LONG, **_VALUE_
 
 FEATURES = schema_of(asset=TEXT, ts=TIME, **_INPUT_TYPES, label_up_24h=INT)
 
+MARKS = schema_of(asset=TEXT, mark_ts=TIME, n_stored=LONG)
+
 # Writers of feature batches send the flag and the label as 64-bit integers.
 FEATURE_BATCHES = schema_of(
     row_id=LONG,
@@ -99,6 +104,17 @@ PREDICTION_LOG = schema_of(
     scored_at=TIME,
 )
 
+FORECASTS = schema_of(
+    asset=TEXT,
+    ts=TIME,
+    price=DOUBLE,
+    model_name=TEXT,
+    model_version=LONG,
+    y_proba_up=DOUBLE,
+    y_pred=INT,
+    is_current=FLAG,
+)
+
 MODEL_VERSIONS = schema_of(
     model_version=LONG,
     model_name=TEXT,

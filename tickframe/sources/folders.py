@@ -1,6 +1,8 @@
 """The few folder operations that tables need, on any file system that Spark can reach."""
 
 import copy
+import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +12,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._jvm = spark._jvm
+        self._location = self._class("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -25,7 +28,10 @@ class Folder:
         """The entries that Spark would read, and with ``hidden`` also those starting with ``_`` or ``.``."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # The entries come over as one text, since fetching each from the JVM would take longer than the listing.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        joined = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def size(self) -> int:
@@ -41,9 +47,32 @@ class Folder:
         """Create an empty marker file at this path."""
         self._files.createNewFile(self._location)
 
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        stream = self._files.open(self._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file at this new path. It appears whole or not at all."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        draft = self._location.getParent().suffix(f"/_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._location):
+            raise OSError(f"Could not create {self.path}")
+
     def move_to(self, target: "Folder") -> None:
-        """Rename this folder to ``target``, or move its files there if that exists already."""
-        moves = [(self / name, target / name) for name in self.names()] if target.exists() else [(self, target)]
+        """Rename this folder to ``target``, or if that exists already, move there the files that it lacks."""
+        moves = [(self, target)]
+        if target.exists():
+            moves = [(self / name, target / name) for name in set(self.names()) - set(target.names())]
         self._files.mkdirs(target._location.getParent())
         for source, destination in moves:
             if not self._files.rename(source._location, destination._location):
@@ -52,3 +81,11 @@ class Folder:
     def remove(self) -> None:
         """Delete this folder. Only for one that the caller has just made itself."""
         self._files.delete(self._location, True)
+
+    def _class(self, name: str):
+        return getattr(self._jvm, name)
+
+
+def versioned_name(name: str, version: int) -> str:
+    """A file or folder name that only this version of this name has, whatever characters the name holds."""
+    return f"v{version}-{quote(name, safe='')}"

@@ -1,14 +1,20 @@
 """Tables stored as one folder per UTC date, so that a job reads and rewrites only the days it touches.
 
-They are plain Hive-style folders that any Spark reader can load. A table has one writer at a time.
+They are plain Hive-style folders that any Spark reader can load; ``tickframe.sources.layout`` describes them.
+A table has one writer at a time.
 """
 
+import json
 import logging
-import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
+from itertools import accumulate
+from typing import Self
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +22,33 @@ from pyspark.sql.types import StructField, StructType
 
 from tickframe.functions.utc import as_utc, in_range, midnight, utc_date
 from tickframe.operators.columns import conform
-from tickframe.runtime import DAY_PART_BYTES, materialize
-from tickframe.schemas import DATE, DOUBLE, FEATURES, KEY
+from tickframe.operators.marks import high_water_marks, raised_marks, revised_marks
+from tickframe.runtime import DAY_PART_BYTES, materialize, run_together
+from tickframe.schemas import DATE, DOUBLE, FEATURES, KEY, MARKS
 from tickframe.sources.folders import Folder
+from tickframe.sources.layout import (
+    DAY,
+    MAX_SMALL_FILES,
+    PART,
+    Layout,
+    Usage,
+    add_part_level,
+    day_folder,
+    day_of,
+    grown_parts,
+    merged_parts,
+    wanted_files,
+)
 
 log = logging.getLogger(__name__)
 
-DAY, PART = "utc_date", "asset_part"
-
-# The folder of staged writes, and their marker files: all rows are there; a later run has published them.
+# The folder of staged writes, and their marker files. The first says that all rows are there and what they replace,
+# the second that a later run has published them.
 _STAGED, _COMPLETE, _PUBLISHED = "_staged", "_COMPLETE", "_PUBLISHED"
-# In a table whose days have parts, this folder holds one empty file that is named for their number.
-_N_PARTS = "_parts"
+# The folder of a table's per-asset summaries, which change in the same writes as its rows.
+_SUMMARIES = "_summaries"
+# Compaction publishes its work whenever it has gathered this many leaves.
+_LEAVES_PER_WAVE = 10_000
 
 
 class UnfinishedWrite(RuntimeError):
@@ -35,10 +56,7 @@ class UnfinishedWrite(RuntimeError):
 
 
 class DayTable:
-    """Rows of a declared schema, filed by their ``utc_date`` column or else by the date of ``time``.
-
-    With ``n_parts`` above one, a day is divided into that many folders by a hash of the asset.
-    """
+    """Rows of a declared schema, filed by their ``utc_date`` column or else by the date of ``time``."""
 
     def __init__(
         self,
@@ -49,14 +67,12 @@ class DayTable:
         time: str = "ts",
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
-        n_parts: int = 1,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.path = self.folder.path
         self.schema = schema
         self.time = time
-        self.n_parts = n_parts
         self._format = file_format
         self._options = dict(options or {})
         self._dated_schema = schema if DAY in schema.names else StructType([*schema, StructField(DAY, DATE)])
@@ -67,52 +83,57 @@ class DayTable:
         foreign = [name for name in names if not name.startswith(f"{DAY}=")]
         if foreign:
             raise ValueError(f"{self.path} is not a table of day folders: it holds {foreign[0]}")
-        return list(map(_day_of, names))
+        return list(map(day_of, names))
+
+    def layout(self, days: Collection[date] = ()) -> Layout:
+        """How some days are divided."""
+        return Layout.of(self.folder, days)
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows with ``start <= time < end``; a missing bound is open."""
         first, last = _day_range(start, end)
-        rows = self._load([_folder_name(day) for day in self.days() if first <= day <= last])
+        rows = self._load([day_folder(day) for day in self.days() if first <= day <= last])
         return within(rows, self.time, start, end).select(*self.schema.names)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some dates, without listing the files of any other."""
-        return self._load([_folder_name(day) for day in set(days) & set(self.days())]).select(*self.schema.names)
+        return self._rows_in([day_folder(day) for day in set(days) & set(self.days())])
 
-    def read_from_first(self, rows: DataFrame) -> DataFrame:
-        """The stored rows from the earliest date of ``rows`` on; none if there are no rows."""
-        (first,) = self._filed(rows).select(F.min(DAY)).first()
-        return self.read_days([day for day in self.days() if first and day >= first])
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just the days, or parts of days, in which ``rows`` would be filed."""
+        return self._rows_in(self._stored(self._leaves_of(rows, self._layout_for(rows))))
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The dates under which ``rows`` would be filed."""
-        return set(map(_day_of, self._leaves_of(rows)))
+        return set(map(day_of, self._leaves_of(rows, Layout())))
 
     def replace_days(self, rows: DataFrame, covered: Collection[date] = ()) -> None:
         """Replace the days that ``rows`` has, and empty the ``covered`` days that it hasn't."""
-        emptied = set()
-        if self.n_parts > 1 or set(covered) & set(self.days()):
+        layout, emptied = self.layout(), set()
+        if layout.has_parts or set(covered) & set(self.days()):
             rows = materialize(conform(rows, self.schema))
-            filled = self._leaves_of(rows)
-            emptied = self._leaves({*covered, *map(_day_of, filled)}) - filled
-        self._write(self._arranged(rows), "overwrite")
+            layout = self._layout_for(rows)
+            filled = self._leaves_of(rows, layout)
+            emptied = self._leaves({*covered, *map(day_of, filled)}) - filled
+        self._write(self._arranged(rows, layout), "overwrite")
         self._empty(emptied)
 
-    @property
-    def _levels(self) -> list[str]:
-        return [DAY, PART] if self.n_parts > 1 else [DAY]
+    def _layout_for(self, rows: DataFrame) -> Layout:
+        return self.layout(self.days_of(rows)) if self.layout().has_parts else Layout()
 
     def _leaves(self, days: Collection[date]) -> set[str]:
-        """The innermost folders that some dates have, relative to the table."""
-        names = {_folder_name(day) for day in set(days) & set(self.days())}
-        if self.n_parts == 1:
-            return names
-        return {f"{name}/{part}" for name in names for part in (self.folder / name).names()}
+        """The leaves that some dates have."""
+        stored = set(days) & set(self.days()) if days else set()
+        layout = self.layout() if stored else Layout()
+        return {leaf for day in stored for leaf in layout.leaves(self.folder, day)}
 
-    def _leaves_of(self, rows: DataFrame) -> set[str]:
-        """The innermost folders in which ``rows`` would be filed."""
-        places = self._filed(rows).select(*self._levels).distinct().collect()
-        return {"/".join(f"{level}={value}" for level, value in zip(self._levels, place)) for place in places}
+    def _leaves_of(self, rows: DataFrame, layout: Layout) -> set[str]:
+        """The leaves in which ``rows`` would be filed."""
+        places = self._filed(rows, layout).select(*layout.levels).distinct()
+        return {leaf for (leaf,) in places.select(layout.leaf_column()).collect()}
+
+    def _stored(self, leaves: set[str]) -> set[str]:
+        return leaves & self._leaves(set(map(day_of, leaves)))
 
     def _load(self, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -121,25 +142,34 @@ class DayTable:
         paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
         return reader.options(basePath=self.path, **self._options).load(paths)
 
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        rows = rows if DAY in rows.columns else rows.withColumn(DAY, utc_date(self.time))
-        return rows.withColumn(PART, F.pmod(F.xxhash64("asset"), self.n_parts)) if self.n_parts > 1 else rows
+    def _rows_in(self, folders: Collection[str]) -> DataFrame:
+        return self._load(folders).select(*self.schema.names)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each folder into few files; adaptive execution splits one that is too large for a file."""
-        return self._filed(conform(rows, self.schema)).hint("rebalance", *self._levels)
+    def _filed(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        return layout.add_part(rows if DAY in rows.columns else rows.withColumn(DAY, utc_date(self.time)))
+
+    def _arranged(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Gather each leaf into few files; adaptive execution splits one that is too large for a file."""
+        return self._filed(conform(rows, self.schema), layout).hint("rebalance", *layout.levels)
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        return rows.write.format(self._format).mode(mode).options(**self._options)
+        """A writer of sorted files, with a level of folders for the date and the part if the rows have them."""
+        levels = [name for name in (DAY, PART) if name in rows.columns]
+        order = [*levels, *(name for name in ("asset", self.time) if name in rows.columns)]
+        ordered = rows.sortWithinPartitions(*order) if order else rows
+        return ordered.write.format(self._format).mode(mode).options(**self._options).partitionBy(*levels)
 
     def _write(self, arranged: DataFrame, mode: str) -> None:
-        order = [*self._levels, *(name for name in ("asset", self.time) if name in self.schema.names)]
-        writer = self._writer(arranged.sortWithinPartitions(*order), mode)
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self._levels).save(self.path)
+        self._writer(arranged, mode).option("partitionOverwriteMode", "dynamic").save(self.path)
+
+    def _overwrite(self, folder: str, rows: DataFrame) -> None:
+        """Replace all that a day or a leaf holds."""
+        writer = self._writer(rows.drop(DAY), "overwrite").option("partitionOverwriteMode", "static")
+        writer.save(f"{self.path}/{folder}")
 
     def _empty(self, leaves: Collection[str]) -> None:
         for leaf in leaves:
-            self._writer(self._load([]).drop(DAY), "overwrite").save(f"{self.path}/{leaf}")
+            self._overwrite(leaf, self._load([]))
 
 
 class KeyedTable(DayTable):
@@ -149,8 +179,8 @@ class KeyedTable(DayTable):
     whole under ``_staged`` first. Until it is published, reading raises ``UnfinishedWrite``; the next
     write finishes it.
 
-    If the days of the first write are larger than ``DAY_PART_BYTES``, all days are divided into parts of
-    about that size for good, and changing a row rewrites only its part.
+    A write that makes a day's parts larger than ``DAY_PART_BYTES`` divides that day further, so changing a row
+    rewrites about that much, unless its asset alone has more. Appends merge a leaf's files once there are many.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], *, time: str = "ts"):
@@ -158,24 +188,17 @@ class KeyedTable(DayTable):
         options = {f"parquet.enable.dictionary#{field.name}": "false" for field in schema if field.dataType == DOUBLE}
         super().__init__(spark, path, schema, time=time, options=options)
         self.keys = list(keys)
-        self._is_recovering = False
 
     def days(self) -> list[date]:
-        if not self._is_recovering:
-            require_published(self.folder)
+        require_published(self.folder)
         return super().days()
 
-    def for_writing(self) -> "KeyedTable":
+    def for_writing(self) -> Self:
         """Become the table's one writer, and finish any write that was stopped. Every write method does this."""
-        self.n_parts = max(map(int, (self.folder / _N_PARTS).names()), default=1)
-        for name in [] if self._is_recovering else _unpublished(self.folder):
+        for name in _unpublished(self.folder):
             stage = self._stage(name)
             log.warning("Finishing the interrupted write %s; that folder can then be deleted", stage.path)
-            self._is_recovering = True
-            try:
-                self.upsert(stage.read())
-            finally:
-                self._is_recovering = False
+            self._publish(stage)
             (stage.folder / _PUBLISHED).touch()
         return self
 
@@ -185,82 +208,206 @@ class KeyedTable(DayTable):
         n_rows = rows.count()
         log.info("%d new rows for %s", n_rows, self.path)
         if n_rows:
-            self.for_writing()._commit(rows)
+            self._commit(rows, self.for_writing()._layout_for(rows))
         return rows
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose keys aren't stored yet, leaving all stored rows as they are."""
         if self.for_writing().days():
             rows = materialize(rows)
-            rows = rows.join(self._load(self._stored(self._leaves_of(rows))), self.keys, "left_anti")
-        self._commit(rows)
+            self._commit(rows.join(self.read_beside(rows), self.keys, "left_anti"), self._layout_for(rows))
+        else:
+            self._commit(rows, Layout())
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows, each replacing the stored row of its key. Creates the table if it is absent."""
         if self.for_writing().days():
             self.merge(rows, lambda stored, new: stored.join(new, self.keys, "left_anti").unionByName(new))
         else:
-            self._commit(rows)
+            self._commit(rows, Layout())
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[date]:
-        """Rewrite the folders that ``rows`` falls in as ``combine(stored, rows)``, and return their days.
+        """Rewrite the leaves that ``rows`` falls in as ``combine(stored, rows)``, and return their days.
 
         Where nothing is stored in any of them, the rows are written as they are.
         """
         rows = materialize(conform(rows, self.schema))
-        leaves = self.for_writing()._leaves_of(rows)
+        layout = self.for_writing()._layout_for(rows)
+        leaves = self._leaves_of(rows, layout)
         if stored := self._stored(leaves):
-            self._commit(combine(self._load(stored).select(*self.schema.names), rows), stored)
+            self._commit(combine(self._rows_in(stored), rows), layout, stored)
         elif leaves:
-            self._commit(rows)
-        return set(map(_day_of, leaves))
+            self._commit(rows, layout)
+        return set(map(day_of, leaves))
 
     def rewrite(self, where: Collection[date] | DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some days, or the folders that some rows fall in, by ``change`` of what they hold.
+        """Replace some days, or the leaves that some rows fall in, by ``change`` of what they hold.
 
         Rows that it puts elsewhere are added.
         """
         self.for_writing()
-        leaves = self._stored(self._leaves_of(where)) if isinstance(where, DataFrame) else self._leaves(where)
-        self._commit(change(self._load(leaves).select(*self.schema.names)), leaves)
+        if isinstance(where, DataFrame):
+            layout = self._layout_for(where)
+            leaves = self._stored(self._leaves_of(where, layout))
+        else:
+            layout, leaves = self.layout(where), self._leaves(where)
+        self._commit(change(self._rows_in(leaves)), layout, leaves)
 
-    def _stored(self, leaves: set[str]) -> set[str]:
-        return leaves & self._leaves(set(map(_day_of, leaves)))
-
-    def _commit(self, rows: DataFrame, replaced: Collection[str] = ()) -> None:
-        """Stage rows, then publish them in place of the ``replaced`` folders and beside all others."""
-        stage = self._staged(rows)
-        if self.n_parts == 1 and not self._is_recovering and not self.days():
-            stage = self._divided_if_large(stage)
-        (stage.folder / _COMPLETE).touch()
-        staged, replaced = stage._leaves(stage.days()), set(replaced)
+    def compact(self, target_bytes: int, first_day: date | None = None) -> dict[date, tuple[Usage, Usage]]:
+        """Merge the files of scattered days toward ``target_bytes``; return every day's usage before and after.
+
+        No row changes. A day whose parts are smaller than the target gets fewer, until a write divides it again.
+        """
+        if target_bytes < 1:
+            raise ValueError("target_bytes must be positive")
+        waiting = [day for day in self.for_writing().days() if day >= (first_day or date.min)]
+        layout, before, after, wave = self.layout(), {}, {}, {}
+        while waiting:
+            day = waiting.pop()
+            leaves = {leaf: Usage.of(self.folder / leaf) for leaf in layout.leaves(self.folder, day)}
+            usage = Usage.total(leaves.values())
+            if usage.is_scattered(target_bytes) and (day not in after or usage.n_files < after[day].n_files):
+                wave |= leaves
+            before.setdefault(day, usage)
+            after[day] = usage
+            if wave and (len(wave) >= _LEAVES_PER_WAVE or not waiting):
+                self._merge_files(wave, target_bytes)
+                # Merged files are smaller than their sum, at times so much that they need merging again.
+                waiting, wave = waiting + sorted(set(map(day_of, wave))), {}
+        return {day: (before[day], after[day]) for day in sorted(before)}
+
+    def _merge_files(self, stored: Mapping[str, Usage], target_bytes: int) -> None:
+        """Rewrite those leaves of some whole days that have too many files, in one task per new file."""
+        sizes = Counter()
+        for leaf, usage in stored.items():
+            sizes[day_of(leaf)] += usage.n_bytes
+        old = self.layout(sizes)
+        new = Layout(old.has_parts, {day: merged_parts(old.n_parts(day), sizes[day], target_bytes) for day in sizes})
+        wanted = wanted_files(stored, new, target_bytes)
+        outdated = {leaf for leaf, usage in stored.items() if usage.n_files > wanted.get(leaf, 0)}
+
+        leaves = sorted(set(map(new.successor, outdated)))
+        *firsts, n_tasks = accumulate((wanted[leaf] for leaf in leaves), initial=0)
+        tasks = pa.table({"_leaf": leaves, "_first": firsts, "_n_files": [wanted[leaf] for leaf in leaves]})
+        rows = self._filed(self._load(outdated), new).withColumn("_leaf", new.leaf_column())
+        task = (F.col("_first") + F.pmod(F.hash(*self.keys), "_n_files")).cast("int")
+        dealt = rows.join(F.broadcast(self.spark.createDataFrame(tasks)), "_leaf").repartitionById(n_tasks, task)
+        stage = self._stage(uuid.uuid4().hex)
+        # A file of one row group is never split by a scan, so publishing it gives one file too.
+        writer = stage._writer(dealt.drop(*tasks.column_names), "errorifexists")
+        writer.option("parquet.block.size", max(2 * target_bytes, 128 << 20)).save(stage.path)
+        self._complete(stage, new, {leaf if leaf in wanted else day_folder(day_of(leaf)) for leaf in outdated})
+
+    def _summaries_after(self, stage: DayTable, replaced: set[str]) -> dict[str, DataFrame]:
+        """The table's summaries by name, as they will be with the staged rows in place of the ``replaced`` leaves."""
+        return {}
+
+    def _summary(self, name: str, schema: StructType) -> DataFrame | None:
+        """A stored summary. A table that was filled by other means has none until its next write."""
+        require_published(self.folder)
+        folder = self.folder / _SUMMARIES / name
+        return self.spark.read.schema(schema).parquet(folder.path) if folder.exists() else None
+
+    def _rows_after(self, stage: DayTable, replaced: set[str]) -> DataFrame:
+        """All rows of the table, as they will be with the staged ones in place of the ``replaced`` leaves."""
+        touched = set(map(day_of, replaced))
+        untouched = set(map(day_folder, set(self.days()) - touched)) | (self._leaves(touched) - replaced)
+        return self._rows_in(untouched).union(stage.read())
+
+    def _commit(self, rows: DataFrame, layout: Layout, replaced: Collection[str] = ()) -> None:
+        """Stage rows, then publish them in place of the ``replaced`` leaves and beside all others."""
+        stage = self._staged(rows, layout)
+        for name, summary in self._summaries_after(stage, set(replaced)).items():
+            summary.write.parquet((stage.folder / _SUMMARIES / name).path)
+        self._complete(*self._fitted(stage, layout, set(replaced)))
+
+    def _fitted(self, stage: DayTable, staged_as: Layout, replaced: set[str]) -> tuple[DayTable, Layout, set[str]]:
+        """Extend a staged write by the stored rows of the days that it makes too large and of crowded leaves."""
+        days, limit = stage.days(), DAY_PART_BYTES.of(self.spark)
+        stored_days, old = set(days) & set(self.days()), self.layout(days)
+        sizes = Counter({day: (stage.folder / day_folder(day)).size() for day in days})
+        sizes.update({day: (self.folder / day_folder(day)).size() for day in stored_days})
+        for leaf in replaced:
+            sizes[day_of(leaf)] -= (self.folder / leaf).size()
+        counts = {day: grown_parts(old.n_parts(day), sizes[day], limit) for day in days}
+        grown = {day for day in days if counts[day] != old.n_parts(day)}
+        new = Layout(old.has_parts or bool(grown), counts)
+
+        staged, kept = stage._leaves(days), self._leaves(stored_days) - replaced
+        misfiled = {leaf for leaf in staged if counts[day_of(leaf)] != staged_as.n_parts(day_of(leaf))}
+        added_to = {leaf: Usage.of(self.folder / leaf) for leaf in (staged & kept) - misfiled}
+        crowded = {leaf for leaf, usage in added_to.items() if usage.is_scattered(limit // 4, MAX_SMALL_FILES - 1)}
+        if not (misfiled or crowded):
+            return stage, new, replaced
+
+        absorbed = crowded | {leaf for leaf in kept if day_of(leaf) in grown}
+        fitted = self._staged(stage._rows_in(misfiled | crowded).union(self._rows_in(absorbed)), new)
+        for leaf in staged - misfiled - crowded:
+            (stage.folder / leaf).move_to(fitted.folder / new.successor(leaf))
+        for name in (stage.folder / _SUMMARIES).names():
+            (stage.folder / _SUMMARIES / name).move_to(fitted.folder / _SUMMARIES / name)
+        stage.folder.remove()
+        leaves = {new.successor(leaf) for leaf in replaced | crowded if day_of(leaf) not in grown}
+        return fitted, new, leaves | set(map(day_folder, grown & stored_days))
+
+    def _complete(self, stage: DayTable, layout: Layout, replaced: set[str]) -> None:
+        """Publish a stage in place of some leaves, and of the days that it divides differently."""
+        days = {folder for folder in replaced if layout.has_parts and "/" not in folder}
+        adds_parts = layout.has_parts and not self.layout().has_parts
+        plan = {"adds_parts": adds_parts, "days": sorted(days), "leaves": sorted(replaced - days)}
+        (stage.folder / _COMPLETE).write_text(json.dumps(plan))
+        self._publish(stage)
+        # The marker goes first, so that a stop here can't leave half a stage to be published again.
+        (stage.folder / _COMPLETE).remove()
+        stage.folder.remove()
+
+    def _publish(self, stage: DayTable) -> None:
+        """Bring a complete stage into the table. What replaces something is copied, so all of this can be repeated."""
+        plan = json.loads((stage.folder / _COMPLETE).read_text())
+        if plan["adds_parts"]:
+            add_part_level(self.folder)
+        redivided = plan["days"]
+        run_together(self.spark, [partial(self._overwrite, day, stage._load([day])) for day in redivided])
+
+        staged, replaced = stage._leaves(set(stage.days()) - set(map(day_of, redivided))), set(plan["leaves"])
         if replaced & staged:
             self._write(stage._load(replaced & staged), "overwrite")
         self._empty(replaced - staged)
         for leaf in staged - replaced:
             (stage.folder / leaf).move_to(self.folder / leaf)
-        stage.folder.remove()
-        log.info("Rewrote %d and added to %d folders of %s", len(replaced), len(staged - replaced), self.path)
-
-    def _divided_if_large(self, first: DayTable) -> DayTable:
-        """Settle the number of parts by the table's first write, and stage that again if it needs any."""
-        n_parts = math.ceil(first.folder.size() / max(len(first.days()), 1) / DAY_PART_BYTES.of(self.spark))
-        if n_parts <= 1:
-            return first
-        self.n_parts = n_parts
-        (self.folder / _N_PARTS / str(n_parts)).touch()
-        divided = self._staged(first.read())
-        first.folder.remove()
-        return divided
-
-    def _staged(self, rows: DataFrame) -> DayTable:
+
+        for name in (stage.folder / _SUMMARIES).names():
+            summary, target = (table.folder / _SUMMARIES / name for table in (stage, self))
+            self.spark.read.parquet(summary.path).write.parquet(target.path, mode="overwrite")
+        counts = len(replaced), len(staged - replaced), len(redivided)
+        log.info("Rewrote %d leaves, added to %d and divided %d days anew in %s", *counts, self.path)
+
+    def _staged(self, rows: DataFrame, layout: Layout) -> DayTable:
         stage = self._stage(uuid.uuid4().hex)
-        stage._write(self._arranged(rows), "errorifexists")
+        stage._write(self._arranged(rows, layout), "errorifexists")
         return stage
 
     def _stage(self, name: str) -> DayTable:
         path = (self.folder / _STAGED / name).path
-        return DayTable(self.spark, path, self.schema, time=self.time, options=self._options, n_parts=self.n_parts)
+        return DayTable(self.spark, path, self.schema, time=self.time, options=self._options)
+
+
+class FeatureTable(KeyedTable):
+    """The feature table. Every write also updates each asset's mark, so finding the marks reads no feature row."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, FEATURES, KEY)
+
+    def marks(self) -> DataFrame:
+        """The table's ``high_water_marks``, to be read before its next write."""
+        stored = self._summary("marks", MARKS)
+        return high_water_marks(self.read()) if stored is None else stored
+
+    def _summaries_after(self, stage: DayTable, replaced: set[str]) -> dict[str, DataFrame]:
+        if not replaced:
+            return {"marks": raised_marks(self.marks(), stage.read())}
+        all_rows = partial(self._rows_after, stage, replaced)
+        return {"marks": revised_marks(self.marks(), self._rows_in(replaced), stage.read(), all_rows)}
 
 
 def require_published(table: Folder) -> None:
@@ -275,23 +422,15 @@ def _unpublished(table: Folder) -> list[str]:
     return [name for name in complete if not (staging / name / _PUBLISHED).exists()]
 
 
-def _folder_name(day: date) -> str:
-    return f"{DAY}={day.isoformat()}"
-
-
-def _day_of(folder: str) -> date:
-    return date.fromisoformat(folder.partition("/")[0].removeprefix(f"{DAY}="))
-
-
 def _day_folders(folder: Folder) -> list[str]:
     """The day folders of any Parquet data, ascending; none unless it consists of them."""
     names = folder.names()
     return names if all(name.startswith(f"{DAY}=") for name in names) else []
 
 
-def feature_table(spark: SparkSession, path: str) -> KeyedTable:
+def feature_table(spark: SparkSession, path: str) -> FeatureTable:
     """The feature table at ``path``; it needn't exist yet."""
-    return KeyedTable(spark, path, FEATURES, KEY)
+    return FeatureTable(spark, path)
 
 
 def read_features(
@@ -305,7 +444,7 @@ def read_features(
     folder, (first, last) = Folder(spark, path), _day_range(start, end)
     require_published(folder)
     names = _day_folders(folder) if start or end else []
-    days = [f"{folder.path}/{name}" for name in names if first <= _day_of(name) <= last]
+    days = [f"{folder.path}/{name}" for name in names if first <= day_of(name) <= last]
     try:
         rows = spark.read.option("basePath", path).parquet(*days) if days else spark.read.parquet(path)
     except AnalysisException as error:
@@ -317,7 +456,7 @@ def read_features(
 
 def latest_feature_date(spark: SparkSession, path: str) -> date | None:
     """The last UTC date with a feature row. Of a feature table, only the newest folders are read."""
-    for start in [midnight(_day_of(name)) for name in reversed(_day_folders(Folder(spark, path)))] or [None]:
+    for start in [midnight(day_of(name)) for name in reversed(_day_folders(Folder(spark, path)))] or [None]:
         if latest := read_features(spark, path, start).select(utc_date(F.max("ts"))).first()[0]:
             return latest
     return None
