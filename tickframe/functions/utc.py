@@ -6,7 +6,7 @@ zone, so these work on epoch time instead.
 
 from datetime import date, datetime, time, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR_SECONDS = 3_600
@@ -49,3 +49,9 @@ def in_range(ts: str, start: datetime | None, end: datetime | None) -> Column:
     """Whether ``start <= ts < end``; a missing bound is open."""
     after_start = F.col(ts) >= as_utc(start) if start else F.lit(True)
     return after_start & (F.col(ts) < as_utc(end)) if end else after_start
+
+
+def instants(rows: DataFrame, *aggregates: Column) -> list[datetime | None]:
+    """Compute aggregates that are instants, and return them in UTC."""
+    found = (column[0].as_py() for column in rows.agg(*aggregates).toArrow().columns)
+    return [moment and as_utc(moment) for moment in found]

@@ -100,20 +100,37 @@ def recent_hourly_quotes(ticks: DataFrame, marks: DataFrame | None = None) -> Da
         pending = materialize(spans.withColumnRenamed("ts", "mark_ts"))
     else:
         pending = materialize(spans.join(marks.select("asset", "mark_ts"), "asset", "left").where(is_after("mark_ts")))
+    return quotes_looking_back(pending, lambda bounds: ticks, _LOOKBACK_HOURS)
 
-    found = []
-    for hours in (*_LOOKBACK_HOURS, None):
+
+def quotes_looking_back(
+    pending: DataFrame,
+    ticks_since: Callable[[DataFrame], DataFrame],
+    lookback_hours: Sequence[int],
+    at_hand: DataFrame | None = None,
+) -> DataFrame:
+    """The ``recent_history`` of the ``pending`` assets, each read only as far back from its ``mark_ts`` as it needs.
+
+    ``ticks_since`` gets the assets that need more, with their ``first_ts`` and a time ``since``, and returns at least
+    their ticks from then on. ``at_hand`` are hourly quotes with these columns, which are tried before any ticks.
+    """
+
+    def where_enough(hourly: DataFrame) -> DataFrame:
+        placed = _with_history_start(hourly, ~is_after("mark_ts"))
+        enough = placed.where("_place >= _start AND (_start > 0 OR since <= first_ts)")
+        return materialize(enough.drop("_place", "_start", "since", "first_ts"))
+
+    found = [] if at_hand is None else [where_enough(at_hand)]
+    for hours in (*lookback_hours, None):
+        pending = pending.join(found[-1], "asset", "left_anti") if found else pending
         since = F.coalesce(hour_start(add_hours("mark_ts", -hours)), "first_ts") if hours else F.col("first_ts")
         bounds = pending.select("asset", "mark_ts", "first_ts", since.alias("since"))
         (earliest,) = bounds.select(F.unix_micros(F.min("since"))).first()
         if earliest is None and found:
             break
-        recent = ticks.where(F.col("ts") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+        recent = ticks_since(bounds).where(F.col("ts") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
         recent = attach(recent, bounds.select("asset", "since"), ["asset"]).where("ts >= since")
-        placed = _with_history_start(hourly_quotes(recent).join(bounds, "asset"), ~is_after("mark_ts"))
-        enough = placed.where("_place >= _start AND (_start > 0 OR since <= first_ts)")
-        found.append(materialize(enough.drop("_place", "_start", "since", "first_ts")))
-        pending = pending.join(found[-1], "asset", "left_anti")
+        found.append(where_enough(hourly_quotes(recent).join(bounds, "asset")))
     return reduce(DataFrame.unionByName, found)
 
 

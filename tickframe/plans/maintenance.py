@@ -1,5 +1,7 @@
 """Jobs that bring an existing feature table up to date or mend it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,20 +9,18 @@ from tickframe.operators.audit import feature_findings
 from tickframe.operators.columns import conform, null_non_finite
 from tickframe.operators.coverage import hole_fillers
 from tickframe.operators.dedup import keep_last
-from tickframe.operators.features import (
-    recent_hourly_quotes,
-    storable_rows,
-    storable_rows_after_mark,
-    storable_rows_of_any_length,
-)
+from tickframe.operators.features import storable_rows, storable_rows_after_mark, storable_rows_of_any_length
 from tickframe.operators.joins import attach
 from tickframe.operators.labels import contradicted_labels
-from tickframe.operators.marks import add_running_marks, high_water_marks, is_after, only_new_rows
+from tickframe.operators.marks import add_running_marks, is_after, only_new_rows
 from tickframe.operators.quotes import hourly_quotes
 from tickframe.runtime import materialize
 from tickframe.schemas import FEATURES, KEY, LABEL, LONG, schema_of
+from tickframe.sources.history import recent_quotes
 from tickframe.sources.payloads import payload_quotes, read_payloads
-from tickframe.sources.tables import feature_table, read_features, set_aside
+from tickframe.sources.tables import KeyedTable, feature_table, read_features, set_aside
+
+TARGET_FILE_BYTES = 32 << 20
 
 _BATCH_ROW = schema_of(**{field.name: field.dataType for field in FEATURES}, batch_id=LONG, row_id=LONG)
 _CAN_CONFORM = f"(ts IS NOT NULL AND is_weekend IN (0, 1) AND {LABEL} IN (0, 1)) IS TRUE"
@@ -47,7 +47,7 @@ def append_batches(spark: SparkSession, source: str, table_path: str) -> DataFra
     """Apply feature batches in order, each adding only rows after the marks; return the added rows."""
     table = feature_table(spark, table_path).for_writing()
     sent = _conformed(spark.read.parquet(source))
-    rows = only_new_rows(sent, high_water_marks(table.read_from_first(sent)))
+    rows = only_new_rows(sent, table.marks())
     offers = rows.groupBy("asset", "batch_id").agg(F.max("ts").alias("offered_ts"))
     marks = add_running_marks(offers, ["batch_id"]).select("asset", "batch_id", "mark_before")
     in_time = attach(rows, marks, ["asset", "batch_id"]).where(is_after("mark_before"))
@@ -57,11 +57,11 @@ def append_batches(spark: SparkSession, source: str, table_path: str) -> DataFra
 def catch_up(spark: SparkSession, source: str, table_path: str) -> DataFrame:
     """Append every matured row after the marks from raw ticks, however old the marks; return them.
 
-    A refresh sees only a few days, so after a longer stop it would leave a hole for good.
+    A refresh sees only a few days, so after a longer stop it would leave a hole for good. Of a tick history this
+    reads only what the new rows depend on; any other Parquet ticks are scanned whole.
     """
     table = feature_table(spark, table_path).for_writing()
-    hourly = recent_hourly_quotes(spark.read.parquet(source), high_water_marks(table.read()))
-    return table.append(storable_rows_after_mark(hourly))
+    return table.append(storable_rows_after_mark(recent_quotes(spark, source, table.marks())))
 
 
 def fill_holes(spark: SparkSession, source: str, table_path: str) -> DataFrame:
@@ -102,6 +102,22 @@ def audit_features(
     return findings.drop("expected")
 
 
+def compact_features(
+    spark: SparkSession, table_path: str, target_bytes: int = TARGET_FILE_BYTES, first_day: date | None = None
+) -> DataFrame:
+    """Merge the small files of a feature table, changing no row; return each day's files before and after.
+
+    Afterwards a day has at most one file, plus two for every ``target_bytes`` of its size. Days that are so already
+    aren't touched, so a second run rewrites nothing. The files keep the columns and types that they have.
+    """
+    if feature_table(spark, table_path).for_writing().days():
+        table = KeyedTable(spark, table_path, read_features(spark, table_path).schema, KEY)
+    else:
+        table = feature_table(spark, table_path)
+    days = [(day, *before, after.n_files) for day, (before, after) in table.compact(target_bytes, first_day).items()]
+    return spark.createDataFrame(days, "utc_date date, files_before bigint, bytes_before bigint, files_after bigint")
+
+
 def _conformed(batches: DataFrame) -> DataFrame:
     """The batch rows that fit the table, in its column order and types."""
     return null_non_finite(conform(batches.where(_CAN_CONFORM), _BATCH_ROW))
