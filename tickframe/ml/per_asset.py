@@ -31,8 +31,8 @@ _ARROW_MODELS = to_arrow_schema(ASSET_MODELS)
 # Fitting costs far more per byte than adaptive execution assumes, so its tasks are sized by hand.
 _ASSETS_PER_TASK = 100
 _TASKS_PER_CORE = 3
-# The trees of models that are fitted together wait in one process, at about 2 MB a model.
-_MIN_FITS_AT_ONCE, _MAX_FITS_AT_ONCE = 32, 512
+# The trees of models that are fitted together wait in one process with their histograms, at about 3 MB a model.
+_MIN_FITS_AT_ONCE, _MAX_FITS_AT_ONCE = 32, 128
 
 
 def train_per_asset(rows: DataFrame, model_path: str, params: BoostingParams = BoostingParams()) -> DataFrame:
