@@ -4,8 +4,9 @@ import math
 
 import pytest
 
-from tests.builders import at, frame, hours_of, land, payload, ramp, random_features, records
+from tests.builders import at, data_files, frame, hours_of, land, payload, ramp, random_features, records
 from tests.comparing import assert_same_rows
+from tests.stopping import unreadable
 from tickframe.operators import features
 from tickframe.operators.features import storable_rows
 from tickframe.operators.splits import TRAINING_VIEW, input_names
@@ -118,7 +119,8 @@ def test_the_log_of_a_refresh_says_what_happened_to_each_asset(spark, tmp_path,
     fetches += [fetches[0], {**payload(8, ramp(60, "failed")), "payload": None}, payload(9, ramp(60, "backfilled"), 90)]
     fetches += [payload(7, [{**tick, "ts": at(tick["seq"] + 0.5)} for tick in ramp(54, "same_hour")])]
 
-    log = ingest.logged_refresh(spark, land(tmp_path / "in", fetches, PAYLOADS), path, str(tmp_path / "log"))
+    with unreadable(data_files(path)):
+        log = ingest.logged_refresh(spark, land(tmp_path / "in", fetches, PAYLOADS), path, str(tmp_path / "log"))
     assert [tuple(row.values()) for row in records(log, "asset")] == [
         ("current", 2, "nothing_new", 60, 34, 10, 0, at(26), at(35), at(35), at(35), None),
         ("failed", None, "no_payload", 0, 0, 0, 0, None, None, None, None, None),

@@ -6,6 +6,7 @@ of its own test rows.
 
 import math
 from bisect import bisect_right
+from collections.abc import Sequence
 from datetime import datetime
 from fractions import Fraction
 from itertools import accumulate
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tickframe.functions.numbers import quoted
 from tickframe.functions.utc import HOUR_SECONDS, as_utc, hour_start
 from tickframe.operators.columns import drop_incomplete
 from tickframe.operators.dedup import keep_last
@@ -21,21 +23,27 @@ from tickframe.operators.indicators import HORIZON
 from tickframe.operators.joins import attach
 from tickframe.operators.series import Fold, Series, map_series, number_rows
 from tickframe.runtime import SERIES_ROWS, materialize
-from tickframe.schemas import FEATURE_COLUMNS, KEY, LABEL, MODEL_INPUTS
+from tickframe.schemas import KEY, LABEL, MODEL_INPUTS
 
 TIME_ORDER = ("ts", "asset")
 TRAIN_SHARE = Fraction(4, 5)
 TRAINING_VIEW = "direction_training"
 
 
-def usable_rows(features: DataFrame) -> DataFrame:
-    """The feature rows with finite inputs and a label of 0 or 1, in table column order."""
-    return drop_incomplete(features.where(f"{LABEL} IN (0, 1)"), MODEL_INPUTS).select(*FEATURE_COLUMNS)
+def usable_rows(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, label: str = LABEL) -> DataFrame:
+    """The feature rows with finite inputs and a label of 0 or 1: their key, the inputs in order, and the label."""
+    labelled = features.where(f"{quoted(label)} IN (0, 1)")
+    return drop_incomplete(labelled, inputs).selectExpr(*map(quoted, (*KEY, *inputs, label)))
+
+
+def labelled_view(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, label: str = LABEL) -> DataFrame:
+    """The usable rows, with the label column marked in its metadata."""
+    return usable_rows(features, inputs, label).withMetadata(label, {"role": "label"})
 
 
 def define_training_view(features: DataFrame, name: str = TRAINING_VIEW) -> DataFrame:
-    """Register the usable rows as a view whose label column is marked in its metadata."""
-    view = usable_rows(features).withMetadata(LABEL, {"role": "label"})
+    """Register the ``labelled_view`` of all inputs in the session."""
+    view = labelled_view(features)
     view.createOrReplaceTempView(name)
     return view
 
