@@ -1,12 +1,13 @@
 """Saved models: a table of versions and a table of tree nodes, both plain Parquet.
 
-A model is known by its name and its version, and each name counts its own versions.
+A model is known by its name and its version, and each name counts its own versions. One name is in use: a job that
+isn't given a model takes its highest version. Saving under another name never changes that; only ``use`` does.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 from tickframe.ml.trees import Ensemble, ensemble_of, is_whole
 from tickframe.operators.columns import conform
 from tickframe.schemas import MODEL_NODES, MODEL_VERSIONS, TEXT, TREE_NODES
-from tickframe.sources.folders import Folder
+from tickframe.sources.folders import Folder, versioned_name
 from tickframe.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
@@ -39,6 +40,10 @@ class SavedModel(NamedTuple):
         """The version as a ``model_version`` column."""
         return F.lit(self.version).cast("bigint").alias("model_version")
 
+    def key_columns(self) -> tuple[Column, Column]:
+        """The columns ``model_name`` and ``model_version``."""
+        return F.lit(self.name).alias("model_name"), self.version_column()
+
 
 class ModelStore:
     """The models under one folder. Models are only ever added, by one writer at a time."""
@@ -46,6 +51,8 @@ class ModelStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        # One numbered file for each time that a name was put in use.
+        self._choices = Folder(spark, path) / "name_in_use"
 
     def versions(self, name: str | None = None) -> DataFrame:
         """One row per saved model, or per version of one name, with its ordered input names."""
@@ -59,10 +66,14 @@ class ModelStore:
 
     def report_path(self, version: int, name: str = DEFAULT_MODEL_NAME) -> str:
         """The folder for what is known about a model: its metrics, schemas and leak checks."""
-        return f"{self.path}/reports/v{version}-{quote(name, safe='')}"
+        return f"{self.path}/reports/{versioned_name(name, version)}"
 
     def describe(self, version: int | None = None, name: str | None = None) -> Row:
-        """The row of the given version, or of the highest. Without a name, the first registered of that number."""
+        """The row of the given version, or of the highest, of the given name or else the one in use.
+
+        In tables that this class never added to, no name was chosen, and the version alone decides.
+        """
+        name = self._chosen_name() if name is None else name
         versions = self.versions(name)
         if version is not None:
             versions = versions.where(F.col("model_version") == version)
@@ -75,40 +86,65 @@ class ModelStore:
     def load(self, version: int | None = None, name: str | None = None) -> SavedModel:
         """The model that ``describe`` picks, with its trees."""
         chosen = self.describe(version, name)
-        name, version = chosen.model_name, chosen.model_version
-        is_own = (F.col("model_version") == version) & (F.coalesce("model_name", F.lit(name)) == name)
-        nodes = self.nodes().where(is_own).limit(MAX_LOADED_NODES + 1).toArrow().to_pylist()
-        if len(nodes) > MAX_LOADED_NODES:
-            raise ValueError(f"Version {version} of {name} has more than {MAX_LOADED_NODES} nodes")
-        nodes = [node for node in nodes if node["model_name"] == name] or nodes
+        name, version, nodes = chosen.model_name, chosen.model_version, self._node_rows(chosen)
         if n_damaged := sum(not is_whole(node) for node in nodes):
             log.warning("Version %d of %s has %d damaged nodes; its scores are unreliable", version, name, n_damaged)
         return SavedModel(name, version, ensemble_of(chosen.feature_names, chosen.base_margin, nodes))
 
     def save(self, model: Ensemble, name: str = DEFAULT_MODEL_NAME) -> int:
-        """Add the model as the next version of ``name``, and return its number.
+        """Add the model as the next version of ``name``, and return its number. A store's first name is put in use.
 
         The version row is written last, so a save that stops halfway is never loaded, and its
         number isn't used again.
         """
+        return self._add(name, model.input_names, model.base_margin, model.node_rows())
+
+    def adopt(self, source: "ModelStore", model: Row, name: str) -> int:
+        """Like ``save``, for a row of the ``versions`` of this or another store. Its nodes are copied unchanged."""
+        return self._add(name, model.feature_names, model.base_margin, source._node_rows(model))
+
+    def use(self, name: str) -> None:
+        """Put a name that has a saved model in use."""
+        self._choose(self.describe(name=name).model_name)
+
+    def copy_to(self, path: str) -> "ModelStore":
+        """Start a new store that holds all these models under their names and versions, with the same name in use."""
+        copy = ModelStore(self.spark, path)
+        with_model_names(self.nodes(), self.versions()).write.parquet(copy._table_path("model_nodes"))
+        self.versions().write.parquet(copy._table_path("model_versions"))
+        if (name := self._chosen_name()) is not None:
+            copy._choose(name)
+        return copy
+
+    def _node_rows(self, model: Row) -> list[dict]:
+        name, version = model.model_name, model.model_version
+        is_own = (F.col("model_version") == version) & (F.coalesce("model_name", F.lit(name)) == name)
+        nodes = self.nodes().where(is_own).limit(MAX_LOADED_NODES + 1).toArrow().to_pylist()
+        if len(nodes) > MAX_LOADED_NODES:
+            raise ValueError(f"Version {version} of {name} has more than {MAX_LOADED_NODES} nodes")
+        return [node for node in nodes if node["model_name"] == name] or nodes
+
+    def _add(self, name: str, input_names: Sequence[str], base_margin: float, node_rows: list[dict]) -> int:
+        if self._chosen_name() is None:
+            self._choose(name if self.versions().isEmpty() else self.describe().model_name)
         taken = self.versions().unionByName(self.nodes(), allowMissingColumns=True)
         own_versions = F.when(F.col("model_name") == name, F.col("model_version"))
         version, first_id = ((highest or 0) + 1 for highest in taken.agg(F.max(own_versions), F.max("node_id")).first())
-        ids = {key: F.col(key) + first_id for key in ("node_id", "left_id", "right_id")}
+        shift = first_id - min((node["node_id"] for node in node_rows), default=0)
+        ids = {key: F.col(key) + shift for key in ("node_id", "left_id", "right_id")}
         identity = {"model_version": version, "model_name": name}
-        nodes = self._frame(model.node_rows(), TREE_NODES).withColumns(ids)
+        nodes = self._frame(node_rows, TREE_NODES).withColumns(ids)
         self._append("model_nodes", nodes.withColumns({key: F.lit(value) for key, value in identity.items()}))
-        row = {"feature_names": model.input_names, "base_margin": model.base_margin}
-        row["registered_at"] = datetime.now(timezone.utc)
+        row = {"feature_names": input_names, "base_margin": base_margin, "registered_at": datetime.now(timezone.utc)}
         self._append("model_versions", self._frame([identity | row], MODEL_VERSIONS))
         return version
 
-    def copy_to(self, path: str) -> "ModelStore":
-        """Start a new store that holds all these models under their names and versions."""
-        copy = ModelStore(self.spark, path)
-        self.nodes().write.parquet(copy._table_path("model_nodes"))
-        self.versions().write.parquet(copy._table_path("model_versions"))
-        return copy
+    def _chosen_name(self) -> str | None:
+        choices = self._choices.names()
+        return (self._choices / max(choices, key=int)).read_text() if choices else None
+
+    def _choose(self, name: str) -> None:
+        (self._choices / str(len(self._choices.names()) + 1)).write_text(name)
 
     def _table_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
@@ -125,3 +161,20 @@ class ModelStore:
     def _append(self, name: str, rows: DataFrame) -> None:
         schema = _NAMED_NODES if name == "model_nodes" else MODEL_VERSIONS
         conform(rows, schema).hint("rebalance").write.mode("append").parquet(self._table_path(name))
+
+
+def use_model(spark: SparkSession, model_path: str, model_name: str) -> None:
+    """Put a name in use: jobs that aren't given a model take its highest version from now on."""
+    ModelStore(spark, model_path).use(model_name)
+
+
+def is_model(name: str, version: int) -> Column:
+    """Whether a row belongs to the model of this name and version."""
+    return (F.col("model_name") == name) & (F.col("model_version") == version)
+
+
+def with_model_names(nodes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give the nodes that were saved without a name that of the first model registered with their version."""
+    first_name = F.min_by("model_name", F.struct("registered_at", "model_name")).alias("_first_name")
+    named = nodes.join(versions.groupBy("model_version").agg(first_name), "model_version", "left")
+    return named.withColumn("model_name", F.coalesce("model_name", "_first_name")).drop("_first_name")

@@ -23,7 +23,7 @@ from tickframe.sources.tables import DayTable, KeyedTable
 from tickframe.streaming.files import Pace, run_stream
 
 SCORES = schema_of(
-    asset=TEXT, ts=TIME, batch_id=LONG, row_id=LONG, model_version=LONG, y_proba_up=DOUBLE, y_pred=INT
+    asset=TEXT, ts=TIME, batch_id=LONG, row_id=LONG, model_name=TEXT, model_version=LONG, y_proba_up=DOUBLE, y_pred=INT
 )
 DAILY_COUNTS = schema_of(
     model_version=LONG, utc_date=DATE, n_rows=LONG, **dict.fromkeys(CELLS, LONG), accuracy=DOUBLE
@@ -62,11 +62,11 @@ def stream_scores(
     table = score_table(spark, table_path)
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return keep_last(stored.unionByName(new), KEY, (*_WRITE_ORDER, "model_version"))
+        return keep_last(stored.unionByName(new), KEY, (*_WRITE_ORDER, "model_version", "model_name"))
 
     def apply_batch(rows: DataFrame) -> None:
         latest = keep_last(rows.where("ts IS NOT NULL"), KEY, _WRITE_ORDER)
-        scored = add_predictions(latest, model.ensemble).select("*", model.version_column())
+        scored = add_predictions(latest, model.ensemble).select("*", *model.key_columns())
         table.merge(scored, combine)
 
     run_stream(spark, source, FEATURE_BATCHES, checkpoint, apply_batch, pace)
