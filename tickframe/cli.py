@@ -10,9 +10,21 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from tickframe.ml.boosting import BoostingParams
-from tickframe.plans import archive, end_to_end, inference, ingest, maintenance, publishing, training
+from tickframe.ml.store import use_model
+from tickframe.plans import (
+    archive,
+    end_to_end,
+    inference,
+    ingest,
+    maintenance,
+    publishing,
+    recurring,
+    side_by_side,
+    training,
+)
 from tickframe.queries.catalog import QUERIES, run_query
 from tickframe.runtime import build_session
+from tickframe.sources.views import save_view
 from tickframe.streaming import features, predictions, quotes
 from tickframe.streaming.files import Pace
 
@@ -29,11 +41,18 @@ JOBS: dict[str, Callable] = {
     "fill-holes": maintenance.fill_holes,
     "repair-labels": maintenance.repair_labels,
     "audit": maintenance.audit_features,
+    "compact": maintenance.compact_features,
+    "import-ticks": recurring.import_ticks,
+    "daily-run": recurring.daily_run,
+    "save-view": save_view,
     "train": training.train_model,
+    "train-view": training.train_from_view,
     "retrain": training.retrain_model,
+    "use-model": use_model,
     "evaluate-day": inference.evaluate_day,
     "evaluate-days": inference.evaluate_days,
     "forecast": inference.publish_forecast,
+    "publish-models": side_by_side.publish_models,
     "publish-predictions": publishing.publish_predictions,
     "publish-metrics": publishing.publish_metrics,
     "import-reports": archive.import_reports,
@@ -49,6 +68,15 @@ JOBS: dict[str, Callable] = {
     "query": run_query,
 }
 
+
+def _comma_list(text: str) -> list[str]:
+    return text.split(",")
+
+
+def _model_list(text: str) -> list[tuple[str, int]]:
+    return [(name, int(version)) for name, _, version in (model.rpartition(":") for model in _comma_list(text))]
+
+
 # How to read and describe each job argument.
 _ARGUMENTS = {
     "source": (str, "Parquet file or folder to read"),
@@ -56,6 +84,13 @@ _ARGUMENTS = {
     "model_path": (str, "folder of the saved models"),
     "report_path": (str, "folder of the daily reports"),
     "output_path": (str, "folder for the tables that the job writes"),
+    "history_path": (str, "the stored history of ticks"),
+    "forecast_path": (str, "the table of all runs' forecasts"),
+    "view_path": (str, "folder of the stored training views"),
+    "view_name": (str, "the view's name"),
+    "view_version": (int, "the view's version"),
+    "inputs": (_comma_list, "the model inputs in order, separated by commas (default: all 33)"),
+    "label": (str, "the label column (default: %(default)s)"),
     "archive_path": (str, "folder of old daily reports"),
     "asset": (str, "the asset, if the folder holds only its dates"),
     "log_path": (str, "folder to which the log of each run is added"),
@@ -67,8 +102,13 @@ _ARGUMENTS = {
     "result_path": (str, "new folder for the result as Parquet"),
     "days_window": (int, "read the payloads that asked for this many days (default: %(default)s)"),
     "grace_hours": (float, "how long after its end an hour may still get a tick (default: %(default)s)"),
+    "late_hours": (int, "how many of an asset's newest hourly quotes a tick may still change (default: %(default)s)"),
+    "target_bytes": (int, "the size to merge files toward (default: %(default)s)"),
+    "cutoff": (datetime.fromisoformat, "see only the ticks that had landed by this UTC time (default: all)"),
     "model_name": (str, "the name under which the model is saved (default: %(default)s)"),
     "model_version": (int, "default: the highest"),
+    "models": (_model_list, "NAME:VERSION, separated by commas (default: all that the table can feed)"),
+    "name_in_use": (str, "the name to mark as in use (default: the store's)"),
     "day": (date.fromisoformat, "UTC date (default: two days before the table's latest)"),
     "first_day": (date.fromisoformat, "first UTC date (default: the table's first)"),
     "last_day": (date.fromisoformat, "last UTC date (default: the table's last)"),
