@@ -33,6 +33,13 @@ LAGS = {
 # The furthest look back: the slow mean reaches 23 rows, and its spread is lagged by 3 more.
 WARM_UP = max(ROLLING_SIZES) - 1 + max(LAGS["ma_diff_6_24"])
 
+# How many rows back each filled quote value is a divisor of some input.
+DIVISOR_STEPS = {
+    "price": tuple(range(1, max(ROLLING_SIZES) + 1)),
+    "market_cap": MARKET_CAP_STEPS,
+    "total_volume": (*VOLUME_STEPS, *(1 + lag for lag in LAGS["volume_change_1h"])),
+}
+
 
 def add_calendar(rows: DataFrame) -> DataFrame:
     """UTC ``hour_of_day``, ``day_of_week`` (Monday is 0) and ``is_weekend``."""
