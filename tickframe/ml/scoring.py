@@ -1,7 +1,7 @@
 """Apply a model to feature rows. Scoring is a map over Arrow batches and needs no shuffle."""
 
 import logging
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -56,10 +56,13 @@ def prediction_columns(margins: Column) -> dict[str, Column]:
     return {"y_proba_up": probability, "y_pred": threshold_label(probability)}
 
 
-def add_predictions(rows: DataFrame, model: Ensemble) -> DataFrame:
-    """Add ``y_proba_up`` and ``y_pred``, which are null for a row that lacks an input."""
+def add_predictions(rows: DataFrame, model: Ensemble, margin_of: Callable[[Ensemble], Column] = margin) -> DataFrame:
+    """Add ``y_proba_up`` and ``y_pred``, which are null for a row that lacks an input.
+
+    With ``tickframe.ml.expressions.compiled_margin`` as ``margin_of``, no Python runs on the executors.
+    """
     require_inputs(model.input_names, rows.columns)
-    with_margin = rows.withColumn("_margin", margin(model))
+    with_margin = rows.withColumn("_margin", margin_of(model))
     return with_margin.withColumns(prediction_columns(F.col("_margin"))).drop("_margin")
 
 
