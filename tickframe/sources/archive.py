@@ -3,7 +3,6 @@
 Both kinds of file come in an older and a newer layout, and some files are cut short.
 """
 
-import re
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -53,10 +52,11 @@ def read_report_files(spark: SparkSession, path: str, asset: str | None = None)
     """
     root = Folder(spark, path)
     (full_name, plain_name), prefix = root.full_names(), "" if asset is None else f"reports/{asset}/"
-    # Spark skips a folder whose name starts with "_" or ".", as an asset's may, unless a pattern matches it.
-    below = "/reports/*" if asset is None and (root / "reports").names(hidden=True) else ""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "{predictions.csv,metrics.json}"}
-    found = spark.read.load(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root.path) + below, "binaryFile", **options)
+    # Spark skips a folder whose name starts with "_" or ".", as an asset's may, unless it is given by name. Names are
+    # taken literally, since Hadoop's patterns fail on a colon.
+    assets = (root / "reports").names(hidden=True) if asset is None else []
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "{predictions.csv,metrics.json}", "__globPaths__": False}
+    found = spark.read.load([f"{root.path}/reports/{name}" for name in assets] or root.path, "binaryFile", **options)
     texts = found.select(
         F.concat(F.lit(prefix), F.substr("path", F.lit(len(full_name) + 2))).alias("file_path"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
