@@ -3,12 +3,17 @@
 The model in use is the highest version.
 """
 
+from collections.abc import Sequence
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.hours import comma_list
-from tickframe.functions.utc import utc_date
+from tickframe.functions.utc import instants, utc_date
 from tickframe.ml import inspection
+from tickframe.ml.expressions import compiled_margin
 from tickframe.ml.scoring import add_predictions, loss_curve, require_inputs, without_unscored
 from tickframe.ml.store import ModelStore
 from tickframe.operators import coverage
@@ -16,7 +21,7 @@ from tickframe.operators.dedup import hourly_last
 from tickframe.operators.labels import add_next_day
 from tickframe.operators.metrics import CELLS, class_report, confusion_counts
 from tickframe.operators.splits import add_split, train_test
-from tickframe.plans import inference
+from tickframe.plans import inference, recurring
 from tickframe.queries.inputs import read_table, table_path, training_set
 from tickframe.runtime import scratch_path
 from tickframe.schemas import KEY, LABEL
@@ -35,9 +40,32 @@ def score_feature_rows(
     return without_unscored(predictions.select(*KEY, model.version_column(), "y_proba_up", "y_pred"), counter)
 
 
+def score_without_python(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scores from the model compiled to a SQL expression, for executors that run no Python."""
+    model = ModelStore(spark, data_dir).load()
+    predictions = add_predictions(read_table(spark, data_dir, "feature_rows"), model.ensemble, compiled_margin)
+    return without_unscored(predictions.select(*KEY, model.version_column(), "y_proba_up", "y_pred"))
+
+
 def forecast_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each asset will be higher in 24 hours, predicted from its newest raw ticks."""
-    return inference.forecast(spark, table_path(data_dir, "quote_ticks"), data_dir)
+    return inference.forecast(spark, table_path(data_dir, "quote_ticks"), data_dir).drop("model_name")
+
+
+def ticks_to_daily_forecasts(spark: SparkSession, data_dir: str, hours_before: Sequence[int] = (48, 24)) -> DataFrame:
+    """What successive production runs store and forecast for each asset, starting from empty tables.
+
+    The first runs see the ticks that had landed ``hours_before`` the latest quote, and the last run sees all.
+    """
+    source, folder = table_path(data_dir, "quote_ticks"), scratch_path(spark, "daily-runs")
+    tables = [f"{folder}/{name}" for name in ("ticks", "features", "forecasts")]
+    (latest,) = instants(spark.read.parquet(source), F.max("ts"))
+    cutoffs = [*(latest and latest - timedelta(hours=hours) for hours in hours_before), None]
+    runs = [
+        recurring.daily_run(spark, source, *tables, data_dir, cutoff).select(F.lit(number).alias("run_no"), "*")
+        for number, cutoff in enumerate(cutoffs, 1)
+    ]
+    return reduce(DataFrame.union, runs)
 
 
 def next_day_truth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,4 +144,4 @@ def saved_model_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version's top 20 inputs by mean split gain, flagging one so dominant that it may leak."""
     store = ModelStore(spark, data_dir)
-    return inspection.feature_importance(store.versions(), store.nodes())
+    return inspection.feature_importance(store.versions(), store.nodes()).drop("model_name")

@@ -2,9 +2,9 @@
 
 from tickframe.queries.datasets_sql import SPLIT
 from tickframe.queries.feature_table_sql import missing_hours_sql
-from tickframe.queries.features_sql import BUILD_FEATURES_SQL
+from tickframe.queries.features_sql import BUILD_FEATURES_SQL, storable_sql
 from tickframe.queries.monitoring_sql import ACCURACY, CONFUSION, ROC_AUC, class_report_sql, ranked_sql
-from tickframe.queries.quotes_sql import finite_sql
+from tickframe.queries.quotes_sql import HOURLY_QUOTES, finite_sql
 from tickframe.schemas import MODEL_INPUTS
 
 _NAMES = str(list(MODEL_INPUTS))
@@ -75,12 +75,41 @@ SCORE_FEATURE_ROWS_SQL = f"""
 SELECT asset, ts, model_version, y_proba_up, y_pred FROM ({scored_sql("FROM feature_rows")})
 """
 
+SCORE_WITHOUT_PYTHON_SQL = SCORE_FEATURE_ROWS_SQL
+
 FORECAST_LATEST_QUOTES_SQL = f"""
 SELECT asset, ts, price, model_version, y_proba_up, y_pred, ts = latest_ts AS is_current
 FROM ({scored_sql(_NEWEST)})
 JOIN (SELECT asset, max(ts) AS latest_ts FROM quote_ticks GROUP BY asset) USING (asset)
 """
 
+# The ticks that each of three runs sees, as series of their own: the run's number stands before the asset.
+_SEEN = """
+SELECT DISTINCT t.* REPLACE (run_no || asset AS asset)
+FROM quote_ticks t JOIN (VALUES (1, 48), (2, 24), (3, NULL)) runs(run_no, n_hours)
+  ON n_hours IS NULL OR landed_at <= (SELECT max(ts) FROM quote_ticks) - to_hours(n_hours)
+WHERE ts IS NOT NULL
+"""
+_RUN = "asset[1]::INT AS run_no, asset[2:] AS name"
+
+TICKS_TO_DAILY_FORECASTS_SQL = f"""
+WITH seen AS MATERIALIZED ({_SEEN}),
+storable AS MATERIALIZED (SELECT {_RUN}, ts FROM ({storable_sql(HOURLY_QUOTES).replace("quote_ticks", "seen")})),
+runs AS (
+    SELECT *, n_ticks - lag(n_ticks, 1, 0) OVER w AS n_new_ticks, max(offered_ts) OVER w AS mark_ts,
+           max(offered_ts) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark_before
+    FROM (SELECT {_RUN}, count(*) AS n_ticks FROM seen GROUP BY ALL)
+    LEFT JOIN (SELECT run_no, name, max(ts) AS offered_ts, list(ts) AS times FROM storable GROUP BY ALL)
+    USING (run_no, name)
+    WINDOW w AS (PARTITION BY name ORDER BY run_no)
+)
+SELECT run_no, name AS asset, n_new_ticks,
+       coalesce(len(list_filter(times, lambda time: mark_before IS NULL OR time > mark_before)), 0) AS n_inserted,
+       mark_ts, ts AS forecast_ts, y_proba_up
+FROM runs LEFT JOIN (SELECT {_RUN}, ts, y_proba_up FROM ({FORECAST_LATEST_QUOTES_SQL.replace("quote_ticks", "seen")}))
+USING (run_no, name)
+"""
+
 NEXT_DAY_TRUTH_SQL = f"SELECT asset, ts, utc_date, utc_hour, price_d, price_d1, y_true FROM ({_PAIRS})"
 
 DAILY_INFERENCE_REPORT_SQL = f"""
