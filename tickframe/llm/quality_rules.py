@@ -38,13 +38,14 @@ class RuleParams:
     """The base rules, the size of references, and each test's minimum length and greatest distance.
 
     A text may exceed the square of that distance by ``noise_allowance`` times the divergence expected by chance.
+    The whole corpus weighs as much as ``prior_texts`` texts in each language's mix of characters.
     """
 
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
     n_common_words: int = 16
-    min_reference_words: int = 2_000
+    prior_texts: int = 10
     min_characters_tested: int = 100
     max_character_distance: float = 0.2
     min_words_tested: int = 50
@@ -61,10 +62,11 @@ class Reference(NamedTuple):
 
 
 def fit_references(docs: DataFrame, params: RuleParams = RuleParams()) -> dict[str, Reference]:
-    """Count references over all texts that pass the base rules, for each ``lang`` with enough words among them.
+    """Count references over all texts that pass the base rules, for each ``lang`` among them, however small.
 
     Words are compared with A to Z lower-cased, and of equally frequent ones the first in byte order is more common.
-    A text counts once however many copies it has, so that none can make itself the norm.
+    A text counts once however many copies it has, so that none can make itself the norm. Nor can the few
+    texts of a small language, whose mix of characters is shrunk toward that of the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,24 +92,21 @@ def fit_references(docs: DataFrame, params: RuleParams = RuleParams()) -> dict[s
             .withColumn("rank", rank)
             .where(F.col("rank") <= max(params.n_common_words, len(CHARACTER_CLASSES)))
             .groupBy("lang")
-            .agg(
-                F.sum(F.when(F.col("kind") == "total", F.col("n"))).alias("n_words"),
-                F.sort_array(F.collect_list(F.struct("rank", "kind", "name", "n"))).alias("counts"),
-            )
-            .where(F.col("n_words") >= params.min_reference_words)
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "kind", "name", "n"))).alias("counts"))
             .take(MAX_LANGUAGES + 1)
         )
     if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values with enough text for a reference")
-    return {language.lang: _reference(language.counts, language.n_words, params) for language in languages}
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    of_corpus = sum(_class_counts(language.counts) for language in languages)
+    return {language.lang: _reference(language.counts, of_corpus, params) for language in languages}
 
 
 def apply_rules(docs: DataFrame, references: Mapping[str, Reference], params: RuleParams = RuleParams()) -> DataFrame:
     """Per input row: the ``base_measures``, whether it is ``kept``, and its distances from ``reference_lang``.
 
     A text is kept unless it fails the base rules or a test that it is long enough for; the distance of a test that
-    doesn't apply is null. Without a ``lang`` it is held against the nearest reference, and with one that has no
-    reference only against the base rules. A null text counts as empty and fails them, and long ones are taken whole.
+    doesn't apply is null. If its ``lang`` is null or has no reference, it is held against the nearest one, of equally
+    near ones the first by name. A null text counts as empty and fails the base rules, and long ones are taken whole.
     Each row is judged alone, so null ids and repeated rows pass through, and no documents give no rows.
     """
     shared = share(docs.sparkSession, dict(sorted(references.items())))
@@ -172,22 +171,36 @@ def _distinct_texts(texts: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _counts(chunk: pa.RecordBatch) -> Iterator[tuple[str, pa.Array, pa.Array]]:
-    """The counts of each character class, of each word and of all words."""
+    """The counts of each character class, of each word, and of all words and texts."""
     parts = (raw_values(part["text"]) for part in chunks([chunk], "text"))
     characters = sum(arrays.character_histograms(part).sum(axis=0) for part in parts)
     yield "class", pa.array(CHARACTER_CLASSES), pa.array(characters)
     words = pc.ascii_split_whitespace(pc.ascii_lower(chunk["text"])).flatten().value_counts()
     names, counts = words.filter(pc.not_equal(words.field("values"), "")).flatten()
     yield "word", names.cast(pa.string()), counts
-    yield "total", pa.array([""]), pa.repeat(counts.sum(), 1)
+    yield "total", pa.array(["words", "texts"]), pa.array([counts.sum().as_py() or 0, len(chunk)])
 
 
-def _reference(counts: list, n_words: int, params: RuleParams) -> Reference:
+def _class_counts(counts: list) -> np.ndarray:
     by_class = {entry.name: entry.n for entry in counts if entry.kind == "class"}
-    characters = np.array([by_class[name] for name in CHARACTER_CLASSES])
+    return np.array([by_class[name] for name in CHARACTER_CLASSES])
+
+
+def _reference(counts: list, classes_of_corpus: np.ndarray, params: RuleParams) -> Reference:
+    totals, classes = {entry.name: entry.n for entry in counts if entry.kind == "total"}, _class_counts(counts)
+    prior, weight = _in_script_of(classes_of_corpus, classes), totals["texts"] / (totals["texts"] + params.prior_texts)
+    characters = weight * classes / classes.sum() + (1 - weight) * prior / prior.sum()
     common = [entry for entry in counts if entry.kind == "word"][: params.n_common_words]
-    word_counts = np.array([entry.n for entry in common] + [n_words - sum(entry.n for entry in common)])
-    return Reference(characters / characters.sum(), [entry.name for entry in common], word_counts / n_words)
+    word_counts = np.array([entry.n for entry in common] + [totals["words"] - sum(entry.n for entry in common)])
+    return Reference(characters, [entry.name for entry in common], word_counts / totals["words"])
+
+
+def _in_script_of(classes: np.ndarray, example: np.ndarray) -> np.ndarray:
+    """Class counts with their letters divided between cased and caseless ones as the example's are."""
+    lower, upper, caseless, *others = classes
+    upper_share, caseless_share = upper / max(lower + upper, 1), example[2] / max(example[:3].sum(), 1)
+    shares = (1 - caseless_share) * (1 - upper_share), (1 - caseless_share) * upper_share, caseless_share
+    return np.array([*((lower + upper + caseless) * share for share in shares), *others])
 
 
 def _word_histograms(texts: pa.Array, common_words: list[str]) -> np.ndarray:
@@ -202,8 +215,9 @@ def _compare(chunk: pa.RecordBatch, references: Mapping[str, Reference], params:
     characters = arrays.character_histograms(raw_values(chunk["text"]))
     divergences, lengths = np.full((2, len(chunk)), np.inf), np.zeros((2, len(chunk)))
     nearest = np.full(len(chunk), None)
-    for lang, reference in references.items():
-        rows = np.flatnonzero(pc.equal(chunk["lang"], lang).fill_null(True))
+    own_reference = pc.index_in(chunk["lang"], pa.array(list(references), pa.string()))
+    for number, (lang, reference) in enumerate(references.items()):
+        rows = np.flatnonzero(pc.equal(own_reference, number).fill_null(True))
         if len(rows) == 0:
             continue
         counts = characters[rows], _word_histograms(chunk["text"].take(rows), reference.words)
