@@ -1,17 +1,18 @@
 """Remove the passages that an earlier document already has, found through fixed-block anchors.
 
-Every document is cut into non-overlapping blocks of half the shortest repeat, its anchors, so each repeat holds a
-whole anchor of its source.
+Every document is cut into non-overlapping blocks of half the shortest repeat, its anchors. Each occurrence of a
+repeat therefore holds a whole anchor, which is among the rolling windows of every other occurrence.
 
 1. **Probe.** Every rolling window of a block's length is looked up among the anchors. This is the only step that
    moves something for every word, and it moves four bytes.
-2. **Extend.** A hit grows to the shortest repeat in every way, from all the missing words on its left to all on its
-   right, and so does the anchor. Of the anchors that grow alike only the earliest is kept, so a block that a million
-   documents share never makes pairs of them.
+2. **Extend.** An anchor that was hit grows to the shortest repeat in every way, from all the missing words on its
+   left to all on its right. Of the hits that grow alike only the earliest is kept as their source, so a block that a
+   million documents share never makes pairs of them.
 3. **Chain.** An extension goes on for as long as the next word continues it in the same source.
 
-The unit of work is a page of a few MB of documents. A page asks about each block and extension once, however often
-it has them, so a passage in a third of all documents weighs no more than one row per page.
+The unit of work is a page of a few MB of documents, and the index is divided into buckets by hash. A page asks about
+each block and extension once, however often it has them, so a passage in a third of all documents weighs no more
+than one entry per page.
 """
 
 import math
@@ -20,8 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm import arrays, documents
@@ -35,14 +35,21 @@ _SCHEMA = (
     "repeats array<struct<start: bigint, length: bigint, source_id: bigint, source_start: bigint>>, "
     "n_removed bigint, text string"
 )
-_EXTENSION_SCHEMA = "hash bigint, check int, place int, last_id bigint, source_id bigint, source_start int, page bigint"
-_SOURCE = ("source_id", "source_start")
+# What a page asks a bucket, or hears back, is one row with an array of entries as bytes.
+_QUESTIONS, _ANSWERS = "bucket bigint, page bigint, entries binary", "page bigint, entries binary"
+_PAGES_PER_BUCKET = 2
 
 # A probe is 30 bits of a block's hash and these two flags. Other bits choose its bucket, and there are more buckets
-# for more text, so chance hits stay under one in a thousand. They fail to extend.
+# for more text, so about one anchor in a thousand is hit by chance at any size. It then fails to extend.
 _IS_ANCHOR, _IS_SHARED = np.uint32(1), np.uint32(2)
 _IS_HIT = _IS_ANCHOR | _IS_SHARED
-_PAGES_PER_BUCKET = 8
+
+# An extension's two hashes, its first occurrence in a page, and whether it occurs there again.
+_EXTENSION = np.dtype(
+    [("hash", "<u8"), ("check", "<u4"), ("place", "<i4"), ("doc_id", "<i8"), ("start", "<i4"), ("recurs", "?")]
+)
+# A place in a page, and the document and word at which its extension first occurs in the corpus.
+_SOURCE = np.dtype([("place", "<i4"), ("doc_id", "<i8"), ("start", "<i4")])
 
 
 def dedup_substrings(docs: DataFrame, min_length: int = 13, page_bytes: int = 4 << 20) -> DataFrame:
@@ -59,158 +66,147 @@ def dedup_substrings(docs: DataFrame, min_length: int = 13, page_bytes: int = 4
     """
     if min_length < 1 or page_bytes < 1:
         raise ValueError("min_length and page_bytes must be positive")
-    spark = docs.sparkSession
-    lasting = Scratch(spark, "repeats")
-    texts = spread(docs.select(documents.doc_id(), documents.text()))
+    lasting = Scratch(docs.sparkSession, "repeats")
     # Answers are addressed to pages, so these are fixed in storage first.
-    paged, n_pages = lasting.keep_and_count(_paged(texts, page_bytes), F.col("slot") == 0)
-    pages = paged.groupBy("page")
+    pages, n_pages = lasting.keep_and_count(_pages(docs, page_bytes))
+    n_buckets = math.ceil(n_pages / _PAGES_PER_BUCKET)
 
-    def extend(rows: pa.Table, hits: pa.Table) -> pa.Table:
-        found = _Page(rows, min_length).extensions(_probes_in(hits).values)
-        return found.append_column("page", pa.repeat(rows["page"][0], len(found)))
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_Page(batch[row:], min_length).probes(n_buckets) for row in range(len(batch)))
 
-    def cut(rows: pa.Table, matches: pa.Table) -> pa.Table:
-        return _Page(rows, min_length).without(matches)
+    def extend(page: pa.Table, hits: pa.Table) -> pa.Table:
+        return pa.table(_Page(page, min_length).extensions(_entries(hits, np.uint32).values, n_buckets))
 
-    with Scratch(spark, "anchors") as scratch:
-        n_buckets = max(math.ceil(n_pages / _PAGES_PER_BUCKET), 4 * spark.sparkContext.defaultParallelism)
-        hits = scratch.keep(_hits(paged, min_length, page_bytes, n_buckets))
-        extensions = pages.cogroup(hits.groupBy("page")).applyInArrow(extend, _EXTENSION_SCHEMA)
-        matches = lasting.keep(_with_earliest_anchor(extensions))
-    return pages.cogroup(matches.groupBy("page")).applyInArrow(cut, _SCHEMA)
+    def cut(page: pa.Table, sources: pa.Table) -> pa.Table:
+        return _Page(page, min_length).without(_entries(sources, _SOURCE).values)
+
+    with Scratch(docs.sparkSession, "anchors") as scratch:
+        hits = scratch.keep(pages.mapInArrow(probe, _QUESTIONS).groupBy("bucket").applyInArrow(_hits, _ANSWERS))
+        extensions = pages.groupBy("page").cogroup(hits.groupBy("page")).applyInArrow(extend, _QUESTIONS)
+        sources = lasting.keep(_earliest_sources(extensions))
+    return pages.groupBy("page").cogroup(sources.groupBy("page")).applyInArrow(cut, _SCHEMA)
 
 
 class _Page:
-    """The words of a page, in an order that every step agrees on. A place numbers a word within the page."""
+    """The words of the page in the first of some rows. A place numbers a word within the page."""
 
-    def __init__(self, rows: pa.Table, min_length: int):
-        rows = rows.sort_by("slot")
-        self._doc_ids, self._texts = rows["doc_id"].combine_chunks(), rows["text"].combine_chunks()
+    def __init__(self, stored: pa.Table | pa.RecordBatch, min_length: int):
+        self._number = stored["page"][0]
+        self._doc_ids, self._texts = pa.ipc.open_stream(stored["rows"][0].as_buffer()).read_next_batch().columns
         self._length, self._block = min_length, (min_length + 1) // 2
         self._words = arrays.word_hashes(raw_values(self._texts))
-        self._rows, self._positions = self._words.rows, places_within(self._words.sizes)
+        self._positions = places_within(self._words.sizes)
 
-    def probes(self, n_buckets: int) -> tuple[np.ndarray, Lists]:
-        """The buckets that the page asks, and its distinct probes for each."""
+    def probes(self, n_buckets: int) -> pa.RecordBatch:
+        """The page's distinct rolling blocks, with its anchors flagged."""
         is_anchor = self._positions[window_starts(self._words, self._block).values] % self._block == 0
         hashes = window_hashes(self._words, self._block).values
         probes = (hashes.astype(np.uint32) & ~_IS_HIT) | is_anchor * _IS_ANCHOR
         filed = _merged(((hashes >> 32) % n_buckets) << 32 | probes)
-        buckets, firsts = np.unique(filed >> 32, return_index=True)
-        return buckets.astype(np.int64), Lists(filed.astype(np.uint32), np.append(firsts, len(filed)))
-
-    def extensions(self, hits: np.ndarray) -> pa.Table:
-        """Each distinct extension of a hit: a ``place`` and the ``last_id`` that have it, and its first anchor here."""
-        probes = window_hashes(self._words, self._block).values.astype(np.uint32) | _IS_HIT
-        is_hit = pc.is_in(probes, pa.array(hits)).to_numpy(zero_copy_only=False)
-        hit_places = window_starts(self._words, self._block).values[is_hit]
-        anchor_places = hit_places[self._positions[hit_places] % self._block == 0]
+        return self._questions(filed >> 32, filed.astype(np.uint32))
+
+    def extensions(self, hits: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+        """The distinct extensions of the anchors that were hit."""
+        places = window_starts(self._words, self._block).values
+        is_anchor = self._positions[places] % self._block == 0
+        anchors = window_hashes(self._words, self._block).values[is_anchor].astype(np.uint32) | _IS_HIT
+        hit_places = places[is_anchor][pc.is_in(anchors, pa.array(hits))]
+        is_start = np.zeros(len(self._positions), bool)
+        for n_left in range(self._length - self._block + 1):
+            is_start[hit_places[self._positions[hit_places] >= n_left] - n_left] = True
+
         windows = self._windows()
-        windows = windows.filter(self._grown(hit_places)[windows["place"]])
-
-        places = windows["place"].to_numpy()
-        ids, ranks = np.unique(self._doc_ids.fill_null(0), return_inverse=True)
-        order = ranks[self._rows[places]] << 32 | self._positions[places]
-        anchors = pa.array(order, mask=~self._grown(anchor_places)[places])
-        alike = (
-            windows.append_column("order", pa.array(order))
-            .append_column("anchor", anchors)
-            .group_by(["hash", "check"], use_threads=False)
-            .aggregate([("place", "min"), ("order", "max"), ("anchor", "min")])
-        )
-        return pa.table(
-            {
-                "hash": alike["hash"],
-                "check": alike["check"],
-                "place": alike["place_min"],
-                "last_id": pc.take(ids, pc.shift_right(alike["order_max"], 32)),
-                "source_id": pc.take(ids, pc.shift_right(alike["anchor_min"], 32)),
-                "source_start": pc.bit_wise_and(alike["anchor_min"], 2**32 - 1).cast(pa.int32()),
-            }
-        )
-
-    def without(self, matches: pa.Table) -> pa.Table:
-        """The page's result, given the source of one ``place`` of each extension that an earlier document has."""
+        grown = windows[is_start[windows["place"]]]
+        firsts, counts = np.unique(_earliest_alike(grown), return_counts=True)
+        grown["recurs"][firsts] = counts > 1
+        distinct = grown[firsts[np.argsort(grown["hash"][firsts] % n_buckets, kind="stable")]]
+        return self._questions(distinct["hash"] % n_buckets, distinct)
+
+    def without(self, sources: np.ndarray) -> pa.Table:
+        """The page's result, given the source of each extension that an earlier document may have."""
         windows = self._windows()
-        answered = windows.take(np.searchsorted(windows["place"], matches["place"]))
-        match = pc.index_in(windows["hash"], answered["hash"].combine_chunks())
-        is_same = pc.equal(windows["check"], answered["check"].take(match))
-        is_later = pc.greater(self._doc_ids.take(self._rows[windows["place"]]), matches["source_id"].take(match))
-        is_repeat = pc.and_(is_same, is_later)
-        places, sources = windows["place"].filter(is_repeat).to_numpy(), matches.take(match.filter(is_repeat))
-        source_ids, source_starts = (sources[name].to_numpy().astype(np.int64) for name in _SOURCE)
-
-        goes_on = np.zeros(len(places) + 1, bool)
-        steps = np.diff([places, self._positions[places], source_starts])
-        goes_on[1:-1] = (steps == 1).all(axis=0) & (source_ids[1:] == source_ids[:-1])
-        is_first = ~goes_on[:-1]
-        starts, ends = places[is_first].astype(np.int64), places[~goes_on[1:]] + self._length
-        fields = {"length": ends - starts, "source_id": source_ids[is_first], "source_start": source_starts[is_first]}
+        answered = windows[np.searchsorted(windows["place"], sources["place"])]
+        answered["doc_id"], answered["start"] = sources["doc_id"], sources["start"]
+        own = windows[pc.is_in(pa.array(windows["hash"]), pa.array(answered["hash"]))]
+        both = np.concatenate([own, answered])
+        earliest = both[_earliest_alike(both)[: len(own)]]
+        is_repeat = earliest["doc_id"] < own["doc_id"]
+        own, earliest = own[is_repeat], earliest[is_repeat]
+
+        goes_on = np.zeros(len(own) + 1, bool)
+        steps = np.diff([own["place"], own["start"], earliest["start"]])
+        goes_on[1:-1] = (steps == 1).all(axis=0) & (np.diff(earliest["doc_id"]) == 0)
+        places, origins = own["place"].astype(np.int64), earliest[~goes_on[:-1]]
+        starts, ends = places[~goes_on[:-1]], places[~goes_on[1:]] + self._length
+        source = {"source_id": origins["doc_id"], "source_start": origins["start"].astype(np.int64)}
+
         words = Words(self._texts)
-        found = {"doc_id": self._doc_ids, "n_words": words.sizes, "repeats": words.listed(starts, fields)}
+        repeats = words.listed(starts, {"length": ends - starts, **source})
+        found = {"doc_id": self._doc_ids, "n_words": words.sizes, "repeats": repeats}
         return pa.table(found | words.without(starts, ends))
 
-    def _grown(self, block_places: np.ndarray) -> np.ndarray:
-        """Whether one of some blocks, extended to the left by up to all the missing words, starts at each place."""
-        is_start = np.zeros(len(self._positions), bool)
-        for n_left in range(self._length - self._block + 1):
-            is_start[block_places[self._positions[block_places] >= n_left] - n_left] = True
-        return is_start
-
-    def _windows(self) -> pa.Table:
-        """The place and two independent hashes of each window of the shortest repeat's length, in rows with an id."""
-        places = window_starts(self._words, self._length).values
-        rehashed = self._words._replace(values=mixed(self._words.values))
-        hashes, checks = (window_hashes(words, self._length).values for words in (self._words, rehashed))
-        columns = {"place": places.astype(np.int32), "hash": hashes.view(np.int64), "check": checks.astype(np.int32)}
-        return pa.table(columns).filter(self._doc_ids.is_valid().take(self._rows[places]))
+    def _windows(self) -> np.ndarray:
+        """Every window of the shortest repeat's length in the rows that have an id, as an ``_EXTENSION``."""
+        places = window_starts(self._words, self._length)
+        windows = np.zeros(len(places.values), _EXTENSION)
+        windows["hash"] = window_hashes(self._words, self._length).values
+        windows["check"] = window_hashes(self._words._replace(values=mixed(self._words.values)), self._length).values
+        windows["place"], windows["start"] = places.values, self._positions[places.values]
+        windows["doc_id"] = np.repeat(self._doc_ids.fill_null(0), places.sizes)
+        return windows[np.repeat(self._doc_ids.is_valid(), places.sizes)] if self._doc_ids.null_count else windows
 
+    def _questions(self, ascending_buckets: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
+        buckets, firsts = np.unique(ascending_buckets.astype(np.int64), return_index=True)
+        filed = Lists(entries, np.append(firsts, len(entries))).to_binary_array()
+        return pa.record_batch({"bucket": buckets, "page": pa.repeat(self._number, len(buckets)), "entries": filed})
 
-def _paged(texts: DataFrame, page_bytes: int) -> DataFrame:
-    """Deal the rows to pages as they are scanned, so that neither copies nor repeated ids crowd into one."""
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for page, rows in enumerate(chunks(batches, "text", page_bytes), TaskContext.get().partitionId() << 32):
-            yield rows.append_column("page", np.full(len(rows), page)).append_column("slot", np.arange(len(rows)))
+def _pages(docs: DataFrame, page_bytes: int) -> DataFrame:
+    """Compress the rows into pages as they are scanned, so that neither copies nor repeated ids crowd into one."""
 
-    return texts.mapInArrow(number, "doc_id bigint, text string, page bigint, slot bigint")
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chunks(batches, "text", page_bytes):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(rows)
+            yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
 
+    texts = spread(docs.select(documents.doc_id(), documents.text()))
+    return texts.mapInArrow(pack, "rows binary").withColumn("page", F.monotonically_increasing_id())
 
-def _hits(paged: DataFrame, min_length: int, page_bytes: int, n_buckets: int) -> DataFrame:
-    """Per page, in pieces, the ``probes`` of its blocks that are an anchor somewhere and occur a second time."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", page_bytes):
-            for page in chunk["page"].unique():
-                rows = pa.table(chunk.filter(pc.equal(chunk["page"], page)))
-                buckets, probes = _Page(rows, min_length).probes(n_buckets)
-                address = {"bucket": buckets, "page": pa.repeat(page, len(buckets))}
-                yield pa.record_batch(address | {"probes": probes.to_binary_array()})
+def _hits(questions: pa.Table) -> pa.Table:
+    """Tell each page which of its anchors in a bucket occur a second time, at any position."""
+    asked = _entries(questions, np.uint32)
+    index = _merged(asked.values)
+    anchors = asked._replace(values=asked.values | _IS_HIT).where(asked.values & _IS_ANCHOR)
+    return _answers(questions, anchors.where(pc.is_in(anchors.values, pa.array(index[index & _IS_HIT == _IS_HIT]))))
 
-    def answer(questions: pa.Table) -> pa.Table:
-        asked = _probes_in(questions)
-        index = _merged(asked.values)
-        asked = asked._replace(values=asked.values | _IS_HIT)
-        hits = asked.where(pc.is_in(asked.values, pa.array(index[index & _IS_HIT == _IS_HIT])))
-        return pa.table({"page": questions["page"], "probes": hits.to_binary_array()}).filter(hits.sizes > 0)
 
-    questions = paged.mapInArrow(ask, "bucket bigint, page bigint, probes binary")
-    return questions.groupBy("bucket").applyInArrow(answer, "page bigint, probes binary")
+def _earliest_sources(extensions: DataFrame) -> DataFrame:
+    """Tell each page where its extensions first occur, unless that can't be before a document that has them there."""
 
+    def answer(questions: pa.Table) -> pa.Table:
+        asked = _entries(questions, _EXTENSION)
+        own = asked.values
+        earliest, sources = own[_earliest_alike(own)], np.zeros(len(own), _SOURCE)
+        sources["place"], sources["doc_id"], sources["start"] = own["place"], earliest["doc_id"], earliest["start"]
+        may_be_earlier = own["recurs"] | (earliest["doc_id"] < own["doc_id"])
+        return _answers(questions, asked._replace(values=sources).where(may_be_earlier))
 
-def _with_earliest_anchor(extensions: DataFrame) -> DataFrame:
-    """The extensions of each page that an earlier document has, with the first place at which it has them."""
-    earliest = F.min(F.when(F.isnotnull("source_id"), F.struct(*_SOURCE))).over(Window.partitionBy("hash", "check"))
-    return (
-        extensions.select("page", "place", "last_id", earliest.alias("earliest"))
-        .where("earliest.source_id < last_id")
-        .select("page", "place", "earliest.*")
-    )
+    return extensions.groupBy("bucket").applyInArrow(answer, _ANSWERS)
 
 
-def _probes_in(rows: pa.Table) -> Lists:
-    return raw_values(rows["probes"].combine_chunks(), np.uint32)
+def _earliest_alike(extensions: np.ndarray) -> np.ndarray:
+    """For each extension, the index of the equal one that comes first by document and word."""
+    keys = pa.table({name: extensions[name] for name in ("hash", "check", "doc_id", "start")})
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy().astype(np.int64)
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = (np.diff(extensions["hash"][order]) != 0) | (np.diff(extensions["check"][order]) != 0)
+    earliest = np.empty_like(order)
+    earliest[order] = order[is_first][is_first.cumsum() - 1]
+    return earliest
 
 
 def _merged(probes: np.ndarray) -> np.ndarray:
@@ -219,3 +215,11 @@ def _merged(probes: np.ndarray) -> np.ndarray:
     firsts = np.flatnonzero(Lists(ordered | _IS_HIT, np.array([0, len(ordered)])).run_starts())
     has_copies = np.diff(firsts, append=len(ordered)) > 1
     return np.bitwise_or.reduceat(ordered, firsts) | has_copies * _IS_SHARED
+
+
+def _entries(rows: pa.Table, dtype: np.dtype) -> Lists:
+    return raw_values(rows["entries"].combine_chunks(), dtype)
+
+
+def _answers(questions: pa.Table, entries: Lists) -> pa.Table:
+    return pa.table({"page": questions["page"], "entries": entries.to_binary_array()}).filter(entries.sizes > 0)
