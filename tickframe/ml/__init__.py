@@ -2,9 +2,9 @@
 
 from pyspark import cloudpickle
 
-from tickframe.ml import binning, boosting, trees
+from tickframe.ml import binning, boosting, passes, trees
 
-# These small NumPy modules are all of the library that runs in Python workers. They travel with the
+# These small NumPy modules are all of this package that runs in Python workers. They travel with the
 # tasks, so executors don't need the package installed.
-for _module in (binning, boosting, trees):
+for _module in (binning, boosting, passes, trees):
     cloudpickle.register_pickle_by_value(_module)

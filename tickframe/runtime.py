@@ -1,4 +1,4 @@
-"""The library's ties to a Spark session: size limits, shared scratch space and checkpoints."""
+"""The library's ties to a Spark session: size limits, shared scratch space, checkpoints and broadcasts."""
 
 import tempfile
 import uuid
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -92,6 +92,21 @@ def in_fewer_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(n_reducers, spark.sparkContext.defaultParallelism))
 
 
+class _WithCode:
+    """Unpickles as the value itself. Broadcasts use plain pickle, which would only name the value's code."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Send a value of bounded size to each Python worker once, where it lasts from task to task."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
