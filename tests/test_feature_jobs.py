@@ -161,6 +161,7 @@ def test_an_audit_finds_and_repairs_missing_orphaned_and_stale_rows(spark, tmp_p
     assert findings("repaired", path, repair=True) == expected
     assert findings("again", path, repair=False) == []
     assert rows[at(32)] in records(stored(spark, path))
+    assert records(feature_table(spark, path).marks()) == [{"asset": "ramp", "mark_ts": at(75), "n_stored": 50}]
 
 
 def test_a_replay_equals_running_every_refresh_and_can_resume(spark, tmp_path, path):

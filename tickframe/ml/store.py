@@ -71,7 +71,7 @@ class ModelStore:
     def describe(self, version: int | None = None, name: str | None = None) -> Row:
         """The row of the given version, or of the highest, of the given name or else the one in use.
 
-        In tables that this class never added to, no name was chosen, and the version alone decides.
+        Until a name is chosen the version alone decides. Adding to a store first chooses that of its highest version.
         """
         name = self._chosen_name() if name is None else name
         versions = self.versions(name)
@@ -92,7 +92,7 @@ class ModelStore:
         return SavedModel(name, version, ensemble_of(chosen.feature_names, chosen.base_margin, nodes))
 
     def save(self, model: Ensemble, name: str = DEFAULT_MODEL_NAME) -> int:
-        """Add the model as the next version of ``name``, and return its number. A store's first name is put in use.
+        """Add the model as the next version of ``name``, and return its number. A store's first name stays in use.
 
         The version row is written last, so a save that stops halfway is never loaded, and its
         number isn't used again.
@@ -125,8 +125,8 @@ class ModelStore:
         return [node for node in nodes if node["model_name"] == name] or nodes
 
     def _add(self, name: str, input_names: Sequence[str], base_margin: float, node_rows: list[dict]) -> int:
-        if self._chosen_name() is None:
-            self._choose(name if self.versions().isEmpty() else self.describe().model_name)
+        if self._chosen_name() is None and not self.versions().isEmpty():
+            self._choose(self.describe().model_name)
         taken = self.versions().unionByName(self.nodes(), allowMissingColumns=True)
         own_versions = F.when(F.col("model_name") == name, F.col("model_version"))
         version, first_id = ((highest or 0) + 1 for highest in taken.agg(F.max(own_versions), F.max("node_id")).first())

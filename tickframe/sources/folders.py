@@ -24,6 +24,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_folder(self) -> bool:
+        """False for a file, below which some file systems refuse to look."""
+        return self._files.isDirectory(self._location)
+
     def names(self, hidden: bool = False) -> list[str]:
         """The entries that Spark would read, and with ``hidden`` also those starting with ``_`` or ``.``."""
         if not self.exists():

@@ -54,7 +54,7 @@ class TickHistory(KeyedTable):
 
     def has_spans(self) -> bool:
         """Whether the path holds a history, and not some other ticks."""
-        return self._summary("spans", SPANS) is not None
+        return self.folder.is_folder() and self._summary("spans", SPANS) is not None
 
     def last_landing(self) -> datetime | None:
         """When the newest stored tick landed."""

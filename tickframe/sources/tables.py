@@ -324,7 +324,10 @@ class KeyedTable(DayTable):
     def _fitted(self, stage: DayTable, staged_as: Layout, replaced: set[str]) -> tuple[DayTable, Layout, set[str]]:
         """Extend a staged write by the stored rows of the days that it makes too large and of crowded leaves."""
         days, limit = stage.days(), DAY_PART_BYTES.of(self.spark)
-        stored_days, old = set(days) & set(self.days()), self.layout(days)
+        stored_days = set(days) & set(self.days())
+        old = self.layout(stored_days)
+        if not stored_days and stage.folder.size() <= limit:
+            return stage, old, replaced
         sizes = Counter({day: (stage.folder / day_folder(day)).size() for day in days})
         sizes.update({day: (self.folder / day_folder(day)).size() for day in stored_days})
         for leaf in replaced:
@@ -355,6 +358,7 @@ class KeyedTable(DayTable):
         days = {folder for folder in replaced if layout.has_parts and "/" not in folder}
         adds_parts = layout.has_parts and not self.layout().has_parts
         plan = {"adds_parts": adds_parts, "days": sorted(days), "leaves": sorted(replaced - days)}
+        plan["summaries"] = (self.folder / _SUMMARIES).names()
         (stage.folder / _COMPLETE).write_text(json.dumps(plan))
         self._publish(stage)
         # The marker goes first, so that a stop here can't leave half a stage to be published again.
@@ -378,7 +382,10 @@ class KeyedTable(DayTable):
 
         for name in (stage.folder / _SUMMARIES).names():
             summary, target = (table.folder / _SUMMARIES / name for table in (stage, self))
-            self.spark.read.parquet(summary.path).write.parquet(target.path, mode="overwrite")
+            if name in plan["summaries"]:
+                self.spark.read.parquet(summary.path).write.parquet(target.path, mode="overwrite")
+            else:
+                summary.move_to(target)
         counts = len(replaced), len(staged - replaced), len(redivided)
         log.info("Rewrote %d leaves, added to %d and divided %d days anew in %s", *counts, self.path)
 
@@ -418,7 +425,8 @@ def require_published(table: Folder) -> None:
 
 def _unpublished(table: Folder) -> list[str]:
     staging = table / _STAGED
-    complete = (name for name in staging.names() if (staging / name / _COMPLETE).exists())
+    names = staging.names() if table.is_folder() else []
+    complete = (name for name in names if (staging / name / _COMPLETE).exists())
     return [name for name in complete if not (staging / name / _PUBLISHED).exists()]
 
 
