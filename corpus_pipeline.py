@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents``, ``labels`` and
 ``benchmark`` tables. All but the last return the rows that they keep, with every column of ``docs`` whatever its
 name. An empty table passes through all of them, and texts of any length are taken whole.
+
+A stage judges the texts as its predecessor left them. A near copy that has lost its shared lines to line deduplication
+may therefore stay, with the lines that are its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +18,10 @@ from tickframe.queries.inputs import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, and null or blank texts. Repeated rows stay or go together."""
+    """Drop what the quality classifier rejects, and null or blank texts. Repeated rows stay or go together.
+
+    ``docs`` needs the columns ``source`` and ``lang``, which stand for a text's host and path and may be null.
+    """
     return site_quality.drop_low_quality(docs, read_table(spark, sf_dir, "labels"), *site_of_document())
 
 
