@@ -59,6 +59,15 @@ def test_every_stage_acts_on_its_cases_and_on_nothing_else(spark, folder, plain_
     assert np.frombuffer(b"".join(piece["token_ids"] for piece in pieces), "<u4").tolist() == expected
 
 
+def test_the_later_stages_keep_null_and_empty_texts(spark, folder):
+    rows = [(1, None), (2, ""), (3, None), (4, "")]
+    docs = documents(spark, rows)
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stored(stage(spark, docs, folder), "test")
+        assert [(row["doc_id"], row["text"]) for row in records(docs, "doc_id")] == rows, name
+    assert [piece["length"] for piece in records(corpus_pipeline.pack(spark, docs, folder))] == [1] * 4
+
+
 def test_an_empty_table_passes_through(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()

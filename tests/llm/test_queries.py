@@ -39,6 +39,20 @@ def test_documents_that_quote_an_item_are_contaminated_and_few_others(spark, dat
     assert quoting and quoting <= found and len(found - quoting) <= len(quoting) / 4
 
 
+def test_quality_verdicts_agree_with_the_labels(spark, data_dir, texts):
+    kept = {row["doc_id"]: row["kept"] for row in records(queries.quality_posteriors(spark, data_dir))}
+    labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
+    assert set(kept) == set(texts) and sum(kept[row["doc_id"]] == row["quality"] for row in labels) > 0.9 * len(labels)
+
+
+def test_line_deduplication_empties_later_copies_and_leaves_most_texts_alone(spark, data_dir, texts):
+    left = {row["doc_id"]: row["text"] for row in records(queries.deduplicated_lines(spark, data_dir))}
+    first = {text: doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
+    copies = [key for key, text in texts.items() if first[text] < key and sum(map(bool, text.split("\n"))) >= 3]
+    assert copies and not any(left[doc_id].strip() for doc_id in copies)
+    assert sum(left[doc_id] == text for doc_id, text in texts.items()) > len(texts) / 2
+
+
 def test_shards_are_even_and_hold_every_document_once(spark, data_dir, texts):
     rows, sizes = records(queries.balanced_shards(spark, data_dir), "doc_id"), Counter()
     assert [(row["doc_id"], row["size"], row["text_crc32"]) for row in rows] == [

@@ -70,6 +70,15 @@ def test_a_store_holds_every_document_in_id_order(spark, tmp_path, plain_ids):
     assert len(files) > 2 and in_files == [doc_id for doc_id, _ in rows]
 
 
+def test_different_texts_under_one_id_are_all_stored_in_a_fixed_order(spark, tmp_path, plain_ids):
+    rows, stores = [(7, prose(30, seed)) for seed in range(40)], []
+    for name, given in (("forward", rows), ("backward", rows[::-1])):
+        write_token_store(corpus(spark, given), str(tmp_path / name), tokenizer_path(), END_ID, file_bytes=4_000)
+        stores.append([row["token_ids"] for row in records(read_token_store(spark, str(tmp_path / name)), "start")])
+    assert stores[0] == stores[1]
+    assert sorted(stores[0]) == sorted(np.array(plain_ids(text), "<u4").tobytes() for _, text in rows)
+
+
 def test_no_documents_give_an_empty_store_that_is_not_replaced(spark, tmp_path):
     write_token_store(corpus(spark, []), str(tmp_path), tokenizer_path(), END_ID)
     assert read_token_store(spark, str(tmp_path)).isEmpty()

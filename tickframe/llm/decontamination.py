@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from tickframe.llm import documents
 from tickframe.llm.arrays import Lists, chunks, places_within, raw_values, window_hashes, word_hashes
 from tickframe.llm.scratch import Scratch, stored
-from tickframe.llm.sharing import share
 from tickframe.llm.tiling import greedy_tiles
-from tickframe.runtime import spread
+from tickframe.runtime import share, spread
 
 # The bitmap has this many bits per seed of the benchmark, up to 32 MB.
 _BITS_PER_SEED, _MAX_BITS = 1024, 1 << 28

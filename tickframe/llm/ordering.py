@@ -1,19 +1,23 @@
 """Work in a global order without sending all rows through one task."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.arrays import ROW_BYTES
+from tickframe.llm.arrays import ROW_BYTES, offsets_of
 from tickframe.llm.scratch import Scratch
-from tickframe.llm.sharing import share
+from tickframe.runtime import share
 
-# Beyond this many, runs get longer instead of more numerous, so their bounds never take more than 8 MB.
-MAX_RUNS = 1 << 20
+# With more runs than this, consecutive ones share a partition. That changes no run.
+MAX_PARTITIONS = 1 << 16
+_SORT_KEY = np.dtype([("position", np.int64), ("salt", np.int64)])
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
@@ -49,41 +53,70 @@ def with_preceding(
 
 
 def in_id_order(rows: DataFrame, payload: str, run_bytes: int) -> DataFrame:
-    """Sort by ``doc_id``, nulls first, into one partition per ``run`` of about ``run_bytes`` of ``payload``.
+    """Sort by ``doc_id``, nulls first, so that each ``partition`` has whole runs of ``run_bytes`` of ``payload``.
 
     Runs are cut at exact running totals, so unlike sampled ranges they are the same in every job. Rows that share
-    an id are spread over the runs which that id spans, and their payload decides their order.
+    an id are ordered by a hash of their payload, and may lie in different runs. ``by_run`` tells the runs apart.
     """
-    position = F.coalesce("doc_id", F.lit(-(2**63))).alias("position")
-    sizes = rows.groupBy(position).agg(F.sum(F.octet_length(payload) + ROW_BYTES).alias("size"))
-    bounds = _run_bounds(sizes, run_bytes)
-    shared_bounds = share(rows.sparkSession, bounds)
+    position, salt = F.coalesce("doc_id", F.lit(-(2**63))).alias("position"), F.xxhash64(payload).alias("salt")
+    sizes = rows.groupBy(position, salt).agg(F.sum(F.octet_length(payload) + ROW_BYTES).alias("size"))
+    step, last_keys, starts = _partition_bounds(sizes, run_bytes)
+    bounds = share(rows.sparkSession, (last_keys, starts))
 
-    @F.arrow_udf("int")
-    def run_of(positions: pa.Array, salts: pa.Array) -> pa.Array:
-        first, last = (np.searchsorted(shared_bounds.value, positions.to_numpy(), side) for side in ("left", "right"))
-        return pa.array(first + salts.to_numpy() % (last - first + 1), pa.int32())
+    @F.arrow_udf("partition int, partition_start bigint")
+    def place_of(positions: pa.Array, salts: pa.Array) -> pa.Array:
+        last_keys, starts = bounds.value
+        numbers = np.searchsorted(last_keys, _sort_keys({"position": positions, "salt": salts}))
+        place = {"partition": numbers.astype(np.int32), "partition_start": starts[numbers]}
+        return pa.record_batch(place).to_struct_array()
 
     return (
-        rows.select(run_of(position, F.xxhash64(payload)).alias("run"), "doc_id", payload)
-        .repartitionById(len(bounds) + 1, "run")
-        .sortWithinPartitions("doc_id", payload)
+        rows.select(position, salt, "doc_id", payload)
+        .select(place_of("position", "salt").alias("place"), "*")
+        .repartitionById(len(starts), F.col("place.partition"))
+        .sortWithinPartitions("position", "salt", "doc_id", payload)
+        .select("place.*", F.lit(step).cast("bigint").alias("run_step"), *_SORT_KEY.names, "doc_id", payload)
     )
 
 
-def _run_bounds(sizes: DataFrame, run_bytes: int) -> np.ndarray:
-    """The position in which each run but the last ends."""
+def by_run(batches: Iterable[pa.RecordBatch], payload: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Divide a partition of ``in_id_order`` into its runs, which are numbered through the whole table."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        n_bytes, last_key, last_start = 0, None, 0
+        for batch in filter(len, batches):
+            keys, sizes = _sort_keys(batch), pc.binary_length(batch[payload]).to_numpy() + ROW_BYTES
+            is_new = np.append(last_key is None or keys[0] != last_key, keys[1:] != keys[:-1])
+            starts = batch["partition_start"][0].as_py() + n_bytes + offsets_of(sizes)[:-1]
+            # Repeated rows are never parted, so they belong to the run in which the first of them starts.
+            starts = np.maximum.accumulate(np.where(is_new, starts, last_start))
+            n_bytes, last_key, last_start = n_bytes + sizes.sum(), keys[-1], starts[-1]
+            runs, firsts = np.unique(starts // batch["run_step"][0].as_py(), return_index=True)
+            for run, (first, end) in zip(runs.tolist(), pairwise([*firsts, len(batch)])):
+                yield run, batch[first:end]
+
+    return ((run, map(itemgetter(1), own)) for run, own in groupby(pieces(), itemgetter(0)))
+
+
+def _sort_keys(columns: pa.RecordBatch | pa.Table | dict) -> np.ndarray:
+    return np.asarray(np.rec.fromarrays([columns[name].to_numpy() for name in _SORT_KEY.names], _SORT_KEY))
+
+
+def _partition_bounds(sizes: DataFrame, run_bytes: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The exact size of a run, the last key of each partition but the final one, and the bytes before each."""
     with Scratch(sizes.sparkSession, "runs") as scratch:
         sizes = scratch.keep(sizes)
         total = sizes.agg(F.sum("size")).first()[0] or 0
         if total <= run_bytes:
-            return np.empty(0, np.int64)
-        step = total // min(math.ceil(total / run_bytes), MAX_RUNS) + 1
-        n_ends = F.expr(f"(ifnull(preceding, 0) + size) div {step} - ifnull(preceding, 0) div {step}")
+            return run_bytes, np.empty(0, _SORT_KEY), np.zeros(1, np.int64)
+        n_runs = math.ceil(total / run_bytes)
+        step = total // n_runs + 1
+        span = step * math.ceil(n_runs / MAX_PARTITIONS)
         ends = (
-            with_preceding(sizes, ["position"], "size", F.sum, F.try_add, scratch)
-            .select("position", n_ends.alias("n_ends"))
-            .where("n_ends > 0")
+            with_preceding(sizes, _SORT_KEY.names, "size", F.sum, F.try_add, scratch)
+            .withColumn("end", F.expr("ifnull(preceding, 0) + size"))
+            .where(f"`end` div {span} > (`end` - size) div {span}")
             .toArrow()
+            .sort_by("end")
         )
-    return np.sort(np.repeat(ends["position"].to_numpy(), ends["n_ends"].to_numpy()))
+    return step, _sort_keys(ends), np.append(0, ends["end"].to_numpy())

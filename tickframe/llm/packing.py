@@ -1,7 +1,7 @@
 """Pack documents into training sequences in id order, with cuts chosen by dynamic programming.
 
-The corpus is sorted into runs of consecutive documents, and each task packs one run. Within a run the cuts are
-optimal; a run's end costs at most one partly filled sequence in more than a thousand.
+The corpus is sorted into runs of consecutive documents, and each run is packed on its own. Within a run the cuts
+are optimal; a run's end costs at most one partly filled sequence in more than a thousand.
 """
 
 import re
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm import documents
 from tickframe.llm.arrays import Lists, chunks, places_within
-from tickframe.llm.ordering import in_id_order
+from tickframe.llm.ordering import by_run, in_id_order
 from tickframe.llm.tokenizing import ID_TYPE, Encoder, shared_encoder
 
 SEQUENCE_SCHEMA = (
@@ -31,7 +31,7 @@ class PackingParams:
     """The length of a sequence, and what a cut inside a document costs, in tokens of padding.
 
     A sentence may be cut too, at every ``stride``-th token, if it is too long for a sequence or longer than
-    ``mid_sentence_penalty``. ``run_bytes`` is the text that one task packs.
+    ``mid_sentence_penalty``. ``run_bytes`` is the text that is packed at once.
     """
 
     length: int = 2048
@@ -55,19 +55,21 @@ def pack_sequences(
     Read by ascending ``sequence_id``, which has gaps between runs, the sequences spell out every document and its
     ``end_id`` by ascending ``doc_id``, whatever the input's partitioning. A sentence ends with a token that ends in
     ``.``, ``!`` or ``?``. A null or empty text is just ``end_id``, and a long one spans sequences. Null ids come
-    first, repeated rows are packed as often as they occur, and no documents give no sequences.
+    first, repeated rows are packed as often as they occur, and no documents give no sequences. Different texts under
+    one id follow each other in a fixed order. Of equally cheap cuts the later is taken, so early sequences are fuller.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
     ends_sentence = _sentence_ends(encoder.value)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_packed = 0
-        for chunk in chunks(batches, "text", 2 * params.run_bytes):
-            ids = encoder.value.encode(chunk["text"])
-            positions, penalties = possible_cuts(ids, ends_sentence, params)
-            cuts = np.array(cheapest_cuts(positions.tolist(), penalties.tolist(), params.length))
-            yield _sequences(chunk["doc_id"], ids, cuts, (chunk["run"][0].as_py() << 32) + n_packed)
-            n_packed += len(cuts) - 1
+        for run, own in by_run(batches, "text"):
+            n_packed = 0
+            for chunk in chunks(own, "text", 2 * params.run_bytes):
+                ids = encoder.value.encode(chunk["text"])
+                positions, penalties = possible_cuts(ids, ends_sentence, params)
+                cuts = np.array(cheapest_cuts(positions.tolist(), penalties.tolist(), params.length))
+                yield _sequences(chunk["doc_id"], ids, cuts, (run << 32) + n_packed)
+                n_packed += len(cuts) - 1
 
     runs = in_id_order(docs.select(documents.doc_id(), documents.text()), "text", params.run_bytes)
     return runs.mapInArrow(pack, SEQUENCE_SCHEMA)

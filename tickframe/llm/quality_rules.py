@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from tickframe.llm import arrays, documents
 from tickframe.llm.arrays import CHARACTER_CLASSES, Lists, chunks, raw_values
 from tickframe.llm.scratch import Scratch
-from tickframe.llm.sharing import share
-from tickframe.runtime import spread
+from tickframe.runtime import share, spread
 
 # Every task gets all references. More than this many means that ``lang`` doesn't hold languages.
 MAX_LANGUAGES = 2_000

@@ -5,7 +5,7 @@ A store is a folder of three Parquet tables, so Spark commits it on any file sys
 ``frequencies``
     The one table that all blocks are coded with, counted over the whole corpus.
 ``blocks``
-    One file per run of documents, in id order. A row is a block of whole documents in the format of
+    The documents in id order; what one task writes is a run. A row is a block of whole documents in the format of
     ``tickframe.llm.rans``, with their ids and lengths.
 ``runs``
     The number of tokens before each run. It is written last; a store without it can't be read.
@@ -24,9 +24,8 @@ from tickframe.llm.arrays import Lists, chunks, offsets_of, raw_values
 from tickframe.llm.ordering import in_id_order
 from tickframe.llm.rans import FrequencyTable, decode_block, encode_block
 from tickframe.llm.scratch import Scratch
-from tickframe.llm.sharing import share
 from tickframe.llm.tokenizing import shared_encoder
-from tickframe.runtime import spread
+from tickframe.runtime import share, spread
 
 _BLOCK_SCHEMA = (
     "run int, start_in_run bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint, "
@@ -42,7 +41,8 @@ def write_token_store(
 
     ``block_bytes`` and ``file_bytes`` are sizes before coding. A null or empty text is just ``end_id``, and a very
     long one makes its block longer. Null ids come first, repeated rows are stored as often as they occur, and no
-    documents give an empty store. An existing store is never replaced.
+    documents give an empty store. Different texts under one id follow each other in a fixed order. An existing store
+    is never replaced.
     """
     spark = docs.sparkSession
     encoder = shared_encoder(spark, tokenizer_path, end_id)
@@ -59,9 +59,10 @@ def write_token_store(
         table = FrequencyTable.from_counts(_id_counts(tokenized, id_type, encoder.value.n_ids))
         _write_table(spark, table, f"{path}/frequencies")
         blocks = _coded_blocks(in_id_order(tokenized, "ids", file_bytes), table, id_type, block_bytes)
-        blocks.write.parquet(f"{path}/blocks", compression="none")
+        writer = blocks.write.option("maxRecordsPerFile", file_bytes // block_bytes + 2)
+        writer.parquet(f"{path}/blocks", compression="none")
 
-    # One row per run, and runs are limited in number.
+    # One row per task, of which there are at most ``MAX_PARTITIONS``.
     before = F.sum("n_tokens").over(Window.orderBy("run")) - F.col("n_tokens")
     runs = _read_blocks(spark, path).groupBy("run").agg(F.sum("n_tokens").alias("n_tokens"))
     runs.withColumn("run_start", before).write.parquet(f"{path}/runs")
@@ -135,7 +136,7 @@ def _coded_blocks(runs: DataFrame, table: FrequencyTable, id_type: np.dtype, blo
             ids, doc_ids = raw_values(chunk["ids"], id_type), chunk["doc_id"]
             yield pa.record_batch(
                 {
-                    "run": chunk["run"][:1],
+                    "run": chunk["partition"][:1],
                     "start_in_run": [start],
                     "n_tokens": [len(ids.values)],
                     "first_doc_id": pa.repeat(pc.min(doc_ids), 1),

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tickframe.llm.arrays import Lists, offsets_of, raw_values
-from tickframe.llm.sharing import share
+from tickframe.runtime import share
 
 # Columns of token ids are binary, with the ids as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")

@@ -32,8 +32,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     for any text within the host or the path, and a final ``$`` for the end of the path. Only hosts ignore case. The
     longest fitting rule wins; among equally long ones ``block`` does, and then the last in byte order.
 
-    A null URL or one without ``://`` has an empty host and path. Repeated rows get equal results, and no pages give
-    no rows. Null rules are ignored, and a verdict other than those in ``VERDICTS`` fails the job.
+    A null URL or one without ``://`` has an empty host and path, and a very long one is matched whole. Repeated rows
+    get equal results, and no pages give no rows. Null rules are ignored, and a verdict other than those in
+    ``VERDICTS`` fails the job.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}")
