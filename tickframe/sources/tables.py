@@ -325,7 +325,7 @@ class KeyedTable(DayTable):
         """Extend a staged write by the stored rows of the days that it makes too large and of crowded leaves."""
         days, limit = stage.days(), DAY_PART_BYTES.of(self.spark)
         stored_days = set(days) & set(self.days())
-        old = self.layout(stored_days)
+        old = self.layout(stored_days | set(map(day_of, replaced)))
         if not stored_days and stage.folder.size() <= limit:
             return stage, old, replaced
         sizes = Counter({day: (stage.folder / day_folder(day)).size() for day in days})
@@ -334,7 +334,7 @@ class KeyedTable(DayTable):
             sizes[day_of(leaf)] -= (self.folder / leaf).size()
         counts = {day: grown_parts(old.n_parts(day), sizes[day], limit) for day in days}
         grown = {day for day in days if counts[day] != old.n_parts(day)}
-        new = Layout(old.has_parts or bool(grown), counts)
+        new = Layout(old.has_parts or bool(grown), {**old.counts, **counts})
 
         staged, kept = stage._leaves(days), self._leaves(stored_days) - replaced
         misfiled = {leaf for leaf in staged if counts[day_of(leaf)] != staged_as.n_parts(day_of(leaf))}
