@@ -45,6 +45,11 @@ def small_data_dir() -> str:
     return _sample_folder("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_data_dir() -> str:
+    return _sample_folder("sf0.1")
+
+
 @pytest.fixture
 def configure(spark) -> Iterator:
     """Change session settings or size limits for one test."""
