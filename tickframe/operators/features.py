@@ -24,6 +24,14 @@ _FILLS = dict.fromkeys(QUOTE_VALUES, Fold.LAST_KNOWN)
 # How far back an asset's history is searched first, and next, before all of it is taken.
 _LOOKBACK_HOURS = (3 * 24, 30 * 24)
 
+# The times that bound an asset's feature rows, each that of its first or last tick to meet a condition. A row needs
+# all three quote values, and divides by earlier ones.
+SPAN_EDGES = {"first_ts": "true", "last_ts": "true"} | {
+    f"{edge}_{name}": f"{name} {test}"
+    for name in QUOTE_VALUES
+    for edge, test in (("first_nonzero", "!= 0"), ("last_nonzero", "!= 0"), ("last_known", "IS NOT NULL"))
+}
+
 
 def on_every_quote(ticks: DataFrame, indicator: Callable[[DataFrame, Series], DataFrame]) -> DataFrame:
     """Apply one of the indicators to deduplicated ticks at their own density, however high."""
@@ -95,41 +103,57 @@ def recent_hourly_quotes(ticks: DataFrame, marks: DataFrame | None = None) -> Da
     are filtered to the last days before that time as they are scanned. Only the assets that have no
     complete run there go further back, in the end to their first tick.
     """
-    spans = clean_ticks(ticks).groupBy("asset").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("ts"))
+    # Taking the widest edges spares this scan the quote values.
+    edges = ((F.min if edge.startswith("first") else F.max)("ts").alias(edge) for edge in SPAN_EDGES)
+    spans = clean_ticks(ticks).groupBy("asset").agg(*edges)
     if marks is None:
-        pending = materialize(spans.withColumnRenamed("ts", "mark_ts"))
+        pending = spans.withColumn("mark_ts", F.col("last_ts"))
     else:
-        pending = materialize(spans.join(marks.select("asset", "mark_ts"), "asset", "left").where(is_after("mark_ts")))
-    return quotes_looking_back(pending, lambda bounds: ticks, _LOOKBACK_HOURS)
+        pending = spans.join(marks.select("asset", "mark_ts"), "asset", "left")
+        pending = pending.where("mark_ts IS NULL OR last_ts > mark_ts")
+    return quotes_looking_back(materialize(pending), lambda bounds: ticks, _LOOKBACK_HOURS)
 
 
 def quotes_looking_back(
     pending: DataFrame,
-    ticks_since: Callable[[DataFrame], DataFrame],
+    ticks_within: Callable[[DataFrame], DataFrame],
     lookback_hours: Sequence[int],
     at_hand: DataFrame | None = None,
 ) -> DataFrame:
-    """The ``recent_history`` of the ``pending`` assets, each read only as far back from its ``mark_ts`` as it needs.
+    """The ``recent_history`` of the ``pending`` assets, which have ``SPAN_EDGES`` and a ``mark_ts``.
 
-    ``ticks_since`` gets the assets that need more, with their ``first_ts`` and a time ``since``, and returns at least
-    their ticks from then on. ``at_hand`` are hourly quotes with these columns, which are tried before any ticks.
+    Each is read in a widening window until that is enough. The window also leaves out the times before and after
+    which a quote value was always zero or missing. ``ticks_within`` gets the assets that need more, with their
+    ``since`` and ``until``, and returns at least their ticks in between. ``at_hand`` are hourly quotes with all these
+    columns, which are tried before any ticks.
     """
+    born = F.greatest(*(f"first_nonzero_{name}" for name in QUOTE_VALUES))
+    spent = F.least(*(f"last_nonzero_{name}" for name in QUOTE_VALUES))
 
     def where_enough(hourly: DataFrame) -> DataFrame:
-        placed = _with_history_start(hourly, ~is_after("mark_ts"))
-        enough = placed.where("_place >= _start AND (_start > 0 OR since <= first_ts)")
-        return materialize(enough.drop("_place", "_start", "since", "first_ts"))
+        ended = (f"ts > last_nonzero_{name} AND ({name} = 0 OR ts > last_known_{name})" for name in QUOTE_VALUES)
+        margins = {"_n_early": (F.col("ts") < born) & all_finite(QUOTE_VALUES), "_n_late": F.expr(" OR ".join(ended))}
+        enough = (
+            _with_history_start(hourly, ~is_after("mark_ts"))
+            .withColumns({name: F.count_if(rows).over(Window.partitionBy("asset")) for name, rows in margins.items()})
+            .where(f"_start > 0 OR since <= first_ts OR _n_early >= {WARM_UP}")
+            .where(f"_place >= _start AND (until > last_ts OR _n_late >= {WARM_UP + HORIZON})")
+        )
+        return materialize(enough.drop("_place", "_start", "since", "until", *margins, *SPAN_EDGES))
 
     found = [] if at_hand is None else [where_enough(at_hand)]
     for hours in (*lookback_hours, None):
         pending = pending.join(found[-1], "asset", "left_anti") if found else pending
-        since = F.coalesce(hour_start(add_hours("mark_ts", -hours)), "first_ts") if hours else F.col("first_ts")
-        bounds = pending.select("asset", "mark_ts", "first_ts", since.alias("since"))
+        since, until = F.col("first_ts"), add_hours("last_ts", 1)
+        if hours:
+            since = hour_start(add_hours(F.least(F.coalesce("mark_ts", born), spent), -hours))
+            until = hour_start(add_hours(spent, hours))
+        bounds = pending.select("asset", "mark_ts", *SPAN_EDGES, since.alias("since"), until.alias("until"))
         (earliest,) = bounds.select(F.unix_micros(F.min("since"))).first()
         if earliest is None and found:
             break
-        recent = ticks_since(bounds).where(F.col("ts") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
-        recent = attach(recent, bounds.select("asset", "since"), ["asset"]).where("ts >= since")
+        recent = ticks_within(bounds).where(F.col("ts") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+        recent = attach(recent, bounds.select("asset", "since", "until"), ["asset"]).where("ts >= since AND ts < until")
         found.append(where_enough(hourly_quotes(recent).join(bounds, "asset")))
     return reduce(DataFrame.unionByName, found)
 

@@ -12,32 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tickframe.functions.numbers import finite
-from tickframe.functions.utc import hour_start, instants, utc_date
-from tickframe.operators.columns import conform
+from tickframe.functions.utc import add_hours, hour_start, instants, utc_date
+from tickframe.operators.columns import conform, null_non_finite
 from tickframe.operators.dedup import keep_last
-from tickframe.operators.features import quotes_looking_back, recent_hourly_quotes
+from tickframe.operators.features import SPAN_EDGES, quotes_looking_back, recent_hourly_quotes
 from tickframe.operators.quotes import hourly_quotes
 from tickframe.runtime import materialize
-from tickframe.schemas import FLAG, KEY, LANDED_TICKS, LONG, QUOTE_VALUES, TEXT, TICKS, TIME, schema_of
+from tickframe.schemas import KEY, LANDED_TICKS, LONG, TEXT, TICKS, TIME, schema_of
 from tickframe.sources.layout import DAY
 from tickframe.sources.tables import DayTable, KeyedTable, no_rows
 
 RECENT_HOURS = 7 * 24
-# How far before its mark an asset is read when its recent quotes aren't enough. Each try is four times the last.
+# How far around its mark an asset is read when its recent quotes aren't enough. Each try is four times the last.
 _LOOKBACK_HOURS = tuple(10 * 24 * 4**attempt for attempt in range(4))
 
 _QUOTE = StructType([field for field in TICKS if field.name != "asset"])
-# Features divide by all three values, so an asset has none until each has been a number other than zero.
-_EVER_NONZERO = {f"had_{name}": name for name in QUOTE_VALUES}
 SPANS = schema_of(
-    asset=TEXT,
-    first_ts=TIME,
-    last_ts=TIME,
-    last_seq=LONG,
-    last_landed_at=TIME,
-    **dict.fromkeys(_EVER_NONZERO, FLAG),
-    recent=ArrayType(_QUOTE),
+    asset=TEXT, **dict.fromkeys(SPAN_EDGES, TIME), last_seq=LONG, last_landed_at=TIME, recent=ArrayType(_QUOTE)
 )
 
 
@@ -76,22 +67,21 @@ class TickHistory(KeyedTable):
 
     def recent_quotes(self, marks: DataFrame | None = None) -> DataFrame:
         """What ``recent_hourly_quotes`` gives for all stored ticks, for the assets that can have a feature row."""
-        spans = self.spans().where(" AND ".join(_EVER_NONZERO))
+        spans = self.spans().dropna(subset=list(SPAN_EDGES))
         if marks is None:
-            spans = spans.withColumn("mark_ts", F.col("last_ts"))
+            spans = materialize(spans.withColumn("mark_ts", F.col("last_ts")))
         else:
-            spans = spans.join(marks.select("asset", "mark_ts"), "asset", "left")
-            spans = spans.withColumn("mark_ts", F.expr("if(mark_ts > last_ts, last_ts, mark_ts)"))
-        spans = materialize(spans)
+            spans = materialize(spans.join(marks.select("asset", "mark_ts"), "asset", "left"))
 
-        def ticks_since(bounds: DataFrame) -> DataFrame:
-            days = F.sequence(utc_date(F.greatest("since", "first_ts")), utc_date("last_ts"))
-            wanted = bounds.join(spans.select("asset", "last_ts"), "asset").select("asset", F.explode(days).alias(DAY))
+        def ticks_within(bounds: DataFrame) -> DataFrame:
+            days = F.sequence(utc_date(F.greatest("since", "first_ts")), utc_date(F.least("until", "last_ts")))
+            wanted = bounds.select("asset", F.explode(days).alias(DAY))
             return self.read_beside(wanted.where(F.col(DAY).isin(self.days())))
 
-        since = hour_start(F.array_min("recent.ts")).alias("since")
-        at_hand = spans.select("asset", "mark_ts", "first_ts", since, F.inline("recent"))
-        return quotes_looking_back(spans, ticks_since, _LOOKBACK_HOURS, at_hand.withColumn("hour_ts", hour_start("ts")))
+        window = {"since": hour_start(F.array_min("recent.ts")), "until": add_hours("last_ts", 1)}
+        at_hand = spans.withColumns(window).select("asset", "mark_ts", *SPAN_EDGES, *window, F.inline("recent"))
+        at_hand = at_hand.withColumn("hour_ts", hour_start("ts"))
+        return quotes_looking_back(spans, ticks_within, _LOOKBACK_HOURS, at_hand)
 
     def _storable(self, ticks: DataFrame) -> DataFrame:
         return conform(ticks.where("ts IS NOT NULL"), self.schema).dropDuplicates(["seq"])
@@ -104,13 +94,9 @@ class TickHistory(KeyedTable):
 
 def extended_spans(spans: DataFrame, ticks: DataFrame) -> DataFrame:
     """The spans after more ticks. The result doesn't depend on the order in which ticks are added."""
-    each = ticks.select(
-        "asset",
-        F.col("ts").alias("first_ts"),
-        *(F.col(name).alias(f"last_{name}") for name in ("ts", "seq", "landed_at")),
-        *((finite(F.col(name)) != 0).alias(flag) for flag, name in _EVER_NONZERO.items()),
-    )
-    extremes = [(F.min if name == "first_ts" else F.max)(name).alias(name) for name in each.columns[1:]]
+    edges = (f"if({condition}, ts, NULL) AS {edge}" for edge, condition in SPAN_EDGES.items())
+    each = null_non_finite(ticks).selectExpr("asset", *edges, "seq AS last_seq", "landed_at AS last_landed_at")
+    extremes = [(F.min if name.startswith("first") else F.max)(name).alias(name) for name in each.columns[1:]]
     bounds = spans.select(*each.columns).union(each).groupBy("asset").agg(*extremes)
 
     quotes = hourly_quotes(spans.select("asset", F.inline("recent")).unionByName(ticks.select(*TICKS.names)))
