@@ -64,7 +64,7 @@ def test_both_products_get_as_many_tasks_as_their_blocks_need(spark, monkeypatch
     tracker = spark.sparkContext.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup("products") for stage in tracker.getJobInfo(job).stageIds}
     # A hundred blocks or more, four to a task: the partial scatters, and both stages of the projection.
-    assert sum(tracker.getStageInfo(stage).numCompletedTasks >= 25 for stage in stages) >= 3
+    assert sum(stage.numCompletedTasks >= 25 for stage in filter(None, map(tracker.getStageInfo, stages))) >= 3
 
 
 def test_unusable_vectors_are_left_out_and_repeated_rows_count(spark):
