@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import at, data_files, frame, land, ramp, random_features, records
 from tests.comparing import assert_same_rows
-from tests.stopping import Stopped, stopping_at
+from tests.stopping import Stopped, stopping_at, unreadable
 from tickframe.operators.marks import high_water_marks
 from tickframe.plans.maintenance import compact_features
 from tickframe.runtime import DAY_PART_BYTES
@@ -155,6 +155,21 @@ def test_compaction_of_a_divided_day_meets_any_target(spark, table, target_bytes
     assert_same_rows(table.read(), frame(spark, rows, TICKS))
 
 
+def test_an_asset_that_loses_its_latest_row_finds_its_mark_without_reading_the_whole_table(spark, tmp_path):
+    hours = {"steady": range(0, 961, 24), "gappy": [0, 840, 960], "twice": [0, 960, 961], "brief": [960]}
+    rows = [row | {"ts": at(hour)} for name in hours for row, hour in zip(random_features({name: 99}), hours[name])]
+    table = feature_table(spark, str(tmp_path))
+    table.upsert(frame(spark, rows, FEATURES))
+    with unreadable(file for file in data_files(tmp_path) if file.parent.name < f"utc_date={at(840).date()}"):
+        table.rewrite([at(960).date()], lambda stored: stored.where((stored.asset == "twice") & (stored.ts == at(960))))
+    assert {row["asset"]: row["mark_ts"] for row in records(table.marks())} == {
+        "steady": at(936), "gappy": at(840), "twice": at(960)
+    }
+
+    table.rewrite([at(840).date(), at(960).date()], lambda stored: stored.limit(0))
+    assert_same_rows(table.marks(), high_water_marks(table.read()))
+
+
 def test_marks_equal_the_full_aggregate_after_every_kind_of_write(spark, tmp_path):
     table, rows = feature_table(spark, str(tmp_path)), random_features({"a": 80, "b": 30, "c": 2})
 

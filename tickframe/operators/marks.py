@@ -1,10 +1,13 @@
 """High-water marks: an append-only table takes only rows later than what each asset already has."""
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.utc import add_hours
 from tickframe.operators.joins import attach
 from tickframe.operators.series import Fold, Series, map_series
 from tickframe.runtime import materialize
@@ -22,28 +25,40 @@ def raised_marks(marks: DataFrame, added: DataFrame) -> DataFrame:
 
 
 def revised_marks(
-    marks: DataFrame, removed: DataFrame, added: DataFrame, all_rows: Callable[[], DataFrame]
+    marks: DataFrame,
+    removed: DataFrame,
+    added: DataFrame,
+    kept_within: Callable[[DataFrame, Column, Column], DataFrame],
+    table_start: datetime,
 ) -> DataFrame:
     """A table's marks after some of its rows were replaced by others.
 
-    ``all_rows`` of the changed table are asked for only if an asset lost its latest row and got none as late.
+    If an asset lost its latest row and got none as late, its kept rows are searched backwards from there, four times
+    as far in each step. ``kept_within`` gets such assets with two times, and returns at least their rows in between.
     """
-    gone = high_water_marks(removed).toDF("asset", "gone_ts", "n_gone")
     revised = materialize(
-        marks.join(gone, "asset", "left")
+        marks.withColumnsRenamed({"mark_ts": "old_ts", "n_stored": "n_old"})
+        .join(high_water_marks(removed).toDF("asset", "gone_ts", "n_gone"), "asset", "left")
         .join(high_water_marks(added).toDF("asset", "new_ts", "n_new"), "asset", "full")
         .selectExpr(
             "asset",
-            "if(gone_ts = mark_ts AND (new_ts >= mark_ts) IS NOT TRUE, NULL, greatest(mark_ts, new_ts)) AS mark_ts",
-            "zeroifnull(n_stored) - zeroifnull(n_gone) + zeroifnull(n_new) AS n_stored",
+            "if(gone_ts = old_ts, new_ts, greatest(old_ts, new_ts)) AS mark_ts",
+            "zeroifnull(n_old) - zeroifnull(n_gone) + zeroifnull(n_new) AS n_stored",
+            "if(gone_ts = old_ts AND n_gone < n_old, old_ts, NULL) AS known_from",
         )
         .where("n_stored > 0")
     )
-    lost = revised.where("mark_ts IS NULL").select("asset")
-    if lost.isEmpty():
-        return revised
-    found = high_water_marks(all_rows()).join(lost, "asset", "left_semi")
-    return revised.where("mark_ts IS NOT NULL").unionByName(found)
+    for step in count():
+        lost = revised.where(F.col("known_from") > F.greatest("mark_ts", F.lit(table_start)))
+        if lost.isEmpty():
+            return revised.drop("known_from").where("mark_ts IS NOT NULL")
+        earlier = add_hours("known_from", -24 * 4**step)
+        kept = kept_within(lost, F.greatest(earlier, "mark_ts"), F.col("known_from"))
+        revised = materialize(
+            revised.join(kept.groupBy("asset").agg(F.max("ts").alias("kept_ts")), "asset", "left")
+            .withColumns({"mark_ts": F.greatest("mark_ts", "kept_ts"), "known_from": earlier})
+            .drop("kept_ts")
+        )
 
 
 def is_after(mark: str) -> Column:

@@ -16,7 +16,7 @@ from typing import Self
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -103,6 +103,10 @@ class DayTable:
         """The stored rows of just the days, or parts of days, in which ``rows`` would be filed."""
         return self._rows_in(self._stored(self._leaves_of(rows, self._layout_for(rows))))
 
+    def read_spans(self, assets: DataFrame, first: Column, last: Column) -> DataFrame:
+        """The stored rows of just the days, or parts of days, that hold each asset from ``first`` to ``last``."""
+        return self._rows_in(self._spanned_leaves(assets, first, last))
+
     def days_of(self, rows: DataFrame) -> set[date]:
         """The dates under which ``rows`` would be filed."""
         return set(map(day_of, self._leaves_of(rows, Layout())))
@@ -132,6 +136,12 @@ class DayTable:
         places = self._filed(rows, layout).select(*layout.levels).distinct()
         return {leaf for (leaf,) in places.select(layout.leaf_column()).collect()}
 
+    def _spanned_leaves(self, assets: DataFrame, first: Column, last: Column) -> set[str]:
+        days = F.sequence(utc_date(first), utc_date(last))
+        wanted = assets.where(first <= last).select("asset", F.explode(days).alias(DAY))
+        wanted = wanted.where(F.col(DAY).isin(self.days()))
+        return self._stored(self._leaves_of(wanted, self._layout_for(wanted)))
+
     def _stored(self, leaves: set[str]) -> set[str]:
         return leaves & self._leaves(set(map(day_of, leaves)))
 
@@ -413,8 +423,12 @@ class FeatureTable(KeyedTable):
     def _summaries_after(self, stage: DayTable, replaced: set[str]) -> dict[str, DataFrame]:
         if not replaced:
             return {"marks": raised_marks(self.marks(), stage.read())}
-        all_rows = partial(self._rows_after, stage, replaced)
-        return {"marks": revised_marks(self.marks(), self._rows_in(replaced), stage.read(), all_rows)}
+
+        def kept_within(assets: DataFrame, first: Column, last: Column) -> DataFrame:
+            return self._rows_in(self._spanned_leaves(assets, first, last) - replaced)
+
+        start = midnight(self.days()[0])
+        return {"marks": revised_marks(self.marks(), self._rows_in(replaced), stage.read(), kept_within, start)}
 
 
 def require_published(table: Folder) -> None:
