@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tickframe.functions.utc import add_hours, hour_start, instants, utc_date
+from tickframe.functions.utc import add_hours, hour_start, instants
 from tickframe.operators.columns import conform, null_non_finite
 from tickframe.operators.dedup import keep_last
 from tickframe.operators.features import SPAN_EDGES, quotes_looking_back, recent_hourly_quotes
 from tickframe.operators.quotes import hourly_quotes
 from tickframe.runtime import materialize
-from tickframe.schemas import KEY, LANDED_TICKS, LONG, TEXT, TICKS, TIME, schema_of
-from tickframe.sources.layout import DAY
+from tickframe.schemas import HOURLY_QUOTES, KEY, LANDED_TICKS, LONG, TEXT, TICKS, TIME, schema_of
 from tickframe.sources.tables import DayTable, KeyedTable, no_rows
 
 RECENT_HOURS = 7 * 24
@@ -30,6 +29,7 @@ _QUOTE = StructType([field for field in TICKS if field.name != "asset"])
 SPANS = schema_of(
     asset=TEXT, **dict.fromkeys(SPAN_EDGES, TIME), last_seq=LONG, last_landed_at=TIME, recent=ArrayType(_QUOTE)
 )
+BEGINNINGS = schema_of(asset=TEXT, **{edge: TIME for edge in SPAN_EDGES if edge.startswith("first")})
 
 
 class TickHistory(KeyedTable):
@@ -74,9 +74,7 @@ class TickHistory(KeyedTable):
             spans = materialize(spans.join(marks.select("asset", "mark_ts"), "asset", "left"))
 
         def ticks_within(bounds: DataFrame) -> DataFrame:
-            days = F.sequence(utc_date(F.greatest("since", "first_ts")), utc_date(F.least("until", "last_ts")))
-            wanted = bounds.select("asset", F.explode(days).alias(DAY))
-            return self.read_beside(wanted.where(F.col(DAY).isin(self.days())))
+            return self.read_spans(bounds, F.greatest("since", "first_ts"), F.least("until", "last_ts"))
 
         window = {"since": hour_start(F.array_min("recent.ts")), "until": add_hours("last_ts", 1)}
         at_hand = spans.withColumns(window).select("asset", "mark_ts", *SPAN_EDGES, *window, F.inline("recent"))
@@ -92,9 +90,24 @@ class TickHistory(KeyedTable):
         return {"spans": extended_spans(self.spans(), stage.read())}
 
 
+class HourlyHistory(KeyedTable):
+    """The last quote of every asset and clock hour, and the times from which each asset can have feature rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, HOURLY_QUOTES, ("asset", "hour_ts"), time="hour_ts")
+
+    def beginnings(self) -> DataFrame:
+        """A row of ``BEGINNINGS`` per asset. Quotes that were corrected since still count, so no time is too late."""
+        stored = self._summary("beginnings", BEGINNINGS)
+        return _earlier_beginnings(no_rows(self.spark, BEGINNINGS), self.read()) if stored is None else stored
+
+    def _summaries_after(self, stage: DayTable, replaced: set[str]) -> dict[str, DataFrame]:
+        return {"beginnings": _earlier_beginnings(self.beginnings(), stage.read())}
+
+
 def extended_spans(spans: DataFrame, ticks: DataFrame) -> DataFrame:
     """The spans after more ticks. The result doesn't depend on the order in which ticks are added."""
-    edges = (f"if({condition}, ts, NULL) AS {edge}" for edge, condition in SPAN_EDGES.items())
+    edges = map(_as_edge, SPAN_EDGES)
     each = null_non_finite(ticks).selectExpr("asset", *edges, "seq AS last_seq", "landed_at AS last_landed_at")
     extremes = [(F.min if name.startswith("first") else F.max)(name).alias(name) for name in each.columns[1:]]
     bounds = spans.select(*each.columns).union(each).groupBy("asset").agg(*extremes)
@@ -111,3 +124,14 @@ def recent_quotes(spark: SparkSession, source: str, marks: DataFrame | None = No
     if history.has_spans():
         return history.recent_quotes(marks)
     return recent_hourly_quotes(spark.read.parquet(source), marks)
+
+
+def _earlier_beginnings(beginnings: DataFrame, quotes: DataFrame) -> DataFrame:
+    edges = BEGINNINGS.names[1:]
+    each = beginnings.union(quotes.selectExpr("asset", *map(_as_edge, edges)))
+    return each.groupBy("asset").agg(*(F.min(edge).alias(edge) for edge in edges))
+
+
+def _as_edge(edge: str) -> str:
+    """A quote's time under the name of an edge, if it meets that edge's condition."""
+    return f"if({SPAN_EDGES[edge]}, ts, NULL) AS {edge}"
