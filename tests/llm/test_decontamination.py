@@ -7,9 +7,9 @@ import pytest
 
 from tests.builders import frame, records
 from tests.llm.builders import corpus, words
-from tickframe.llm import decontamination
+from tickframe.llm import benchmark_index, decontamination
 from tickframe.llm.arrays import mixed
-from tickframe.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
+from tickframe.llm.decontamination import TilingParams, benchmark_matches, contamination_report, drop_contaminated
 from tickframe.llm.tiling import greedy_tiles
 
 
@@ -29,6 +29,24 @@ def tiles_by_brute_force(item, doc, min_match):
         item[i : i + length], doc[j : j + length] = ["item's mark"] * length, ["text's mark"] * length
 
 
+def matches_by_brute_force(texts, items, params):
+    """For each text, the id, coverage and tiles of every item that contaminates it, the best first."""
+    matches = []
+    for text in texts:
+        found = []
+        for item_id, item in enumerate(items):
+            tiles = tiles_by_brute_force(item, text, params.min_match)
+            n_covered = sum(length for _, _, length in tiles)
+            if 100 * n_covered >= params.min_percent * len(item) and n_covered >= min(params.min_tokens, len(item)):
+                found.append((item_id, n_covered / len(item), tiles))
+        matches.append(sorted(found, key=lambda match: -match[1]))
+    return matches
+
+
+def match_of(row):
+    return row["item_id"], row["coverage"], [tuple(tile.values()) for tile in row["tiles"]]
+
+
 def benchmark(spark, items):
     return frame(spark, ({"item_id": item_id, "text": text} for item_id, text in items), "item_id bigint, text string")
 
@@ -95,6 +113,55 @@ def test_no_match_is_lost_to_stock_phrases_or_a_full_bitmap(spark, monkeypatch):
     assert 40 < len(expected) < 400
 
 
+def test_templates_give_the_matches_and_the_report_of_tiling_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_index, "_STOCK_PHRASE_ITEMS", 3)
+    chance, params = random.Random(5), TilingParams(min_match=3, min_tokens=6)
+    forms = [[words(length, 10 * form + length, 9) for length in (7, 4, 5)] for form in range(3)]
+
+    def filled(form):
+        return [word for part in form for word in words(chance.randrange(7), chance.random(), 9) + part]
+
+    items = [filled(chance.choice(forms)) for _ in range(45)]
+    items += items[:5]
+    texts = [filled(chance.sample(chance.choice(forms), chance.randint(1, 3))) for _ in range(60)]
+    texts += [chance.choice(items)[chance.randrange(12) :] + filled(chance.choice(forms)) for _ in range(30)]
+    expected = matches_by_brute_force(texts, items, params)
+    assert [] in expected and max(map(len, expected)) > 15
+
+    tables = corpus(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
+    listed = [(row["document"]["doc_id"], *match_of(row)) for row in records(benchmark_matches(*tables, params))]
+    assert sorted(listed) == sorted((doc_id, *match) for doc_id, some in enumerate(expected) for match in some)
+    report = records(contamination_report(*tables, params), "doc_id")
+    assert [row["n_items"] for row in report] == list(map(len, expected))
+    assert [match_of(row) for row in report if row["contaminated"]] == [some[0] for some in expected if some]
+
+
+def test_an_item_whose_own_long_tile_spoils_those_of_its_template_is_no_match(spark):
+    opening, closing = words(6, 1), words(6, 2)
+    items = [opening + words(1 + number // 10, 100 + number) + closing for number in range(20)]
+    text = [*opening, "and", *closing, "then", *items[0][3:10]]
+    (expected,) = matches_by_brute_force([text], items, TilingParams())
+    tables = corpus(spark, [(1, " ".join(text))]), benchmark(spark, enumerate(map(" ".join, items)))
+    (row,) = records(contamination_report(*tables))
+    assert (row["n_items"], row["item_id"]) == (19, 1) and match_of(row) == expected[0]
+
+
+def test_a_shared_instruction_costs_each_document_one_tiling(spark, monkeypatch):
+    instruction, counts, tiled = words(20, 1), [], decontamination._tiled
+
+    def counting(texts, candidates, *rest):
+        counts.append(candidates.count())
+        return tiled(texts, candidates, *rest)
+
+    monkeypatch.setattr(decontamination, "_tiled", counting)
+    items = [instruction + words(15 + number % 10, 1000 + number) for number in range(300)]
+    texts = [words(30, 5000 + number) + instruction for number in range(290)] + items[:10]
+    tables = corpus(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
+    found = [(row["n_items"], row["item_id"]) for row in records(contamination_report(*tables), "doc_id")]
+    assert found == [(180, 0)] * 290 + [(180 + (number > 5), number) for number in range(10)]
+    assert counts == [300 + 10]
+
+
 @pytest.mark.parametrize(("n_docs", "n_items"), [(0, 1), (1, 0)])
 def test_an_empty_table_gives_no_match(spark, n_docs, n_items):
     rows = [(1, "one two three four five")]

@@ -4,47 +4,39 @@ Every tile contains a seed: ``min_match`` tokens that the document and the item
 how much of each item a document could cover, and only the pairs that could reach the threshold are tiled. A bitmap
 of limited size keeps nearly all of the corpus's seeds out of that join. It never hides a match, so a benchmark of
 any size gives exact results.
+
+Items that are largely one instruction are tiled together, as a template of ``tickframe.llm.benchmark_index``. Only
+``benchmark_matches`` lists the members that a template stands for; the report counts them and the filter needs none.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm import documents
-from tickframe.llm.arrays import Lists, chunks, places_within, raw_values, window_hashes, word_hashes
+from tickframe.llm.arrays import Lists, chunks, window_hashes
+from tickframe.llm.benchmark_index import (
+    BenchmarkIndex,
+    TilingParams,
+    covered_places,
+    index_benchmark,
+    pattern_hashes,
+    token_hashes,
+)
 from tickframe.llm.scratch import Scratch, stored
 from tickframe.llm.tiling import greedy_tiles
 from tickframe.runtime import share, spread
 
 # The bitmap has this many bits per seed of the benchmark, up to 32 MB.
 _BITS_PER_SEED, _MAX_BITS = 1024, 1 << 28
-# A seed in more items than this is a stock phrase, such as the wording of an instruction.
-_STOCK_PHRASE_ITEMS = 16
-# A document is tiled with up to this many items in one row, so that its text isn't repeated for each.
+# A document is tiled with up to this many patterns in one row, so that its text isn't repeated for each.
 _ITEMS_PER_ROW = 500
-_IN_TOKEN = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _TILE = pa.struct([("item_start", pa.int64()), ("doc_start", pa.int64()), ("length", pa.int64())])
-
-
-@dataclass(frozen=True)
-class TilingParams:
-    """Tiles have ``min_match`` tokens or more, and contaminate a document if they cover ``min_percent`` of an item.
-
-    They must also cover ``min_tokens`` tokens, or all of a shorter item, so that one everyday phrase isn't enough.
-    """
-
-    min_match: int = 4
-    min_percent: int = 50
-    min_tokens: int = 10
-
-    def __post_init__(self):
-        if self.min_match < 1 or not 0 < self.min_percent <= 100:
-            raise ValueError("min_match must be positive, and min_percent above 0 and at most 100")
+_IS_ENOUGH = "n_covered >= n_needed"
+_MATCH = ("document", "item", "item_id", "n_ids", "n_covered / n_tokens AS coverage", "tiles")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, params: TilingParams = TilingParams()) -> DataFrame:
@@ -55,21 +47,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, params: TilingParam
     have fewer than ``min_match`` tokens match nothing. Null ids are ids like any other, repeated rows count once,
     and if either table is empty there are no matches.
     """
-    texts = spread(docs.select(documents.document_key(), documents.text()))
-    items = benchmark.select("item_id", F.md5(documents.text()).alias("item"), documents.text())
     with Scratch(docs.sparkSession, "tiling") as scratch:
-        item_texts = scratch.keep(items.drop("item_id").distinct())
-        seeds, n_seeds = scratch.keep_and_count(_telling_seeds(scratch.keep(_item_seeds(item_texts, params)), scratch))
-        candidates = scratch.keep(
-            _document_seeds(texts, _bitmap(seeds, n_seeds), params)
-            .join(seeds, "seed")
-            .groupBy("document", "item", "n_needed", "n_granted")
-            .agg(_n_covered(F.col("places")).alias("n_seeded"))
-            .where("n_seeded + n_granted >= n_needed")
-        )
-        tiled = _tiled(texts, candidates.join(item_texts, "item"), params).dropDuplicates(["document", "item"])
-        matches = tiled.join(scratch.keep(items.drop("text").distinct()), "item")
-        return stored(matches.select("document", "item_id", "coverage", "tiles"), "benchmark-matches")
+        return stored(_Tilings(docs, benchmark, params, scratch).every_match(), "benchmark-matches")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, params: TilingParams = TilingParams()) -> DataFrame:
@@ -77,15 +56,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, params: TilingPa
 
     Among equally covered items the lowest ``item_id`` is shown. Odd rows are treated as in ``benchmark_matches``.
     """
-    best_first = F.struct(-F.col("coverage"), "item_id", "coverage", "tiles")
-    by_document = (
-        benchmark_matches(docs, benchmark, params)
-        .groupBy("document")
-        .agg(F.count("*").alias("n_items"), F.min(best_first).alias("best"))
-    )
     return (
         docs.select(documents.document_key())
-        .join(by_document, "document", "left")
+        .join(_contaminated(docs, benchmark, params), "document", "left")
         .select(
             "document.doc_id",
             F.col("n_items").isNotNull().alias("contaminated"),
@@ -99,65 +72,89 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, params: TilingPa
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, params: TilingParams = TilingParams()) -> DataFrame:
     """The rows of ``docs`` that no item of ``benchmark`` contaminates."""
-    return documents.without(docs, benchmark_matches(docs, benchmark, params))
-
-
-def token_hashes(texts: pa.Array) -> Lists:
-    """A hash of every token of every text."""
-    spaced = pc.replace_substring_regex(
-        pc.utf8_lower(texts), r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7f\pL\pM\pN]", r" \1 "
-    )
-    raw = raw_values(spaced)
-    return word_hashes(raw, np.frombuffer(raw.values.tobytes().translate(_IN_TOKEN), bool))
-
+    return documents.without(docs, _contaminated(docs, benchmark, params))
 
-def _n_covered(places: Column) -> Column:
-    """How many of an item's tokens a group of its seeds covers. What this gathers is bounded by the item's length."""
-    return F.size(F.array_distinct(F.flatten(F.collect_set(places))))
 
+def _contaminated(docs: DataFrame, benchmark: DataFrame, params: TilingParams) -> DataFrame:
+    """Each contaminated ``document`` with its ``n_items`` and its ``best`` match."""
+    best_first = F.struct(-F.col("coverage"), "item_id", "coverage", "tiles")
+    with Scratch(docs.sparkSession, "tiling") as scratch:
+        matches = _Tilings(docs, benchmark, params, scratch).leading_matches().groupBy("document")
+        return stored(matches.agg(F.sum("n_ids").alias("n_items"), F.min(best_first).alias("best")), "contaminated")
+
+
+class _Tilings:
+    """The tiles of documents with items and with templates. A member's own tiles overrule those of its template."""
+
+    def __init__(self, docs: DataFrame, benchmark: DataFrame, params: TilingParams, scratch: Scratch):
+        self._index = index_benchmark(benchmark, params, scratch)
+        texts = spread(docs.select(documents.document_key(), documents.text()))
+        candidates = scratch.keep(_candidates(texts, self._index, params))
+        tiled = scratch.keep(_tiled(texts, candidates, self._index.patterns, params))
+        self._of_items = tiled.where("NOT is_template").drop("is_template").withColumnRenamed("pattern", "item")
+        self._of_templates = tiled.where("is_template").drop("is_template").withColumnRenamed("pattern", "template")
+
+    def every_match(self) -> DataFrame:
+        """A row for every document and each id that contaminates it."""
+        members = self._of_templates.join(self._index.members, "template")
+        matches = self._with_own_matches(members.join(self._of_items, ["document", "item"], "left_anti"))
+        return matches.drop("item_id").join(self._index.ids, "item").select("document", "item_id", "coverage", "tiles")
+
+    def leading_matches(self) -> DataFrame:
+        """Matches that each stand for ``n_ids`` of a document's, and are the best of those."""
+        members, on = self._index.members, ["document", "template"]
+        templates = (
+            members.groupBy("template", "n_needed")
+            .agg(F.min("rank").alias("rank"), F.sum("n_ids").alias("n_ids"))
+            .groupBy("template")
+            .agg(F.min("rank").alias("first"), F.collect_list(F.struct("n_needed", "n_ids")).alias("sizes"))
+        )
+        # These were found by a rare seed, so their number is bounded by the document's length.
+        overruling = (
+            self._of_items.select("document", "item")
+            .join(members, "item")
+            .join(self._of_templates, on)
+            .where(_IS_ENOUGH)
+            .groupBy(*on)
+            .agg(F.collect_list("rank").alias("taken"), F.sum("n_ids").alias("n_taken"))
+        )
+        n_reached = "aggregate(sizes, 0L, (n, some) -> n + if(n_covered >= some.n_needed, some.n_ids, 0))"
+        return self._with_own_matches(
+            self._of_templates.join(overruling, on, "left")
+            .join(templates, "template")
+            .withColumn("taken", F.expr("coalesce(taken, array())"))
+            .withColumn("rank", F.expr("array_min(array_except(sequence(first, first + size(taken)), taken))"))
+            .withColumn("n_ids", F.expr(f"{n_reached} - zeroifnull(n_taken)"))
+            .join(members.drop("n_ids"), ["template", "rank"])
+        )
 
-def _item_seeds(item_texts: DataFrame, params: TilingParams) -> DataFrame:
-    """Every item's seeds with the ``places`` that they cover, and how many tokens tiles must cover."""
+    def _with_own_matches(self, by_template: DataFrame) -> DataFrame:
+        """The matches among members with their template's tiles, and among the items that were tiled themselves."""
 
-    def seeds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text"):
-            tokens = token_hashes(chunk["text"])
-            seeds = window_hashes(tokens, params.min_match)
-            n_needed = np.clip(-(-tokens.sizes * params.min_percent // 100), params.min_tokens, tokens.sizes)
-            yield pa.record_batch(
-                {
-                    "item": chunk["item"].take(seeds.rows),
-                    "n_needed": n_needed[seeds.rows],
-                    "seed": seeds.values.view(np.int64),
-                    "start": places_within(seeds.sizes),
-                }
-            )
+        def in_member(tile: Column) -> Column:
+            return tile.withField("item_start", F.get("layout", tile["item_start"].cast("int")))
 
-    places = F.sequence("start", F.col("start") + params.min_match - 1)
-    return (
-        item_texts.mapInArrow(seeds_of, "item string, n_needed bigint, seed bigint, start bigint")
-        .groupBy("item", "n_needed", "seed")
-        .agg(F.array_distinct(F.flatten(F.collect_list(places))).alias("places"))
-    )
+        inherited = by_template.where(_IS_ENOUGH).withColumn("tiles", F.transform("tiles", in_member))
+        own = self._of_items.join(self._index.items, "item").where(_IS_ENOUGH)
+        return inherited.selectExpr(*_MATCH).union(own.selectExpr(*_MATCH))
 
 
-def _telling_seeds(seeds: DataFrame, scratch: Scratch) -> DataFrame:
-    """Leave out stock phrases, which would pair many documents with many items, and grant their tokens unseen.
+def _candidates(texts: DataFrame, index: BenchmarkIndex, params: TilingParams) -> DataFrame:
+    """Each ``document`` and ``pattern`` whose shared seeds could cover enough.
 
-    An item keeps them if they alone could contaminate a document.
+    A member is granted only as many tokens as the document has of its template.
     """
-    stock = scratch.keep(seeds.groupBy("seed").count().where(F.col("count") > _STOCK_PHRASE_ITEMS))
-    granted = (
-        seeds.join(stock, "seed")
-        .groupBy("item", "n_needed")
-        .agg(_n_covered(F.col("places")).alias("n_granted"))
-        .where("n_granted < n_needed")
-    )
+    is_template = F.col("pattern").eqNullSafe(F.col("template"))
+    of_template = F.max(F.when(is_template, F.col("n_seeded")).otherwise(0))
     return (
-        seeds.join(stock, "seed", "left")
-        .join(granted, ["item", "n_needed"], "left")
-        .where("count IS NULL OR n_granted IS NULL")
-        .select("item", "n_needed", F.coalesce("n_granted", F.lit(0)).alias("n_granted"), "seed", "places")
+        _document_seeds(texts, _bitmap(index.seeds, index.n_seeds), params)
+        .join(index.seeds, "seed")
+        .groupBy("document", "pattern", "template", "n_needed", "n_granted")
+        .agg(F.size(covered_places()).alias("n_seeded"))
+        .where(is_template | F.expr("n_seeded + n_granted >= n_needed"))
+        .withColumn("of_template", of_template.over(Window.partitionBy("document", "template")))
+        .where("template IS NULL OR n_seeded + least(n_granted, of_template) >= n_needed")
+        .select("document", "pattern", is_template.alias("is_template"))
     )
 
 
@@ -190,32 +187,34 @@ def _document_seeds(texts: DataFrame, bitmap: np.ndarray, params: TilingParams)
     return texts.mapInArrow(seeds_of, f"document {documents.KEY_TYPE}, seed bigint")
 
 
-def _tiled(texts: DataFrame, candidates: DataFrame, params: TilingParams) -> DataFrame:
-    """The candidate pairs whose tiles cover enough of the item."""
+def _tiled(texts: DataFrame, candidates: DataFrame, patterns: DataFrame, params: TilingParams) -> DataFrame:
+    """The candidates with their ``tiles``, and the number of tokens that these cover."""
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
-            items, rows = chunk["items"].flatten(), chunk["items"].value_parent_indices().to_numpy()
-            in_docs, in_items = token_hashes(chunk["text"]), token_hashes(items.field("text"))
+            pairs, rows = chunk["patterns"].flatten(), chunk["patterns"].value_parent_indices().to_numpy()
+            in_docs, sought = token_hashes(chunk["text"]), pattern_hashes(pairs.field("tokens"))
             tiles = [
-                greedy_tiles(in_items.row(pair), in_docs.row(row), params.min_match) for pair, row in enumerate(rows)
+                greedy_tiles(sought.row(pair), in_docs.row(row), params.min_match) for pair, row in enumerate(rows)
             ]
-            n_covered = np.array([sum(one.length for one in some) for some in tiles])
             yield pa.record_batch(
                 {
                     "document": chunk["document"].take(rows),
-                    "item": items.field("item"),
-                    "coverage": n_covered / in_items.sizes,
+                    "pattern": pairs.field("pattern"),
+                    "is_template": pairs.field("is_template"),
+                    "n_covered": [sum(one.length for one in some) for some in tiles],
                     "tiles": pa.array(tiles, pa.list_(_TILE)),
                 }
-            ).filter(n_covered >= items.field("n_needed").to_numpy())
+            )
 
     by_document = (
-        candidates.withColumn("number", F.row_number().over(Window.partitionBy("document").orderBy("item")))
+        candidates.join(patterns, "pattern")
+        .withColumn("number", F.row_number().over(Window.partitionBy("document").orderBy("pattern")))
         .groupBy("document", F.floor(F.col("number") / _ITEMS_PER_ROW))
-        .agg(F.collect_list(F.struct("item", "text", "n_needed")).alias("items"))
-        .select("document", "items")
+        .agg(F.collect_list(F.struct("pattern", "is_template", "tokens")).alias("patterns"))
+        .select("document", "patterns")
     )
     tiles_type = "array<struct<item_start: bigint, doc_start: bigint, length: bigint>>"
-    schema = f"document {documents.KEY_TYPE}, item string, coverage double, tiles {tiles_type}"
-    return texts.join(documents.shuffled(by_document), "document").mapInArrow(tile, schema)
+    schema = f"document {documents.KEY_TYPE}, pattern string, is_template boolean, n_covered bigint, tiles {tiles_type}"
+    tiled = texts.join(documents.shuffled(by_document), "document").mapInArrow(tile, schema)
+    return tiled.dropDuplicates(["document", "pattern"])
