@@ -4,12 +4,13 @@
 2. Where a bucket still holds several components, its members are compared with one origin, the most central set of
    the largest. What a set has or lacks against the origin is its residual, and two sets differ exactly as their
    residuals do. A set that misses the origin can only link with one whose residual it largely shares. So the members
-   move to new buckets by the rarest part of their residuals, in which the text that they all share plays no part.
+   move to the buckets of ``tickframe.llm.traits``, in which the text that they all share plays no part. Where no
+   component stands out, as among the fillings of a template, the origin is the empty set.
 3. In those buckets, ever more members from outside the largest component become pivots. A pivot is compared with the
    members of other components and retires, until no bucket holds two components.
 
-No link that would merge two components is missed. The first two steps are linear in a family's size. The third is
-quadratic only for sets that also share their rare deviations from the origin and still don't link.
+No link that would merge two components is missed. The third step is quadratic only for sets that don't link, and yet
+share so many of their rare deviations from the origin that dividing their buckets doesn't part them.
 """
 
 import itertools
@@ -20,8 +21,12 @@ from pyspark.sql import functions as F
 from tickframe.llm.components import connected_components
 from tickframe.llm.parity import JaccardParams
 from tickframe.llm.scratch import Scratch
+from tickframe.llm.traits import slack, trait_buckets
 
 _PIVOT_GROWTH = 16
+# A bucket's largest component stands out if it has this many members there, or this share of them.
+_ORIGIN_MEMBERS, _ORIGIN_SHARE = 16, 1 / 8
+_EMPTY_SET = -1
 _PAIR = ("member_id", "pivot_id")
 
 
@@ -43,8 +48,9 @@ def link_buckets(members: DataFrame, sets: DataFrame, params: JaccardParams, scr
     residuals, n_residuals = scratch.keep_and_count(_residuals(_labelled(members, components), sets, params, scratch))
     if n_residuals == 0:
         return components
-    components = merged(components, residuals.where("origin_slack >= 0 AND is_outside"))
-    members = scratch.keep(_residual_buckets(residuals, params, scratch))
+    to_origins = residuals.where("origin_slack >= 0 AND is_outside").select("set_id", "origin_id")
+    components = merged(components, to_origins.toDF(*_PAIR))
+    members = scratch.keep(trait_buckets(_labelled(residuals, components), params, scratch))
 
     for step in itertools.count(1):
         members = _labelled(members, components)
@@ -55,15 +61,10 @@ def link_buckets(members: DataFrame, sets: DataFrame, params: JaccardParams, scr
         is_pivot = (F.col("component_id") != F.col("largest")) & (lot * F.col("n_outside") < _PIVOT_GROWTH**step)
         hopeful = members.join(buckets, "key").where("slack + highest >= 0")
         members = scratch.keep(hopeful.select(*members.columns, is_pivot.alias("is_pivot")))
-        components = merged(components, _verified(_pivot_pairs(members, params), sets, params))
+        components = merged(components, _verified(_pivot_pairs(members), sets, params))
         members = members.where("NOT is_pivot").drop("is_pivot", "component_id")
 
 
-def _slack(size: Column, difference: Column, params: JaccardParams) -> Column:
-    """Zero or more exactly if two sets with this total size and symmetric difference link."""
-    return (100 - params.min_percent) * size.cast("long") - (100 + params.min_percent) * difference.cast("long")
-
-
 def _most_central() -> Column:
     return F.max(F.struct("centrality", "set_id"))
 
@@ -84,13 +85,14 @@ def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _undecided(members: DataFrame, column: str) -> DataFrame:
-    """Of each bucket with several components: the ``largest``, the members outside it, and the ``highest`` value."""
+    """Of each bucket with several components: the ``largest``, the members in and outside it, the ``highest``."""
     return (
         members.groupBy("key", "component_id")
         .agg(F.count("*").alias("n"), F.max(column).alias("highest"))
         .groupBy("key")
         .agg(
             F.max(F.struct("n", "highest", "component_id"))["component_id"].alias("largest"),
+            F.max("n").alias("n_inside"),
             (F.sum("n") - F.max("n")).alias("n_outside"),
             F.max("highest").alias("highest"),
         )
@@ -99,58 +101,38 @@ def _undecided(members: DataFrame, column: str) -> DataFrame:
 
 
 def _residuals(members: DataFrame, sets: DataFrame, params: JaccardParams, scratch: Scratch) -> DataFrame:
-    """The members of undecided buckets, each with its origin as ``pivot_id`` and its ``residual`` against that."""
+    """The members of undecided buckets, each with its origins and its ``residual`` against them."""
     origins = scratch.keep(
         members.groupBy(F.col("component_id").alias("largest")).agg(_most_central()["set_id"].alias("pivot_id"))
     )
+    undecided = members.join(scratch.keep(_undecided(members, "centrality")), "key")
+    has_origin = F.expr(f"n_inside >= least({_ORIGIN_MEMBERS}, {_ORIGIN_SHARE} * (n_inside + n_outside))")
     pairs = (
-        members.join(scratch.keep(_undecided(members, "centrality")), "key")
+        undecided.where(has_origin)
         .selectExpr("set_id AS member_id", "largest", "component_id != largest AS is_outside")
         .distinct()
         .join(origins, "largest")
     )
     residual = F.concat(F.array_except("of_member", "of_pivot"), F.array_except("of_pivot", "of_member"))
+    compared = _with_both(pairs, sets, "shingles").select(*_PAIR, "is_outside", "member_size", "pivot_size", residual)
+    loose = sets.join(undecided.where(~has_origin).select("set_id").distinct(), "set_id")
     return (
-        _with_both(pairs, sets, "shingles")
-        .select(*_PAIR, "is_outside", "member_size", "pivot_size", residual.alias("residual"))
-        .withColumn("origin_slack", _slack(F.col("member_size") + F.col("pivot_size"), F.size("residual"), params))
-    )
-
-
-def _residual_buckets(residuals: DataFrame, params: JaccardParams, scratch: Scratch) -> DataFrame:
-    """Members by origin and by each shingle of their residual that could be the rarest they share with a partner.
-
-    The rarer ones then differ for sure. ``slack`` is what they leave of the set's allowance, and the slacks of a
-    linked pair add up to zero or more. Sets that both link with the origin need not meet. So one that does has only
-    partners that don't, which must share about half its residual; one that doesn't must share enough to make up for it.
-    """
-    entries = residuals.withColumns({"n_residual": F.size("residual")}).withColumn("shingle", F.explode("residual"))
-    entries = entries.withColumn("key", F.xxhash64("pivot_id", "shingle"))
-    n_rarer = F.row_number().over(Window.partitionBy(*_PAIR).orderBy(F.asc_nulls_first("count"), "key")) - 1
-    n_shared = (F.col("n_residual") - F.col("n_rarer")).cast("long")
-    gain_on_origin = _slack(F.col("member_size") - F.col("pivot_size"), F.col("n_residual") - 2 * n_shared, params)
-    is_enough = F.when(
-        F.col("origin_slack") >= 0, gain_on_origin > 0
-    ).otherwise(F.col("origin_slack") + 200 * n_shared >= 0)
-    return (
-        entries.join(scratch.keep(entries.groupBy("key").count().where("count > 1")), "key", "left")
-        .withColumn("n_rarer", n_rarer)
-        .where((F.col("count") > 1) & is_enough)
-        .select("key", "member_id", "member_size", _slack(F.col("member_size"), F.col("n_rarer"), params))
-        .toDF("key", "set_id", "n_shingles", "slack")
+        compared.union(loose.select("set_id", F.lit(_EMPTY_SET), F.lit(True), "n_shingles", F.lit(0), "shingles"))
+        .toDF("set_id", "origin_id", "is_outside", "n_shingles", "origin_size", "residual")
+        .withColumn("origin_slack", slack(F.col("n_shingles") + F.col("origin_size"), F.size("residual"), params))
     )
 
 
-def _pivot_pairs(members: DataFrame, params: JaccardParams) -> DataFrame:
+def _pivot_pairs(members: DataFrame) -> DataFrame:
     """Distinct pairs of a pivot and a member of another component, where sizes and slacks allow a link."""
-    sizes = F.col("pivot.n_shingles"), F.col("member.n_shingles")
     return (
         members.alias("member")
         .join(members.where("is_pivot").alias("pivot"), "key")
         .where(F.col("pivot.component_id") != F.col("member.component_id"))
         .where(~F.col("member.is_pivot") | (F.col("pivot.set_id") < F.col("member.set_id")))
         .where(F.col("pivot.slack") + F.col("member.slack") >= 0)
-        .where(100 * F.least(*sizes) >= params.min_percent * F.greatest(*sizes))
+        .where(F.col("pivot.n_shingles") <= F.col("member.max_partner"))
+        .where(F.col("member.n_shingles") <= F.col("pivot.max_partner"))
         .select("member.set_id", "pivot.set_id")
         .toDF(*_PAIR)
         .distinct()
@@ -171,7 +153,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, params: JaccardParams) -> DataF
         "sketch": _hamming_distance(one, other), "shingles": size - 2 * F.size(F.array_intersect(one, other))
     }
     for column, difference in differences.items():
-        pairs = _with_both(pairs, sets, column).where(_slack(size, difference, params) >= 0).select(*_PAIR)
+        pairs = _with_both(pairs, sets, column).where(slack(size, difference, params) >= 0).select(*_PAIR)
     return pairs
 
 
