@@ -1,13 +1,17 @@
 """The quality classifier on held-out texts, and the site priors against their definition."""
 
+import math
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, records
 from tests.llm.builders import corpus, prose
+from tickframe.llm.quality_model import text_features
 from tickframe.llm.queries import site_of_document
 from tickframe.llm.scratch import Scratch
 from tickframe.llm.site_quality import (
@@ -39,6 +43,28 @@ def nested_values(n_hosts, of_hosts, of_paths, within):
     return values
 
 
+def priors_by_definition(values, shrinkage, host, path, value):
+    others = {site[1]: [x for x in some if x != value] for site, some in values.items() if site[0] == host}
+    trust = {name: len(some) / (len(some) + shrinkage.path_strength) for name, some in others.items()}
+    means = defaultdict(float, {name: sum(some) / len(some) for name, some in others.items() if some})
+    of_corpus = shrinkage.host_strength / shrinkage.path_strength
+    of_host = sum(trust[name] * means[name] for name in others) + of_corpus * shrinkage.mean
+    of_host /= sum(trust.values()) + of_corpus
+    return of_host, trust[path] * means[path] + (1 - trust[path]) * of_host
+
+
+def log_odds_by_gradient_descent(texts, labels):
+    """Every text's log-odds under a ridge logistic regression on the first texts, which have the labels."""
+    values = np.column_stack(list(text_features(pa.array(texts)).values()))
+    known = values[: len(labels)]
+    scaled = (values - known.mean(axis=0)) / np.maximum(known.std(axis=0), 0.05)
+    inputs = np.column_stack([np.ones(len(texts)), scaled])
+    known, weights = inputs[: len(labels)], np.zeros(inputs.shape[1])
+    for _ in range(20_000):
+        weights -= 0.002 * (known.T @ (1 / (1 + np.exp(-known @ weights)) - labels) + weights)
+    return (inputs @ weights).tolist()
+
+
 def site_of_url():
     return url_host(F.col("url")), url_section(F.col("url"))
 
@@ -58,13 +84,7 @@ def test_priors_are_those_of_the_site_without_the_document(spark):
     values = nested_values(12, 0.1, 0.08, 0.2)
     shrinkage, expected = estimate_shrinkage(path_totals(spark, values)), {}
     for (host, path), value in ((site, value) for site, some in values.items() for value in some):
-        others = {site[1]: [x for x in some if x != value] for site, some in values.items() if site[0] == host}
-        trust = {name: len(some) / (len(some) + shrinkage.path_strength) for name, some in others.items()}
-        means = defaultdict(float, {name: sum(some) / len(some) for name, some in others.items() if some})
-        of_corpus = shrinkage.host_strength / shrinkage.path_strength
-        of_host = sum(trust[name] * means[name] for name in others) + of_corpus * shrinkage.mean
-        of_host /= sum(trust.values()) + of_corpus
-        expected[value] = pytest.approx((of_host, trust[path] * means[path] + (1 - trust[path]) * of_host))
+        expected[value] = pytest.approx(priors_by_definition(values, shrinkage, host, path, value))
 
     rows = ({"host": host, "path": path, "text_quality": x} for (host, path), some in values.items() for x in some)
     with Scratch(spark, "test") as scratch:
@@ -72,6 +92,34 @@ def test_priors_are_those_of_the_site_without_the_document(spark):
     assert {row["text_quality"]: (row["host_prior"], row["path_prior"]) for row in found} == expected
 
 
+def test_posteriors_are_those_of_a_plain_fit_and_bayes_rule(spark):
+    chance, rows, labels = random.Random(2), [], []
+    for doc_id in range(160):
+        host, path = chance.randrange(5), chance.randrange(3)
+        # The texts are corrupted on purpose, the more the higher their site's numbers.
+        damage = chance.uniform(0, 0.3) + 0.1 * host + 0.05 * path
+        text = " ".join(word + "#" * (chance.random() < damage) for word in prose(60 + doc_id, doc_id).split())
+        rows.append((doc_id, text, str(host), str(path)))
+        labels.append(int(chance.gauss(damage, 0.1) < 0.45))
+    labels, values = labels[:80], defaultdict(list)
+    odds = list(map(math.exp, log_odds_by_gradient_descent([row[1] for row in rows], labels)))
+    for row, own in zip(rows, odds):
+        values[row[2:]].append(own / (1 + own))
+
+    shrinkage, expected = estimate_shrinkage(path_totals(spark, values)), []
+    for row, own in zip(rows, odds):
+        _, prior = priors_by_definition(values, shrinkage, *row[2:], own / (1 + own))
+        likelihood_ratio = own * labels.count(0) / labels.count(1)
+        expected.append(prior * likelihood_ratio / (prior * likelihood_ratio + 1 - prior))
+    assert any((quality >= 0.5) != (own >= 1) for quality, own in zip(expected, odds))
+
+    docs = corpus(spark, rows, "host string, path string")
+    scores = score_quality(docs, labels_of(spark, enumerate(labels)), F.col("host"), F.col("path"))
+    found = records(scores.select("document.doc_id", "quality", "kept"), "doc_id")
+    assert [row["quality"] for row in found] == pytest.approx(expected, abs=1e-6)
+    assert [row["kept"] for row in found] == [quality >= 0.5 for quality in expected]
+
+
 def test_a_doubtful_text_is_decided_by_its_site_and_odd_rows_have_their_results(spark):
     # The junk is made up by corrupting good texts on purpose.
     def junk(seed, every=1):
