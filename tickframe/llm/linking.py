@@ -50,7 +50,9 @@ def link_buckets(members: DataFrame, sets: DataFrame, params: JaccardParams, scr
         return components
     to_origins = residuals.where("origin_slack >= 0 AND is_outside").select("set_id", "origin_id")
     components = merged(components, to_origins.toDF(*_PAIR))
-    members = scratch.keep(trait_buckets(_labelled(residuals, components), params, scratch))
+    members, n_members = scratch.keep_and_count(trait_buckets(residuals, params, scratch))
+    if n_members == 0:
+        return components
 
     for step in itertools.count(1):
         members = _labelled(members, components)
@@ -101,25 +103,28 @@ def _undecided(members: DataFrame, column: str) -> DataFrame:
 
 
 def _residuals(members: DataFrame, sets: DataFrame, params: JaccardParams, scratch: Scratch) -> DataFrame:
-    """The members of undecided buckets, each with its origins and its ``residual`` against them."""
+    """The members of undecided buckets with each of their origins. One that links with it joins its component."""
     origins = scratch.keep(
         members.groupBy(F.col("component_id").alias("largest")).agg(_most_central()["set_id"].alias("pivot_id"))
     )
-    undecided = members.join(scratch.keep(_undecided(members, "centrality")), "key")
-    has_origin = F.expr(f"n_inside >= least({_ORIGIN_MEMBERS}, {_ORIGIN_SHARE} * (n_inside + n_outside))")
+    stands_out = f"n_inside >= least({_ORIGIN_MEMBERS}, {_ORIGIN_SHARE} * (n_inside + n_outside))"
     pairs = (
-        undecided.where(has_origin)
-        .selectExpr("set_id AS member_id", "largest", "component_id != largest AS is_outside")
+        members.join(scratch.keep(_undecided(members, "centrality")), "key")
+        .selectExpr("set_id AS member_id", "component_id", f"if({stands_out}, largest, NULL) AS largest")
         .distinct()
-        .join(origins, "largest")
+        .join(origins, "largest", "left")
     )
-    residual = F.concat(F.array_except("of_member", "of_pivot"), F.array_except("of_pivot", "of_member"))
-    compared = _with_both(pairs, sets, "shingles").select(*_PAIR, "is_outside", "member_size", "pivot_size", residual)
-    loose = sets.join(undecided.where(~has_origin).select("set_id").distinct(), "set_id")
+    own, of_origin = F.col("of_member"), F.expr("coalesce(of_pivot, array())")
+    origin_slack = slack(F.col("member_size") + F.col("pivot_size"), F.size("residual"), params)
     return (
-        compared.union(loose.select("set_id", F.lit(_EMPTY_SET), F.lit(True), "n_shingles", F.lit(0), "shingles"))
-        .toDF("set_id", "origin_id", "is_outside", "n_shingles", "origin_size", "residual")
-        .withColumn("origin_slack", slack(F.col("n_shingles") + F.col("origin_size"), F.size("residual"), params))
+        _with_both(pairs, sets, "shingles")
+        .fillna({"pivot_id": _EMPTY_SET, "pivot_size": 0})
+        .withColumn("residual", F.concat(F.array_except(own, of_origin), F.array_except(of_origin, own)))
+        .withColumns({"origin_slack": origin_slack, "is_outside": F.expr("component_id != largest")})
+        .withColumn("component_id", F.expr("if(origin_slack >= 0, largest, component_id)"))
+        .withColumnsRenamed({"member_id": "set_id", "member_size": "n_shingles"})
+        .withColumnsRenamed({"pivot_id": "origin_id", "pivot_size": "origin_size"})
+        .drop("largest", "of_member", "of_pivot")
     )
 
 
@@ -143,7 +148,7 @@ def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     """Add both sets' sizes and values. The pivot joins last, where Spark sees how heavy a hot one is and splits it."""
     values = sets.select("set_id", "n_shingles", column)
     with_member = pairs.join(values.toDF("member_id", "member_size", "of_member"), "member_id")
-    return with_member.join(values.toDF("pivot_id", "pivot_size", "of_pivot"), "pivot_id")
+    return with_member.join(values.toDF("pivot_id", "pivot_size", "of_pivot"), "pivot_id", "left")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, params: JaccardParams) -> DataFrame:

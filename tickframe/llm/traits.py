@@ -20,7 +20,9 @@ from tickframe.llm.scratch import Scratch
 
 # A bucket is crowded from this many undecided pairs per member.
 _CROWDED_PAIRS = 4
-# Dividing it is tried if that moves at most so many traits per pair and per member; else comparing is cheaper.
+# Fewer pairs than this in all crowded buckets are compared sooner than the jobs of another level would run.
+_MIN_PAIRS_PER_LEVEL = 10_000
+# Dividing one is tried if that moves at most so many traits per pair and per member; else comparing is cheaper.
 _TRAITS_PER_PAIR, _TRAITS_PER_MEMBER = 8, 256
 # The division stands if at most this share of the pairs is left, so all levels together cost a few times the first.
 _MAX_SHARE_LEFT = 0.75
@@ -47,6 +49,8 @@ def trait_buckets(residuals: DataFrame, params: JaccardParams, scratch: Scratch)
     final = []
     while n_crowded:
         crowded = buckets.where("is_crowded")
+        if crowded.agg(F.sum("n_pairs")).first()[0] < _MIN_PAIRS_PER_LEVEL:
+            break
         finer_traits = _traits(_remainders(traits, crowded), params, scratch)
         finer = scratch.keep(_buckets(finer_traits))
         outcomes = finer.groupBy(F.col("scope").alias("key")).agg(F.sum("n_pairs").alias("n_after"))
