@@ -216,5 +216,6 @@ def _tiled(texts: DataFrame, candidates: DataFrame, patterns: DataFrame, params:
     )
     tiles_type = "array<struct<item_start: bigint, doc_start: bigint, length: bigint>>"
     schema = f"document {documents.KEY_TYPE}, pattern string, is_template boolean, n_covered bigint, tiles {tiles_type}"
-    tiled = texts.join(documents.shuffled(by_document), "document").mapInArrow(tile, schema)
+    suspects, _ = documents.sifted(texts, candidates)
+    tiled = suspects.join(documents.shuffled(by_document), "document").mapInArrow(tile, schema)
     return tiled.dropDuplicates(["document", "pattern"])

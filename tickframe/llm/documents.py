@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+# The 64-bit words of the bitmap that sifts documents, and so the most rows that are broadcast.
+_BITMAP_WORDS = 1 << 19
 
 
 def doc_id() -> Column:
@@ -36,6 +38,22 @@ def shuffled(per_document: DataFrame) -> DataFrame:
     return per_document.hint("merge")
 
 
+def sifted(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``document`` may be one of ``wanted``, and those whose surely isn't, without moving either.
+
+    Only the first need a join, so a few wanted documents don't drag all texts through a shuffle. The bitmap that tells
+    them apart has a fixed size, and lets ever more rows through once tens of millions are wanted.
+    """
+    word = F.shiftright(F.xxhash64("document"), 6).bitwiseAND(_BITMAP_WORDS - 1).alias("word")
+    bit = F.expr("shiftleft(1L, CAST(xxhash64(document) & 63 AS int))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    is_set = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set).select(*rows.columns), marked.where(~is_set).select(*rows.columns)
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key isn't a ``document`` of ``rejected``."""
-    return keyed(docs).join(shuffled(rejected.select("document")), "document", "left_anti").select("row.*")
+    doubtful, clear = sifted(keyed(docs), rejected)
+    cleared = doubtful.join(shuffled(rejected.select("document")), "document", "left_anti")
+    return clear.unionByName(cleared).select("row.*")

@@ -42,10 +42,13 @@ def drop_near_duplicates(docs: DataFrame, params: JaccardParams = JaccardParams(
 
     Rows without an id all stay.
     """
-    followers = documents.shuffled(_groups(docs, params).where("first != document").select("document"))
+    counted = _groups(docs, params).where(_has_id()).groupBy("document", "first").count()
+    copies = stored(counted.where("first != document OR count > 1"), "copies")
+    followers = documents.shuffled(copies.where("first != document").select("document"))
     rows = documents.keyed(docs)
-    named = rows.where(_has_id()).join(followers, "document", "left_anti").dropDuplicates(["document"])
-    return named.unionByName(rows.where(~_has_id())).select("row.*")
+    doubtful, clear = documents.sifted(rows.where(_has_id()), copies)
+    firsts = doubtful.join(followers, "document", "left_anti").dropDuplicates(["document"])
+    return clear.unionByName(firsts).unionByName(rows.where(~_has_id())).select("row.*")
 
 
 def _groups(docs: DataFrame, params: JaccardParams) -> DataFrame:
@@ -55,7 +58,8 @@ def _groups(docs: DataFrame, params: JaccardParams) -> DataFrame:
         profiles = scratch.keep(_profiles(texts, params))
         leaders = scratch.keep(_leaders(profiles))
         suspects = scratch.keep(_suspects(texts, leaders, params))
-        suspect_texts = texts.join(documents.shuffled(suspects), "document").dropDuplicates(["document"])
+        doubtful, _ = documents.sifted(texts, suspects)
+        suspect_texts = doubtful.join(documents.shuffled(suspects), "document").dropDuplicates(["document"])
         sets = scratch.keep(_sets(suspect_texts, params))
         components = link_buckets(scratch.keep(_bucket_members(sets, scratch)), sets, params, scratch)
 
