@@ -28,6 +28,7 @@ from tickframe.llm.benchmark_index import (
 )
 from tickframe.llm.scratch import Scratch, stored
 from tickframe.llm.tiling import greedy_tiles
+from tickframe.llm.versions import Versions
 from tickframe.runtime import share, spread
 
 # The bitmap has this many bits per seed of the benchmark, up to 32 MB.
@@ -70,9 +71,19 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, params: TilingPa
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, params: TilingParams = TilingParams()) -> DataFrame:
-    """The rows of ``docs`` that no item of ``benchmark`` contaminates."""
-    return documents.without(docs, _contaminated(docs, benchmark, params))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, params: TilingParams = TilingParams(), originals: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``docs`` that no item of ``benchmark`` contaminates.
+
+    Given the ``originals`` from which lines were cut, a shortened row also goes if its original text, as ``Versions``
+    finds it, is contaminated.
+    """
+    if originals is None:
+        return documents.without(docs, _contaminated(docs, benchmark, params))
+    versions = Versions(docs, originals)
+    rejected = versions.as_current(_contaminated(versions.texts, benchmark, params).select("document"))
+    return documents.without(docs, stored(rejected, "contaminated-rows"))
 
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, params: TilingParams) -> DataFrame:

@@ -21,6 +21,7 @@ from tickframe.llm.arrays import Lists, chunks
 from tickframe.llm.linking import link_buckets
 from tickframe.llm.parity import JaccardParams
 from tickframe.llm.scratch import Scratch, stored
+from tickframe.llm.versions import Versions
 from tickframe.runtime import spread
 
 _SIZES = "n_shingles bigint, max_difference map<bigint, bigint>"
@@ -37,12 +38,16 @@ def near_duplicate_groups(docs: DataFrame, params: JaccardParams = JaccardParams
     return _groups(docs, params).select("document.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, params: JaccardParams = JaccardParams()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, params: JaccardParams = JaccardParams(), originals: DataFrame | None = None
+) -> DataFrame:
     """``docs`` with one row of each group: that of the smallest id, and among its texts the one with the smallest hash.
 
-    Rows without an id all stay.
+    Rows without an id all stay. Given the ``originals`` from which lines were cut, a shortened row also belongs to the
+    group of its original text, as ``Versions`` finds it, and stays only if it is the first of both groups.
     """
-    counted = _groups(docs, params).where(_has_id()).groupBy("document", "first").count()
+    groups = _groups(docs, params) if originals is None else _groups_of_versions(Versions(docs, originals), params)
+    counted = groups.where(_has_id()).groupBy("document", "first").count()
     copies = stored(counted.where("first != document OR count > 1"), "copies")
     followers = documents.shuffled(copies.where("first != document").select("document"))
     rows = documents.keyed(docs)
@@ -68,6 +73,14 @@ def _groups(docs: DataFrame, params: JaccardParams) -> DataFrame:
         return stored(grouped.select("document", "n_shingles", first), "groups")
 
 
+def _groups_of_versions(versions: Versions, params: JaccardParams) -> DataFrame:
+    """Per version with an id: the ``document`` key of its row, and ``first``, the smallest such key of its group."""
+    groups = _groups(versions.texts, params).where(_has_id()).select("document", F.col("first").alias("group"))
+    members = versions.as_current(groups)
+    firsts = stored(members.groupBy("group").agg(F.min("document").alias("first")), "group-firsts")
+    return members.join(documents.shuffled(firsts), "group")
+
+
 def _has_id() -> Column:
     return F.col("document.doc_id").isNotNull()
 
