@@ -4,8 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 ``benchmark`` tables. All but the last return the rows that they keep, with every column of ``docs`` whatever its
 name. An empty table passes through all of them, and texts of any length are taken whole.
 
-A stage judges the texts as its predecessor left them. A near copy that has lost its shared lines to line deduplication
-may therefore stay, with the lines that are its own.
+A stage judges all the texts that its predecessor left. Line deduplication can disguise a near copy or a benchmark item,
+so the two stages after it also judge each shortened text as it stands in ``documents``. Cut lines never come back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +36,13 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies, once. Rows without words or an id all stay."""
-    return jaccard_join.drop_near_duplicates(docs)
+    return jaccard_join.drop_near_duplicates(docs, originals=read_table(spark, sf_dir, "documents"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold half of a benchmark item, with or without an id. Null and empty texts stay."""
-    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the rows that hold half of a benchmark item, and those with an id that did. Null and empty texts stay."""
+    benchmark, originals = (read_table(spark, sf_dir, name) for name in ("benchmark", "documents"))
+    return decontamination.drop_contaminated(docs, benchmark, originals=originals)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
