@@ -9,6 +9,7 @@ from tests.llm.builders import corpus, prose
 from tickframe.llm.scratch import stored
 
 ITEM, FOOTER = prose(40, 900), "\n".join(prose(12, seed) for seed in (901, 902, 903))
+ITEM_LINES = [prose(12, seed) for seed in range(910, 914)]
 CLEAN = {doc_id: prose(150, doc_id) for doc_id in range(40)}
 # The junk is corrupted on purpose.
 JUNK = {doc_id: prose(150, doc_id).upper().replace(" ", "!! ") for doc_id in range(40, 60)}
@@ -31,19 +32,21 @@ def folder(spark, tmp_path):
     """A data folder that lacks only its documents."""
     labels = ({"doc_id": doc_id, "quality": int(doc_id in CLEAN)} for doc_id in range(0, 60, 2))
     frame(spark, labels, "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
-    frame(
-        spark, [{"item_id": 1, "text": ITEM}], "item_id bigint, text string"
-    ).write.parquet(f"{tmp_path}/benchmark.parquet")
+    items = [{"item_id": 1, "text": ITEM}, {"item_id": 2, "text": "\n".join(ITEM_LINES)}]
+    frame(spark, items, "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
-def documents(spark, rows):
-    return corpus(spark, ((*row, None, "site", 0) for row in rows), "lang string, source string, n_chars bigint")
+def documents(spark, folder, rows):
+    """The rows as documents, which are also written to the folder."""
+    docs = corpus(spark, ((*row, None, "site", 0) for row in rows), "lang string, source string, n_chars bigint")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    return docs
 
 
 def test_every_stage_acts_on_its_cases_and_on_nothing_else(spark, folder, plain_ids):
     texts = CLEAN | JUNK | PLANTED
-    docs = documents(spark, [*texts.items(), (7, CLEAN[7])])
+    docs = documents(spark, folder, [*texts.items(), (7, CLEAN[7])])
     columns, dropped = docs.dtypes, [{*JUNK, 66, 67}, {62}, {63, 64}, {65}]
     for (name, stage), gone in zip(corpus_pipeline.STAGES, dropped):
         docs = stored(stage(spark, docs, folder), "test")
@@ -59,9 +62,25 @@ def test_every_stage_acts_on_its_cases_and_on_nothing_else(spark, folder, plain_
     assert np.frombuffer(b"".join(piece["token_ids"] for piece in pieces), "<u4").tolist() == expected
 
 
+def test_cut_lines_hide_neither_a_near_copy_nor_a_benchmark_item(spark, folder, plain_ids):
+    lines = [prose(30, seed) for seed in range(920, 930)]
+    kept = CLEAN | {70: "\n".join(lines), 74: PLANTED[60]}
+    disguised = {
+        71: "\n".join([*lines[:-1], lines[-1] + " More."]),
+        72: "\n".join([prose(100, 72), *ITEM_LINES[:3]]),
+        73: "\n".join([prose(100, 73), *ITEM_LINES]),
+    }
+    documents(spark, folder, (kept | JUNK | disguised | {75: PLANTED[61]}).items())
+
+    pieces = records(corpus_pipeline.run(spark, folder), "sequence_id", "offset")
+    assert {piece["doc_id"] for piece in pieces} == {*kept, 75}
+    expected = [token for text in (*kept.values(), prose(100, 61)) for token in plain_ids(text)]
+    assert np.frombuffer(b"".join(piece["token_ids"] for piece in pieces), "<u4").tolist() == expected
+
+
 def test_the_later_stages_keep_null_and_empty_texts(spark, folder):
     rows = [(1, None), (2, ""), (3, None), (4, "")]
-    docs = documents(spark, rows)
+    docs = documents(spark, folder, rows)
     for name, stage in corpus_pipeline.STAGES[1:-1]:
         docs = stored(stage(spark, docs, folder), "test")
         assert [(row["doc_id"], row["text"]) for row in records(docs, "doc_id")] == rows, name
@@ -69,5 +88,5 @@ def test_the_later_stages_keep_null_and_empty_texts(spark, folder):
 
 
 def test_an_empty_table_passes_through(spark, folder):
-    documents(spark, []).write.parquet(f"{folder}/documents.parquet")
+    documents(spark, folder, [])
     assert corpus_pipeline.run(spark, folder).isEmpty()
