@@ -1,12 +1,14 @@
 """Shared fixtures. The session's time zone has daylight saving and a half-hour offset on purpose."""
 
 import os
+import re
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tickframe.runtime import BROADCAST_ROWS, SERIES_ROWS, Limit, build_session
+from tickframe.sources.tables import DayTable
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +73,19 @@ def as_if_large(configure) -> None:
     configure(SERIES_ROWS, 30)
     configure(BROADCAST_ROWS, 2)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def written_shuffles(monkeypatch, capsys, configure) -> list[list[str]]:
+    """The columns of each shuffle in the plans that day tables write."""
+    shuffles, write = [], DayTable._write
+
+    def noting(table, rows, mode):
+        rows.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+        shuffles.extend(columns.split(", ") for columns in inputs)
+        write(table, rows, mode)
+
+    configure("spark.sql.debug.maxToStringFields", 1_000)
+    monkeypatch.setattr(DayTable, "_write", noting)
+    return shuffles

@@ -4,13 +4,15 @@ import math
 
 import pytest
 
-from tests.builders import at, data_files, frame, hours_of, land, payload, ramp, random_features, records
+from tests.builders import at, data_files, frame, hours_of, land, payload, ramp, random_features, records, rough_ticks
 from tests.comparing import assert_same_rows
 from tests.stopping import unreadable
 from tickframe.operators import features
 from tickframe.operators.features import storable_rows
+from tickframe.operators.quotes import hourly_quotes
 from tickframe.operators.splits import TRAINING_VIEW, input_names
 from tickframe.plans import ingest, maintenance
+from tickframe.runtime import DAY_PART_BYTES
 from tickframe.schemas import FEATURE_BATCHES, FEATURES, LABEL, MODEL_INPUTS, PAYLOADS, TICKS
 from tickframe.sources import payloads
 from tickframe.sources.tables import feature_table
@@ -222,3 +224,16 @@ def test_repairing_labels_changes_nothing_else(spark, path):
     assert hours_of(maintenance.repair_labels(spark, path)) == [26, 56]
     assert maintenance.repair_labels(spark, path).isEmpty()
     assert_same_rows(stored(spark, path), right)
+
+
+def test_rows_computed_by_day_are_exact_and_large_days_are_divided_as_they_are_written(
+    spark, path, configure, monkeypatch, written_shuffles
+):
+    monkeypatch.setattr(features, "_MAX_TASK_QUOTES", 8000)
+    configure(DAY_PART_BYTES, 300_000)
+    quotes = hourly_quotes(frame(spark, rough_ticks({f"asset{number}": 150 for number in range(200)}), TICKS))
+    rows = features.storable_rows_after_mark(quotes.selectExpr("*", "timestamp(NULL) AS mark_ts"))
+    feature_table(spark, path).append(rows, gathered=True)
+    assert records(stored(spark, path), "asset", "ts") == records(storable_rows(quotes), "asset", "ts")
+    assert "asset_part=3of4" in {file.parent.name for file in data_files(path)}
+    assert not written_shuffles

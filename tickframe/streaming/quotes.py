@@ -56,9 +56,11 @@ def truth_table(spark: SparkSession, path: str) -> DayTable:
 
 def merge_ticks(hourly: KeyedTable, ticks: DataFrame) -> set[date]:
     """Merge ticks into an hourly table, and return the days they fall on."""
-    return hourly.merge(
-        hourly_quotes(ticks), lambda stored, new: keep_last(stored.unionByName(new), hourly.keys, ("ts", "seq"))
-    )
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return keep_last(stored.unionByName(new).repartitionByRange("hour_ts", "asset"), hourly.keys, ("ts", "seq"))
+
+    return hourly.merge(hourly_quotes(ticks), combine, gathers=True)
 
 
 def stream_quotes(
