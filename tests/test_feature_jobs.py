@@ -237,3 +237,12 @@ def test_rows_computed_by_day_are_exact_and_large_days_are_divided_as_they_are_w
     assert records(stored(spark, path), "asset", "ts") == records(storable_rows(quotes), "asset", "ts")
     assert "asset_part=3of4" in {file.parent.name for file in data_files(path)}
     assert not written_shuffles
+
+
+def test_a_replay_shuffles_no_feature_rows(spark, tmp_path, path, configure, written_shuffles):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    fetches = [payload(1, ramp(100)), payload(2, ramp(100)), payload(3, ramp(130)[20:])]
+    runs = ingest.replay_runs(spark, land(tmp_path / "landed", fetches, PAYLOADS), path)
+    assert [run["n_inserted"] for run in records(runs, "payload_id")] == [50, 0, 30]
+    assert_same_rows(stored(spark, path), ramp_features(spark, 130))
+    assert max(map(len, written_shuffles)) < len(FEATURES) / 2
