@@ -61,7 +61,7 @@ def catch_up(spark: SparkSession, source: str, table_path: str) -> DataFrame:
     reads only what the new rows depend on; any other Parquet ticks are scanned whole.
     """
     table = feature_table(spark, table_path).for_writing()
-    return table.append(storable_rows_after_mark(recent_quotes(spark, source, table.marks())))
+    return table.append(storable_rows_after_mark(recent_quotes(spark, source, table.marks())), gathered=True)
 
 
 def fill_holes(spark: SparkSession, source: str, table_path: str) -> DataFrame:

@@ -57,7 +57,7 @@ def daily_run(
 
     new_ticks = history.add_arrivals(feed.where(F.col("landed_at") <= as_utc(cutoff)) if cutoff else feed)
     quotes = history.recent_quotes(table.marks())
-    new_rows = table.append(storable_rows_after_mark(quotes))
+    new_rows = table.append(storable_rows_after_mark(quotes), gathered=True)
 
     last_landing = history.last_landing()
     as_of = as_utc(cutoff) if cutoff else last_landing

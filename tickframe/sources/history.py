@@ -8,14 +8,15 @@ only to the days and parts in which they have ticks.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tickframe.functions.utc import add_hours, hour_start, instants
+from tickframe.functions.utc import add_hours, hour_start, instants, utc_date, utc_hour
 from tickframe.operators.columns import conform, null_non_finite
 from tickframe.operators.dedup import keep_last
 from tickframe.operators.features import SPAN_EDGES, quotes_looking_back, recent_hourly_quotes
+from tickframe.operators.joins import attach
 from tickframe.operators.quotes import hourly_quotes
 from tickframe.runtime import materialize
 from tickframe.schemas import HOURLY_QUOTES, KEY, LANDED_TICKS, LONG, TEXT, TICKS, TIME, schema_of
@@ -112,7 +113,7 @@ def extended_spans(spans: DataFrame, ticks: DataFrame) -> DataFrame:
     extremes = [(F.min if name.startswith("first") else F.max)(name).alias(name) for name in each.columns[1:]]
     bounds = spans.select(*each.columns).union(each).groupBy("asset").agg(*extremes)
 
-    quotes = hourly_quotes(spans.select("asset", F.inline("recent")).unionByName(ticks.select(*TICKS.names)))
+    quotes = hourly_quotes(spans.select("asset", F.inline("recent")).unionByName(_last_days(ticks)))
     newest = keep_last(quotes, ["asset"], ["ts"], RECENT_HOURS)
     recent = newest.groupBy("asset").agg(F.sort_array(F.collect_list(F.struct(*_QUOTE.names))).alias("recent"))
     return bounds.join(recent, "asset")
@@ -126,6 +127,18 @@ def recent_quotes(spark: SparkSession, source: str, marks: DataFrame | None = No
     return recent_hourly_quotes(spark.read.parquet(source), marks)
 
 
+def _last_days(ticks: DataFrame) -> DataFrame:
+    """The ticks of the days that hold each asset's last ``RECENT_HOURS`` hourly quotes. No older tick is shuffled."""
+    hours = ticks.select("asset", "ts", utc_date("ts").alias("day"), utc_hour("ts").alias("hour"))
+    days = hours.groupBy("asset", "day").agg(
+        F.min("ts").alias("since"), F.expr("bit_count(bit_or(shiftleft(1, hour))) AS n_hours")
+    )
+    later = Window.partitionBy("asset").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("n_later", F.sum("n_hours").over(later)).where(f"zeroifnull(n_later) < {RECENT_HOURS}")
+    starts = days.groupBy("asset").agg(F.min("since").alias("since"))
+    return attach(ticks, starts, ["asset"]).where("ts >= since").select(*TICKS.names)
+
+
 def _earlier_beginnings(beginnings: DataFrame, quotes: DataFrame) -> DataFrame:
     edges = BEGINNINGS.names[1:]
     each = beginnings.union(quotes.selectExpr("asset", *map(_as_edge, edges)))
