@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.direction import log_loss
 from tickframe.ml.boosting import BoostingParams
 from tickframe.ml.scoring import add_predictions, loss_curve, margin, prediction_columns
-from tickframe.ml.training import fit_model
+from tickframe.ml.training import fit_model, fit_models
 from tickframe.operators.indicators import HORIZON
 from tickframe.operators.metrics import score_metrics
 from tickframe.operators.splits import TRAIN_SHARE, Timeline, add_split, span_summary
@@ -36,34 +36,41 @@ def walk_forward(rows: DataFrame, params: BoostingParams = BoostingParams(), n_f
     """Cut time into ``n_folds + 1`` equal blocks, and test on each but the first after fitting before it.
 
     Training ends a day ahead of the block, so that no training label has seen its prices. A fold
-    whose training rows lack a class gets no model and null metrics.
+    whose training rows lack a class gets no model and null metrics. The other folds are fitted in the same passes.
     """
-    timeline = Timeline(rows)
+    spark, timeline, folds = rows.sparkSession, Timeline(rows), range(1, n_folds + 1)
     starts = [math.ceil(timeline.n_rows * Fraction(block, n_folds + 1)) for block in range(n_folds + 2)]
 
-    def run_fold(fold: int) -> DataFrame:
-        start, stop = starts[fold], starts[fold + 1]
-        test, train = rows.where(timeline.between(start, stop)), rows.limit(0)
+    def history(fold: int) -> DataFrame:
+        start, stop, train = starts[fold], starts[fold + 1], rows.limit(0)
         if start < stop:
             train = rows.where(F.col("ts") <= timeline.key_at(start)[0] - timedelta(hours=HORIZON))
-        n_train, n_up = span_summary(train).select("n_rows", "n_up").first()
+        return train.withColumn("fold", F.lit(fold))
+
+    histories = reduce(DataFrame.union, run_together(spark, [partial(history, fold) for fold in folds]))
+    sizes = span_summary(histories, "fold").select("fold", "n_rows", "n_up").collect()
+    n_train = {fold: n_rows for fold, n_rows, _ in sizes}
+    fitted = [fold for fold, n_rows, n_up in sizes if 0 < n_up < n_rows]
+    models = fit_models(histories.where(F.col("fold").isin(fitted)), F.col("fold").cast("string"), params)
+
+    def run_fold(fold: int) -> DataFrame:
+        test = rows.where(timeline.between(starts[fold], starts[fold + 1]))
         described = span_summary(test).selectExpr(
             f"{fold} AS fold",
-            f"{n_train}L AS n_train",
+            f"{n_train.get(fold, 0)}L AS n_train",
             "n_rows AS n_test",
             "n_up AS n_test_up",
             "first_ts AS test_first_ts",
             "last_ts AS test_last_ts",
         )
-        if not 0 < n_up < n_train:
+        if fold not in fitted:
             return described.selectExpr("*", "double(NULL) AS accuracy", "double(NULL) AS roc_auc")
-        scored = add_predictions(test, fit_model(train, params))
+        scored = add_predictions(test, models[str(fold)])
         scored = scored.withColumns({"fold": F.lit(fold), "y_true": F.col(LABEL)})
         metrics = materialize(score_metrics(scored, ["fold"]).select("fold", "accuracy", "roc_auc"))
         return materialize(described).join(metrics, "fold")
 
-    folds = run_together(rows.sparkSession, [partial(run_fold, fold) for fold in range(1, n_folds + 1)])
-    return reduce(DataFrame.unionByName, folds)
+    return reduce(DataFrame.unionByName, run_together(spark, [partial(run_fold, fold) for fold in folds]))
 
 
 def tune(
