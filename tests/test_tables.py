@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, frame, hours_of, ramp, random_features, records
-from tests.stopping import Stopped
+from tests.builders import at, data_files, frame, hours_of, ramp, random_features, records
+from tests.stopping import Stopped, stopping_at
 from tickframe.ml.store import ModelStore
 from tickframe.ml.trees import Ensemble, Node
+from tickframe.operators import joins
 from tickframe.plans.inference import evaluate_day, evaluate_days
 from tickframe.plans.training import train_model
 from tickframe.runtime import DAY_PART_BYTES
@@ -102,6 +103,26 @@ def test_a_stop_while_a_day_is_being_replaced_loses_no_row(spark, table, monkeyp
     assert KeyedTable(spark, table.path, TICKS, KEY).read().where("price < 0").isEmpty()
 
 
+@pytest.mark.parametrize("point", [(Folder, "touch", 1), (Folder, "move_to", 1)], ids=["overwritten", "half moved"])
+def test_a_rewrite_moves_its_larger_files_and_survives_a_stop_meanwhile(spark, table, configure, point):
+    configure(DAY_PART_BYTES, DAY_PART_BYTES.default)
+    with stopping_at(*point), pytest.raises(Stopped):
+        table.rewrite(table.days()[:2], lambda stored: stored.where("seq NOT IN (3, 30)"), revised(spark, 3, 30))
+    staged = {file.name for file in Path(table.path).glob("_staged/**/*.parquet")}
+    assert hours_of(table.for_writing().read()) == list(range(72))
+    assert hours_of(table.read().where("price < 0")) == [3, 30]
+    assert staged & {file.name for file in data_files(table.path)}
+
+
+def test_replacing_keys_spares_the_rows_that_a_crowded_filter_lets_through(spark, table, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 1)
+    outdated = revised(spark, *range(0, 60, 2), 80)
+    assert 30 < joins.KeyFilter(outdated, KEY).candidates(table.read()).count() < 72
+    table.replace_keys(outdated, revised(spark, 30, 80))
+    assert hours_of(table.read()) == sorted([*range(1, 60, 2), *range(60, 72), 30, 80])
+    assert hours_of(table.read().where("price < 0")) == [30, 80]
+
+
 def test_a_stop_halfway_through_an_append_leaves_no_hole_and_no_double(spark, table, monkeypatch):
     move = Folder.move_to
 

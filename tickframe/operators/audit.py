@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.numbers import all_finite
+from tickframe.functions.utc import HOUR_SECONDS
+from tickframe.operators.joins import KeyFilter
 from tickframe.schemas import CALENDAR_INPUTS, KEY, LABEL, MODEL_INPUTS, QUOTE_VALUES
 
 # Derived values may differ by this much, and moving averages by this share of the 24-step mean price.
 TOLERANCE = 1e-6
 
 _VALUES = (*MODEL_INPUTS, LABEL)
+# An asset's rows share a checksum for this long. One wrong quote spoils a day of rows, so findings come in runs.
+_STRETCH_SECONDS = 6 * HOUR_SECONDS
 
 
 def feature_findings(stored: DataFrame, expected: DataFrame) -> DataFrame:
@@ -16,9 +21,13 @@ def feature_findings(stored: DataFrame, expected: DataFrame) -> DataFrame:
 
     A stale row lists its ``changed_columns`` in table order; a stored null or NaN counts as changed.
     The struct ``expected`` holds the values that the row should have.
+
+    Both sides are read twice: for checksums, and for the rows whose checksums disagree. Only those are shuffled.
     """
+    in_doubt = KeyFilter(_unequal_stretches(stored, expected), [F.expr("string(asset)"), _stretch_start()])
     sides = (
-        rows.select(*KEY, F.struct(*_VALUES).alias(side)) for side, rows in (("stored", stored), ("expected", expected))
+        in_doubt.candidates(rows).select(*KEY, F.struct(*_VALUES).alias(side))
+        for side, rows in (("stored", stored), ("expected", expected))
     )
     changed = F.concat_ws(",", *(F.when(_differs(name), name) for name in _VALUES))
     finding = F.when(F.isnull("stored"), "missing").when(F.isnull("expected"), "orphaned").otherwise("stale")
@@ -39,6 +48,26 @@ def feature_findings(stored: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
+def _stretch_start() -> Column:
+    return F.expr(f"timestamp_seconds(unix_seconds(timestamp(ts)) DIV {_STRETCH_SECONDS} * {_STRETCH_SECONDS})")
+
+
+def _unequal_stretches(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """The asset and start of each stretch in which the sides' 64-bit row hashes don't cancel, or a value is lacking."""
+
+    def hashed(rows: DataFrame, sign: int) -> DataFrame:
+        values = (f"try_cast({name} AS double) AS {name}" for name in _VALUES)
+        return rows.selectExpr("string(asset) AS asset", "timestamp(ts) AS ts", *values).select(
+            *KEY,
+            (F.xxhash64(*KEY, *_VALUES).cast("decimal(19)") * sign).alias("checksum"),
+            (F.isnotnull("asset") & F.isnotnull("ts") & all_finite(_VALUES)).eqNullSafe(True).alias("is_whole"),
+        )
+
+    is_equal = (F.sum("checksum") == 0) & F.every("is_whole")
+    by_stretch = hashed(stored, 1).union(hashed(expected, -1)).groupBy("asset", _stretch_start().alias("ts"))
+    return by_stretch.agg(is_equal.alias("is_equal")).where("NOT is_equal").select(*KEY)
+
+
 def _differs(name: str) -> Column:
     if name in (*QUOTE_VALUES, *CALENDAR_INPUTS, LABEL):
         return F.expr(f"stored.{name} IS DISTINCT FROM expected.{name}")

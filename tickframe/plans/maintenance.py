@@ -97,8 +97,7 @@ def audit_features(
     findings = materialize(feature_findings(stored, storable_rows(hourly_quotes(spark.read.parquet(source)))))
     findings.drop("expected").write.parquet(findings_path)
     if repair and not findings.isEmpty():
-        right = findings.where("finding != 'orphaned'").select(*KEY, "expected.*")
-        table.rewrite(findings, lambda rows: rows.join(findings, list(KEY), "left_anti").unionByName(right))
+        table.replace_keys(findings, findings.where("finding != 'orphaned'").select(*KEY, "expected.*"))
     return findings.drop("expected")
 
 
